@@ -66,6 +66,12 @@ def fail_on_bad(decoded: DataFrame, *identity: str) -> DataFrame:
     return decoded.where(F.assert_true(F.col("reason").isNull(), message).isNull())
 
 
+def decode_unified(records: DataFrame) -> DataFrame:
+    """The inverse of `encode`. The records are our own, so a bad one fails the job."""
+    checked = fail_on_bad(decode(records, UNIFIED_FIELDS), "record_key", "record_ts")
+    return checked.drop("payload", "reason")
+
+
 def encode(payments: DataFrame) -> DataFrame:
     """Replace the unified columns by one ``payload`` of JSON in which nulls are spelled out."""
     document = F.struct(

@@ -103,21 +103,21 @@ class Timeline:
         for _, sampled in groupby(sorted(skew.planning_sample(places)), lambda row: row.key_hash):
             cuts += [row.asDict() for row in list(sampled)[step::step]]
 
-        self._is_cut = bool(cuts)
+        self._cut_count = len(cuts)
         if cuts:
             self._is_hot = F.xxhash64(*keys).isin({cut["key_hash"] for cut in cuts})
-            literal = F.from_json(F.lit(json.dumps(cuts)), ArrayType(places.schema))
-            passed = _count_at_most(F.struct(*place), literal, len(cuts))
-            self._slice = F.when(self._is_hot, passed).otherwise(-1)
+            place_type = places.schema.toNullable()
+            self._cuts = F.from_json(F.lit(json.dumps(cuts)), ArrayType(place_type))
+            self._place = F.struct(*place).cast(place_type)
 
     def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add a column per fold. A helper column stays, so that further scans need no shuffle."""
-        if not self._is_cut:
+        if not self._cut_count:
             whole_key = Window.partitionBy(*self._keys).orderBy(*self._order)
             return rows.withColumns({name: fold.within(whole_key) for name, fold in folds.items()})
 
         if _SLICE not in rows.columns:
-            rows = rows.withColumn(_SLICE, self._slice)
+            rows = self._with_slice(rows)
         slice_key = [*self._keys, _SLICE]
         one_slice = Window.partitionBy(*slice_key).orderBy(*self._order)
         own = rows.withColumns({name: fold.within(one_slice) for name, fold in folds.items()})
@@ -130,6 +130,22 @@ class Timeline:
         }
         return own.join(carried, same_slice, "left").withColumns(merged).drop("_carried")
 
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Number each hot row by the cuts it has passed, with a binary search.
+
+        Each step is a projection of its own, which keeps the search in generated code.
+        """
+        hot = self._is_hot
+        rows = rows.withColumns(
+            {"_cuts": F.when(hot, self._cuts), "_place": F.when(hot, self._place), _SLICE: F.lit(0)}
+        )
+        passed, place = F.col(_SLICE), F.col("_place")
+        for bit in reversed(range(self._cut_count.bit_length())):
+            further = passed.bitwiseOR(1 << bit)
+            is_beyond = F.try_element_at("_cuts", further) <= place
+            rows = rows.withColumn(_SLICE, F.when(is_beyond, further).otherwise(passed))
+        return rows.drop("_cuts", "_place")
+
     def _carried(self, hot_rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
         order = F.struct(*self._order)
         summaries = hot_rows.groupBy(*self._keys, _SLICE).agg(
@@ -196,14 +212,3 @@ def _through_current(window: WindowSpec) -> WindowSpec:
 
 def _before_current(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _count_at_most(value: Column, ascending: Column, length: int) -> Column:
-    """Binary search: how many elements of a sorted array do not exceed ``value``."""
-    strides = [1 << bit for bit in reversed(range(length.bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = passed + stride
-        return F.when(F.get(ascending, reached - 1) <= value, reached).otherwise(passed)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)

@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.status import is_accepted, is_declined
-from tillroll.functions.times import utc_date
 from tillroll.operators.codec import encode
 from tillroll.schemas import CARD, GPAY
 
 DEAD_LETTER = "dead_letter"
 UNIFIED = "unified"
 METHOD_SINKS = {CARD: "card", GPAY: "gpay"}
-SINKS = (DEAD_LETTER, UNIFIED, *METHOD_SINKS.values())
 
 
 def declined(payments: DataFrame) -> DataFrame:
@@ -26,16 +24,15 @@ def accepted(payments: DataFrame, method: str | None = None) -> DataFrame:
     return payments.where(is_accepted())
 
 
-def route(payments: DataFrame) -> DataFrame:
-    """One JSON record per payment and ``sink_name`` it reaches, with its ``record_date``.
+def route(payments: DataFrame, as_json: bool = False) -> DataFrame:
+    """One row per payment and ``sink_name`` it reaches, from a single pass.
 
-    A declined payment is only a dead letter. An accepted one goes to the unified sink and,
-    if its method has a sink of its own, to that too. Each is encoded once, before it is copied.
+    A declined payment is only a dead letter. An accepted one goes to the unified sink and, if its
+    method has a sink of its own, to that too. ``as_json`` encodes each once, before it is copied.
     """
     sinks = F.when(is_declined(), F.lit([DEAD_LETTER]))
     for method, sink in METHOD_SINKS.items():
         sinks = sinks.when(F.col("payment_method") == method, F.lit([UNIFIED, sink]))
-    records = encode(payments.withColumn("sink_name", sinks.otherwise(F.lit([UNIFIED]))))
-    return records.withColumns(
-        {"sink_name": F.explode("sink_name"), "record_date": utc_date("record_ts")}
-    )
+    addressed = payments.withColumn("sink_name", sinks.otherwise(F.lit([UNIFIED])))
+    records = encode(addressed) if as_json else addressed
+    return records.withColumn("sink_name", F.explode("sink_name"))

@@ -10,6 +10,7 @@ from tillroll.functions.times import MINUTE, shifted
 from tillroll.operators.ordered import Timeline, last_known, previous, running_count, runs, scan
 from tillroll.schemas import CARD
 from tillroll.sources import inputs
+from tillroll.workspace import materialise
 
 # By record time; CARD sorts before GPAY.
 _USER_ORDER = ("record_ts", "payment_method", "seq")
@@ -55,6 +56,9 @@ def decline_streaks(spark: SparkSession, data_dir: str, min_declines: int = 3) -
     streaks = runs(timeline, payments, "declined").where(
         F.col("declined") & (F.col("run_length") >= min_declines)
     )
+    streaks = materialise(
+        streaks.select("user_id", *_USER_ORDER, "run_length", "started_at", "next_at")
+    )
     return timeline.scan(streaks, streak_no=running_count()).select(
         "user_id",
         F.col("streak_no").cast("int"),

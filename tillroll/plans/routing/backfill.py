@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tillroll.functions.times import utc_date
 from tillroll.operators.aggregates import method_totals
 from tillroll.operators.lateness import on_time_counts
-from tillroll.operators.routing import accepted, route
+from tillroll.operators.routing import accepted
 from tillroll.operators.unify import unify
 from tillroll.schemas import CARD_PAYMENTS, GPAY_PAYMENTS
 from tillroll.sources import inputs
-from tillroll.sources.outputs import Outputs, read_payments
+from tillroll.sources.outputs import Outputs
 from tillroll.workspace import run_folder
 
 
@@ -27,7 +27,7 @@ def backfill(spark: SparkSession, card_path: str, gpay_path: str, outputs: Outpu
         inputs.read_checked(spark, gpay_path, GPAY_PAYMENTS),
     )
     if outputs.sinks:
-        outputs.sinks.replace(route(payments))
+        outputs.sinks.replace(payments)
     if outputs.totals:
         outputs.totals.replace(method_totals(accepted(payments)))
     if outputs.counts:
@@ -38,7 +38,7 @@ def daily_contents(outputs: Outputs) -> DataFrame:
     """What each output holds per method and day. A total is dated by its newest payment."""
     key = ("output_name", "payment_method", "record_date")
     sinks = (
-        read_payments(outputs.sinks)
+        outputs.sinks.read()
         .withColumnRenamed("sink_name", "output_name")
         .groupBy(*key)
         .agg(F.count("*").alias("payments"), F.sum("amount").alias("total_amount"))
@@ -58,6 +58,6 @@ def daily_contents(outputs: Outputs) -> DataFrame:
 
 def payment_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill fresh outputs from the archive, and report what they hold."""
-    outputs = Outputs.under(spark, run_folder(spark, "backfill"), "sinks", "totals", "counts")
+    outputs = Outputs.under(spark, run_folder(spark, "backfill"), sink_format="parquet")
     backfill(spark, *inputs.archive_paths(data_dir), outputs)
     return daily_contents(outputs)

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.routing import accepted, declined, route
+from tillroll.operators.routing import accepted, declined
 from tillroll.operators.unify import normalise_card, normalise_gpay
 from tillroll.schemas import CARD, GPAY, UNIFIED_COLUMNS
 from tillroll.sources import inputs
-from tillroll.sources.outputs import read_payments, sinks_table
+from tillroll.sources.outputs import FileSinks
 from tillroll.workspace import run_folder
 
 
@@ -50,6 +50,6 @@ def route_unified_imports(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An accepted import of any other method than CARD or GPAY reaches the unified sink only.
     """
-    sinks = sinks_table(spark, run_folder(spark, "routed-imports"))
-    sinks.replace(route(inputs.unified_imports(spark, data_dir)))
-    return read_payments(sinks).select("sink_name", "record_key", "record_ts", *UNIFIED_COLUMNS)
+    sinks = FileSinks(spark, run_folder(spark, "routed-imports"), "parquet")
+    sinks.replace(inputs.unified_imports(spark, data_dir))
+    return sinks.read().select("sink_name", "record_key", "record_ts", *UNIFIED_COLUMNS)

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.instruments import mask_card_number
-from tillroll.operators.codec import encode
+from tillroll.operators.codec import decode_unified, encode
 from tillroll.operators.unify import normalise_card
 from tillroll.schemas import UNIFIED_COLUMNS, UNIFIED_IMPORTS
 from tillroll.sources import inputs
-from tillroll.sources.outputs import read_payments
 from tillroll.sources.tables import Table, publish
 from tillroll.workspace import run_folder
 
@@ -21,7 +20,7 @@ def export_feed(payments: DataFrame, path: str) -> DataFrame:
 
 def reload_feed(spark: SparkSession, path: str) -> DataFrame:
     """The payments that `export_feed` wrote, without loss. An undecodable record is an error."""
-    return read_payments(Table(spark, path, file_format="json")).select(*UNIFIED_IMPORTS.names)
+    return decode_unified(Table.open(spark, path).read()).select(*UNIFIED_IMPORTS.names)
 
 
 def mask_cards(card_payments: DataFrame) -> DataFrame:

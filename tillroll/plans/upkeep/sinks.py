@@ -3,19 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sources.outputs import read_payments
-from tillroll.sources.tables import Table
+from tillroll.sources.outputs import FileSinks
 
 
-def compact_sinks(sinks: Table) -> DataFrame:
+def compact_sinks(sinks: FileSinks) -> DataFrame:
     """Rewrite each sink's changed days as few files, and return control totals of the result.
 
     Only committed batches are read, so what a crash left behind is ignored. One commit swaps the
     files, so a reader sees each payment exactly as often as it arrived, before and after.
     """
-    sinks.compact()
+    sinks.table.compact()
     return (
-        read_payments(sinks)
+        sinks.read()
         .groupBy("sink_name", "payment_method", "record_date")
         .agg(
             F.count("*").alias("payments"),

@@ -1,57 +1,64 @@
 """What the payment application writes: four sinks, a rejects table, totals and minute counts."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.times import utc_date
 from tillroll.operators.aggregates import WINDOW_KEY
-from tillroll.operators.codec import decode, fail_on_bad, readable
-from tillroll.schemas import UNIFIED_FIELDS
+from tillroll.operators.codec import decode_unified
+from tillroll.operators.routing import route
 from tillroll.sources.tables import MicroBatch, Table
 
 
-class RecordSink(Protocol):
-    """Takes routed records; a `Table` does, and so do broker topics."""
+class Sinks(Protocol):
+    """The four sinks, wherever they are."""
 
-    def append(self, rows: DataFrame, batch: MicroBatch | None = None) -> None:
-        """Deliver the records of one batch."""
+    def append(self, payments: DataFrame, batch: MicroBatch | None = None) -> None:
+        """Route one batch of unified payments and deliver it."""
 
 
-@dataclass(frozen=True)
-class Outputs:
-    """The outputs of one deployment. Those left out are neither computed nor written."""
+class FileSinks:
+    """The four sinks as files, in a folder per sink and UTC day of record time.
 
-    sinks: RecordSink | None = None
-    rejects: Table | None = None
-    totals: Table | None = None
-    counts: Table | None = None
+    Being partitions of one table, they are filled by one write and change in one commit.
 
-    @classmethod
-    def under(cls, spark: SparkSession, folder: str, *only: str) -> "Outputs":
-        """All outputs, or ``only`` the named ones, in sub-folders of ``folder``."""
-        makers = {
-            "sinks": sinks_table,
-            "rejects": rejects_table,
-            "totals": totals_table,
-            "counts": counts_table,
-        }
-        return cls(**{name: makers[name](spark, f"{folder}/{name}") for name in only or makers})
+    Args:
+        file_format: ``json`` for lines of key, record time and wire payload, or ``parquet`` for
+            typed columns, which is many times cheaper to write and to query.
+    """
 
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "json"):
+        self._as_json = file_format == "json"
+        self.table = Table(
+            spark,
+            path,
+            partition_by=["sink_name", "record_date"],
+            file_format=file_format,
+            max_writes=None,
+        )
 
-def sinks_table(spark: SparkSession, path: str) -> Table:
-    """The four sinks as JSON lines, in a folder per sink and UTC day of record time.
+    def records(self, payments: DataFrame) -> DataFrame:
+        """Unified payments as the table stores them."""
+        return route(payments, self._as_json).withColumn("record_date", utc_date("record_ts"))
 
-    Being partitions of one table, they are filled by one write and change in one commit.
-    """
-    layout = ["sink_name", "record_date"]
-    return Table(spark, path, partition_by=layout, file_format="json", max_writes=None)
+    def append(self, payments: DataFrame, batch: MicroBatch | None = None) -> None:
+        """Add payments to their sinks, unless these already hold the batch."""
+        self.table.append(self.records(payments), batch)
 
+    def replace(self, payments: DataFrame) -> None:
+        """Make these payments all that the sinks hold."""
+        self.table.replace(self.records(payments))
 
-def rejects_table(spark: SparkSession, path: str) -> Table:
-    """Records that could not be decoded, kept whole and apart from the dead letters."""
-    return Table(spark, path, max_writes=None)
+    def read(self, sink_name: str | None = None) -> DataFrame:
+        """The typed payments of all sinks, or of one. An undecodable record fails the job."""
+        rows = self.table.read()
+        if sink_name is not None:
+            rows = rows.where(F.col("sink_name") == sink_name)
+        return decode_unified(rows) if self._as_json else rows
 
 
 def totals_table(spark: SparkSession, path: str) -> Table:
@@ -64,9 +71,27 @@ def counts_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, key=WINDOW_KEY)
 
 
-def read_payments(records: Table, sink_name: str | None = None) -> DataFrame:
-    """Decode a table of unified JSON records, or one sink of it. A bad record fails the job."""
-    rows = records.read()
-    if sink_name is not None:
-        rows = rows.where(F.col("sink_name") == sink_name)
-    return readable(fail_on_bad(decode(rows, UNIFIED_FIELDS), "record_key", "record_ts"))
+@dataclass(frozen=True)
+class Outputs:
+    """The outputs of one deployment. Those left out are neither computed nor written.
+
+    ``rejects`` holds the records that could not be decoded, whole and apart from the dead letters.
+    """
+
+    sinks: Sinks | None = None
+    rejects: Table | None = None
+    totals: Table | None = None
+    counts: Table | None = None
+
+    @classmethod
+    def under(
+        cls, spark: SparkSession, folder: str, *only: str, sink_format: str = "json"
+    ) -> "Outputs":
+        """All outputs, or ``only`` the named ones, in sub-folders of ``folder``."""
+        makers = {
+            "sinks": partial(FileSinks, file_format=sink_format),
+            "rejects": Table,
+            "totals": totals_table,
+            "counts": counts_table,
+        }
+        return cls(**{name: makers[name](spark, f"{folder}/{name}") for name in only or makers})

@@ -47,6 +47,7 @@ class Commit:
     """One version of a table. ``progress`` holds how far its writer had come."""
 
     version: int = 0
+    layout: dict[str, Any] = field(default_factory=dict)
     schema: dict[str, Any] = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     progress: dict[str, Any] = field(default_factory=dict)
@@ -58,7 +59,7 @@ class Table:
     Args:
         key: the non-null columns by which `upsert` matches rows.
         partition_by: columns that become sub-folders, for pruning and partial rewrites.
-        max_writes: `compact` runs by itself once a partition is spread over more writes than this.
+        max_writes: `compact` runs by itself once a partition has had this many writes.
     """
 
     def __init__(
@@ -69,28 +70,30 @@ class Table:
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
-        max_writes: int | None = 64,
+        max_writes: int | None = 30,
     ):
         self.spark = spark
         self.key, self.partition_by = list(key), list(partition_by)
         self._folder = Folder(spark, path)
         self._format, self._max_writes = file_format, max_writes
+        self._layout = dict(key=self.key, partition_by=self.partition_by, file_format=file_format)
         self._known = Commit()
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Table":
+        """The table at ``path``, with the key, partitions and format that it was written with."""
+        return cls(spark, path, **_newest_commit(Folder(spark, path), Commit()).layout)
+
     @property
     def path(self) -> str:
         return self._folder.path
 
     def latest(self) -> Commit:
         """The newest commit; version 0 if there is none."""
-        version = self._known.version
-        if not version and (names := self._folder.glob("commits/*.json")):
-            version = int(names[-1].removeprefix("commits/").removesuffix(".json"))
-        while self._folder.exists(_commit_name(version + 1)):
-            version += 1
-        if version != self._known.version:
-            self._known = Commit(**json.loads(self._folder.read_text(_commit_name(version))))
-        return self._known
+        self._known = commit = _newest_commit(self._folder, self._known)
+        if commit.version and commit.layout != self._layout:
+            raise ValueError(f"{self.path} was written as {commit.layout}, not as {self._layout}")
+        return commit
 
     def is_ready(self) -> bool:
         """Whether anything, be it no rows at all, has been committed."""
@@ -142,7 +145,7 @@ class Table:
         noted = {**base.progress, **(asdict(batch) if batch else {}), **(progress or {})}
         self._commit(base, schema=_schema_of(rows), folders=base.folders + written, progress=noted)
         if self._max_writes:
-            self.compact(min_writes=self._max_writes + 1)
+            self.compact(min_writes=self._max_writes)
 
     def upsert(
         self,
@@ -168,12 +171,16 @@ class Table:
         self._commit(base, schema=_schema_of(rows), folders=kept + written)
 
     def compact(self, min_writes: int = 1) -> None:
-        """Rewrite as few files each partition that has changed and has that many writes."""
+        """Merge into few files the writes of each partition that has had that many new ones.
+
+        Appended rows are rewritten only once. A keyed table is rewritten whole, which sheds its
+        superseded and deleted rows.
+        """
         start = self.latest()
-        writes = Counter(map(_partition_of, start.folders))
-        changed = {_partition_of(f) for f in start.folders if not _write_of(f).endswith(_COMPACTED)}
-        due = {partition for partition in changed if writes[partition] >= min_writes}
-        old = [f for f in start.folders if _partition_of(f) in due]
+        new = [f for f in start.folders if not _write_of(f).endswith(_COMPACTED)]
+        writes = Counter(map(_partition_of, new))
+        candidates = start.folders if self.key else new
+        old = [f for f in candidates if writes[_partition_of(f)] >= min_writes]
         if not old:
             return
         rows = self._in_even_files(self.read(replace(start, folders=old)))
@@ -216,7 +223,7 @@ class Table:
         return rows.hint("rebalance", *self.partition_by)
 
     def _commit(self, base: Commit, **changes: Any) -> None:
-        commit = replace(base, version=base.version + 1, **changes)
+        commit = replace(base, version=base.version + 1, layout=self._layout, **changes)
         self._folder.publish_text(_commit_name(commit.version), json.dumps(asdict(commit)))
         self._known = commit
 
@@ -228,6 +235,19 @@ def publish(rows: DataFrame, path: str, **layout: Any) -> DataFrame:
     return table.read()
 
 
+def _newest_commit(folder: Folder, known: Commit) -> Commit:
+    """Commits are numbered without gaps, so a galloping search finds the last without listing."""
+    version, stride = known.version, 1
+    while stride:
+        if folder.exists(_commit_name(version + stride)):
+            version, stride = version + stride, stride * 2
+        else:
+            stride //= 2
+    if version == known.version:
+        return known
+    return Commit(**json.loads(folder.read_text(_commit_name(version))))
+
+
 def _schema_of(rows: DataFrame) -> dict[str, Any]:
     return rows.drop(DELETED).schema.toNullable().jsonValue()
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.operators.routing import route
 from tillroll.schemas import CARD, GPAY
 from tillroll.sources.files import Folder
 from tillroll.sources.inputs import stream_folder
@@ -67,11 +68,11 @@ class KafkaBroker:
 
 
 class FolderBroker:
-    """Topics dumped to Parquet: consumed from ``<path>/<topic>``, produced exactly once to a table."""
+    """Topics as Parquet: consumed from ``<path>/<topic>``, produced exactly once to a table."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._folder = spark, Folder(spark, path)
-        self.produced = Table(spark, f"{path}/produced", partition_by=["topic"], max_writes=None)
+        self.produced = Table(spark, f"{path}/produced", partition_by=["topic"])
 
     def subscribe(self, topic: str) -> DataFrame:
         self._folder.make(topic)
@@ -88,12 +89,12 @@ class TopicSinks:
     broker: Broker
     topics: Mapping[str, str] = field(default_factory=lambda: dict(SINK_TOPICS))
 
-    def append(self, rows: DataFrame, batch: MicroBatch | None = None) -> None:
-        """Produce routed records to all four topics in one write."""
+    def append(self, payments: DataFrame, batch: MicroBatch | None = None) -> None:
+        """Route payments and produce them to all four topics in one write."""
         topic_of = F.map_from_arrays(F.lit(list(self.topics)), F.lit(list(self.topics.values())))
         epoch_micros = F.unix_micros("record_ts").cast("string").cast("binary")
         header = F.struct(F.lit("record_ts").alias("key"), epoch_micros.alias("value"))
-        records = rows.select(
+        records = route(payments, as_json=True).select(
             topic_of[F.col("sink_name")].alias("topic"),
             F.col("record_key").cast("binary").alias("key"),
             F.col("payload").cast("binary").alias("value"),

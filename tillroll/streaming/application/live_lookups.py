@@ -32,7 +32,7 @@ class LiveLookups(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, tables: Outputs):
         super().__init__(spark, folder)
         self.tables = tables
-        self.answers = Table(spark, f"{folder}/answers", max_writes=None)
+        self.answers = Table(spark, f"{folder}/answers")
 
     def write(self, rows: DataFrame, batch: MicroBatch) -> None:
         with computed_once(rows) as requests:

@@ -1,6 +1,6 @@
 """The payment application as one streaming query."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from tillroll.operators.aggregates import method_totals
 from tillroll.operators.codec import fail_on_bad, readable, rejected
 from tillroll.operators.lateness import on_time_counts
-from tillroll.operators.routing import accepted, route
+from tillroll.operators.routing import accepted
 from tillroll.operators.unify import decode_and_unify
 from tillroll.schemas import UNIFIED_PAYMENTS
 from tillroll.sources import inputs
-from tillroll.sources.outputs import Outputs, read_payments
+from tillroll.sources.outputs import Outputs
 from tillroll.sources.tables import MicroBatch
 from tillroll.streaming.job import StreamJob
 from tillroll.streaming.replay import replay
-from tillroll.workspace import computed_once, run_folder
+from tillroll.workspace import computed_once, run_folder, side_by_side
 
 _FIGURE_COLUMNS = ("payment_method", "seq", "record_ts", "amount", "status", "reason")
 
@@ -46,25 +46,35 @@ class PaymentApplication(StreamJob):
     def transform(self, card_feed: DataFrame, gpay_feed: DataFrame) -> DataFrame:
         decoded = decode_and_unify(card_feed, gpay_feed)
         if self.strict:
-            return fail_on_bad(decoded, "payment_method", "topic_partition", "topic_offset")
-        return decoded
+            decoded = fail_on_bad(decoded, "payment_method", "topic_partition", "topic_offset")
+        keeps_records = self.outputs.sinks or self.outputs.rejects
+        return decoded if keeps_records else decoded.select(*_FIGURE_COLUMNS)
 
     def write(self, rows: DataFrame, batch: MicroBatch) -> None:
         out = self.outputs
-        if not (out.sinks or out.rejects):
-            rows = rows.select(*_FIGURE_COLUMNS)
+        updates = [
+            (out.rejects, self._quarantine),
+            (out.sinks, self._route),
+            (out.totals, self._add_to_totals),
+            (out.counts, self._add_to_counts),
+        ]
         with computed_once(rows) as decoded:
-            payments = readable(decoded)
-            if out.rejects:
-                out.rejects.append(rejected(decoded), batch)
-            if out.sinks:
-                out.sinks.append(route(payments.select(*UNIFIED_PAYMENTS.names)), batch)
-            if out.totals:
-                so_far = out.totals.read_if_ready()
-                out.totals.upsert(method_totals(accepted(payments), so_far), batch)
-            if out.counts:
-                so_far = out.counts.read_if_ready()
-                out.counts.upsert(on_time_counts(accepted(payments), so_far), batch)
+            steps = [partial(update, decoded, batch) for output, update in updates if output]
+            side_by_side(self.spark, *steps)
+
+    def _quarantine(self, decoded: DataFrame, batch: MicroBatch) -> None:
+        self.outputs.rejects.append(rejected(decoded), batch)
+
+    def _route(self, decoded: DataFrame, batch: MicroBatch) -> None:
+        self.outputs.sinks.append(readable(decoded).select(*UNIFIED_PAYMENTS.names), batch)
+
+    def _add_to_totals(self, decoded: DataFrame, batch: MicroBatch) -> None:
+        totals = self.outputs.totals
+        totals.upsert(method_totals(accepted(readable(decoded)), totals.read_if_ready()), batch)
+
+    def _add_to_counts(self, decoded: DataFrame, batch: MicroBatch) -> None:
+        counts = self.outputs.counts
+        counts.upsert(on_time_counts(accepted(readable(decoded)), counts.read_if_ready()), batch)
 
 
 def payment_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +82,7 @@ def payment_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _run_on_feeds(spark, data_dir)
     by_output = ("output_name", "payment_method")
     sinks = (
-        read_payments(out.sinks)
+        out.sinks.read()
         .withColumnRenamed("sink_name", "output_name")
         .groupBy(*by_output)
         .agg(F.count("*").alias("payments"), F.sum("amount").alias("total_amount"))
@@ -90,7 +100,7 @@ def payment_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_route_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the raw feeds into the four sinks; return every record of every sink."""
     out = _run_on_feeds(spark, data_dir, "sinks", "rejects")
-    return read_payments(out.sinks).select("sink_name", *UNIFIED_PAYMENTS.names)
+    return out.sinks.read().select("sink_name", *UNIFIED_PAYMENTS.names)
 
 
 def stream_total_by_method(spark: SparkSession, data_dir: str) -> DataFrame:

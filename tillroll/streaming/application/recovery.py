@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.routing import UNIFIED
 from tillroll.sources import inputs
-from tillroll.sources.outputs import Outputs, read_payments
+from tillroll.sources.outputs import Outputs
 from tillroll.sources.tables import MicroBatch
 from tillroll.streaming.application.payments import PaymentApplication
 from tillroll.streaming.replay import Replay, range_number
@@ -72,7 +72,7 @@ def _midpoint(feed: DataFrame) -> list[int]:
 
 
 def _standing(out: Outputs) -> DataFrame:
-    unified = read_payments(out.sinks, UNIFIED).groupBy("payment_method")
+    unified = out.sinks.read(UNIFIED).groupBy("payment_method")
     counted = out.counts.read().groupBy("payment_method")
     return (
         unified.agg(F.count("*").alias("unified_rows"))

@@ -6,7 +6,6 @@ from tillroll.models.declines import DeclineModel, card_attempts, train
 from tillroll.operators.codec import decode, readable, rejected
 from tillroll.schemas import CARD, CARD_FIELDS
 from tillroll.sources import inputs
-from tillroll.sources.outputs import rejects_table
 from tillroll.sources.tables import MicroBatch, Table
 from tillroll.streaming.job import StreamJob
 from tillroll.streaming.replay import replay
@@ -19,8 +18,8 @@ class DeclineScoring(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model_path: str):
         super().__init__(spark, folder)
         self.model = DeclineModel(spark, model_path)
-        self.scores = Table(spark, f"{folder}/scores", max_writes=None)
-        self.rejects = rejects_table(spark, f"{folder}/rejects")
+        self.scores = Table(spark, f"{folder}/scores")
+        self.rejects = Table(spark, f"{folder}/rejects")
 
     def transform(self, card_feed: DataFrame) -> DataFrame:
         return card_attempts(decode(card_feed, CARD_FIELDS))

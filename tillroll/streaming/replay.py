@@ -12,7 +12,7 @@ from tillroll.sources.files import Folder
 from tillroll.sources.marks import seq_ranges
 from tillroll.streaming.job import StreamJob
 
-MIN_DELIVERIES = 3
+MIN_DELIVERIES = 2
 
 
 class Replay:

@@ -33,7 +33,7 @@ class LatestStates(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = Table(spark, f"{folder}/table", key=TRANSACTION_KEY)
-        self.without_id = Table(spark, f"{folder}/without_id", max_writes=None)
+        self.without_id = Table(spark, f"{folder}/without_id")
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         records = super().transform(*streams).select(*_RECORD)
@@ -57,7 +57,7 @@ class ResendFilter(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = Table(spark, f"{folder}/table", max_writes=None)
+        self.table = Table(spark, f"{folder}/table")
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         # dropDuplicates would keep any one of a batch's copies, and shuffle them all to one task.

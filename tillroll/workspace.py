@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillroll.sources.files import Folder
@@ -89,3 +91,14 @@ def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], None]) -> None:
+    """Submit independent writes at once, so that small jobs do not leave the cluster idle.
+
+    They run in the caller's job group, and so are cancelled with it.
+    """
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as threads:
+        for running in [threads.submit(copy_context().run, inherit(step)) for step in steps]:
+            running.result()
