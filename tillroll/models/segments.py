@@ -43,18 +43,18 @@ class Segments:
     def fit(cls, habits: DataFrame, count: int = 5, tries: int = 3) -> "Segments":
         """Standardise the habits and keep the tightest of several k-means runs."""
         axes = _axes()
-        users, means, spreads = habits.agg(
-            F.count("*"), F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes))
+        means, spreads = habits.agg(
+            F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes))
         ).first()
-        if not users:
-            origin = [0.0] * len(axes)
-            return cls(origin, origin, [origin])
-        scaling = cls(means, spreads, [])
-        points = habits.select(array_to_vector(F.array(*scaling._point())).alias("features"))
+        single = cls(means, spreads, [[0.0] * len(axes)])
+        if not any(spreads):
+            return single
+        points = habits.select(array_to_vector(F.array(*single._point())).alias("features"))
+        k_means = KMeans(k=count, maxIter=40, tol=0.01)
         with computed_once(points) as cached:
-            runs = [KMeans(k=count, seed=seed, maxIter=40, tol=0.01).fit(cached) for seed in range(tries)]
+            runs = [k_means.setSeed(seed).fit(cached) for seed in range(tries)]
         best = min(runs, key=lambda run: run.summary.trainingCost)
-        return replace(scaling, centres=sorted(centre.tolist() for centre in best.clusterCenters()))
+        return replace(single, centres=sorted(centre.tolist() for centre in best.clusterCenters()))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Segments":

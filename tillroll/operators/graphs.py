@@ -4,15 +4,19 @@ Users are never paired up: values travel from users to identifiers and back, so
 million users costs a million rows. Each step is written to the shared folder before the next.
 """
 
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 from math import sqrt
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import Lookup, join_lookup, join_skewed
 from tillroll.operators.skew import hot_key_hashes
-from tillroll.workspace import Intermediate
+from tillroll.workspace import Intermediate, materialise
 
 # Polyak's best step and momentum for a system whose eigenvalues lie between 1/2 and 1. They
 # shrink the error sixfold per step, where plain substitution only halves it.
@@ -46,29 +50,28 @@ class UserGraph:
         stars = self._uses.select(F.col("user_id").alias("a"), F.col("first_user").alias("b"))
         return connected_components(stars).withColumnRenamed("vertex", "user_id")
 
-    def nearest(self, sources: DataFrame) -> DataFrame:
+    def nearest(
+        self, sources: DataFrame, levels_per_pass: int = 24, task_rows: int = 200_000
+    ) -> DataFrame:
         """For each user connected to a source user: ``hops``, and the least ``source`` that near.
 
-        A breadth-first search from all sources at once. Links go both ways, so what a level
-        reaches is new unless it lies in that level or the one before.
+        A breadth-first search from all sources at once, one Spark job per level. A search that
+        outlasts ``levels_per_pass`` is creeping along chains, and what is left of the graph has
+        usually fallen apart by then. Each piece of at most ``task_rows`` is finished within a
+        task, and the search goes on in the larger ones.
         """
-        levels: list[DataFrame] = []
-        level = sources.select("user_id", F.lit(0).alias("hops"), F.col("user_id").alias("source"))
+        start = (F.lit(0).alias("hops"), F.col("user_id").alias("source"))
+        graph, frontier = self, materialise(sources.select("user_id", *start))
+        found = frontier
         while True:
-            stored = Intermediate(level, users=F.count("*"))
-            levels.append(stored.rows)
-            if not stored.measures["users"]:
-                return reduce(DataFrame.unionByName, levels)
-            offers = self._exchange(stored.rows, F.min("source").alias("source")).select(
-                "user_id", F.lit(len(levels)).alias("hops"), "source"
-            )
-            level = (
-                reduce(DataFrame.unionByName, levels[-2:], offers)
-                .groupBy("user_id")
-                .agg(F.min(F.struct("hops", "source")).alias("best"))
-                .select("user_id", "best.*")
-                .where(F.col("hops") == len(levels))
-            )
+            levels = list(islice(graph._levels_beyond(frontier), levels_per_pass))
+            if len(levels) < levels_per_pass:
+                return _union(found, *levels)
+            *settled, frontier = frontier, *levels
+            pieces = graph._pieces_at(frontier, without=_union(*settled))
+            is_small = F.col("piece_rows") <= task_rows
+            found = materialise(_union(found, *levels, _search_in_tasks(pieces.where(is_small))))
+            graph = UserGraph(pieces.where(~is_small).select("user_id", "identifier"))
 
     def blend(self, users: DataFrame, tolerance: float = 1e-10) -> DataFrame:
         """Add ``score`` to rows of ``user_id`` and ``own``, to within ``tolerance``.
@@ -94,7 +97,7 @@ class UserGraph:
         solved = (F.col("anchor") + F.col("received")) / F.col("weight")
         residual = solved - F.col("score")
         move = _STEP * residual + _MOMENTUM * F.col("move")
-        step = {"solved": solved, "error": F.abs(residual), "move": move, "score": move + F.col("score")}
+        step = dict(solved=solved, error=F.abs(residual), move=move, score=F.col("score") + move)
         while True:
             means = self._exchange(state, F.avg("score").alias("mean"))
             received = means.groupBy("user_id").agg(F.sum("mean").alias("received"))
@@ -107,13 +110,47 @@ class UserGraph:
                     *users.columns, F.coalesce("solved", "own").alias("score")
                 )
 
+    def _levels_beyond(self, frontier: DataFrame) -> Iterator[DataFrame]:
+        """Links go both ways, so what a level reaches is new unless it lies in the last two."""
+        last_two = [frontier]
+        best = F.min(F.struct("hops", "source")).alias("best")
+        while True:
+            offers = self._exchange(last_two[-1], best).select(
+                "user_id", (F.col("best.hops") + 1).alias("hops"), "best.source"
+            )
+            visited = _union(*last_two).withColumn("visited", F.lit(True))
+            level = Intermediate(
+                offers.unionByName(visited, allowMissingColumns=True)
+                .groupBy("user_id")
+                .agg(best, F.count("visited").alias("visits"))
+                .where(F.col("visits") == 0)
+                .select("user_id", "best.*"),
+                users=F.count("*"),
+            )
+            if not level.measures["users"]:
+                return
+            yield level.rows
+            last_two = [last_two[-1], level.rows]
+
+    def _pieces_at(self, frontier: DataFrame, without: DataFrame) -> DataFrame:
+        """The uses in each component that touches the frontier once some users are taken out."""
+        left = self._join(without, "user_id", "left_anti").select("user_id", "identifier")
+        rest = UserGraph(materialise(left))
+        uses = materialise(rest._join(rest.groups().join(frontier, "user_id", "left"), "user_id"))
+        touched = (
+            uses.groupBy("group")
+            .agg(F.count("*").alias("piece_rows"), F.count("source").alias("sources"))
+            .where(F.col("sources") > 0)
+        )
+        return join_lookup(uses, touched, ["group"], "inner")
+
     def _exchange(self, values: DataFrame, per_identifier: Column) -> DataFrame:
         """Aggregate users' values per identifier, and hand the result to each of its users."""
         gathered = self._join(values, "user_id").groupBy("identifier").agg(per_identifier)
         return self._join(gathered, "identifier")
 
-    def _join(self, table: DataFrame, key: str) -> DataFrame:
-        return join_skewed(self._uses, table, [key], "inner", self._hot[key])
+    def _join(self, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        return join_skewed(self._uses, table, [key], how, self._hot[key])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -126,9 +163,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels: list[Lookup] = []
     remaining = True
     while remaining:
-        lots = (
-            F.struct(F.xxhash64(F.lit(len(levels)), end), F.col(end).alias("vertex")) for end in "ab"
-        )
+        seed = F.lit(len(levels))
+        lots = (F.struct(F.xxhash64(seed, end), F.col(end).alias("vertex")) for end in "ab")
         leaders = Lookup(
             edges.withColumn("lot", F.least(*lots))
             .withColumn("vertex", F.explode(F.array("a", "b")))
@@ -151,3 +187,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
         above = labels.join(leaders.rows, ["group"], group="top", vertex="group")
         labels = Lookup(above.select("vertex", F.coalesce("top", "group").alias("group")))
     return labels.rows
+
+
+def _search_in_tasks(pieces: DataFrame) -> DataFrame:
+    """Carry the search on through each small piece, and return the users it newly reaches."""
+
+    # Defined here so that it is sent by value, and executors need not have this package.
+    def search(piece: pd.DataFrame) -> pd.DataFrame:
+        users_of, identifiers_of = defaultdict(list), defaultdict(list)
+        for user, identifier in zip(piece.user_id, piece.identifier, strict=True):
+            users_of[identifier].append(user)
+            identifiers_of[user].append(identifier)
+
+        columns = ["user_id", "hops", "source"]
+        # The queue stays ordered by hops and source, so the first to arrive is the best.
+        frontier = piece[columns].dropna().drop_duplicates().sort_values("source")
+        queue, seen = list(frontier.itertuples(index=False, name=None)), set(frontier.user_id)
+        for user, hops, source in queue:
+            for identifier in identifiers_of[user]:
+                new = set(users_of.pop(identifier, ())) - seen
+                seen |= new
+                queue += [(other, hops + 1, source) for other in new]
+        return pd.DataFrame(queue[len(frontier) :], columns=columns)
+
+    return pieces.groupBy("group").applyInPandas(search, "user_id string, hops int, source string")
+
+
+def _union(*tables: DataFrame) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)
