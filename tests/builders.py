@@ -84,7 +84,7 @@ def awkward_tables(seed: int, size: int = 1200) -> dict[str, list[dict]]:
     grid around a month's end, give or take a microsecond, and both methods use the same ``seq``.
     """
     draw = random.Random(seed)
-    start = datetime(2024, 3, 31, 20)
+    start, long_ago = datetime(2024, 3, 31, 20), datetime(1969, 5, 1)
     statuses = ["SUCCESS"] * 4 + ["FAILED"] * 5 + ["PENDING"] * 2 + ["failed", " FAILED", "", None]
     amounts = [0.0, -0.0, 1.005, -1.005, 2.675, 0.004, 0.005, 20.0, 1234567.891, -7.5]
     users = [None, "", " u1", "U1", "é", "～", "\U0001f600", *(f"u{n}" for n in range(40))]
@@ -111,7 +111,7 @@ def awkward_tables(seed: int, size: int = 1200) -> dict[str, list[dict]]:
             "user_id": user,
             "amount": skewed(9.99, amounts),
             "status": draw.choice(statuses),
-            "payment_ts": draw.choice([when, when + timedelta(seconds=1), None, datetime(1969, 5, 1)]),
+            "payment_ts": draw.choice([when, when + timedelta(hours=1), None, long_ago]),
             "card_number": draw.choice([None, "", "XXXX-1234", "0000 1111 2222 3333", "1\n23-45é"]),
             "card_holder_name": draw.choice([None, 'A "B"\nC', "\\"]),
             "card_network": draw.choice([None, "", " ", "visa", " VISA ", "\tVISA", "amex"]),

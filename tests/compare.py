@@ -35,7 +35,7 @@ def values_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 
 def assert_matches_sql(frame: DataFrame, query: str, data_dir: str) -> None:
-    """The same columns, types and rows; doubles may differ by the order in which they were added."""
+    """The same columns, types and rows; doubles may differ by their order of addition."""
     actual, expected = _zoneless(frame.toArrow()), run_sql(query, data_dir)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types

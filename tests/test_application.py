@@ -66,7 +66,8 @@ def test_payments_reach_their_sinks_and_totals(run, card, gpay):
         return " ".join(name for (name,) in values_of(out.sinks.read(sink), "transaction_id"))
 
     assert ids("dead_letter") == "c3 g4"
-    assert (ids("card"), ids("gpay"), ids("unified")) == ("c1 c2", "g1 g1 g2 g3", "c1 c2 g1 g1 g2 g3")
+    assert ids("unified") == "c1 c2 g1 g1 g2 g3"
+    assert (ids("card"), ids("gpay")) == ("c1 c2", "g1 g1 g2 g3")
     assert values_of(out.totals.read()) == [("CARD", 1700.0), ("GPAY", 95.0)]
     assert values_of(out.rejects.read(), "payload", "reason") == [("{", "not_object")]
 

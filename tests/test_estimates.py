@@ -60,7 +60,8 @@ def test_amount_quantiles(spark, data):
         FROM accepted GROUP BY ALL ORDER BY 1, 2
     """
     estimated = values_of(activity.approx_daily_amount_quantiles(spark, data))
-    for day, (_, _, size, low, *quantiles, high) in zip(sql_rows(query, data), estimated, strict=True):
+    for day, estimate in zip(sql_rows(query, data), estimated, strict=True):
+        _, _, size, low, *quantiles, high = estimate
         amounts = day["amounts"]
         assert (size, low, high) == (len(amounts), amounts[0], amounts[-1])
         for share, value in zip((0.5, 0.9, 0.99), quantiles, strict=True):
@@ -121,7 +122,8 @@ def test_the_id_summary_takes_under_three_bytes_per_payment(spark, tmp_path, lar
 def test_the_audit_sample_stands_for_each_stratum(spark, data):
     query = "SELECT *, if(is_declined, 'declined', 'accepted') AS outcome FROM payments"
     strata = defaultdict(lambda: ([], []))
-    for side, rows in enumerate([sql_rows(query, data), rows_of(stratified_audit_sample(spark, data))]):
+    sample = rows_of(stratified_audit_sample(spark, data))
+    for side, rows in enumerate([sql_rows(query, data), sample]):
         for row in rows:
             strata[row["payment_method"], row["record_date"], row["outcome"]][side].append(row)
 

@@ -18,8 +18,7 @@ from tillroll.sources import inputs
 
 
 def test_long_chains_are_one_component_each(spark):
-    number = F.col("id")
-    edges = spark.range(3999).where(number != 1999).select(number.alias("a"), (number + 1).alias("b"))
+    edges = spark.range(3999).where("id <> 1999").selectExpr("id AS a", "id + 1 AS b")
     spans = connected_components(edges).groupBy("group").agg(F.min("vertex"), F.count("*"))
     assert values_of(spans.drop("group")) == [(0, 2000), (2000, 2000)]
 
@@ -34,12 +33,18 @@ def test_what_links_users_and_what_does_not(spark, tmp_path):
         {"user_id": "d", "device_id": "", "upi_id": None},
     ]
     groups = linked_user_groups(spark, write_tables(tmp_path, gpay_transactions=rows))
-    assert values_of(groups) == [("", "", 3), ("a", "a", 1), ("b", "", 3), ("c", "", 3), ("d", "d", 1)]
+    assert values_of(groups) == [
+        ("", "", 3),
+        ("a", "a", 1),
+        ("b", "", 3),
+        ("c", "", 3),
+        ("d", "d", 1),
+    ]
 
 
 def test_the_smaller_of_two_equally_near_flagged_users_wins(spark, tmp_path):
-    chain = "zbcda"
-    rows = [{"user_id": user, "device_id": str(n + d)} for n, user in enumerate(chain) for d in (0, 1)]
+    chain = enumerate("zbcda")
+    rows = [{"user_id": user, "device_id": str(n + d)} for n, user in chain for d in (0, 1)]
     rows += [{"user_id": user, "status": "FAILED"} for user in "za" * 3]
     hops = decline_exposure_hops(spark, write_tables(tmp_path, gpay_transactions=rows))
     assert values_of(hops) == [
@@ -55,11 +60,11 @@ def test_a_search_along_long_chains_is_exact_in_small_and_large_pieces(spark):
     sources = (0, 600, 607)
     number = F.col("id")
     user = F.format_string("u%04d", number).alias("user_id")
-    chain = spark.range(608).select(user, F.explode(F.array(number, number + 1)).alias("identifier"))
+    devices = F.explode(F.array(number, number + 1)).alias("identifier")
+    chain = spark.range(608).select(user, devices)
     crowd = spark.range(1000, 3000).select(user, F.lit(604))
-    found = UserGraph(chain.union(crowd)).nearest(
-        spark.range(608).where(number.isin(*sources)).select(user), levels_per_pass=2, task_rows=1500
-    )
+    flagged = spark.range(608).where(number.isin(*sources)).select(user)
+    found = UserGraph(chain.union(crowd)).nearest(flagged, levels_per_pass=2, task_rows=1500)
     nearest = (min((abs(n - source), f"u{source:04}") for source in sources) for n in range(608))
     assert values_of(found) == [
         *((f"u{n:04}", *best) for n, best in enumerate(nearest)),

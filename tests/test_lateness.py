@@ -3,6 +3,8 @@
 import random
 from datetime import timedelta
 
+import pytest
+
 from tests.builders import at, frame
 from tests.compare import values_of
 from tillroll.operators.aggregates import window_counts
@@ -27,16 +29,18 @@ def test_each_method_has_its_own_clock(spark):
     assert values_of(with_clock(frame(spark, rows)), "clock_ts") == [(None,), (None,)]
 
 
-def test_any_grace_agrees_with_a_record_by_record_clock(spark):
+@pytest.mark.parametrize("length", [timedelta(minutes=1), timedelta(seconds=20)])
+def test_any_grace_agrees_with_a_record_by_record_clock(spark, length):
     draw = random.Random(3)
     times = [at("00:00") + timedelta(seconds=n - draw.randrange(400) / 2) for n in range(900)]
     graces = {f"g{n}": timedelta(seconds=s) for n, s in enumerate([0, 0.5, 7, 60, 61, 150])}
 
     expected, clock = [], None
     for seq, time in enumerate(times):
-        end = time.replace(second=0, microsecond=0) + timedelta(minutes=1)
+        end = time - (time - at("00:00")) % length + length
         expected.append((seq, *(bool(clock) and end + g <= clock for g in graces.values())))
         clock = max(clock or time, time)
 
-    marked = mark_late(frame(spark, ({"record_ts": time} for time in times)), graces)
+    payments = frame(spark, ({"record_ts": time} for time in times))
+    marked = mark_late(payments, graces, length=length)
     assert values_of(marked, "seq", *graces) == expected

@@ -62,13 +62,15 @@ def test_held_out_statuses_change_no_probability(spark, tmp_path, sample_dir):
 def test_the_live_feed_is_scored_well(spark, sample_dir):
     scored = stream_decline_scoring(spark, sample_dir).toPandas()
     query = "SELECT seq FROM feed_payments WHERE payment_method = 'CARD' ORDER BY seq"
-    assert sorted(scored.seq) == [row["seq"] for row in sql_rows(query, sample_dir, "feed_payments")]
+    readable = sql_rows(query, sample_dir, "feed_payments")
+    assert sorted(scored.seq) == [row["seq"] for row in readable]
     assert scored.decline_probability.between(0, 1).all()
     assert roc_auc(scored) >= 0.7
 
 
 def test_live_scores_ignore_status_and_batch_even_with_one_sided_training(spark, tmp_path):
-    declines.train(declines.card_attempts(frame(spark, [{}] * 5, CARD_PAYMENTS)), f"{tmp_path}/model")
+    all_accepted = frame(spark, [{}] * 5, CARD_PAYMENTS)
+    declines.train(declines.card_attempts(all_accepted), f"{tmp_path}/model")
     feed = Inbox(spark, tmp_path / "feed", RAW_FEED)
     for records in ([record(), record(amount=None)], [record(status="FAILED")]):
         job = DeclineScoring(spark, str(tmp_path), f"{tmp_path}/model")
@@ -86,7 +88,7 @@ def test_the_forecast_beats_a_flat_line(spark, data):
         hours = forecast[forecast.payment_method == method].sort_values("hour_start")
         earlier, held_out = own[own.record_date < last_day], own[own.record_date == last_day]
         assert list(hours.hour_start) == list(pd.date_range(last_day, periods=24, freq="h"))
-        assert list(hours.actual_count) == list(np.bincount(held_out.record_ts.dt.hour, minlength=24))
+        assert (hours.actual_count == np.bincount(held_out.record_ts.dt.hour, minlength=24)).all()
         flat = len(earlier) / earlier.record_date.nunique() / 24
         error = (hours.actual_count - hours.forecast_count).abs().mean()
         assert error <= 0.8 * (hours.actual_count - flat).abs().mean()
@@ -107,9 +109,11 @@ def test_segments_are_tight_and_settled(spark, data):
                avg(CAST(is_declined AS INT)) AS decline_share
         FROM payments WHERE user_id IS NOT NULL GROUP BY ALL ORDER BY user_id
     """
-    pd.testing.assert_frame_equal(users.drop(columns="segment"), pd.DataFrame(sql_rows(query, data)))
+    habits = pd.DataFrame(sql_rows(query, data))
+    pd.testing.assert_frame_equal(users.drop(columns="segment"), habits)
 
-    points = users[["card_share", "decline_share"]].join(np.log1p(users[["payments", "mean_amount"]]))
+    shares = users[["card_share", "decline_share"]]
+    points = np.log1p(users[["payments", "mean_amount"]]).join(shares)
     points = (points - points.mean()) / points.std(ddof=0)
     centres = points.groupby(users.segment).mean()
     assert list(centres.index) == [0, 1, 2, 3, 4]

@@ -88,7 +88,7 @@ def test_skewed_join_equals_a_plain_join(rows, how):
 @pytest.mark.parametrize(("limit", "is_small"), [("1MB", True), ("100b", False), ("-1", False)])
 def test_a_lookup_is_broadcast_only_within_the_limit(rows, settings, limit, is_small):
     settings.set("spark.sql.autoBroadcastJoinThreshold", limit)
-    assert Lookup(rows.groupBy("key").count()).is_small is is_small
+    assert Lookup.of(rows.groupBy("key").count()).is_small is is_small
 
 
 @pytest.mark.parametrize(

@@ -7,9 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import Inbox, at
-from tests.compare import assert_matches_sql, rows_of, sql_rows, values_of
+from tests.compare import assert_matches_sql, sql_rows, values_of
 from tillroll.schemas import UNIFIED_PAYMENTS
-from tillroll.session import SQL_DEFAULTS
 from tillroll.sql import statement
 from tillroll.streaming.job import StreamJob
 from tillroll.streaming.replay import archived_payments, replay
@@ -22,12 +21,10 @@ from tillroll.streaming.windows.aggregates import CountsWithGrace, DeclineAlerts
 
 @pytest.fixture
 def deliver(spark, tmp_path, settings):
-    """Give rows to a newly started job as one batch, on the state store used in production.
+    """Give rows to a newly started job as one batch.
 
     With ``crash``, the job first dies after writing the batch, and so has to replay it.
     """
-    for name, value in SQL_DEFAULTS.items():
-        settings.set(name, value)
     settings.set("spark.sql.shuffle.partitions", "2")
     card, gpay = (Inbox(spark, tmp_path / name, UNIFIED_PAYMENTS) for name in ("card", "gpay"))
 
@@ -110,7 +107,8 @@ def test_a_fallback_is_matched_whichever_side_comes_first(deliver):
 
 
 def test_late_payments_withdraw_a_decline_alert(deliver):
-    job = deliver(DeclineAlerts, *[payment("00:01", "FAILED")] * 4, payment("00:09"), payment("09:00"))
+    declines = [payment("00:01", "FAILED")] * 4
+    job = deliver(DeclineAlerts, *declines, payment("00:09"), payment("09:00"))
     assert values_of(job.table.read()) == [("CARD", at("00:00"), 5, 4, 0.8)]
     assert deliver(DeclineAlerts, *[payment("00:00")] * 5).table.read().isEmpty()
 
@@ -126,7 +124,7 @@ def test_closed_windows_leave_the_state_but_not_the_table(spark, deliver):
 def test_payments_within_the_grace_are_always_counted(spark, tmp_path, awkward_dir):
     job = CountsWithGrace(spark, str(tmp_path))
     replay(job, archived_payments(spark, awkward_dir, "status"), deliveries=5)
-    counted = {(row["payment_method"], row["window_start"]): row for row in rows_of(job.table.read())}
+    counted = {row[:2]: row[-1] for row in values_of(job.table.read())}
     bounds = sql_rows(
         """
         SELECT payment_method, window_start, count(*) AS most,
@@ -138,8 +136,8 @@ def test_payments_within_the_grace_are_always_counted(spark, tmp_path, awkward_d
         awkward_dir,
     )
     for window in bounds:
-        row = counted.pop((window["payment_method"], window["window_start"]), {"tx_count": 0})
-        assert window["least"] <= row["tx_count"] <= window["most"]
+        count = counted.pop((window["payment_method"], window["window_start"]), 0)
+        assert window["least"] <= count <= window["most"]
     assert not counted
 
 

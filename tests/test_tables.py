@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.compare import values_of
+from tillroll.sources.files import Folder
 from tillroll.sources.tables import DELETED, MicroBatch, Table, TableNotReady
 
 
@@ -100,6 +101,20 @@ def test_an_upsert_during_compaction_survives(spark, tmp_path, rows):
     assert values_of(writer.read()) == [("a", 2), ("b", 1)]
 
 
+def test_a_commit_whose_number_is_taken_starts_over(spark, tmp_path, rows, monkeypatch):
+    publish_text = Folder.publish_text
+
+    def after_a_rival(*arguments):
+        monkeypatch.undo()
+        Table(spark, str(tmp_path)).append(rows(rival=1))
+        publish_text(*arguments)
+
+    table = Table(spark, str(tmp_path))
+    monkeypatch.setattr(Folder, "publish_text", after_a_rival)
+    table.append(rows(own=1))
+    assert values_of(table.read()) == [("own", 1), ("rival", 1)]
+
+
 def test_replacing_keeps_other_partitions_and_removes_no_file(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path), partition_by=["key"])
     table.replace_partitions(rows(a=1, b=1))

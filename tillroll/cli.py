@@ -24,6 +24,7 @@ from tillroll.sources.topics import KafkaBroker
 from tillroll.streaming.application.brokered import BrokeredApplication
 from tillroll.streaming.application.handover import seed_from_archive
 from tillroll.streaming.application.payments import PaymentApplication
+from tillroll.workspace import scratch_space
 
 # The conventional exit status for "try again later".
 NOT_READY = 75
@@ -48,7 +49,10 @@ def _stream(options: argparse.Namespace) -> None:
     outputs = Outputs.under(spark, options.folder, sink_format=options.sink_format)
     if options.seed_from:
         seed_from_archive(outputs, inputs.archive(spark, options.seed_from))
-    feeds = [inputs.stream_folder(spark, path, RAW_FEED) for path in (options.card, options.gpay)]
+    feeds = [
+        inputs.stream_folder(spark, path, RAW_FEED, **dict(options.source_option))
+        for path in (options.card, options.gpay)
+    ]
     job = PaymentApplication(spark, options.folder, outputs, options.strict)
     job.start(*feeds, every=options.every).awaitTermination()
 
@@ -56,7 +60,7 @@ def _stream(options: argparse.Namespace) -> None:
 def _kafka(options: argparse.Namespace) -> None:
     """Run the application between Kafka topics."""
     spark = build_session()
-    broker = KafkaBroker(spark, options.bootstrap_servers)
+    broker = KafkaBroker(spark, options.bootstrap_servers, dict(options.source_option))
     job = BrokeredApplication(spark, options.folder, broker, options.strict)
     job.start(*job.feeds(), every=options.every).awaitTermination()
 
@@ -104,11 +108,13 @@ def _jobs(_: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Run a job on a folder of input tables."""
-    result = catalog.jobs()[options.job](build_session(), options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=40)
+    spark = build_session()
+    with scratch_space(spark):
+        result = catalog.jobs()[options.job](spark, options.data_dir)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -126,6 +132,13 @@ def _parser() -> argparse.ArgumentParser:
         "--sink-format": dict(choices=["json", "parquet"], default="json"),
         "--every": dict(help="keep running with this batch interval, such as '10 seconds'"),
         "--strict": dict(action="store_true", help="stop at a bad record"),
+        "--source-option": dict(
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("NAME", "VALUE"),
+            help="an option of the streaming source, such as maxBytesPerTrigger",
+        ),
         "--seed-from": dict(metavar="DATA_DIR", help="start the tables from this archive"),
         "--now": dict(type=_instant, help="an ISO time to use instead of the wall clock"),
         "--output": dict(help="a new folder for the result; without it, the first rows are shown"),
@@ -139,8 +152,9 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, **arguments[argument])
 
     files = ("--card", "--gpay", "--folder", "--sink-format")
-    add(_stream, *files, "--every", "--strict", "--seed-from")
-    add(_kafka, "--bootstrap-servers", "--folder", "--every", "--strict")
+    streaming = ("--every", "--strict", "--source-option")
+    add(_stream, *files, *streaming, "--seed-from")
+    add(_kafka, "--bootstrap-servers", "--folder", *streaming)
     add(_backfill, *files)
     add(_total_amount, "method", "--folder")
     add(_tx_count, "method", "--folder", "--now")

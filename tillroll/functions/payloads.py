@@ -80,7 +80,7 @@ def field_types(payload: Column) -> Column:
 
 
 def _with_tagged_strings(payload: Column) -> Column:
-    """Begin every name and string with ``s``, so that "12" and 12 still differ once read as text."""
+    """Begin every name and string with ``s``, so that "12" and 12 still differ as text."""
     return F.regexp_replace(payload, _STRING_TOKEN, '"s$1"')
 
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.instruments import card_state, provider
 from tillroll.functions.status import is_declined
 from tillroll.functions.times import utc_date, utc_hour
-from tillroll.operators.joins import join_skewed
+from tillroll.operators.joins import Lookup
 from tillroll.operators.unify import normalise_card, normalise_gpay
 from tillroll.sources import inputs
+from tillroll.sources.files import Folder
 from tillroll.sources.tables import Table, publish
 from tillroll.workspace import materialise, run_folder
 
@@ -44,7 +45,7 @@ def train(attempts: DataFrame, path: str) -> None:
     All features are coarse, so equal examples merge into one with a weight. The regression then
     iterates over a table whose size the features bound, however many payments there are.
     """
-    users = publish(
+    publish(
         attempts.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(F.count("*").alias("seen"), F.count_if(is_declined()).alias("seen_declined")),
@@ -54,7 +55,8 @@ def train(attempts: DataFrame, path: str) -> None:
     # A payment is left out of its own user's record, or that feature would give away the label.
     features = _features(F.col("seen") - 1, F.col("seen_declined") - label)
     examples = materialise(
-        join_skewed(attempts, users, ["user_id"])
+        _stored_users(attempts.sparkSession, path)
+        .join(attempts, ["user_id"])
         .groupBy(label, *(value.alias(name) for name, value in features.items()))
         .agg(F.count("*").alias("weight"))
     )
@@ -72,12 +74,12 @@ class DeclineModel:
 
     def __init__(self, spark: SparkSession, path: str):
         self._regression = LogisticRegressionModel.load(f"{path}/regression")
-        self._users = Table(spark, f"{path}/users").read()
+        self._users = _stored_users(spark, path)
 
     def score(self, attempts: DataFrame) -> DataFrame:
         """Add ``decline_probability``, which never looks at the status, and ``declined``."""
         features = _features(F.col("seen"), F.col("seen_declined"))
-        examples = join_skewed(attempts, self._users, ["user_id"]).withColumns(features)
+        examples = self._users.join(attempts, ["user_id"]).withColumns(features)
         return self._regression.transform(_hash(examples, list(features))).select(
             *attempts.columns,
             is_declined().alias("declined"),
@@ -129,6 +131,11 @@ def decline_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest(attempts, run_folder(spark, "decline-model"))
 
 
+def _stored_users(spark: SparkSession, model_path: str) -> Lookup:
+    path = f"{model_path}/users"
+    return Lookup(Table(spark, path).read(), Folder(spark, path).size())
+
+
 def _features(seen: Column, seen_declined: Column) -> dict[str, Column]:
     declines = F.nvl(seen_declined, F.lit(0)) + _PRIOR_PAYMENTS * _USUAL_SHARE
     log_odds = F.log(declines / (F.nvl(seen, F.lit(0)) + _PRIOR_PAYMENTS - declines))

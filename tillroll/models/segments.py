@@ -12,7 +12,7 @@ from tillroll.functions.status import is_declined
 from tillroll.schemas import CARD
 from tillroll.sources import inputs
 from tillroll.sources.files import Folder
-from tillroll.workspace import computed_once, materialise, run_folder
+from tillroll.workspace import materialise, run_folder
 
 _MODEL_FILE = "segments.json"
 
@@ -40,8 +40,8 @@ class Segments:
     centres: list[list[float]]
 
     @classmethod
-    def fit(cls, habits: DataFrame, count: int = 5, tries: int = 3) -> "Segments":
-        """Standardise the habits and keep the tightest of several k-means runs."""
+    def fit(cls, habits: DataFrame, count: int = 5, seed: int = 0) -> "Segments":
+        """Standardise the habits and cluster them by k-means. Equal users form one segment."""
         axes = _axes()
         means, spreads = habits.agg(
             F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes))
@@ -50,11 +50,8 @@ class Segments:
         if not any(spreads):
             return single
         points = habits.select(array_to_vector(F.array(*single._point())).alias("features"))
-        k_means = KMeans(k=count, maxIter=40, tol=0.01)
-        with computed_once(points) as cached:
-            runs = [k_means.setSeed(seed).fit(cached) for seed in range(tries)]
-        best = min(runs, key=lambda run: run.summary.trainingCost)
-        return replace(single, centres=sorted(centre.tolist() for centre in best.clusterCenters()))
+        centres = KMeans(k=count, seed=seed, maxIter=40, tol=0.01).fit(points).clusterCenters()
+        return replace(single, centres=sorted(centre.tolist() for centre in centres))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Segments":
@@ -93,4 +90,5 @@ def user_payment_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _axes() -> list[Column]:
-    return [F.log1p("payments"), F.log1p("mean_amount"), F.col("card_share"), F.col("decline_share")]
+    shares = [F.col("card_share"), F.col("decline_share")]
+    return [F.log1p("payments"), F.log1p("mean_amount"), *shares]

@@ -38,7 +38,7 @@ class UserGraph:
             .where(F.col("users") > 1)
             .drop("users")
         )
-        stored = Lookup(join_lookup(uses, shared, ["identifier"], "inner"))
+        stored = Lookup.of(join_lookup(uses, shared, ["identifier"], "inner"))
         self._uses = stored.rows
         self._hot = {
             key: [] if stored.is_small else hot_key_hashes(stored.rows, [key])
@@ -165,7 +165,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining:
         seed = F.lit(len(levels))
         lots = (F.struct(F.xxhash64(seed, end), F.col(end).alias("vertex")) for end in "ab")
-        leaders = Lookup(
+        leaders = Lookup.of(
             edges.withColumn("lot", F.least(*lots))
             .withColumn("vertex", F.explode(F.array("a", "b")))
             .groupBy("vertex")
@@ -185,7 +185,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = levels.pop()
     for leaders in reversed(levels):
         above = labels.join(leaders.rows, ["group"], group="top", vertex="group")
-        labels = Lookup(above.select("vertex", F.coalesce("top", "group").alias("group")))
+        labels = Lookup.of(above.select("vertex", F.coalesce("top", "group").alias("group")))
     return labels.rows
 
 

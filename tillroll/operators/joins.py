@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,22 @@ from tillroll.operators.skew import hot_key_hashes
 from tillroll.workspace import Intermediate
 
 
-class Lookup(Intermediate):
-    """A table that is computed once and measured, to be joined to other rows.
+@dataclass(frozen=True)
+class Lookup:
+    """A stored table of ``size`` bytes, to be joined to other rows.
 
-    It is broadcast if its size is within ``spark.sql.autoBroadcastJoinThreshold``. Spark could
-    not make that choice for an aggregate before it had shuffled the other side too.
+    It is broadcast if that size is within ``spark.sql.autoBroadcastJoinThreshold``.
     """
 
+    rows: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Lookup":
+        """Store and measure rows. Spark alone would shuffle both sides before knowing the size."""
+        stored = Intermediate(rows)
+        return cls(stored.rows, stored.size)
+
     @property
     def is_small(self) -> bool:
         """Whether the table may be broadcast."""
@@ -36,7 +46,7 @@ def join_lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join ``rows`` to a table that is likely, but not certain, to be small."""
-    return Lookup(table).join(rows, keys, how)
+    return Lookup.of(table).join(rows, keys, how)
 
 
 def join_skewed(

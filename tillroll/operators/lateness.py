@@ -1,6 +1,6 @@
-"""Exact, record-by-record closing of minute windows.
+"""Exact, record-by-record closing of tumbling windows.
 
-A method's clock is the greatest record time among its payments that have arrived so far. A minute
+A method's clock is the greatest record time among its payments that have arrived so far. A window
 closes when the clock reaches its end plus the grace, and whatever arrives for it afterwards is
 late. Spark's watermark cannot say this: it is shared by all keys and moves only between batches.
 
@@ -25,33 +25,36 @@ def mark_late(
     payments: DataFrame,
     graces: Mapping[str, timedelta] | None = None,
     clock_setters: DataFrame | None = None,
+    length: timedelta = MINUTE,
 ) -> DataFrame:
     """Add a boolean column per named grace; by default ``is_late``, for no grace at all.
 
-    The payments are not sorted or shuffled. One aggregate finds the ``seq`` at which each minute
+    The payments are not sorted or shuffled. One aggregate finds the ``seq`` at which each window
     closed, and each payment is compared with that.
 
     Args:
         clock_setters: the rows that move the clock, if not all of ``payments`` do.
     """
     graces = graces or {"is_late": NO_GRACE}
-    closings = _closing_seqs(payments if clock_setters is None else clock_setters, graces)
-    in_minutes = payments.withColumn("_minute", period_number("record_ts", MINUTE))
+    closings = _closing_seqs(payments if clock_setters is None else clock_setters, graces, length)
+    in_windows = payments.withColumn("_window", period_number("record_ts", length))
     late = {name: F.coalesce(F.col("seq") >= F.col(name), F.lit(False)) for name in graces}
-    joined = join_lookup(in_minutes, closings, ["payment_method", "_minute"])
-    return joined.withColumns(late).drop("_minute")
+    joined = join_lookup(in_windows, closings, ["payment_method", "_window"])
+    return joined.withColumns(late).drop("_window")
 
 
-def on_time_counts(payments: DataFrame, so_far: DataFrame | None = None) -> DataFrame:
-    """Payments per method and minute, without the late ones.
+def on_time_counts(
+    payments: DataFrame, so_far: DataFrame | None = None, length: timedelta = MINUTE
+) -> DataFrame:
+    """Payments per method and window, without the late ones.
 
     Given the counts ``so_far`` of everything that arrived earlier, returns the new value of each
-    minute that changes. A method's newest minute there is its clock, and the only one still open.
+    window that changes. A method's newest window there is its clock, and the only one still open.
     """
-    counts = window_counts(mark_late(payments).where(~F.col("is_late")))
+    counts = window_counts(mark_late(payments, length=length).where(~F.col("is_late")), length)
     if so_far is None:
         return counts
-    open_minutes = so_far.groupBy("payment_method").agg(
+    open_windows = so_far.groupBy("payment_method").agg(
         F.max("window_start").alias("open_start"),
         F.max_by("tx_count", "window_start").alias("open_count"),
     )
@@ -59,7 +62,7 @@ def on_time_counts(payments: DataFrame, so_far: DataFrame | None = None) -> Data
     carried = F.when(start == open_start, F.col("open_count")).otherwise(0)
     # The broadcast holds one row per method.
     return (
-        counts.join(F.broadcast(open_minutes), "payment_method", "left")
+        counts.join(F.broadcast(open_windows), "payment_method", "left")
         .where(open_start.isNull() | (start >= open_start))
         .withColumn("tx_count", F.col("tx_count") + carried)
         .select(*COUNT_COLUMNS)
@@ -71,26 +74,28 @@ def with_clock(payments: DataFrame) -> DataFrame:
     return scan(payments, ["payment_method"], ["seq"], clock_ts=max_before(F.col("record_ts")))
 
 
-def _closing_seqs(payments: DataFrame, graces: Mapping[str, timedelta]) -> DataFrame:
-    """Per method, minute and grace, the first ``seq`` dated at or after its end plus the grace."""
-    offsets = {0, *(micros(grace % MINUTE) for grace in graces.values())}
-    into_minute = micros_into("record_ts", MINUTE)
-    minutes = payments.groupBy(
-        "payment_method", period_number("record_ts", MINUTE).alias("_minute")
-    ).agg(*(F.min(F.when(into_minute >= at, F.col("seq"))).alias(f"from_{at}") for at in offsets))
-
-    # This window sees one row per minute, so it grows with the calendar and not with traffic.
-    newest_first = Window.partitionBy("payment_method").orderBy(F.desc("_minute"))
-
-    def first_seq(minutes_on: int, offset: int) -> Column:
-        frame = newest_first.rangeBetween(Window.unboundedPreceding, -minutes_on)
+def _closing_seqs(
+    payments: DataFrame, graces: Mapping[str, timedelta], length: timedelta
+) -> DataFrame:
+    """Per method, window and grace, the first ``seq`` dated at or after its end plus the grace."""
+    offsets = {0, *(micros(grace % length) for grace in graces.values())}
+    into_window = micros_into("record_ts", length)
+    windows = payments.groupBy(
+        "payment_method", period_number("record_ts", length).alias("_window")
+    ).agg(*(F.min(F.when(into_window >= at, F.col("seq"))).alias(f"from_{at}") for at in offsets))
+
+    # One row per method and window is sorted here: it grows with the calendar, not with traffic.
+    newest_first = Window.partitionBy("payment_method").orderBy(F.desc("_window"))
+
+    def first_seq(windows_on: int, offset: int) -> Column:
+        frame = newest_first.rangeBetween(Window.unboundedPreceding, -windows_on)
         return F.min(f"from_{offset}").over(frame)
 
     def closing(grace: timedelta) -> Column:
-        whole, offset = 1 + grace // MINUTE, micros(grace % MINUTE)
+        whole, offset = 1 + grace // length, micros(grace % length)
         if not offset:
             return first_seq(whole, 0)
         return F.least(first_seq(whole, offset), first_seq(whole + 1, 0))
 
     closings = (closing(grace).alias(name) for name, grace in graces.items())
-    return minutes.select("payment_method", "_minute", *closings)
+    return windows.select("payment_method", "_window", *closings)

@@ -8,12 +8,12 @@ from tillroll.schemas import CARD, CARD_FIELDS, FEED_FIELDS, GPAY, GPAY_FIELDS,
 
 
 def normalise_card(payments: DataFrame) -> DataFrame:
-    """The card number becomes the reference, the network the detail; holder and expiry go."""
+    """Keep the card number and network as payment reference and detail; drop holder and expiry."""
     return _normalise(payments, CARD, reference="card_number", detail="card_network")
 
 
 def normalise_gpay(payments: DataFrame) -> DataFrame:
-    """The wallet address becomes the reference, the wallet's own id the detail; the device goes."""
+    """Keep the wallet's address and own id as payment reference and detail; drop the device."""
     return _normalise(payments, GPAY, reference="upi_id", detail="gpay_reference_id")
 
 

@@ -13,7 +13,7 @@ from tillroll.operators.unify import unify
 from tillroll.schemas import CARD_PAYMENTS, GPAY_PAYMENTS
 from tillroll.sources import inputs
 from tillroll.sources.outputs import Outputs
-from tillroll.workspace import run_folder
+from tillroll.workspace import run_folder, scratch_space, side_by_side
 
 
 def backfill(spark: SparkSession, card_path: str, gpay_path: str, outputs: Outputs) -> None:
@@ -26,12 +26,13 @@ def backfill(spark: SparkSession, card_path: str, gpay_path: str, outputs: Outpu
         inputs.read_checked(spark, card_path, CARD_PAYMENTS),
         inputs.read_checked(spark, gpay_path, GPAY_PAYMENTS),
     )
-    if outputs.sinks:
-        outputs.sinks.replace(payments)
-    if outputs.totals:
-        outputs.totals.replace(method_totals(accepted(payments)))
-    if outputs.counts:
-        outputs.counts.replace(on_time_counts(accepted(payments)))
+    rebuilds = [
+        (outputs.sinks, lambda: outputs.sinks.replace(payments)),
+        (outputs.totals, lambda: outputs.totals.replace(method_totals(accepted(payments)))),
+        (outputs.counts, lambda: outputs.counts.replace(on_time_counts(accepted(payments)))),
+    ]
+    with scratch_space(spark):
+        side_by_side(spark, *(rebuild for output, rebuild in rebuilds if output))
 
 
 def daily_contents(outputs: Outputs) -> DataFrame:

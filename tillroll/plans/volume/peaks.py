@@ -7,7 +7,15 @@ day's peak are then looked at payment by payment, so the archive itself is never
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.times import DAY, MINUTE, SECOND, micros, micros_into, period_number, utc_date
+from tillroll.functions.times import (
+    DAY,
+    MINUTE,
+    SECOND,
+    micros,
+    micros_into,
+    period_number,
+    utc_date,
+)
 from tillroll.operators.joins import join_lookup
 from tillroll.sources import inputs
 

@@ -20,7 +20,7 @@ def method_silence_gaps(
     payments = inputs.archive(spark, data_dir)
     days = F.sequence(period_number("gap_start", DAY), period_number("gap_end", DAY))
     # A day has room for few gaps, however many payments it holds.
-    gaps = Lookup(_gaps(payments, longer_than).withColumn("day", F.explode(days)))
+    gaps = Lookup.of(_gaps(payments, longer_than).withColumn("day", F.explode(days)))
 
     other = F.when(F.col("payment_method") == CARD, GPAY).otherwise(CARD)
     time = F.col("record_ts")

@@ -1,31 +1,55 @@
-"""A Spark session with the settings that suit these jobs."""
+"""The Spark settings that suit these jobs. Whatever a deployment sets itself always wins."""
 
-from pyspark import SparkConf
-from pyspark.sql import SparkSession
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
+from pyspark.sql import SparkSession
 
-# Per-transaction and per-user state outgrows the heap, so it belongs in RocksDB.
-SQL_DEFAULTS = {
+SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
-    f"{_STATE_STORE}.providerClass": (
+    # Unlike Spark's legacy default, this type lets a filter on time skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# State per transaction or per user outgrows the heap, so it belongs in RocksDB.
+STREAM_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting_a_stream = Lock()
 
-def build_session(name: str = "tillroll") -> SparkSession:
-    """Create or reuse a session. Settings given to ``spark-submit`` win over `SQL_DEFAULTS`."""
-    spark = (
-        SparkSession.builder.appName(name)
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
-    submitted: SparkConf = spark.sparkContext.getConf()
-    for setting, value in SQL_DEFAULTS.items():
-        if not submitted.contains(setting):
-            spark.conf.set(setting, value)
+
+def build_session() -> SparkSession:
+    """Create or reuse a session, with `SESSION_DEFAULTS`."""
+    spark = SparkSession.builder.getOrCreate()
+    _set_if_unset(spark, SESSION_DEFAULTS)
     return spark
+
+
+@contextmanager
+def stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply `STREAM_DEFAULTS` for the moment in which a query starts and copies the settings.
+
+    Spark cannot adapt the number of state partitions later, so its fixed default of 200 is
+    replaced too, by one partition per core.
+    """
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with _starting_a_stream:
+        applied = _set_if_unset(spark, STREAM_DEFAULTS | partitions)
+        try:
+            yield
+        finally:
+            for name in applied:
+                spark.conf.unset(name)
+
+
+def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

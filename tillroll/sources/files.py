@@ -36,7 +36,8 @@ class Folder:
     def rename(self, name: str, new_name: str) -> None:
         """Move a file or folder to a name that is still free."""
         if self.exists(new_name) or not self._files.rename(self._at(name), self._at(new_name)):
-            raise FileExistsError(f"Cannot move {name} to {new_name} in {self.path}")
+            error = FileExistsError if self.exists(new_name) else OSError
+            raise error(f"Cannot move {name} to {new_name} in {self.path}")
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

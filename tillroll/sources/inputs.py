@@ -67,6 +67,7 @@ def lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_checked(spark, f"{data_dir}/lookup_requests.parquet", schemas.LOOKUP_REQUESTS)
 
 
-def stream_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def stream_folder(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """A stream of the Parquet files that appear anywhere below ``path``."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **options)
+    return reader.parquet(path)

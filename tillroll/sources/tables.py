@@ -2,14 +2,17 @@
 
 Spark writes each change to a new folder, and a small numbered commit file then lists the folders
 that make up the table. Readers follow the newest commit, so they never see a half-written change,
-and whatever a crash leaves behind is not listed anywhere. A table has one writing job at a time;
-compaction may run beside it. No file is ever changed or removed.
+and whatever a crash leaves behind is not listed anywhere. No file is ever changed or removed.
+
+A table has one writing job at a time. Compaction may run beside it on file systems such as HDFS,
+where a rename never overwrites.
 """
 
 import json
 import uuid
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -29,6 +32,9 @@ _FORMAT_OPTIONS = {
     "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
 }
 
+# What a commit decides: the table's folders, and its writer's progress.
+_Contents = tuple[list[str], dict[str, Any]]
+
 
 class TableNotReady(RuntimeError):
     """Nothing has been committed yet, which is not the same as being empty."""
@@ -141,9 +147,8 @@ class Table:
         if self.holds(batch):
             return
         written = self.stage(rows)
-        base = self.latest()
-        noted = {**base.progress, **(asdict(batch) if batch else {}), **(progress or {})}
-        self._commit(base, schema=_schema_of(rows), folders=base.folders + written, progress=noted)
+        noted = {**(asdict(batch) if batch else {}), **(progress or {})}
+        self._commit(rows, lambda base: (base.folders + written, base.progress | noted))
         if self._max_writes:
             self.compact(min_writes=self._max_writes)
 
@@ -160,15 +165,19 @@ class Table:
 
     def replace(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
         """Make ``rows`` the whole table, and ``progress`` all that is noted about its writer."""
-        written, noted = self.stage(rows), dict(progress or {})
-        self._commit(self.latest(), schema=_schema_of(rows), folders=written, progress=noted)
+        written = self.stage(rows)
+        self._commit(rows, lambda _: (written, dict(progress or {})))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and keep the others."""
         written = self.stage(self._in_even_files(rows))
-        base, replaced = self.latest(), set(map(_partition_of, written))
-        kept = [f for f in base.folders if _partition_of(f) not in replaced]
-        self._commit(base, schema=_schema_of(rows), folders=kept + written)
+        replaced = set(map(_partition_of, written))
+
+        def swap(base: Commit) -> _Contents:
+            kept = [f for f in base.folders if _partition_of(f) not in replaced]
+            return kept + written, base.progress
+
+        self._commit(rows, swap)
 
     def compact(self, min_writes: int = 1) -> None:
         """Merge into few files the writes of each partition that has had that many new ones.
@@ -186,10 +195,13 @@ class Table:
         rows = self._in_even_files(self.read(replace(start, folders=old)))
         # Numbered as of the version it read, so that changes committed meanwhile rank above it.
         written = self._write(rows, start.version, _COMPACTED)
-        base = self.latest()
-        if not set(old) <= set(base.folders):
-            raise RuntimeError(f"{self.path} was rewritten while it was being compacted")
-        self._commit(base, folders=written + sorted(set(base.folders) - set(old)))
+
+        def swap(base: Commit) -> _Contents:
+            if not set(old) <= set(base.folders):
+                raise RuntimeError(f"{self.path} was rewritten while it was being compacted")
+            return written + sorted(set(base.folders) - set(old)), base.progress
+
+        self._commit(rows, swap)
 
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows without committing them, and return their folders."""
@@ -222,10 +234,16 @@ class Table:
         """Gather small partitions into one task each, and let Spark split the large ones."""
         return rows.hint("rebalance", *self.partition_by)
 
-    def _commit(self, base: Commit, **changes: Any) -> None:
-        commit = replace(base, version=base.version + 1, layout=self._layout, **changes)
-        self._folder.publish_text(_commit_name(commit.version), json.dumps(asdict(commit)))
-        self._known = commit
+    def _commit(self, rows: DataFrame, change: Callable[[Commit], _Contents]) -> None:
+        """Publish the next version, starting over if another writer takes its number first."""
+        schema = rows.drop(DELETED).schema.toNullable().jsonValue()
+        while True:
+            base = self.latest()
+            commit = Commit(base.version + 1, self._layout, schema, *change(base))
+            with suppress(FileExistsError):
+                self._folder.publish_text(_commit_name(commit.version), json.dumps(asdict(commit)))
+                self._known = commit
+                return
 
 
 def publish(rows: DataFrame, path: str, **layout: Any) -> DataFrame:
@@ -248,10 +266,6 @@ def _newest_commit(folder: Folder, known: Commit) -> Commit:
     return Commit(**json.loads(folder.read_text(_commit_name(version))))
 
 
-def _schema_of(rows: DataFrame) -> dict[str, Any]:
-    return rows.drop(DELETED).schema.toNullable().jsonValue()
-
-
 def _commit_name(version: int) -> str:
     return f"commits/{version:012d}.json"
 

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.session import stream_defaults
 from tillroll.sources.tables import MicroBatch, Table
 from tillroll.workspace import drain, scratch_space
 
@@ -41,14 +42,15 @@ class StreamJob(ABC):
             with scratch_space(self.spark):
                 self.write(rows, MicroBatch(stream_id.result(), number))
 
-        query = (
+        writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(write_batch)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .start()
         )
+        with stream_defaults(self.spark):
+            query = writer.start()
         stream_id.set_result(query.id)
         return query
 

@@ -1,7 +1,6 @@
 """Latest states, resends and overdue outcomes, with one row of Spark state per transaction.
 
-Resends and updates may come however late, so this state never expires. Run these jobs with the
-RocksDB state store, as `tillroll.session.build_session` does.
+Resends and updates may come however late, so this state never expires. It lives in RocksDB.
 """
 
 from datetime import timedelta

@@ -1,5 +1,6 @@
 """Working storage that every executor can reach and that outlives any one of them."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -12,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillroll.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
@@ -34,7 +37,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh path in the shared folder for the outputs of one run of ``job``."""
-    return f"{shared_folder(spark)}/tillroll/{job}-{uuid.uuid4().hex}"
+    path = f"{_own_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    logger.info("Writing to %s", path)
+    return path
 
 
 class Intermediate:
@@ -51,8 +56,7 @@ class Intermediate:
 
     def __init__(self, rows: DataFrame, **measures: Column):
         spark, observation = rows.sparkSession, Observation()
-        scratch = _scratch.get()
-        path = f"{scratch}/{uuid.uuid4().hex}" if scratch else run_folder(spark, "intermediate")
+        path = f"{_scratch.get() or _own_folder(spark)}/intermediate/{uuid.uuid4().hex}"
         if measures:
             rows = rows.observe(observation, *(m.alias(name) for name, m in measures.items()))
         rows.write.parquet(path)
@@ -69,7 +73,7 @@ def materialise(rows: DataFrame) -> DataFrame:
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate tables that the ``with`` block makes, once it ends."""
-    with Folder(spark, f"{shared_folder(spark)}/tillroll").temporary_folder() as path:
+    with Folder(spark, _own_folder(spark)).temporary_folder() as path:
         token = _scratch.set(path)
         try:
             yield
@@ -102,3 +106,7 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], None]) -> None:
     with ThreadPoolExecutor() as threads:
         for running in [threads.submit(copy_context().run, inherit(step)) for step in steps]:
             running.result()
+
+
+def _own_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/tillroll"
