@@ -200,12 +200,13 @@ def test_topics_are_consumed_once_and_partitions_interleaved_by_time(spark, tmp_
 
 
 def test_kafka_is_read_from_the_start_with_the_callers_options():
-    spark = MagicMock()
+    spark = MagicMock(**{"sparkContext.defaultParallelism": 64})
     KafkaBroker(spark, "broker.example:9092", {"maxOffsetsPerTrigger": "5"}).subscribe("payments")
     spark.readStream.format.assert_called_once_with("kafka")
     assert spark.readStream.format().options.call_args.kwargs == {
         "kafka.bootstrap.servers": "broker.example:9092",
         "subscribe": "payments",
         "startingOffsets": "earliest",
+        "minPartitions": "64",
         "maxOffsetsPerTrigger": "5",
     }

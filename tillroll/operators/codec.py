@@ -85,9 +85,8 @@ def encode(payments: DataFrame) -> DataFrame:
 
 
 def _evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns through a one-row generator.
+    """Add costly columns, and pass them through a one-row generator.
 
-    Added by a projection, they would be copied into every later filter that mentions them.
+    Without that barrier, the optimiser would copy them into every later filter that uses them.
     """
-    row = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(row)))
+    return rows.withColumns(columns).select(*rows.columns, F.inline(F.array(F.struct(*columns))))

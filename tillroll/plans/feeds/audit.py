@@ -43,7 +43,7 @@ def feed_flow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run of offsets missing inside a topic partition, with the record times around it."""
-    records = by_method(*inputs.raw_feeds(spark, data_dir))
+    records = by_method(*inputs.raw_feeds(spark, data_dir, spread=False))
     partition = ["payment_method", "topic_partition"]
     paired = scan(
         records, partition, ["topic_offset"], before=previous("topic_offset", "record_ts")

@@ -13,8 +13,10 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# State per transaction or per user outgrows the heap, so it belongs in RocksDB.
 STREAM_DEFAULTS = {
+    # A batch is cached only for seconds, which does not repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # State per transaction or per user outgrows the heap, so it belongs in RocksDB.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -5,10 +5,15 @@ from pyspark.sql.types import StructType
 
 from tillroll import schemas
 from tillroll.operators.unify import unify
+from tillroll.sources.files import Folder
 
 # Stored types that Spark reads as the declared one without loss. Zoneless times are taken as UTC.
 _ALSO_READABLE = {"bigint": "int", "timestamp": "timestamp_ntz"}
 
+# The least and the most stored bytes of payloads that one task should parse.
+_WORTH_A_TASK = 384 << 10
+_FULL_TASK = 128 << 20
+
 
 class SchemaMismatch(ValueError):
     """An input lacks a declared column, or stores it with another type."""
@@ -47,14 +52,26 @@ def archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return unify(card_archive(spark, data_dir), gpay_archive(spark, data_dir))
 
 
-def raw_feed(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
-    """The captured input topic of one method: transport details and a JSON payload."""
-    return read_checked(spark, f"{data_dir}/{method.lower()}_feed.parquet", schemas.RAW_FEED)
+def raw_feed(spark: SparkSession, data_dir: str, method: str, spread: bool = True) -> DataFrame:
+    """The captured input topic of one method: transport details and a JSON payload.
+
+    Args:
+        spread: parsing a payload costs far more than moving it, so a feed that is too small for
+            its files to occupy all cores is dealt out to them. A large one is never shuffled.
+    """
+    path = f"{data_dir}/{method.lower()}_feed.parquet"
+    feed = read_checked(spark, path, schemas.RAW_FEED)
+    if spread:
+        size, cores = Folder(spark, path).size(), spark.sparkContext.defaultParallelism
+        tasks = min(cores, size // _WORTH_A_TASK)
+        if size < cores * _FULL_TASK and len(feed.inputFiles()) < tasks:
+            return feed.repartition(tasks, "seq")
+    return feed
 
 
-def raw_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def raw_feeds(spark: SparkSession, data_dir: str, spread: bool = True) -> list[DataFrame]:
     """The card feed and the GPay feed."""
-    return [raw_feed(spark, data_dir, method) for method in schemas.METHODS]
+    return [raw_feed(spark, data_dir, method, spread) for method in schemas.METHODS]
 
 
 def unified_imports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,10 @@ class KafkaBroker:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def subscribe(self, topic: str) -> DataFrame:
-        options = {"startingOffsets": "earliest", **self._options(), "subscribe": topic}
+        # Without minPartitions, a topic of three partitions would be parsed by three cores.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        defaults = {"startingOffsets": "earliest", "minPartitions": cores}
+        options = {**defaults, **self._options(), "subscribe": topic}
         return self.spark.readStream.format("kafka").options(**options).load()
 
     def produce(self, records: DataFrame, batch: MicroBatch | None) -> None:
