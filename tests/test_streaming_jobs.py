@@ -57,6 +57,13 @@ def test_user_totals_go_on_after_a_replay(deliver):
     assert values_of(job.table.read()) == [("u", "CARD", 2, Decimal("0.30"), at("01:00"))]
 
 
+def test_state_goes_to_rocksdb_without_changing_the_session(spark, tmp_path, deliver):
+    before = spark.conf.getAll
+    deliver(UserTotals, payment("00:00"))
+    assert list(tmp_path.glob("checkpoint/state/**/*.changelog"))
+    assert spark.conf.getAll == before
+
+
 def test_a_late_older_record_does_not_overwrite_the_state(deliver):
     deliver(LatestStates, payment("00:05"), payment("00:06", transaction_id=None), crash=True)
     job = deliver(LatestStates, payment("00:01", "PENDING"))

@@ -185,7 +185,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = levels.pop()
     for leaders in reversed(levels):
         above = labels.join(leaders.rows, ["group"], group="top", vertex="group")
-        labels = Lookup.of(above.select("vertex", F.coalesce("top", "group").alias("group")))
+        labelled = above.select("vertex", F.coalesce("top", "group").alias("group"))
+        # The labels have the rows of the leaders, so small ones need not be stored to be measured.
+        labels = Lookup(labelled, leaders.size) if leaders.is_small else Lookup.of(labelled)
     return labels.rows
 
 

@@ -1,5 +1,7 @@
 """Samples for manual audit."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from tillroll.functions.times import utc_date
 from tillroll.sources import inputs
 
 _STRATUM = ("payment_method", "record_date", "outcome")
+# The tasks' winners meet in this many heats first, so that no one task gets them all.
+_HEATS = 256
 
 
 def stratified_audit_sample(
@@ -21,13 +25,16 @@ def stratified_audit_sample(
         {"record_date": utc_date("record_ts"), "outcome": outcome()}
     )
     strata = payments.groupBy(*_STRATUM).agg(F.count("*").alias("payments"))
-    lot = F.xxhash64(F.lit(seed), "payment_method", "seq")
-    # Spark applies the limit in every task before the shuffle, so a stratum's rows never meet.
-    draw = F.row_number().over(Window.partitionBy(*_STRATUM).orderBy(lot, "seq"))
+    lots = payments.withColumns(
+        {
+            "lot": F.xxhash64(F.lit(seed), "payment_method", "seq"),
+            "heat": F.spark_partition_id() % _HEATS,
+        }
+    )
+    finalists = _lowest_lots(lots, [*_STRATUM, "heat"], size)
     weight = F.col("payments") / F.least("payments", F.lit(size))
     return (
-        payments.withColumn("draw", draw)
-        .where(F.col("draw") <= size)
+        _lowest_lots(finalists, _STRATUM, size)
         .join(strata, list(_STRATUM))
         .select(
             "payment_method",
@@ -39,3 +46,9 @@ def stratified_audit_sample(
             weight.alias("sample_weight"),
         )
     )
+
+
+def _lowest_lots(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Spark applies this limit in every task before the shuffle, so a key's rows never all meet."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("lot", "seq"))
+    return rows.withColumn("place", place).where(F.col("place") <= size)

@@ -29,7 +29,7 @@ class KnownIds:
         (distinct,) = ids.agg(F.approx_count_distinct("transaction_id")).first()
         blocks = distinct // _IDS_PER_BLOCK + 1
         words = (F.bit_or(_bit(index)).alias(name) for index, name in enumerate(_WORDS))
-        self.table.replace(ids.groupBy(_block(blocks)).agg(*words), {"blocks": blocks})
+        self.table.replace(ids.groupBy(_block(blocks)).agg(*words), progress={"blocks": blocks})
 
     def screen(self, ids: DataFrame) -> DataFrame:
         """Add ``maybe_known`` to rows with distinct ``transaction_id`` values."""

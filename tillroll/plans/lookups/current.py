@@ -24,7 +24,7 @@ from tillroll.operators.lookups import (
 )
 from tillroll.operators.routing import accepted
 from tillroll.sources import inputs
-from tillroll.sources.outputs import counts_table, totals_table
+from tillroll.sources.outputs import counts_table
 from tillroll.sources.tables import Table
 from tillroll.workspace import run_folder
 
@@ -54,7 +54,7 @@ def tx_count(
 
 def total_amount_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's totals, and answer every logged total-amount call from them."""
-    totals = totals_table(spark, run_folder(spark, "totals"))
+    totals = Table(spark, run_folder(spark, "totals"))
     totals.replace(method_totals(accepted(inputs.archive(spark, data_dir))))
     calls = calls_to(inputs.lookup_requests(spark, data_dir), TOTAL_AMOUNT)
     return answer_totals(calls, totals.read()).drop("requested_at")

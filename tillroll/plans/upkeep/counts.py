@@ -40,7 +40,7 @@ def retain_minutes(counts: Table, keep: timedelta = DAY) -> None:
     (cutoff,) = stored.agg(F.greatest(due, F.lit(commit.progress.get(_HOURLY_BEFORE)))).first()
     if cutoff != commit.progress.get(_HOURLY_BEFORE):
         folded = _fold_into_hours(stored, time_literal(cutoff))
-        counts.replace(folded, {**commit.progress, _HOURLY_BEFORE: cutoff})
+        counts.replace(folded, progress={**commit.progress, _HOURLY_BEFORE: cutoff})
 
 
 def late_count_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Time series of payment volume."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import cents, sum_where
@@ -28,7 +28,6 @@ def payment_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     Each period has a row per method, and one for ``ALL`` in which a payer of both counts once.
     """
     payer = F.when(is_accepted(), F.col("user_id")).alias("payer")
-    # Reduced to one row per payer and hour first, since every row is then counted six times over.
     hourly = (
         inputs.archive(spark, data_dir)
         .groupBy("payment_method", period_start("record_ts", HOUR).alias("hour"), payer)
@@ -38,19 +37,27 @@ def payment_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
             sum_where(is_accepted(), cents()).alias("accepted_amount"),
         )
     )
-    starts = {
-        "hour": F.col("hour"),
-        "day": period_start("hour", DAY),
-        "month": utc_midnight(utc_month("hour")),
-    }
-    periods = F.map_from_arrays(F.lit(list(starts)), F.array(*starts.values()))
+
+    # A payer is counted in the first hour of a period in which they pay. That makes all six
+    # distinct counts plain sums. These windows see one payer's hours, never their payments.
+    def paid_before(*keys: str) -> Column:
+        return F.lag("hour").over(Window.partitionBy(*keys).orderBy("hour"))
+
+    scopes = F.create_map("payment_method", "by_this_method", F.lit(ALL_METHODS), "by_any_method")
+    periods = F.map_from_arrays(
+        F.lit(["hour", "day", "month"]),
+        F.array("hour", period_start("hour", DAY), utc_midnight(utc_month("hour"))),
+    )
+    is_first = F.coalesce(F.col("paid_before") < F.col("period_start"), F.lit(True))
     return (
-        hourly.select("*", F.explode(periods).alias("grain", "period_start"))
-        .withColumn("payment_method", F.explode(F.array("payment_method", F.lit(ALL_METHODS))))
-        .groupBy("grain", "period_start", "payment_method")
+        hourly.withColumn("by_any_method", paid_before("payer"))
+        .withColumn("by_this_method", paid_before("payer", "payment_method"))
+        .select("*", F.explode(scopes).alias("scope", "paid_before"))
+        .select("*", F.explode(periods).alias("grain", "period_start"))
+        .groupBy("grain", "period_start", F.col("scope").alias("payment_method"))
         .agg(
             *(F.sum(name).alias(name) for name in ("payments", "declined", "accepted_amount")),
-            F.count_distinct("payer").alias("payers"),
+            F.count_if(F.col("payer").isNotNull() & is_first).alias("payers"),
         )
     )
 

@@ -61,11 +61,6 @@ class FileSinks:
         return decode_unified(rows) if self._as_json else rows
 
 
-def totals_table(spark: SparkSession, path: str) -> Table:
-    """Accepted money per method over all time."""
-    return Table(spark, path, key=["payment_method"])
-
-
 def counts_table(spark: SparkSession, path: str) -> Table:
     """Accepted payments per method and window."""
     return Table(spark, path, key=WINDOW_KEY)
@@ -91,7 +86,7 @@ class Outputs:
         makers = {
             "sinks": partial(FileSinks, file_format=sink_format),
             "rejects": Table,
-            "totals": totals_table,
+            "totals": Table,
             "counts": counts_table,
         }
         return cls(**{name: makers[name](spark, f"{folder}/{name}") for name in only or makers})

@@ -146,8 +146,7 @@ class Table:
         """Add rows, and with them notes on ``progress``, unless the table holds the batch."""
         if self.holds(batch):
             return
-        written = self.stage(rows)
-        noted = {**(asdict(batch) if batch else {}), **(progress or {})}
+        written, noted = self.stage(rows), _notes(batch, progress)
         self._commit(rows, lambda base: (base.folders + written, base.progress | noted))
         if self._max_writes:
             self.compact(min_writes=self._max_writes)
@@ -163,10 +162,16 @@ class Table:
             raise ValueError(f"{self.path} has no key to upsert by")
         self.append(rows, batch, progress)
 
-    def replace(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
-        """Make ``rows`` the whole table, and ``progress`` all that is noted about its writer."""
-        written = self.stage(rows)
-        self._commit(rows, lambda _: (written, dict(progress or {})))
+    def replace(
+        self,
+        rows: DataFrame,
+        batch: MicroBatch | None = None,
+        progress: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Like `append`, but all earlier rows and notes on progress are dropped."""
+        if not self.holds(batch):
+            written = self.stage(rows)
+            self._commit(rows, lambda _: (written, _notes(batch, progress)))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and keep the others."""
@@ -266,6 +271,10 @@ def _newest_commit(folder: Folder, known: Commit) -> Commit:
     return Commit(**json.loads(folder.read_text(_commit_name(version))))
 
 
+def _notes(batch: MicroBatch | None, progress: Mapping[str, Any] | None) -> dict[str, Any]:
+    return {**(asdict(batch) if batch else {}), **(progress or {})}
+
+
 def _commit_name(version: int) -> str:
     return f"commits/{version:012d}.json"
 

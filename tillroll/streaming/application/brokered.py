@@ -6,14 +6,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.status import is_accepted
 from tillroll.operators.ordered import max_before, scan
 from tillroll.schemas import METHODS
 from tillroll.sources.outputs import Outputs
-from tillroll.sources.tables import MicroBatch
 from tillroll.sources.topics import FEED_TOPICS, SINK_TOPICS, Broker, TopicSinks, consume_feed
 from tillroll.streaming.application.payments import PaymentApplication
-from tillroll.workspace import computed_once
+from tillroll.workspace import materialise
 
 
 class BrokeredApplication(PaymentApplication):
@@ -40,19 +38,14 @@ class BrokeredApplication(PaymentApplication):
         """The card and the GPay topic as streams."""
         return [consume_feed(self.broker, self.feed_topics[method]) for method in METHODS]
 
-    def write(self, rows: DataFrame, batch: MicroBatch) -> None:
-        with computed_once(rows) as records:
-            super().write(interleave_partitions(records), batch)
-
-
-def interleave_partitions(records: DataFrame) -> DataFrame:
-    """Set ``seq`` for a consumer that always takes the oldest next payment of any partition.
-
-    Such a consumer reaches a record when it has reached the greatest record time up to that
-    offset. So within a batch, a partition that runs ahead closes no minute for the others.
-    """
-    moves_clock = F.col("reason").isNull() & is_accepted()
-    time = F.when(moves_clock, F.unix_micros("record_ts"))
-    keys = ["payment_method", "topic_partition"]
-    reached = scan(records, keys, ["topic_offset"], _reached=max_before(time))
-    return reached.withColumn("seq", F.greatest("_reached", time)).drop("_reached")
+    def in_arrival_order(self, payments: DataFrame) -> DataFrame:
+        """Order a batch like a consumer that always takes the oldest next payment of any partition.
+
+        Such a consumer reaches a payment when it has reached the greatest record time up to that
+        offset. So within a batch, a partition that runs ahead closes no minute for the others.
+        """
+        time = F.unix_micros("record_ts")
+        partition = ["payment_method", "topic_partition"]
+        timed = scan(payments, partition, ["topic_offset"], reached=max_before(time))
+        seq = F.greatest("reached", time).alias("seq")
+        return materialise(timed.select("payment_method", "record_ts", seq))

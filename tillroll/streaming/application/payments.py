@@ -62,6 +62,10 @@ class PaymentApplication(StreamJob):
             steps = [partial(update, decoded, batch) for output, update in updates if output]
             side_by_side(self.spark, *steps)
 
+    def in_arrival_order(self, payments: DataFrame) -> DataFrame:
+        """A batch's accepted payments with the ``seq`` that decides lateness; here, their own."""
+        return payments
+
     def _quarantine(self, decoded: DataFrame, batch: MicroBatch) -> None:
         self.outputs.rejects.append(rejected(decoded), batch)
 
@@ -70,11 +74,11 @@ class PaymentApplication(StreamJob):
 
     def _add_to_totals(self, decoded: DataFrame, batch: MicroBatch) -> None:
         totals = self.outputs.totals
-        totals.upsert(method_totals(accepted(readable(decoded)), totals.read_if_ready()), batch)
+        totals.replace(method_totals(accepted(readable(decoded)), totals.read_if_ready()), batch)
 
     def _add_to_counts(self, decoded: DataFrame, batch: MicroBatch) -> None:
-        counts = self.outputs.counts
-        counts.upsert(on_time_counts(accepted(readable(decoded)), counts.read_if_ready()), batch)
+        counts, payments = self.outputs.counts, self.in_arrival_order(accepted(readable(decoded)))
+        counts.upsert(on_time_counts(payments, counts.read_if_ready()), batch)
 
 
 def payment_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
