@@ -76,6 +76,8 @@ def test_resends_are_dropped_and_status_updates_pass(deliver):
     deliver(ResendFilter, payment("00:00", None), payment("00:00", None), no_id, crash=True)
     job = deliver(ResendFilter, payment("00:01", None), payment("00:01", "FAILED"), no_id)
     assert values_of(job.table.read(), "seq") == [(0,), (2,), (4,), (5,)]
+    job = deliver(ResendFilter, payment("00:02", "FAILED", seq=-2), payment("00:02", seq=-1))
+    assert values_of(job.table.read().where("seq < 0"), "seq") == [(-1,)]
 
 
 def test_a_timeout_is_raised_after_the_deadline_and_withdrawn_by_a_late_outcome(deliver):
@@ -161,3 +163,18 @@ def test_more_batches_give_the_same_table(spark, tmp_path, awkward_dir, job_type
     tables = archived_payments(spark, awkward_dir, "transaction_id", "user_id", "status")
     replay(job, tables, deliveries=5)
     assert_matches_sql(job.table.read(), statement(name), awkward_dir)
+
+
+def test_an_interrupted_replay_goes_on_where_it_stopped(spark, tmp_path, awkward_dir):
+    class Interrupted(ResendFilter):
+        def write(self, rows, batch):
+            if batch.number == 1:
+                raise OSError("power cut")
+            super().write(rows, batch)
+
+    tables = archived_payments(spark, awkward_dir, "transaction_id", "user_id", "amount", "status")
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        replay(Interrupted(spark, str(tmp_path)), tables, deliveries=3)
+    job = ResendFilter(spark, str(tmp_path))
+    replay(job, tables, deliveries=3)
+    assert_matches_sql(job.table.read(), statement("stream_dedup_payments"), awkward_dir)

@@ -126,6 +126,14 @@ def test_replacing_keeps_other_partitions_and_removes_no_file(spark, tmp_path, r
     assert all(path.exists() for path in files)
 
 
+def test_a_range_of_partitions_is_read_alone(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), partition_by=["key"])
+    table.append(rows(a=1, b=2, c=3, d=4))
+    middle = table.read_between("b", "c")
+    assert values_of(middle) == [("b", 2), ("c", 3)]
+    assert len(middle.inputFiles()) == 2
+
+
 def test_a_table_refuses_another_layout(spark, tmp_path, rows):
     Table(spark, str(tmp_path), file_format="json").append(rows(a=1))
     with pytest.raises(ValueError, match="was written as"):

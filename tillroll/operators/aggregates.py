@@ -19,10 +19,12 @@ def method_totals(payments: DataFrame, so_far: DataFrame | None = None) -> DataF
     return amounts.groupBy("payment_method").agg(F.sum("total_amount").alias("total_amount"))
 
 
-def window_counts(payments: DataFrame, length: timedelta = MINUTE) -> DataFrame:
-    """Payments per method and tumbling window of record time. Empty windows have no row."""
+def window_counts(
+    payments: DataFrame, length: timedelta = MINUTE, time: str = "record_ts"
+) -> DataFrame:
+    """Payments per method and tumbling window of ``time``. Empty windows have no row."""
     return (
-        payments.groupBy("payment_method", period_start("record_ts", length).alias("window_start"))
+        payments.groupBy("payment_method", period_start(time, length).alias("window_start"))
         .agg(F.count("*").alias("tx_count"))
         .withColumn("window_end", shifted("window_start", length))
         .select(*COUNT_COLUMNS)

@@ -6,7 +6,6 @@ million users costs a million rows. Each step is written to the shared folder be
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
 from itertools import islice
 from math import sqrt
 
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import Lookup, join_lookup, join_skewed
 from tillroll.operators.skew import hot_key_hashes
+from tillroll.operators.unify import union_all
 from tillroll.workspace import Intermediate, materialise
 
 # Polyak's best step and momentum for a system whose eigenvalues lie between 1/2 and 1. They
@@ -66,11 +66,12 @@ class UserGraph:
         while True:
             levels = list(islice(graph._levels_beyond(frontier), levels_per_pass))
             if len(levels) < levels_per_pass:
-                return _union(found, *levels)
+                return union_all(found, *levels)
             *settled, frontier = frontier, *levels
-            pieces = graph._pieces_at(frontier, without=_union(*settled))
+            pieces = graph._pieces_at(frontier, without=union_all(*settled))
             is_small = F.col("piece_rows") <= task_rows
-            found = materialise(_union(found, *levels, _search_in_tasks(pieces.where(is_small))))
+            finished = _search_in_tasks(pieces.where(is_small))
+            found = materialise(union_all(found, *levels, finished))
             graph = UserGraph(pieces.where(~is_small).select("user_id", "identifier"))
 
     def blend(self, users: DataFrame, tolerance: float = 1e-10) -> DataFrame:
@@ -79,6 +80,7 @@ class UserGraph:
         A user's score is half ``own`` and half the mean over their identifiers of the mean score
         of each identifier's users. Whoever shares nothing keeps ``own``.
         """
+        users = materialise(users)
         counts = (
             self._uses.select("user_id", F.lit(True).alias("is_shared"))
             .union(self._all_uses.select("user_id", F.lit(False)))
@@ -118,9 +120,9 @@ class UserGraph:
             offers = self._exchange(last_two[-1], best).select(
                 "user_id", (F.col("best.hops") + 1).alias("hops"), "best.source"
             )
-            visited = _union(*last_two).withColumn("visited", F.lit(True))
+            visited = union_all(*last_two).withColumn("visited", F.lit(True))
             level = Intermediate(
-                offers.unionByName(visited, allowMissingColumns=True)
+                union_all(offers, visited)
                 .groupBy("user_id")
                 .agg(best, F.count("visited").alias("visits"))
                 .where(F.col("visits") == 0)
@@ -213,7 +215,3 @@ def _search_in_tasks(pieces: DataFrame) -> DataFrame:
         return pd.DataFrame(queue[len(frontier) :], columns=columns)
 
     return pieces.groupBy("group").applyInPandas(search, "user_id string, hops int, source string")
-
-
-def _union(*tables: DataFrame) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)

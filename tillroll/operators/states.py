@@ -25,7 +25,7 @@ def latest_records(
 
 
 def first_arrivals(payments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the record with the smallest ``seq``. Works on a stream as well."""
+    """Per key, the record with the smallest ``seq``."""
     rest = [name for name in payments.columns if name not in (*keys, "seq")]
     return (
         payments.groupBy(*keys)

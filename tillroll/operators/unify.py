@@ -1,5 +1,7 @@
 """Card and GPay payments in one schema. Values are copied as they are, and repeats stay."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,11 @@ def by_method(card: DataFrame, gpay: DataFrame) -> DataFrame:
     )
 
 
+def union_all(*tables: DataFrame) -> DataFrame:
+    """All rows of the tables, matched by column name, with null for the columns that one lacks."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def _normalise(payments: DataFrame, method: str, reference: str, detail: str) -> DataFrame:
     envelope = [name for name in payments.columns if name not in FEED_FIELDS[method].values()]
     return payments.withColumns(

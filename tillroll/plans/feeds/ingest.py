@@ -2,18 +2,17 @@
 
 import logging
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.codec import decode, readable, rejected
 from tillroll.operators.joins import join_lookup
-from tillroll.operators.unify import decode_and_unify
+from tillroll.operators.unify import decode_and_unify, union_all
 from tillroll.schemas import CARD, ENVELOPE, FEED_FIELDS, GPAY, METHODS
 from tillroll.sources import inputs
 from tillroll.sources.tables import Table, publish
-from tillroll.workspace import computed_once, materialise, run_folder
+from tillroll.workspace import computed_once, run_folder
 
 logger = logging.getLogger(__name__)
 
@@ -33,19 +32,18 @@ def ingest_strictly(feeds: Mapping[str, DataFrame], folder: str) -> DataFrame:
     The consumed records go to a typed table per method in ``folder``, the report to ``progress``
     there, and every halt is logged as an error.
     """
-    reports = []
-    for method, feed in feeds.items():
-        with computed_once(_decode(feed, method)) as decoded:
-            offset = F.col("topic_offset")
-            halts = rejected(decoded).groupBy(*_PARTITION).agg(F.min(offset).alias("halt_offset"))
-            records = join_lookup(decoded, halts, _PARTITION)
-            consumed = F.coalesce(offset < F.col("halt_offset"), F.lit(True))
-            publish(_typed(records.where(consumed), method), f"{folder}/{method.lower()}")
-            report = records.groupBy(*_PARTITION, "halt_offset").agg(
-                F.count_if(consumed).alias("consumed"), F.count_if(~consumed).alias("held_back")
-            )
-            reports.append(materialise(report))
-    progress = publish(reduce(DataFrame.unionByName, reports), f"{folder}/progress")
+    offset = F.col("topic_offset")
+    consumed = F.coalesce(offset < F.col("halt_offset"), F.lit(True))
+    with computed_once(union_all(*map(_decode, feeds.values(), feeds))) as decoded:
+        halts = rejected(decoded).groupBy(*_PARTITION).agg(F.min(offset).alias("halt_offset"))
+        records = join_lookup(decoded, halts, _PARTITION)
+        for method in feeds:
+            own = records.where(consumed & (F.col("payment_method") == method))
+            publish(_typed(own, method), f"{folder}/{method.lower()}")
+        report = records.groupBy(*_PARTITION, "halt_offset").agg(
+            F.count_if(consumed).alias("consumed"), F.count_if(~consumed).alias("held_back")
+        )
+        progress = publish(report, f"{folder}/progress")
 
     halted = progress.where(F.col("halt_offset").isNotNull())
     for halt in halted.select(*_PARTITION, "halt_offset", "held_back").toLocalIterator():

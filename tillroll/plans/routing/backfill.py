@@ -1,7 +1,5 @@
 """The whole payment application as one batch over the archive."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from tillroll.functions.times import utc_date
 from tillroll.operators.aggregates import method_totals
 from tillroll.operators.lateness import on_time_counts
 from tillroll.operators.routing import accepted
-from tillroll.operators.unify import unify
+from tillroll.operators.unify import unify, union_all
 from tillroll.schemas import CARD_PAYMENTS, GPAY_PAYMENTS
 from tillroll.sources import inputs
 from tillroll.sources.outputs import Outputs
@@ -53,8 +51,7 @@ def daily_contents(outputs: Outputs) -> DataFrame:
     # A method's newest payment is never late, so the counts know its day.
     newest = minutes.groupBy("payment_method").agg(F.max("record_date").alias("record_date"))
     totals = outputs.totals.read().join(newest, "payment_method", "left")
-    parts = [sinks, counts, totals.withColumn("output_name", F.lit("totals"))]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return union_all(sinks, counts, totals.withColumn("output_name", F.lit("totals")))
 
 
 def payment_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:

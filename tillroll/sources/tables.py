@@ -133,6 +133,12 @@ class Table:
             rows = rows.join(changes, self.key, "left_anti").unionByName(newest)
         return rows.where(~F.col(DELETED).eqNullSafe(True)).select(*schema.names)
 
+    def read_between(self, first: str, last: str) -> DataFrame:
+        """The partitions whose first value, as text, lies in a range. No other folder is listed."""
+        commit = self.latest()
+        values = {f: _partition_of(f).split("/")[0].partition("=")[2] for f in commit.folders}
+        return self.read(replace(commit, folders=[f for f in values if first <= values[f] <= last]))
+
     def read_if_ready(self) -> DataFrame | None:
         """Like `read`, but None before the first commit."""
         return self.read() if self.is_ready() else None

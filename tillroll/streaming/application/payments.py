@@ -1,6 +1,6 @@
 """The payment application as one streaming query."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from tillroll.operators.aggregates import method_totals
 from tillroll.operators.codec import fail_on_bad, readable, rejected
 from tillroll.operators.lateness import on_time_counts
 from tillroll.operators.routing import accepted
-from tillroll.operators.unify import decode_and_unify
+from tillroll.operators.unify import decode_and_unify, union_all
 from tillroll.schemas import UNIFIED_PAYMENTS
 from tillroll.sources import inputs
 from tillroll.sources.outputs import Outputs
@@ -98,7 +98,7 @@ def payment_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*by_output)
         .agg(F.sum("tx_count").alias("payments"))
     )
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [sinks, totals, counts])
+    return union_all(sinks, totals, counts)
 
 
 def stream_route_payments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,13 +69,14 @@ class StreamJob(ABC):
 
 
 class AggregateJob(StreamJob):
-    """A streaming aggregate in Spark's state store, whose changed rows are upserted to ``table``.
+    """A streaming aggregate in Spark's state store, whose changed rows go to ``table``.
 
-    Rows are combined before the shuffle, so a key that holds most of a batch burdens no task.
+    They are upserted by ``key``, or appended if there is none. Rows are combined before the
+    shuffle, so a group that holds most of a batch burdens no task.
     """
 
     output_mode = "update"
-    key: tuple[str, ...]
+    key: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -92,5 +93,7 @@ class AggregateJob(StreamJob):
         if self.table.holds(batch):
             # The state store advances only if the batch is computed, also in a replay.
             drain(rows)
-        else:
+        elif self.key:
             self.table.upsert(rows, batch)
+        else:
+            self.table.append(rows, batch)

@@ -1,12 +1,11 @@
 """Stored tables played to a streaming job in the order in which their rows once arrived."""
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.unify import normalise_card, normalise_gpay
+from tillroll.operators.unify import normalise_card, normalise_gpay, union_all
 from tillroll.sources import inputs
 from tillroll.sources.files import Folder
 from tillroll.sources.marks import seq_ranges
@@ -18,7 +17,8 @@ MIN_DELIVERIES = 2
 class Replay:
     """Tables cut into numbered deliveries, each of which can be released to their streams.
 
-    The rows are copied once, without a shuffle. Releasing a delivery only renames its folders.
+    The rows are copied once, without a shuffle. Releasing a delivery only renames its folders,
+    and a replay that is started again in the same folder goes on where it stopped.
 
     Args:
         delivery: the number of the delivery that a row belongs to.
@@ -27,24 +27,21 @@ class Replay:
     def __init__(self, tables: Sequence[DataFrame], delivery: Column, folder: str):
         spark = tables[0].sparkSession
         self._folder = Folder(spark, folder)
-        tagged = [
-            table.withColumns({"delivery": delivery, "source": F.lit(source)})
-            for source, table in enumerate(tables)
-        ]
-        staged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
-        staged.write.partitionBy("delivery", "source").parquet(f"{folder}/staged")
-
-        self.streams = []
-        for source, table in enumerate(tables):
-            self._folder.make(f"inbox/{source}")
-            self.streams.append(
-                inputs.stream_folder(spark, f"{folder}/inbox/{source}", table.schema)
+        if not self._folder.exists("staged/_SUCCESS"):
+            tagged = (
+                table.withColumns({"delivery": delivery, "source": F.lit(source)})
+                for source, table in enumerate(tables)
             )
-        self._numbers = sorted(map(_number_of, self._folder.glob("staged/delivery=*")))
-        if not self._numbers:
+            union_all(*tagged).write.partitionBy("delivery", "source").parquet(f"{folder}/staged")
+        if not self._folder.glob("staged/delivery=*"):
             # An empty file still makes a batch, so that the job's tables come out empty but ready.
             tables[0].limit(0).write.parquet(f"{folder}/staged/delivery=0/source=0")
-            self._numbers = [0]
+
+        self.streams = []
+        for source, table in enumerate(tables):
+            inbox = f"inbox/{source}"
+            self._folder.make(inbox)
+            self.streams.append(inputs.stream_folder(spark, f"{folder}/{inbox}", table.schema))
 
     def release(self, number: int) -> None:
         """Hand one delivery to the streams; nothing happens if it has no rows."""
@@ -53,14 +50,15 @@ class Replay:
 
     def deliveries(self) -> Iterator[int]:
         """Release the deliveries in order, one per step, and yield their numbers."""
-        for number in self._numbers:
+        for number in sorted(map(_number_of, self._folder.glob("staged/delivery=*"))):
             self.release(number)
             yield number
 
 
 def range_number(value: Column, ends: Sequence[int]) -> Column:
     """Which of the ranges with these ascending, inclusive ends holds ``value``."""
-    return F.size(F.filter(F.lit(list(ends)).cast("array<long>"), lambda end: end < value))
+    reached = (F.when(value <= end, number) for number, end in enumerate(ends))
+    return F.coalesce(*reached, F.lit(len(ends)))
 
 
 def by_seq(tables: Sequence[DataFrame], deliveries: int = MIN_DELIVERIES) -> Column:

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import MINUTE, shifted
-from tillroll.operators.states import TRANSACTION_KEY, first_arrivals, latest_records
+from tillroll.operators.states import TRANSACTION_KEY, latest_records
 from tillroll.schemas import FAILED, PENDING, SUCCESS
 from tillroll.sources.marks import advanced_marks, mark_of_method
 from tillroll.sources.tables import DELETED, MicroBatch, Table
-from tillroll.streaming.job import StreamJob
+from tillroll.streaming.job import AggregateJob, StreamJob
 from tillroll.streaming.replay import replay_archive
 from tillroll.workspace import computed_once, run_folder
 
@@ -46,31 +46,27 @@ class LatestStates(StreamJob):
             self.table.upsert(changed.where(_has_id()), batch)
 
 
-class ResendFilter(StreamJob):
-    """Passes a record on unless its method, id and status have been seen before.
+class ResendFilter(AggregateJob):
+    """Appends a record to ``table`` unless its method, id and status have been seen before.
 
-    Per method, a later batch must hold later ``seq`` values. Records without an id always pass.
+    Within a batch the smallest ``seq`` is the original. Records without an id always pass.
     """
 
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = Table(spark, f"{folder}/table")
-
-    def transform(self, *streams: DataFrame) -> DataFrame:
+    def aggregate(self, payments: DataFrame) -> DataFrame:
         # dropDuplicates would keep any one of a batch's copies, and shuffle them all to one task.
-        records = super().transform(*streams).select(*_RECORD)
-        originals = first_arrivals(records.where(_has_id()), [*TRANSACTION_KEY, "status"])
-        return originals.unionByName(records.where(~_has_id()))
-
-    def write(self, rows: DataFrame, batch: MicroBatch) -> None:
-        # A resend makes Spark emit its original again, which is at or below the last seq passed.
-        passed = self.table.latest().progress
-        is_new = F.coalesce(F.col("seq") > mark_of_method(passed), F.lit(True))
-        with computed_once(rows) as originals:
-            progress = advanced_marks(passed, originals, F.col("seq"))
-            self.table.append(originals.where(is_new), batch, progress)
+        # The current time is that of the batch, also in a replay, so it tells batches apart.
+        originals = (
+            payments.where(_has_id())
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy(*TRANSACTION_KEY, "status")
+            .agg(
+                F.min(F.struct("seq", "user_id", "amount", "record_ts")).alias("first"),
+                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            )
+            .where("is_new")
+            .select(*TRANSACTION_KEY, "status", "first.*")
+        )
+        return originals.select(*_RECORD).union(payments.where(~_has_id()).select(*_RECORD))
 
 
 class PendingTimeouts(StreamJob):

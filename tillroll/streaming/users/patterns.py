@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.status import is_declined
-from tillroll.functions.times import MINUTE, period_number, shifted, utc_date
+from tillroll.functions.times import MINUTE, period_number, shifted, time_literal, utc_date
 from tillroll.operators.joins import join_lookup
-from tillroll.operators.temporal import count_trailing, count_upcoming, time_span
+from tillroll.operators.temporal import count_trailing, count_upcoming
 from tillroll.schemas import CARD, GPAY
 from tillroll.sources.tables import MicroBatch, Table
 from tillroll.streaming.job import StreamJob
@@ -97,12 +97,7 @@ class PaymentHistory:
         period = period_number("record_ts", self._span)
         with computed_once(payments) as new:
             self._table.append(new.withColumn("record_date", utc_date("record_ts")), batch)
-            oldest, newest = time_span(new, "record_ts")
-            first, last = shifted(oldest, -2 * self._span), shifted(newest, 2 * self._span)
-            stored = self._table.read().where(
-                F.col("record_date").between(utc_date(first), utc_date(last))
-                & F.col("record_ts").between(first, last)
-            )
+            stored = self._stored_around(new)
             wanted = (
                 new.withColumn("step", F.explode(F.lit([-1, 0, 1])))
                 .groupBy(*self._keys, (period + F.col("step")).alias("period"))
@@ -112,6 +107,17 @@ class PaymentHistory:
             nearby = join_lookup(stored.withColumn("period", period), wanted, keys, "inner")
         return nearby.select(*payments.columns, "affected")
 
+    def _stored_around(self, new: DataFrame) -> DataFrame:
+        """The stored payments from two periods before the new ones to two periods after."""
+        margin = 2 * self._span
+        ends = [shifted(F.min("record_ts"), -margin), shifted(F.max("record_ts"), margin)]
+        days, times = new.agg(
+            F.array(*(F.nvl(utc_date(end).cast("string"), F.lit("")) for end in ends)),
+            F.array(*map(F.unix_micros, ends)),
+        ).first()
+        in_range = F.col("record_ts").between(*map(time_literal, times))
+        return self._table.read_between(*days).where(in_range)
+
 
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archive into alerts for five or more attempts by one user in sixty seconds."""
