@@ -122,12 +122,13 @@ def test_segments_are_tight_and_settled(spark, data):
     assert distances[users.index, users.segment].sum() <= 0.55 * points.size
 
 
-def test_equal_users_share_a_segment_and_the_model_can_be_saved(spark, tmp_path):
-    habits = user_habits(frame(spark, [{"user_id": "a"}, {"user_id": "b"}]))
+@pytest.mark.parametrize(("payers", "expected"), [("ab", [0, 0]), ("abcc", [0, 0, 1])])
+def test_equal_users_share_a_segment_and_the_model_can_be_saved(spark, tmp_path, payers, expected):
+    habits = user_habits(frame(spark, ({"user_id": user} for user in payers)))
     segments = Segments.fit(habits)
     segments.save(spark, str(tmp_path))
     assert Segments.load(spark, str(tmp_path)) == segments
-    assert values_of(segments.assign(habits), "segment") == [(0,), (0,)]
+    assert [row[-1] for row in values_of(segments.assign(habits))] == expected
 
 
 def test_planted_anomalies_score_highest_for_the_right_reason(spark, tmp_path):

@@ -103,6 +103,7 @@ def test_a_lookup_is_broadcast_only_within_the_limit(rows, settings, limit, is_s
         "recent_counts_as_of",
         "recent_counts_lookup",
         "stream_card_to_gpay_fallback",
+        "stream_pending_timeouts",
     ],
 )
 def test_jobs_are_right_when_no_table_is_small(spark, awkward_dir, settings, name):

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.builders import Inbox, at
 from tests.compare import assert_matches_sql, sql_rows, values_of
@@ -178,3 +179,19 @@ def test_an_interrupted_replay_goes_on_where_it_stopped(spark, tmp_path, awkward
     job = ResendFilter(spark, str(tmp_path))
     replay(job, tables, deliveries=3)
     assert_matches_sql(job.table.read(), statement("stream_dedup_payments"), awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "job_type", [CardToGpayFallback, LatestStates, PendingTimeouts, UserSessions, VelocityAlerts]
+)
+def test_a_batch_with_several_uses_is_computed_once(spark, deliver, job_type):
+    evaluations = spark.sparkContext.accumulator(0)
+    tally = F.udf(lambda: evaluations.add(1) is None, "boolean").asNondeterministic()
+
+    class Tallied(job_type):
+        def transform(self, *streams):
+            return super().transform(*streams).where(tally())
+
+    deliver(job_type, payment("00:00", "PENDING"))
+    deliver(Tallied, payment("00:20", "FAILED"), payment("09:00", payment_method="GPAY"))
+    assert evaluations.value == 2

@@ -50,7 +50,9 @@ class Segments:
         if not any(spreads):
             return single
         points = habits.select(array_to_vector(F.array(*single._point())).alias("features"))
-        centres = KMeans(k=count, seed=seed, maxIter=40, tol=0.01).fit(points).clusterCenters()
+        # The default solver fails when there are fewer distinct points than segments.
+        k_means = KMeans(k=count, seed=seed, maxIter=40, tol=0.01, solver="row")
+        centres = k_means.fit(points).clusterCenters()
         return replace(single, centres=sorted(centre.tolist() for centre in centres))
 
     @classmethod

@@ -46,6 +46,7 @@ class BrokeredApplication(PaymentApplication):
         """
         time = F.unix_micros("record_ts")
         partition = ["payment_method", "topic_partition"]
-        timed = scan(payments, partition, ["topic_offset"], reached=max_before(time))
+        arrivals = materialise(payments.select(*partition, "topic_offset", "record_ts"))
+        timed = scan(arrivals, partition, ["topic_offset"], reached=max_before(time))
         seq = F.greatest("reached", time).alias("seq")
         return materialise(timed.select("payment_method", "record_ts", seq))

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.times import MINUTE, shifted
 from tillroll.operators.states import TRANSACTION_KEY, latest_records
+from tillroll.operators.unify import union_all
 from tillroll.schemas import FAILED, PENDING, SUCCESS
 from tillroll.sources.marks import advanced_marks, mark_of_method
 from tillroll.sources.tables import DELETED, MicroBatch, Table
 from tillroll.streaming.job import AggregateJob, StreamJob
 from tillroll.streaming.replay import replay_archive
-from tillroll.workspace import computed_once, run_folder
+from tillroll.workspace import computed_once, materialise, run_folder
 
 _DETAILS = ("transaction_id", "user_id", "amount", "status")
 _RECORD = ("payment_method", "seq", *_DETAILS, "record_ts")
@@ -99,22 +100,23 @@ class PendingTimeouts(StreamJob):
         )
 
     def write(self, rows: DataFrame, batch: MicroBatch) -> None:
-        columns = [*TRANSACTION_KEY, "pending_since", "deadline"]
+        # Stored, not cached: a batch that occurs twice in one plan can miss the cache, and would
+        # then update the state store a second time.
+        transactions = materialise(rows)
+        before = self.table.latest().progress
+        now = advanced_marks(before, transactions, F.unix_micros("newest_ts"))
+
         resolved = F.coalesce(F.col("decided_at") <= F.col("deadline"), F.lit(False))
-        with computed_once(rows) as transactions:
-            before = self.table.latest().progress
-            now = advanced_marks(before, transactions, F.unix_micros("newest_ts"))
-            changed = transactions.where(_has_id() & F.col("pending_since").isNotNull()).select(
-                *columns, resolved.alias(DELETED)
-            )
-            self.waiting.upsert(changed, batch)
-            not_yet_listed = (
-                self.waiting.read()
-                .where(~_is_overdue(before))
-                .join(changed, list(TRANSACTION_KEY), "left_anti")
-            )
-            candidates = changed.unionByName(not_yet_listed, allowMissingColumns=True)
-            self.table.upsert(candidates.where(_is_overdue(now)), batch, now)
+        changed = transactions.where(_has_id() & F.col("pending_since").isNotNull()).select(
+            *TRANSACTION_KEY, "pending_since", "deadline", resolved.alias(DELETED)
+        )
+        self.waiting.upsert(changed, batch)
+        not_yet_listed = (
+            self.waiting.read()
+            .where(~_is_overdue(before))
+            .join(changed, list(TRANSACTION_KEY), "left_anti")
+        )
+        self.table.upsert(union_all(changed, not_yet_listed).where(_is_overdue(now)), batch, now)
 
 
 def stream_payment_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

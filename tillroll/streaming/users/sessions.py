@@ -16,7 +16,7 @@ from tillroll.schemas import CARD
 from tillroll.sources.tables import DELETED, MicroBatch, Table
 from tillroll.streaming.job import StreamJob
 from tillroll.streaming.replay import replay_archive
-from tillroll.workspace import computed_once, run_folder
+from tillroll.workspace import materialise, run_folder
 
 _COUNTS = ("payments", "declined", "card_payments")
 
@@ -30,10 +30,11 @@ class UserSessions(StreamJob):
         self.table = Table(spark, f"{folder}/table", key=["user_id", "session_start"])
 
     def write(self, rows: DataFrame, batch: MicroBatch) -> None:
-        with computed_once(self._pieces(rows)) as pieces:
-            if self.table.is_ready():
-                pieces = pieces.unionByName(self._stored_near(pieces))
-            self.table.upsert(self._merge(pieces), batch)
+        pieces = self._pieces(rows)
+        if self.table.is_ready():
+            pieces = materialise(pieces)
+            pieces = pieces.unionByName(self._stored_near(pieces))
+        self.table.upsert(self._merge(pieces), batch)
 
     def _pieces(self, payments: DataFrame) -> DataFrame:
         """Payments within one period as long as the gap surely share a session.
