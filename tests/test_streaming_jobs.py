@@ -189,8 +189,8 @@ def test_a_batch_with_several_uses_is_computed_once(spark, deliver, job_type):
     tally = F.udf(lambda: evaluations.add(1) is None, "boolean").asNondeterministic()
 
     class Tallied(job_type):
-        def transform(self, *streams):
-            return super().transform(*streams).where(tally())
+        def write(self, rows, batch):
+            super().write(rows.where(tally()), batch)
 
     deliver(job_type, payment("00:00", "PENDING"))
     deliver(Tallied, payment("00:20", "FAILED"), payment("09:00", payment_method="GPAY"))
