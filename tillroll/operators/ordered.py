@@ -99,20 +99,16 @@ class Timeline:
             place.append(F.unix_micros(name).alias(name) if is_time else F.col(name))
         places = like.select(*place)
 
-        step, cuts = skew.SAMPLES_PER_SLICE, []
+        step, self._cuts = skew.SAMPLES_PER_SLICE, []
         for _, sampled in groupby(sorted(skew.planning_sample(places)), lambda row: row.key_hash):
-            cuts += [row.asDict() for row in list(sampled)[step::step]]
-
-        self._cut_count = len(cuts)
-        if cuts:
-            self._is_hot = F.xxhash64(*keys).isin({cut["key_hash"] for cut in cuts})
-            place_type = places.schema.toNullable()
-            self._cuts = F.from_json(F.lit(json.dumps(cuts)), ArrayType(place_type))
-            self._place = F.struct(*place).cast(place_type)
+            self._cuts += [row.asDict() for row in list(sampled)[step::step]]
+        self._is_hot = F.xxhash64(*keys).isin({cut["key_hash"] for cut in self._cuts})
+        self._place_type = places.schema.toNullable()
+        self._place = F.when(self._is_hot, F.struct(*place).cast(self._place_type))
 
     def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add a column per fold. A helper column stays, so that further scans need no shuffle."""
-        if not self._cut_count:
+        if not self._cuts:
             whole_key = Window.partitionBy(*self._keys).orderBy(*self._order)
             return rows.withColumns({name: fold.within(whole_key) for name, fold in folds.items()})
 
@@ -133,18 +129,19 @@ class Timeline:
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Number each hot row by the cuts it has passed, with a binary search.
 
-        Each step is a projection of its own, which keeps the search in generated code.
+        Each step is a projection of its own, which keeps the search in generated code, and holds
+        as a constant just those cuts that it may have to compare with.
         """
-        hot = self._is_hot
-        rows = rows.withColumns(
-            {"_cuts": F.when(hot, self._cuts), "_place": F.when(hot, self._place), _SLICE: F.lit(0)}
-        )
-        passed, place = F.col(_SLICE), F.col("_place")
-        for bit in reversed(range(self._cut_count.bit_length())):
-            further = passed.bitwiseOR(1 << bit)
-            is_beyond = F.try_element_at("_cuts", further) <= place
-            rows = rows.withColumn(_SLICE, F.when(is_beyond, further).otherwise(passed))
-        return rows.drop("_cuts", "_place")
+        rows = rows.withColumns({"_place": self._place, _SLICE: F.lit(0)})
+        passed = F.col(_SLICE)
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            stride = 1 << bit
+            level = F.lit(json.dumps(self._cuts[stride - 1 :: 2 * stride]))
+            cuts = F.from_json(level, ArrayType(self._place_type))
+            is_beyond = F.get(cuts, F.shiftright(passed, bit + 1)) <= F.col("_place")
+            advanced = F.when(is_beyond, passed.bitwiseOR(stride)).otherwise(passed)
+            rows = rows.withColumn(_SLICE, advanced)
+        return rows.drop("_place")
 
     def _carried(self, hot_rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
         order = F.struct(*self._order)
