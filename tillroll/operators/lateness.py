@@ -7,7 +7,7 @@ late. Spark's watermark cannot say this: it is shared by all keys and moves only
 Every function here expects accepted payments, because declined ones never move the clock.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,8 +24,10 @@ NO_GRACE = timedelta(0)
 def mark_late(
     payments: DataFrame,
     graces: Mapping[str, timedelta] | None = None,
-    clock_setters: DataFrame | None = None,
+    *,
     length: timedelta = MINUTE,
+    clock_per: Sequence[str] = ("payment_method",),
+    clock_setters: DataFrame | None = None,
 ) -> DataFrame:
     """Add a boolean column per named grace; by default ``is_late``, for no grace at all.
 
@@ -33,13 +35,16 @@ def mark_late(
     closed, and each payment is compared with that.
 
     Args:
+        length: the length of a window.
+        clock_per: the columns whose values each have a clock; none for a single shared one.
         clock_setters: the rows that move the clock, if not all of ``payments`` do.
     """
     graces = graces or {"is_late": NO_GRACE}
-    closings = _closing_seqs(payments if clock_setters is None else clock_setters, graces, length)
+    setters = payments if clock_setters is None else clock_setters
+    closings = _closing_seqs(setters, graces, length, clock_per)
     in_windows = payments.withColumn("_window", period_number("record_ts", length))
-    late = {name: F.coalesce(F.col("seq") >= F.col(name), F.lit(False)) for name in graces}
-    joined = join_lookup(in_windows, closings, ["payment_method", "_window"])
+    late = {name: F.coalesce(F.col("seq") > F.col(name), F.lit(False)) for name in graces}
+    joined = join_lookup(in_windows, closings, [*clock_per, "_window"])
     return joined.withColumns(late).drop("_window")
 
 
@@ -75,17 +80,20 @@ def with_clock(payments: DataFrame) -> DataFrame:
 
 
 def _closing_seqs(
-    payments: DataFrame, graces: Mapping[str, timedelta], length: timedelta
+    payments: DataFrame,
+    graces: Mapping[str, timedelta],
+    length: timedelta,
+    clock_per: Sequence[str],
 ) -> DataFrame:
-    """Per method, window and grace, the first ``seq`` dated at or after its end plus the grace."""
+    """Per clock, window and grace, the first ``seq`` dated at or after its end plus the grace."""
     offsets = {0, *(micros(grace % length) for grace in graces.values())}
     into_window = micros_into("record_ts", length)
-    windows = payments.groupBy(
-        "payment_method", period_number("record_ts", length).alias("_window")
-    ).agg(*(F.min(F.when(into_window >= at, F.col("seq"))).alias(f"from_{at}") for at in offsets))
+    windows = payments.groupBy(*clock_per, period_number("record_ts", length).alias("_window")).agg(
+        *(F.min(F.when(into_window >= at, F.col("seq"))).alias(f"from_{at}") for at in offsets)
+    )
 
-    # One row per method and window is sorted here: it grows with the calendar, not with traffic.
-    newest_first = Window.partitionBy("payment_method").orderBy(F.desc("_window"))
+    # One row per window is sorted here: it grows with the calendar, not with traffic.
+    newest_first = Window.partitionBy(*clock_per).orderBy(F.desc("_window"))
 
     def first_seq(windows_on: int, offset: int) -> Column:
         frame = newest_first.rangeBetween(Window.unboundedPreceding, -windows_on)
@@ -98,4 +106,4 @@ def _closing_seqs(
         return F.least(first_seq(whole, offset), first_seq(whole + 1, 0))
 
     closings = (closing(grace).alias(name) for name, grace in graces.items())
-    return windows.select("payment_method", "_window", *closings)
+    return windows.select(*clock_per, "_window", *closings)

@@ -47,6 +47,24 @@ def grace_period_tradeoff(
     )
 
 
+def shared_clock_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time counts per minute with a clock per method, and with one clock for both.
+
+    A consumer that gets both methods in one partition has the shared clock, on which a payment of
+    either method closes the other's minute too. This shows what that would cost.
+    """
+    payments = accepted(inputs.archive(spark, data_dir))
+    on_time = mark_late(payments).where(~F.col("is_late")).drop("is_late")
+    return (
+        mark_late(on_time, clock_per=(), clock_setters=payments)
+        .groupBy("payment_method", period_start("record_ts", MINUTE).alias("window_start"))
+        .agg(
+            F.count("*").alias("by_own_clock"),
+            F.count_if(~F.col("is_late")).alias("by_shared_clock"),
+        )
+    )
+
+
 def record_vs_payload_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted payments per minute by the transport's clock, by their own time, and by both."""
     by_record, by_payload = (period_start(time, MINUTE) for time in ("record_ts", "payment_ts"))

@@ -41,12 +41,12 @@ class BrokeredApplication(PaymentApplication):
     def in_arrival_order(self, payments: DataFrame) -> DataFrame:
         """Order a batch like a consumer that always takes the oldest next payment of any partition.
 
-        Such a consumer reaches a payment when it has reached the greatest record time up to that
-        offset. So within a batch, a partition that runs ahead closes no minute for the others.
+        Such a consumer reaches a payment at its own time, or just after the newest payment before
+        it in its partition. So a partition that runs ahead closes no minute for the others.
         """
         time = F.unix_micros("record_ts")
         partition = ["payment_method", "topic_partition"]
         arrivals = materialise(payments.select(*partition, "topic_offset", "record_ts"))
         timed = scan(arrivals, partition, ["topic_offset"], reached=max_before(time))
-        seq = F.greatest("reached", time).alias("seq")
+        seq = F.greatest(F.col("reached") + 1, time).alias("seq")
         return materialise(timed.select("payment_method", "record_ts", seq))
