@@ -6,9 +6,11 @@ import pytest
 
 from tests.builders import Inbox, at, record, write_tables
 from tests.compare import values_of
+from tillroll.catalog import FOLLOWERS
 from tillroll.cli import NOT_READY, main
 from tillroll.schemas import RAW_FEED
 from tillroll.sources.inputs import archive_paths
+from tillroll.sources.tables import Table
 
 
 @pytest.fixture
@@ -54,3 +56,25 @@ def test_a_job_is_listed_and_run_by_name(spark, tmp_path, run, data):
     assert "total_by_method" in run("jobs")
     run("run", "total_by_method", "--data-dir", data, "--output", tmp_path / "result")
     assert values_of(spark.read.parquet(str(tmp_path / "result"))) == [("CARD", 1500.0)]
+
+
+def test_a_ledger_kept_in_a_folder_books_only_what_is_new(spark, tmp_path, run, data):
+    later = write_tables(tmp_path / "later", card_transactions=[{"seq": 1}, {"seq": 2}])
+    for data_dir in (data, later):
+        run("run", "daily_ledger_incremental", "--data-dir", data_dir, "--keep-in", tmp_path / "l")
+    ledger = Table.open(spark, str(tmp_path / "l")).read()
+    assert values_of(ledger, "accepted", "accepted_amount") == [(3, 1501)]
+
+    with pytest.raises(SystemExit, match="keeps no tables"):
+        run("run", "total_by_method", "--data-dir", data, "--keep-in", tmp_path)
+
+
+@pytest.mark.parametrize("name", FOLLOWERS)
+def test_every_follower_runs_on_the_raw_feeds(spark, tmp_path, run, settings, name):
+    settings.set("spark.sql.shuffle.partitions", "1")
+    card, gpay = (Inbox(spark, tmp_path / feed, RAW_FEED) for feed in ("card", "gpay"))
+    pending = record(transactionId="t", status="PENDING")
+    card.drop(pending, *[record("01:00", userId="u", status="FAILED")] * 5, {"payload": None})
+    gpay.drop(record("01:01", userId="u"))
+    run("follow", name, "--card", card.folder, "--gpay", gpay.folder, "--folder", tmp_path)
+    assert not Table.open(spark, str(tmp_path / "table")).read().isEmpty()

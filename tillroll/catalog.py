@@ -1,4 +1,4 @@
-"""The jobs that can be run on a folder of input tables, by name."""
+"""The jobs by name: those that run on stored input tables, and those that follow the feeds."""
 
 import importlib
 import inspect
@@ -8,9 +8,35 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import models, plans, streaming
+from tillroll.streaming.job import StreamJob
+from tillroll.streaming.transactions.tracking import LatestStates, PendingTimeouts, ResendFilter
+from tillroll.streaming.users.patterns import CardToGpayFallback, VelocityAlerts
+from tillroll.streaming.users.sessions import UserSessions
+from tillroll.streaming.users.totals import UserTotals
+from tillroll.streaming.windows.aggregates import (
+    CountsWithGrace,
+    DeclineAlerts,
+    HourlyPayers,
+    SlidingTotals,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
+# Each takes the card and the GPay stream of unified payments, and keeps its ``table`` current.
+FOLLOWERS: dict[str, type[StreamJob]] = {
+    "card-to-gpay": CardToGpayFallback,
+    "counts-with-grace": CountsWithGrace,
+    "decline-alerts": DeclineAlerts,
+    "hourly-payers": HourlyPayers,
+    "latest-states": LatestStates,
+    "pending-timeouts": PendingTimeouts,
+    "resend-filter": ResendFilter,
+    "sliding-totals": SlidingTotals,
+    "user-sessions": UserSessions,
+    "user-totals": UserTotals,
+    "velocity-alerts": VelocityAlerts,
+}
+
 
 def jobs() -> dict[str, Job]:
     """Every public function of the job packages that turns ``(spark, data_dir)`` into rows."""

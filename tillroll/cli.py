@@ -6,12 +6,14 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import catalog
 from tillroll.operators.routing import accepted
+from tillroll.operators.unify import payments_of_feeds
 from tillroll.plans.lookups.current import total_amount, tx_count
 from tillroll.plans.routing.backfill import backfill
 from tillroll.plans.upkeep.counts import repair_counts, retain_minutes
@@ -49,12 +51,14 @@ def _stream(options: argparse.Namespace) -> None:
     outputs = Outputs.under(spark, options.folder, sink_format=options.sink_format)
     if options.seed_from:
         seed_from_archive(outputs, inputs.archive(spark, options.seed_from))
-    feeds = [
-        inputs.stream_folder(spark, path, RAW_FEED, **dict(options.source_option))
-        for path in (options.card, options.gpay)
-    ]
     job = PaymentApplication(spark, options.folder, outputs, options.strict)
-    job.start(*feeds, every=options.every).awaitTermination()
+    job.start(*_feeds(options), every=options.every).awaitTermination()
+
+
+def _follow(options: argparse.Namespace) -> None:
+    """Keep a table of sessions, alerts, totals or states current from the raw feeds."""
+    job = catalog.FOLLOWERS[options.follower](build_session(), options.folder)
+    job.start(*payments_of_feeds(*_feeds(options)), every=options.every).awaitTermination()
 
 
 def _kafka(options: argparse.Namespace) -> None:
@@ -108,9 +112,14 @@ def _jobs(_: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Run a job on a folder of input tables."""
+    job = catalog.jobs()[options.job]
+    if options.keep_in:
+        if "folder" not in inspect.signature(job).parameters:
+            raise SystemExit(f"{options.job} keeps no tables, so --keep-in does not apply")
+        job = partial(job, folder=options.keep_in)
     spark = build_session()
     with scratch_space(spark):
-        result = catalog.jobs()[options.job](spark, options.data_dir)
+        result = job(spark, options.data_dir)
         if options.output:
             result.write.parquet(options.output)
         else:
@@ -122,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     arguments = {
         "method": dict(help="a payment method, in any case"),
+        "follower": dict(choices=list(catalog.FOLLOWERS)),
         "table": dict(help="the table's folder"),
         "job": dict(choices=sorted(catalog.jobs()), metavar="job", help="see the jobs command"),
         "--folder": dict(required=True, help="where the outputs and the checkpoint lie"),
@@ -141,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
         ),
         "--seed-from": dict(metavar="DATA_DIR", help="start the tables from this archive"),
         "--now": dict(type=_instant, help="an ISO time to use instead of the wall clock"),
+        "--keep-in": dict(metavar="FOLDER", help="where a job that stores tables keeps them"),
         "--output": dict(help="a new folder for the result; without it, the first rows are shown"),
     }
 
@@ -154,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     files = ("--card", "--gpay", "--folder", "--sink-format")
     streaming = ("--every", "--strict", "--source-option")
     add(_stream, *files, *streaming, "--seed-from")
+    add(_follow, "follower", "--card", "--gpay", "--folder", "--every", "--source-option")
     add(_kafka, "--bootstrap-servers", "--folder", *streaming)
     add(_backfill, *files)
     add(_total_amount, "method", "--folder")
@@ -162,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_fold_counts, "--folder")
     add(_compact, "table")
     add(_jobs)
-    add(_run, "job", "--data-dir", "--output")
+    add(_run, "job", "--data-dir", "--keep-in", "--output")
     return parser
 
 
@@ -171,6 +183,13 @@ def _instant(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
+def _feeds(options: argparse.Namespace) -> list[DataFrame]:
+    return [
+        inputs.stream_folder(build_session(), path, RAW_FEED, **dict(options.source_option))
+        for path in (options.card, options.gpay)
+    ]
+
+
 def _outputs(options: argparse.Namespace) -> Outputs:
     return Outputs.under(build_session(), options.folder, "totals", "counts")
 

@@ -123,12 +123,12 @@ def backtest(attempts: DataFrame, folder: str, held_out_days: int = 2) -> DataFr
     return scored
 
 
-def decline_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`backtest` the model on the archive's last two days."""
+def decline_prediction(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Learn decline risk from the archive, and test it by scoring the last two days."""
     attempts = card_attempts(inputs.card_archive(spark, data_dir)).unionByName(
         gpay_attempts(inputs.gpay_archive(spark, data_dir))
     )
-    return backtest(attempts, run_folder(spark, "decline-model"))
+    return backtest(attempts, folder or run_folder(spark, "decline-model"))
 
 
 def _stored_users(spark: SparkSession, model_path: str) -> Lookup:

@@ -83,11 +83,13 @@ class Segments:
         ]
 
 
-def user_payment_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_payment_segments(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Cluster the archive's users into five segments, and save the centres and the scaling."""
     habits = materialise(user_habits(inputs.archive(spark, data_dir)))
     segments = Segments.fit(habits)
-    segments.save(spark, run_folder(spark, "segments"))
+    segments.save(spark, folder or run_folder(spark, "segments"))
     return segments.assign(habits)
 
 

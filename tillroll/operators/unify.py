@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.codec import decode
+from tillroll.operators.codec import decode, readable
 from tillroll.schemas import CARD, CARD_FIELDS, FEED_FIELDS, GPAY, GPAY_FIELDS, UNIFIED_COLUMNS
 
 
@@ -29,6 +29,14 @@ def decode_and_unify(card_feed: DataFrame, gpay_feed: DataFrame) -> DataFrame:
     return unify(decode(card_feed, CARD_FIELDS), decode(gpay_feed, GPAY_FIELDS))
 
 
+def payments_of_feeds(card_feed: DataFrame, gpay_feed: DataFrame) -> list[DataFrame]:
+    """The readable records of the card feed and of the GPay feed, each in unified form."""
+    return [
+        normalise_card(readable(decode(card_feed, CARD_FIELDS))),
+        normalise_gpay(readable(decode(gpay_feed, GPAY_FIELDS))),
+    ]
+
+
 def by_method(card: DataFrame, gpay: DataFrame) -> DataFrame:
     """Two tables of the same shape as one, told apart by ``payment_method``."""
     return card.withColumn("payment_method", F.lit(CARD)).unionByName(

@@ -1,6 +1,6 @@
 """Batch jobs and reports.
 
 Each has an entry point of ``(spark, data_dir)`` that reads the input tables from ``data_dir`` and
-returns a DataFrame. Where a job stores something, its entry point uses a fresh folder in the
-shared workspace, and the functions beside it take the tables to write as arguments.
+returns a DataFrame. A job that stores something also takes the ``folder`` to keep it in, and
+without one uses a fresh folder in the shared workspace.
 """

@@ -47,10 +47,12 @@ class Ledger:
         self.table.upsert(days, progress=reached)
 
 
-def daily_ledger_incremental(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
+def daily_ledger_incremental(
+    spark: SparkSession, data_dir: str, folder: str | None = None, loads: int = 3
+) -> DataFrame:
     """Book the archive into a fresh ledger in several loads of ascending ``seq``."""
     payments = inputs.archive(spark, data_dir)
-    ledger = Ledger(spark, run_folder(spark, "ledger"))
+    ledger = Ledger(spark, folder or run_folder(spark, "ledger"))
     for last_seq in seq_ranges([payments], loads)[:-1]:
         ledger.load(payments.where(F.col("seq") <= last_seq))
     ledger.load(payments)

@@ -36,9 +36,12 @@ def write_statements(payments: DataFrame, path: str) -> Table:
     return table
 
 
-def user_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_monthly_statement(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each user's monthly statement over both methods, with a running total."""
-    return write_statements(inputs.archive(spark, data_dir), run_folder(spark, "statements")).read()
+    folder = folder or run_folder(spark, "statements")
+    return write_statements(inputs.archive(spark, data_dir), folder).read()
 
 
 def top_users_per_day(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:

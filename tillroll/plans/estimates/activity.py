@@ -49,10 +49,12 @@ def active_users(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rolling_active_users(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Store the archive's daily sketches, and estimate daily and weekly active users from them."""
     sketches = daily_user_sketches(inputs.archive(spark, data_dir))
-    return active_users(publish(sketches, run_folder(spark, "user-sketches")))
+    return active_users(publish(sketches, folder or run_folder(spark, "user-sketches")))
 
 
 def approx_daily_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,9 +43,11 @@ class KnownIds:
         )
 
 
-def approx_known_id_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_known_id_screen(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Screen each imported id against a summary of the archive; only hits need an exact check."""
-    known = KnownIds(spark, run_folder(spark, "known-ids"))
+    known = KnownIds(spark, folder or run_folder(spark, "known-ids"))
     known.build(inputs.archive(spark, data_dir))
     imported = inputs.unified_imports(spark, data_dir).select("transaction_id").dropna()
     return known.screen(imported.groupBy("transaction_id").agg(F.count("*").alias("import_rows")))

@@ -51,30 +51,30 @@ def ingest_strictly(feeds: Mapping[str, DataFrame], folder: str) -> DataFrame:
     return progress
 
 
-def card_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_feed_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The readable records of the card feed as a typed table."""
-    return _ingested(spark, data_dir, CARD)
+    return _ingested(spark, data_dir, folder, CARD)
 
 
-def gpay_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def gpay_feed_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The readable records of the GPay feed as a typed table."""
-    return _ingested(spark, data_dir, GPAY)
+    return _ingested(spark, data_dir, folder, GPAY)
 
 
-def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_quarantine(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every bad record of both feeds with its reason, for producers to repair and resend."""
     bad = rejected(decode_and_unify(*inputs.raw_feeds(spark, data_dir)))
-    return publish(bad, run_folder(spark, "rejects"))
+    return publish(bad, folder or run_folder(spark, "rejects"))
 
 
-def feed_strict_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_strict_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Ingest both feeds strictly; one row per partition says how far it got."""
     feeds = dict(zip(METHODS, inputs.raw_feeds(spark, data_dir), strict=True))
-    return ingest_strictly(feeds, run_folder(spark, "strict-ingest"))
+    return ingest_strictly(feeds, folder or run_folder(spark, "strict-ingest"))
 
 
-def _ingested(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
-    folder = run_folder(spark, "ingest")
+def _ingested(spark: SparkSession, data_dir: str, folder: str | None, method: str) -> DataFrame:
+    folder = folder or run_folder(spark, "ingest")
     payments, rejects = Table(spark, f"{folder}/payments"), Table(spark, f"{folder}/rejects")
     ingest(inputs.raw_feed(spark, data_dir, method), method, payments, rejects)
     return payments.read()

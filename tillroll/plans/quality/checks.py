@@ -48,9 +48,11 @@ def validate(payments: DataFrame, violations_path: str) -> DataFrame:
     )
 
 
-def payment_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`validate` the archive."""
-    return validate(inputs.archive(spark, data_dir), run_folder(spark, "violations"))
+def payment_quality_checks(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Count the archive's violations of each quality check, and store the offending rows."""
+    return validate(inputs.archive(spark, data_dir), folder or run_folder(spark, "violations"))
 
 
 def status_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,8 +54,10 @@ def daily_contents(outputs: Outputs) -> DataFrame:
     return union_all(sinks, counts, totals.withColumn("output_name", F.lit("totals")))
 
 
-def payment_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_backfill_job(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Backfill fresh outputs from the archive, and report what they hold."""
-    outputs = Outputs.under(spark, run_folder(spark, "backfill"), sink_format="parquet")
+    outputs = Outputs.under(spark, folder or run_folder(spark, "backfill"), sink_format="parquet")
     backfill(spark, *inputs.archive_paths(data_dir), outputs)
     return daily_contents(outputs)

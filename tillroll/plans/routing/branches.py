@@ -45,11 +45,13 @@ def accepted_gpay_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted(inputs.archive(spark, data_dir), GPAY)
 
 
-def route_unified_imports(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_unified_imports(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write the imports to the four sinks and read them back.
 
     An accepted import of any other method than CARD or GPAY reaches the unified sink only.
     """
-    sinks = FileSinks(spark, run_folder(spark, "routed-imports"), "parquet")
+    sinks = FileSinks(spark, folder or run_folder(spark, "routed-imports"), "parquet")
     sinks.replace(inputs.unified_imports(spark, data_dir))
     return sinks.read().select("sink_name", "record_key", "record_ts", *UNIFIED_COLUMNS)

@@ -34,13 +34,14 @@ def mask_cards(card_payments: DataFrame) -> DataFrame:
     )
 
 
-def unified_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def unified_json_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export the imports as keyed JSON records, showing how each payload spells its time."""
-    records = export_feed(inputs.unified_imports(spark, data_dir), run_folder(spark, "export"))
+    folder = folder or run_folder(spark, "export")
+    records = export_feed(inputs.unified_imports(spark, data_dir), folder)
     return records.withColumn("timestamp_text", F.get_json_object("payload", "$.timestamp"))
 
 
-def masked_card_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def masked_card_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the card archive without full numbers, holder names or expiry dates."""
     masked = mask_cards(inputs.card_archive(spark, data_dir))
-    return publish(masked, run_folder(spark, "masked-cards"))
+    return publish(masked, folder or run_folder(spark, "masked-cards"))

@@ -27,7 +27,9 @@ def status_versions(payments: DataFrame) -> DataFrame:
     )
 
 
-def payment_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_status_history(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write the history table of the archive's transactions, and return it."""
     versions = status_versions(inputs.archive(spark, data_dir))
-    return publish(versions, run_folder(spark, "status-history"))
+    return publish(versions, folder or run_folder(spark, "status-history"))

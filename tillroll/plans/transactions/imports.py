@@ -51,9 +51,11 @@ class TransactionStates:
         self.without_key.replace_partitions(keyless.withColumn("origin", F.lit(origin)))
 
 
-def merge_unified_imports(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_unified_imports(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Store the archive's latest states, merge the imports into them, and return the table."""
-    states = TransactionStates(spark, run_folder(spark, "transaction-states"))
+    states = TransactionStates(spark, folder or run_folder(spark, "transaction-states"))
     states.load(inputs.archive(spark, data_dir))
     states.merge(inputs.unified_imports(spark, data_dir))
     return states.table.read()

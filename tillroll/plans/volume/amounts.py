@@ -16,7 +16,7 @@ PER_MILLE = (10, 250, 500, 750, 900, 990, 999)
 def amount_percentiles(
     spark: SparkSession, data_dir: str, per_mille: Sequence[int] = PER_MILLE
 ) -> DataFrame:
-    """Exact nearest-rank percentiles per method.
+    """Exact nearest-rank percentiles of the accepted amounts per method.
 
     Spark's exact percentile gathers all values of a group in one task. Here equal amounts are
     counted, and a sliced running sum gives each amount the range of ranks that it covers.

@@ -81,9 +81,9 @@ class PaymentApplication(StreamJob):
         counts.upsert(on_time_counts(payments, counts.read_if_ready()), batch)
 
 
-def payment_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_stream_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run the whole application on the raw feeds; report what each output holds per method."""
-    out = _run_on_feeds(spark, data_dir)
+    out = _run_on_feeds(spark, data_dir, folder)
     by_output = ("output_name", "payment_method")
     sinks = (
         out.sinks.read()
@@ -101,24 +101,30 @@ def payment_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(sinks, totals, counts)
 
 
-def stream_route_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_route_payments(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Route the raw feeds into the four sinks; return every record of every sink."""
-    out = _run_on_feeds(spark, data_dir, "sinks", "rejects")
+    out = _run_on_feeds(spark, data_dir, folder, "sinks", "rejects")
     return out.sinks.read().select("sink_name", *UNIFIED_PAYMENTS.names)
 
 
-def stream_total_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_total_by_method(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Maintain each method's all-time accepted total from the raw feeds."""
-    return _run_on_feeds(spark, data_dir, "totals").totals.read()
+    return _run_on_feeds(spark, data_dir, folder, "totals").totals.read()
 
 
-def stream_count_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_count_per_minute(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Maintain accepted payments per method and minute from the raw feeds, with no grace."""
-    return _run_on_feeds(spark, data_dir, "counts").counts.read()
+    return _run_on_feeds(spark, data_dir, folder, "counts").counts.read()
 
 
-def _run_on_feeds(spark: SparkSession, data_dir: str, *only: str) -> Outputs:
-    folder = run_folder(spark, "application")
+def _run_on_feeds(spark: SparkSession, data_dir: str, folder: str | None, *only: str) -> Outputs:
+    folder = folder or run_folder(spark, "application")
     job = PaymentApplication(spark, folder, Outputs.under(spark, folder, *only))
     replay(job, inputs.raw_feeds(spark, data_dir))
     return job.outputs

@@ -62,7 +62,7 @@ def recovery_drill(card_feed: DataFrame, gpay_feed: DataFrame, folder: str) -> D
 
 
 def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `recovery_drill` on the raw feeds."""
+    """Stop, resume, crash and replay the application on the raw feeds; compare its outputs."""
     return recovery_drill(*inputs.raw_feeds(spark, data_dir), run_folder(spark, "recovery"))
 
 

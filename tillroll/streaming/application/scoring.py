@@ -31,9 +31,11 @@ class DeclineScoring(StreamJob):
             self.scores.append(self.model.score(readable(decoded)).select(*columns), batch)
 
 
-def stream_decline_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_decline_scoring(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Train on the card archive, save the model, and score the card feed as a stream."""
-    folder = run_folder(spark, "decline-scoring")
+    folder = folder or run_folder(spark, "decline-scoring")
     train(card_attempts(inputs.card_archive(spark, data_dir)), f"{folder}/model")
     job = DeclineScoring(spark, folder, f"{folder}/model")
     replay(job, [inputs.raw_feed(spark, data_dir, CARD)])

@@ -119,23 +119,29 @@ class PendingTimeouts(StreamJob):
         self.table.upsert(union_all(changed, not_yet_listed).where(_is_overdue(now)), batch, now)
 
 
-def stream_payment_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_payment_state_upsert(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Stream the archive into a table of each transaction's latest state."""
-    job = LatestStates(spark, run_folder(spark, "latest-states"))
+    job = LatestStates(spark, folder or run_folder(spark, "latest-states"))
     replay_archive(job, data_dir, *_DETAILS)
     return job.table.read()
 
 
-def stream_dedup_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_payments(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Stream the archive into a sink without resends, letting status updates through."""
-    job = ResendFilter(spark, run_folder(spark, "resend-filter"))
+    job = ResendFilter(spark, folder or run_folder(spark, "resend-filter"))
     replay_archive(job, data_dir, *_DETAILS)
     return job.table.read()
 
 
-def stream_pending_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pending_timeouts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Stream the archive into a table of payments left pending for over fifteen minutes."""
-    job = PendingTimeouts(spark, run_folder(spark, "pending-timeouts"))
+    job = PendingTimeouts(spark, folder or run_folder(spark, "pending-timeouts"))
     replay_archive(job, data_dir, "transaction_id", "status")
     return job.table.read()
 

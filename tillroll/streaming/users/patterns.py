@@ -119,15 +119,19 @@ class PaymentHistory:
         return self._table.read_between(*days).where(in_range)
 
 
-def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_velocity_alerts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Stream the archive into alerts for five or more attempts by one user in sixty seconds."""
-    job = VelocityAlerts(spark, run_folder(spark, "velocity-alerts"))
+    job = VelocityAlerts(spark, folder or run_folder(spark, "velocity-alerts"))
     replay_archive(job, data_dir, "user_id")
     return job.table.read()
 
 
-def stream_card_to_gpay_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_card_to_gpay_fallback(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Stream both archives and match card declines with the GPay payments that replaced them."""
-    job = CardToGpayFallback(spark, run_folder(spark, "card-to-gpay"))
+    job = CardToGpayFallback(spark, folder or run_folder(spark, "card-to-gpay"))
     replay_archive(job, data_dir, "user_id", "amount", "status")
     return job.table.read()

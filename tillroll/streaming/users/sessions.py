@@ -88,8 +88,10 @@ class UserSessions(StreamJob):
         )
 
 
-def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_sessions(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Stream the archive into sessions that end after thirty quiet minutes."""
-    job = UserSessions(spark, run_folder(spark, "user-sessions"))
+    job = UserSessions(spark, folder or run_folder(spark, "user-sessions"))
     replay_archive(job, data_dir, "user_id", "status")
     return job.table.read()

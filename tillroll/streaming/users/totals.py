@@ -28,8 +28,8 @@ class UserTotals(AggregateJob):
         )
 
 
-def stream_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the archive into a running total per user and method."""
-    job = UserTotals(spark, run_folder(spark, "user-totals"))
+    job = UserTotals(spark, folder or run_folder(spark, "user-totals"))
     replay_archive(job, data_dir, "user_id", "amount", "status")
     return job.table.read()

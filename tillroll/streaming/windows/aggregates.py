@@ -120,29 +120,37 @@ class HourlyPayers(AggregateJob):
         )
 
 
-def stream_counts_with_grace(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_counts_with_grace(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Stream the archive into minute counts with two minutes of grace."""
-    job = CountsWithGrace(spark, run_folder(spark, "counts-with-grace"))
+    job = CountsWithGrace(spark, folder or run_folder(spark, "counts-with-grace"))
     replay_archive(job, data_dir, "status")
     return job.table.read()
 
 
-def stream_sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_totals(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Stream the archive into ten-minute totals that advance every minute."""
-    job = SlidingTotals(spark, run_folder(spark, "sliding-totals"))
+    job = SlidingTotals(spark, folder or run_folder(spark, "sliding-totals"))
     replay_archive(job, data_dir, "amount", "status")
     return job.table.read()
 
 
-def stream_decline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_decline_alerts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Stream the archive into alerts for ten minutes with over twice the usual declines."""
-    job = DeclineAlerts(spark, run_folder(spark, "decline-alerts"))
+    job = DeclineAlerts(spark, folder or run_folder(spark, "decline-alerts"))
     replay_archive(job, data_dir, "status")
     return job.table.read()
 
 
-def stream_approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_approx_distinct_users(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Stream the archive into estimates of the paying users per method and hour."""
-    job = HourlyPayers(spark, run_folder(spark, "hourly-payers"))
+    job = HourlyPayers(spark, folder or run_folder(spark, "hourly-payers"))
     replay_archive(job, data_dir, "user_id", "status")
     return job.table.read()
