@@ -36,21 +36,16 @@ class Ledger:
 
         days = _daily_figures(new.where(seq <= mark_of_method(reached)))
         if self.table.is_ready():
-            days = (
-                days.withColumn("amended", F.lit(True))
-                .unionByName(self.table.read(), allowMissingColumns=True)
-                .groupBy(*_DAY_KEY)
-                .agg(*(F.sum(name).alias(name) for name in _FIGURES), F.max("amended").alias("new"))
-                .where("new")
-                .drop("new")
-            )
+            booked = self.table.read().select(*_DAY_KEY, F.struct(*_FIGURES).alias("booked"))
+            sums = {name: F.col(name) + F.nvl(f"booked.{name}", F.lit(0)) for name in _FIGURES}
+            days = days.join(booked, list(_DAY_KEY), "left").withColumns(sums).drop("booked")
         self.table.upsert(days, progress=reached)
 
 
 def daily_ledger_incremental(
     spark: SparkSession, data_dir: str, folder: str | None = None, loads: int = 3
 ) -> DataFrame:
-    """Book the archive into a fresh ledger in several loads of ascending ``seq``."""
+    """Book what the ledger lacks of the archive, in several loads of ascending ``seq``."""
     payments = inputs.archive(spark, data_dir)
     ledger = Ledger(spark, folder or run_folder(spark, "ledger"))
     for last_seq in seq_ranges([payments], loads)[:-1]:

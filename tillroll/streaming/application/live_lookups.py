@@ -12,6 +12,7 @@ from tillroll.operators.lookups import (
     answer_totals,
     calls_to,
 )
+from tillroll.operators.unify import union_all
 from tillroll.sources import inputs
 from tillroll.sources.outputs import Outputs
 from tillroll.sources.tables import MicroBatch, Table
@@ -61,10 +62,10 @@ class LiveLookups(StreamJob):
 
 
 class _UnifiedApplication(PaymentApplication):
-    """The application on streams of payments that are already decoded and unified."""
+    """The application on one stream of payments that are already decoded and unified."""
 
-    def transform(self, card: DataFrame, gpay: DataFrame) -> DataFrame:
-        return card.unionByName(gpay).withColumn("reason", F.lit(None).cast("string"))
+    def transform(self, payments: DataFrame) -> DataFrame:
+        return payments.withColumn("reason", F.lit(None).cast("string"))
 
 
 def stream_live_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,12 +79,13 @@ def stream_live_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     updater = _UnifiedApplication(spark, f"{folder}/payments", tables)
     answerer = LiveLookups(spark, f"{folder}/requests", tables)
 
-    card, gpay = archived_payments(spark, data_dir, "amount", "status")
-    delivery = by_seq([card, gpay])
-    newest = card.union(gpay).groupBy(delivery.alias("n")).agg(F.max(F.unix_micros("record_ts")))
+    # One stream for both methods, so that the running query cannot catch half a delivery.
+    archive = union_all(*archived_payments(spark, data_dir, "amount", "status"))
+    delivery = by_seq([archive])
+    newest = archive.groupBy(delivery.alias("n")).agg(F.max(F.unix_micros("record_ts")))
     clocks = list(accumulate((time for _, time in sorted(newest.collect())), max))
     due = range_number(F.unix_micros("requested_at"), clocks[:-1])
-    payments = Replay([card, gpay], delivery, f"{updater.folder}/replay")
+    payments = Replay([archive], delivery, f"{updater.folder}/replay")
     requests = Replay([inputs.lookup_requests(spark, data_dir)], due, f"{answerer.folder}/replay")
 
     with (
