@@ -102,9 +102,9 @@ def test_a_late_payment_joins_two_sessions(deliver):
 
 
 def test_a_late_payment_completes_a_burst_for_an_earlier_arrival(deliver):
-    times = ["00:00:10", "00:00:50", "00:01:00", "00:01:05", "00:01:10"]
+    times = ["00:59:10", "00:59:50", "01:00:00", "01:00:05", "01:00:10"]
     assert deliver(VelocityAlerts, *map(payment, times)).table.read().isEmpty()
-    job = deliver(VelocityAlerts, payment("00:00:11", payment_method="GPAY"), crash=True)
+    job = deliver(VelocityAlerts, payment("00:59:11", payment_method="GPAY"), crash=True)
     assert values_of(job.table.read(), "seq", "attempts") == [(3, 5), (4, 5)]
 
 
@@ -154,6 +154,7 @@ def test_payments_within_the_grace_are_always_counted(spark, tmp_path, awkward_d
 @pytest.mark.parametrize(
     ("job_type", "name"),
     [
+        (CardToGpayFallback, "stream_card_to_gpay_fallback"),
         (PendingTimeouts, "stream_pending_timeouts"),
         (UserSessions, "stream_user_sessions"),
         (VelocityAlerts, "stream_velocity_alerts"),
@@ -161,7 +162,7 @@ def test_payments_within_the_grace_are_always_counted(spark, tmp_path, awkward_d
 )
 def test_more_batches_give_the_same_table(spark, tmp_path, awkward_dir, job_type, name):
     job = job_type(spark, str(tmp_path))
-    tables = archived_payments(spark, awkward_dir, "transaction_id", "user_id", "status")
+    tables = archived_payments(spark, awkward_dir, "transaction_id", "user_id", "amount", "status")
     replay(job, tables, deliveries=5)
     assert_matches_sql(job.table.read(), statement(name), awkward_dir)
 

@@ -88,6 +88,20 @@ def test_a_keyed_table_compacts_itself(spark, tmp_path, rows):
     assert values_of(Table.open(spark, str(tmp_path)).read()) == [("a", 6)]
 
 
+def test_small_changes_are_merged_without_rewriting_the_bulk(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), key=["key"])
+    table.replace(spark.range(50_000).selectExpr("'k' || id AS key", "hash(id) AS value"))
+    table.compact()
+    (bulk,) = table.latest().folders
+    for value in (1, 2):
+        table.upsert(rows(k1=None, k2=value))
+        table.upsert(rows(k2=10 * value))
+        table.compact()
+        assert bulk in table.latest().folders and len(table.latest().folders) == 2
+        assert values_of(table.read().where("key IN ('k1', 'k2')")) == [("k2", 10 * value)]
+    assert table.read().count() == 49_999
+
+
 def test_an_upsert_during_compaction_survives(spark, tmp_path, rows):
     writer = Table(spark, str(tmp_path), key=["key"])
     writer.upsert(rows(a=1, b=1))

@@ -25,9 +25,9 @@ class Folder:
         matches = self._files.globStatus(self._at(pattern)) or []
         return sorted("/".join(m.getPath().toString().split("/")[-depth:]) for m in matches)
 
-    def size(self) -> int:
-        """The bytes in all files below the folder."""
-        return self._files.getContentSummary(self._at("")).getLength()
+    def size(self, name: str = "") -> int:
+        """The bytes in all files below the folder, or below one of its sub-folders."""
+        return self._files.getContentSummary(self._at(name)).getLength()
 
     def make(self, name: str) -> None:
         """Create a folder, if it is not there yet."""

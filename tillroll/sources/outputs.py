@@ -27,8 +27,8 @@ class FileSinks:
     Being partitions of one table, they are filled by one write and change in one commit.
 
     Args:
-        file_format: ``json`` for lines of key, record time and wire payload, or ``parquet`` for
-            typed columns, which is many times cheaper to write and to query.
+        file_format: ``json`` for gzipped lines of key, record time and wire payload, or
+            ``parquet`` for typed columns, which is many times cheaper to write and to query.
     """
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "json"):
@@ -38,6 +38,7 @@ class FileSinks:
             path,
             partition_by=["sink_name", "record_date"],
             file_format=file_format,
+            compression="gzip" if self._as_json else None,
             max_writes=None,
         )
 

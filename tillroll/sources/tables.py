@@ -29,7 +29,12 @@ _WRITE = "write_id"
 _COMPACTED = "-compacted"
 _FORMAT_OPTIONS = {
     "parquet": {},
-    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
+    "json": {
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+        "timeZone": "UTC",
+        # A compressed text file is read by a single task.
+        "maxRecordsPerFile": "1000000",
+    },
 }
 
 # What a commit decides: the table's folders, and its writer's progress.
@@ -64,7 +69,8 @@ class Table:
 
     Args:
         key: the non-null columns by which `upsert` matches rows.
-        partition_by: columns that become sub-folders, for pruning and partial rewrites.
+        partition_by: for a table without a key, columns that become sub-folders.
+        compression: a codec in place of the format's default.
         max_writes: `compact` runs by itself once a partition has had this many writes.
     """
 
@@ -76,13 +82,21 @@ class Table:
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
-        max_writes: int | None = 30,
+        compression: str | None = None,
+        max_writes: int | None = 24,
     ):
+        if key and partition_by:
+            raise ValueError("A table has either a key or partitions")
         self.spark = spark
         self.key, self.partition_by = list(key), list(partition_by)
         self._folder = Folder(spark, path)
-        self._format, self._max_writes = file_format, max_writes
-        self._layout = dict(key=self.key, partition_by=self.partition_by, file_format=file_format)
+        self._format, self._compression, self._max_writes = file_format, compression, max_writes
+        self._layout = {
+            "key": self.key,
+            "partition_by": self.partition_by,
+            "file_format": file_format,
+            "compression": compression,
+        }
         self._known = Commit()
 
     @classmethod
@@ -128,9 +142,7 @@ class Table:
         rows = self._load([f for f in commit.folders if _write_of(f) == oldest], schema)
         if newer := [f for f in commit.folders if _write_of(f) != oldest]:
             changes = self._load(newer, schema)
-            rank = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_WRITE)))
-            newest = changes.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
-            rows = rows.join(changes, self.key, "left_anti").unionByName(newest)
+            rows = rows.join(changes, self.key, "left_anti").unionByName(self._newest(changes))
         return rows.where(~F.col(DELETED).eqNullSafe(True)).select(*schema.names)
 
     def read_between(self, first: str, last: str) -> DataFrame:
@@ -193,19 +205,20 @@ class Table:
     def compact(self, min_writes: int = 1) -> None:
         """Merge into few files the writes of each partition that has had that many new ones.
 
-        Appended rows are rewritten only once. A keyed table is rewritten whole, which sheds its
-        superseded and deleted rows.
+        Appended rows are rewritten only once. A keyed table also takes in earlier merges that are
+        not much larger, so the bulk of it is rewritten only when the changes have grown to match.
         """
         start = self.latest()
-        new = [f for f in start.folders if not _write_of(f).endswith(_COMPACTED)]
-        writes = Counter(map(_partition_of, new))
-        candidates = start.folders if self.key else new
-        old = [f for f in candidates if writes[_partition_of(f)] >= min_writes]
+        old = self._due_for_compaction(start.folders, min_writes)
         if not old:
             return
-        rows = self._in_even_files(self.read(replace(start, folders=old)))
+        if self.key and len(old) < len(start.folders):
+            # Deletions are kept, since they still have to hide rows in the folders that stay.
+            rows = self._newest(self._load(old, StructType.fromJson(start.schema))).drop(_WRITE)
+        else:
+            rows = self.read(replace(start, folders=old))
         # Numbered as of the version it read, so that changes committed meanwhile rank above it.
-        written = self._write(rows, start.version, _COMPACTED)
+        written = self._write(self._in_even_files(rows), start.version, _COMPACTED)
 
         def swap(base: Commit) -> _Contents:
             if not set(old) <= set(base.folders):
@@ -226,6 +239,8 @@ class Table:
     def _write(self, rows: DataFrame, version: int, suffix: str = "") -> list[str]:
         name = f"{_WRITE}={version:012d}-{uuid.uuid4().hex[:8]}{suffix}"
         writer = rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format])
+        if self._compression:
+            writer = writer.option("compression", self._compression)
         writer.save(f"{self.path}/{name}", partitionBy=self.partition_by or None)
         return self._folders_of(name)
 
@@ -241,6 +256,19 @@ class Table:
         reader = reader.options(basePath=self.path, **_FORMAT_OPTIONS[self._format])
         return reader.load([f"{self.path}/{name}" for name in folders])
 
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_WRITE)))
+        return changes.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+    def _due_for_compaction(self, folders: list[str], min_writes: int) -> list[str]:
+        new = [f for f in folders if not _write_of(f).endswith(_COMPACTED)]
+        writes = Counter(map(_partition_of, new))
+        due = [f for f in new if writes[_partition_of(f)] >= min_writes]
+        older = sorted(set(folders) - set(due)) if self.key and due else []
+        while older and self._folder.size(older[-1]) <= 2 * sum(map(self._folder.size, due)):
+            due.append(older.pop())
+        return due
+
     def _in_even_files(self, rows: DataFrame) -> DataFrame:
         """Gather small partitions into one task each, and let Spark split the large ones."""
         return rows.hint("rebalance", *self.partition_by)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.status import is_declined
-from tillroll.functions.times import MINUTE, period_number, shifted, time_literal, utc_date
+from tillroll.functions.times import HOUR, MINUTE, period_number, shifted, time_literal, utc_date
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.temporal import count_trailing, count_upcoming
 from tillroll.schemas import CARD, GPAY
@@ -37,8 +37,9 @@ class VelocityAlerts(StreamJob):
         return payments.select("payment_method", "seq", "user_id", "record_ts")
 
     def write(self, rows: DataFrame, batch: MicroBatch) -> None:
-        with computed_once(self.history.add(rows, batch, affects=+1)) as nearby:
-            counted = count_trailing(nearby.where("affected"), nearby, ["user_id"], self.span)
+        with computed_once(self.history.add(rows, batch)) as nearby:
+            affected = nearby.where("record_ts >= first_new").select(*rows.columns)
+            counted = count_trailing(affected, nearby, ["user_id"], self.span)
             alerts = counted.where(F.col("matches") >= self.min_attempts)
             attempts = F.col("matches").alias("attempts")
             self.table.upsert(alerts.select(*rows.columns, attempts), batch)
@@ -68,8 +69,9 @@ class CardToGpayFallback(StreamJob):
 
     def write(self, rows: DataFrame, batch: MicroBatch) -> None:
         method = F.col("payment_method")
-        with computed_once(self.history.add(rows, batch, affects=-1)) as nearby:
-            declines = nearby.where(F.col("affected") & (method == CARD))
+        with computed_once(self.history.add(rows, batch)) as nearby:
+            affected = nearby.where("record_ts <= last_new").select(*rows.columns)
+            declines = affected.where(method == CARD)
             counted = count_upcoming(declines, nearby.where(method == GPAY), self.keys, self.span)
             matches = counted.where(F.col("matches") > 0).select(
                 "seq",
@@ -82,35 +84,35 @@ class CardToGpayFallback(StreamJob):
 
 
 class PaymentHistory:
-    """All payments seen so far, stored by day and looked up by key and period of ``span``."""
+    """All payments seen so far, stored by day and looked up by key and hour."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], span: timedelta):
         self._table = Table(spark, path, partition_by=["record_date"])
         self._keys, self._span = list(keys), span
 
-    def add(self, payments: DataFrame, batch: MicroBatch, affects: int) -> DataFrame:
-        """Store a batch, and return all payments of its keys in its periods and the adjacent ones.
+    def add(self, payments: DataFrame, batch: MicroBatch) -> DataFrame:
+        """Store a batch, and return the stretches of history that it lands in.
 
-        Those whose result may have changed are marked ``affected``: the payments of the batch's
-        own periods, and of the period after (``affects=+1``) or before (``affects=-1``) each.
+        A stretch holds a key's payments of one hour, from ``span`` before ``first_new`` to ``span``
+        after ``last_new``: the times of the first and last new payment in or near that hour.
         """
-        period = period_number("record_ts", self._span)
+        time, span = F.col("record_ts"), self._span
+        reach = (period_number(shifted(time, by), HOUR) for by in (-span, span))
         with computed_once(payments) as new:
-            self._table.append(new.withColumn("record_date", utc_date("record_ts")), batch)
-            stored = self._stored_around(new)
-            wanted = (
-                new.withColumn("step", F.explode(F.lit([-1, 0, 1])))
-                .groupBy(*self._keys, (period + F.col("step")).alias("period"))
-                .agg(F.bool_or(F.col("step").isin(0, affects)).alias("affected"))
+            self._table.append(new.withColumn("record_date", utc_date(time)), batch)
+            stored = self._stored_around(new).withColumn("hour", period_number(time, HOUR))
+            stretches = (
+                new.withColumn("hour", F.explode(F.sequence(*reach)))
+                .groupBy(*self._keys, "hour")
+                .agg(F.min(time).alias("first_new"), F.max(time).alias("last_new"))
             )
-            keys = [*self._keys, "period"]
-            nearby = join_lookup(stored.withColumn("period", period), wanted, keys, "inner")
-        return nearby.select(*payments.columns, "affected")
+            same_hour = join_lookup(stored, stretches, [*self._keys, "hour"], "inner")
+        in_stretch = time.between(shifted("first_new", -span), shifted("last_new", span))
+        return same_hour.where(in_stretch).select(*payments.columns, "first_new", "last_new")
 
     def _stored_around(self, new: DataFrame) -> DataFrame:
-        """The stored payments from two periods before the new ones to two periods after."""
-        margin = 2 * self._span
-        ends = [shifted(F.min("record_ts"), -margin), shifted(F.max("record_ts"), margin)]
+        """The stored payments from ``span`` before the new ones to ``span`` after them."""
+        ends = [shifted(F.min("record_ts"), -self._span), shifted(F.max("record_ts"), self._span)]
         days, times = new.agg(
             F.array(*(F.nvl(utc_date(end).cast("string"), F.lit("")) for end in ends)),
             F.array(*map(F.unix_micros, ends)),
