@@ -73,7 +73,9 @@ class Inbox:
         earlier = len(self._rows)
         self._rows += rows
         table = arrow_table(self._rows, self._schema).slice(earlier)
-        pq.write_table(table, self.folder / f"{earlier}-{len(self._rows)}.parquet")
+        hidden = self.folder / ".unfinished"
+        pq.write_table(table, hidden)
+        hidden.rename(self.folder / f"{earlier}-{len(self._rows)}.parquet")
         return self.stream
 
 

@@ -97,6 +97,17 @@ def test_minutes_stay_open_or_closed_across_restarts(run, card):
     assert out.sinks.read("unified").count() == 6
 
 
+def test_tables_are_readable_while_the_job_runs(spark, tmp_path, card, gpay):
+    reader = Outputs.under(spark, str(tmp_path))
+    with PaymentApplication(spark, str(tmp_path)).running(card.stream, gpay.stream) as query:
+        for seen in (1, 2):
+            card.drop(record(amount=10))
+            query.processAllAvailable()
+            assert values_of(reader.totals.read(), "total_amount") == [(10.0 * seen,)]
+            assert values_of(reader.counts.read(), "tx_count") == [(seen,)]
+            assert query.isActive
+
+
 @pytest.mark.parametrize("broken", ["sinks", "totals"])
 def test_a_crash_between_outputs_loses_and_doubles_nothing(spark, tmp_path, run, card, broken):
     card.drop(record(amount=1500))
@@ -146,6 +157,12 @@ def test_a_backfill_checks_both_inputs_first(spark, tmp_path, awkward_dir):
     assert not any(tmp_path.iterdir())
 
 
+def test_a_small_feed_in_one_file_is_parsed_by_several_tasks(spark, large_dir):
+    whole, spread = (inputs.raw_feed(spark, large_dir, "CARD", flag) for flag in (False, True))
+    assert spread.rdd.getNumPartitions() == min(4, spark.sparkContext.defaultParallelism)
+    assert values_of(spread, "seq") == values_of(whole, "seq")
+
+
 def test_ingest_keeps_bad_records_whole(spark, tmp_path):
     payments, rejects = Table(spark, f"{tmp_path}/payments"), Table(spark, f"{tmp_path}/rejects")
     feed = frame(spark, [record(deviceId="d"), record(amount=None)], RAW_FEED)

@@ -1,5 +1,6 @@
 """Working storage lies in the shared folder."""
 
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -26,6 +27,16 @@ def test_a_cluster_must_name_the_folder(master):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_one_machine_without_the_setting_gets_one_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_folder(session) == shared_folder(session) == str(next(tmp_path.iterdir()))
+
+
 def test_scratch_space_removes_only_what_was_made_inside(spark):
     def written_file() -> Path:
         return Path(materialise(spark.range(1)).inputFiles()[0].removeprefix("file://"))
