@@ -9,6 +9,7 @@ import pytest
 
 from tests.builders import awkward_tables, write_tables
 from tests.compare import rows_of, sql_rows, values_of
+from tillroll.functions.sketches import distinct_estimate, distinct_sketch
 from tillroll.plans.accounts.audit import stratified_audit_sample
 from tillroll.plans.estimates import activity
 from tillroll.plans.estimates.known_ids import KnownIds, approx_known_id_screen
@@ -49,6 +50,14 @@ def test_hourly_payers(spark, data):
     assert values_of(stream_approx_distinct_users(spark, data)) == expected
 
 
+def test_order_and_repeats_do_not_change_a_distinct_estimate(spark):
+    def estimate(copies: int, tasks: int) -> int:
+        users = spark.range(0, 3000 * copies, 1, tasks).selectExpr("id % 3000 AS user_id")
+        return users.agg(distinct_estimate(distinct_sketch("user_id"))).first()[0]
+
+    assert estimate(1, 1) == estimate(1, 7) == estimate(3, 4) == close_to(3000)
+
+
 def test_the_empty_user_id_is_a_user(spark, tmp_path):
     data = write_tables(tmp_path, card_transactions=[{"user_id": ""}, {"user_id": None}])
     assert values_of(activity.approx_rolling_active_users(spark, data), "approx_users_1d") == [(1,)]

@@ -12,3 +12,9 @@ def distinct_sketch(column: str) -> Column:
     # Hashed first, because the sketch would pass over empty text.
     hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
     return F.hll_sketch_agg(hashed, _REGISTER_BITS)
+
+
+def distinct_estimate(sketch: Column | str) -> Column:
+    """The number of distinct values in a sketch, the same in whatever order they were added."""
+    # The estimate of a union goes by the registers alone, and not by the history of their updates.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

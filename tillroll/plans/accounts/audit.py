@@ -10,7 +10,8 @@ from tillroll.functions.times import utc_date
 from tillroll.sources import inputs
 
 _STRATUM = ("payment_method", "record_date", "outcome")
-# The tasks' winners meet in this many heats first, so that no one task gets them all.
+# The tasks' winners meet in this many heats first, so that no one task gets them all. Which heat
+# a payment is in does not affect the sample.
 _HEATS = 256
 
 

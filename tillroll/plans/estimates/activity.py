@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.sketches import distinct_sketch
+from tillroll.functions.sketches import distinct_estimate, distinct_sketch
 from tillroll.functions.times import utc_date
 from tillroll.operators.routing import accepted
 from tillroll.sources import inputs
@@ -43,8 +43,8 @@ def active_users(sketches: DataFrame) -> DataFrame:
         .where("is_active")
         .select(
             "record_date",
-            F.hll_sketch_estimate("day").alias("approx_users_1d"),
-            F.hll_sketch_estimate("week").alias("approx_users_7d"),
+            distinct_estimate("day").alias("approx_users_1d"),
+            distinct_estimate("week").alias("approx_users_7d"),
         )
     )
 

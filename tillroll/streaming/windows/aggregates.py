@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import cents
-from tillroll.functions.sketches import distinct_sketch
+from tillroll.functions.sketches import distinct_estimate, distinct_sketch
 from tillroll.functions.status import is_declined
 from tillroll.functions.times import HOUR, MINUTE, micros, period_start
 from tillroll.operators.aggregates import WINDOW_KEY
@@ -111,7 +111,7 @@ class HourlyPayers(AggregateJob):
     key = ("payment_method", "hour_start")
 
     def aggregate(self, payments: DataFrame) -> DataFrame:
-        users = F.hll_sketch_estimate(distinct_sketch("user_id"))
+        users = distinct_estimate(distinct_sketch("user_id"))
         return (
             accepted(payments)
             .where(F.col("user_id").isNotNull())
