@@ -34,6 +34,7 @@ def test_a_deployment_from_backfill_to_upkeep(spark, tmp_path, run, data):
     folder = ("--folder", tmp_path / "out")
     refusal = json.loads(run("total-amount", "card", *folder, status=NOT_READY))
     assert "not ready" in refusal["error"]
+    run("compact", tmp_path / "out" / "sinks", status=NOT_READY)
 
     card_archive, gpay_archive = archive_paths(data)
     run("backfill", "--card", card_archive, "--gpay", gpay_archive, *folder)

@@ -153,7 +153,9 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark, tmp_path):
     assert values_of(top, "transaction_id", "main_reason") == [(r, r) for r in sorted(planted)]
 
 
-def test_every_payment_gets_a_finite_anomaly_score(spark, awkward_dir):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_every_payment_gets_a_finite_anomaly_score(spark, awkward_dir, settings, broadcast_limit):
+    settings.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     scores = payment_anomaly_scores(spark, awkward_dir)
     identity = ("payment_method", "seq")
     assert values_of(scores, *identity) == values_of(inputs.archive(spark, awkward_dir), *identity)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import utc_hour
-from tillroll.operators.joins import join_lookup
+from tillroll.operators.joins import Lookup
 from tillroll.operators.unify import unify
 from tillroll.schemas import CARD
 from tillroll.sources import inputs
@@ -35,11 +35,11 @@ def score_payments(payments: DataFrame) -> DataFrame:
     )
     everyone = described.agg(*_habits()).first()
     known = described.where(F.col("user_id").isNotNull())
-    devices = known.dropna(subset=["device"]).groupBy("user_id", "device")
-    profiled = join_lookup(described, known.groupBy("user_id").agg(*_habits()), ["user_id"])
-    profiled = join_lookup(
-        profiled, devices.agg(F.count("*").alias("on_this_device")), ["user_id", "device"]
-    )
+    per_device = known.dropna(subset=["device"]).groupBy("user_id", "device")
+    users = Lookup.of(known.groupBy("user_id").agg(*_habits()))
+    devices = Lookup.of(per_device.agg(F.count("*").alias("on_this_device")))
+    profiled = users.join(described, ["user_id"])
+    profiled = devices.join(profiled, ["user_id", "device"], like=described)
 
     population = max(everyone["seen"], 1)
     by_card, card_share = F.col("by_card"), everyone["cards"] / population

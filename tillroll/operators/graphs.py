@@ -174,10 +174,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .agg(F.min("lot")["vertex"].alias("group"))
         )
         levels.append(leaders)
+        moved = edges
         for end in "ab":
-            edges = leaders.join(edges, [end], vertex=end, group=f"to_{end}")
+            moved = leaders.renamed(vertex=end, group=f"to_{end}").join(moved, [end], like=edges)
         contracted = Intermediate(
-            edges.where(F.col("to_a") != F.col("to_b"))
+            moved.where(F.col("to_a") != F.col("to_b"))
             .select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
             .distinct(),
             edges=F.count("*"),
@@ -186,7 +187,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = levels.pop()
     for leaders in reversed(levels):
-        above = labels.join(leaders.rows, ["group"], group="top", vertex="group")
+        above = labels.renamed(group="top", vertex="group").join(leaders.rows, ["group"])
         labelled = above.select("vertex", F.coalesce("top", "group").alias("group"))
         # The labels have the rows of the leaders, so small ones need not be stored to be measured.
         labels = Lookup(labelled, leaders.size) if leaders.is_small else Lookup.of(labelled)

@@ -32,14 +32,22 @@ class Lookup:
         """Whether the table may be broadcast."""
         return self.size <= _broadcast_limit(self.rows.sparkSession)
 
+    def renamed(self, **columns: str) -> "Lookup":
+        """The same table with other column names."""
+        return Lookup(self.rows.withColumnsRenamed(columns), self.size)
+
     def join(
-        self, rows: DataFrame, keys: Sequence[str], how: str = "left", **renamed: str
+        self, rows: DataFrame, keys: Sequence[str], how: str = "left", like: DataFrame | None = None
     ) -> DataFrame:
-        """Join ``rows`` (the left side) to the table, whose columns are first ``renamed``."""
-        table = self.rows.withColumnsRenamed(renamed)
+        """Join ``rows`` (the left side) to the table.
+
+        Args:
+            like: rows with the same keys that are cheaper to sample, should the table be large.
+        """
         if self.is_small:
-            return rows.join(F.broadcast(table), list(keys), how)
-        return join_skewed(rows, table, keys, how)
+            return rows.join(F.broadcast(self.rows), list(keys), how)
+        hot = hot_key_hashes(rows if like is None else like, keys)
+        return join_skewed(rows, self.rows, keys, how, hot)
 
 
 def join_lookup(

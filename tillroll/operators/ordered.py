@@ -88,7 +88,8 @@ class Timeline:
         like: rows from which the cuts are chosen. Any cheap table with a similar spread of keys
             will do, since a row's slice depends on nothing but its own key and order.
         keys: the columns that a plain window would partition by.
-        order: non-null columns that are unique together within a key, taken ascending.
+        order: non-null columns that are unique together within a key, taken ascending. They may
+            hold timestamps, integers, doubles, booleans or text.
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):

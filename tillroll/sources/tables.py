@@ -102,7 +102,10 @@ class Table:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Table":
         """The table at ``path``, with the key, partitions and format that it was written with."""
-        return cls(spark, path, **_newest_commit(Folder(spark, path), Commit()).layout)
+        commit = _newest_commit(Folder(spark, path), Commit())
+        if not commit.version:
+            raise TableNotReady(f"{path} has not been written yet")
+        return cls(spark, path, **commit.layout)
 
     @property
     def path(self) -> str:
