@@ -80,6 +80,19 @@ def test_live_scores_ignore_status_and_batch_even_with_one_sided_training(spark,
     assert values_of(job.rejects.read(), "seq") == [(1,)]
 
 
+def test_training_again_replaces_the_model_but_not_one_that_is_loaded(spark, tmp_path):
+    def attempts(status: str):
+        rows = [{"user_id": "u", "status": status}] * 5
+        return declines.card_attempts(frame(spark, rows, CARD_PAYMENTS))
+
+    models = []
+    for status in ("SUCCESS", "FAILED"):
+        declines.train(attempts(status), str(tmp_path))
+        models.append(declines.DeclineModel(spark, str(tmp_path)))
+    old, new = (model.score(attempts("PENDING")).first().decline_probability for model in models)
+    assert old < 0.5 < new
+
+
 def test_the_forecast_beats_a_flat_line(spark, data):
     forecast = pd.DataFrame(rows_of(hourly_volume_forecast(spark, data)))
     payments = pd.DataFrame(sql_rows("SELECT * FROM accepted", data))
@@ -126,6 +139,7 @@ def test_segments_are_tight_and_settled(spark, data):
 def test_equal_users_share_a_segment_and_the_model_can_be_saved(spark, tmp_path, payers, expected):
     habits = user_habits(frame(spark, ({"user_id": user} for user in payers)))
     segments = Segments.fit(habits)
+    Segments([0.0], [1.0], [[0.0]]).save(spark, str(tmp_path))
     segments.save(spark, str(tmp_path))
     assert Segments.load(spark, str(tmp_path)) == segments
     assert [row[-1] for row in values_of(segments.assign(habits))] == expected

@@ -91,6 +91,14 @@ def test_a_lookup_is_broadcast_only_within_the_limit(rows, settings, limit, is_s
     assert Lookup.of(rows.groupBy("key").count()).is_small is is_small
 
 
+@pytest.mark.parametrize("holder", ["text", "array(struct(text))", "map('name', text)"])
+def test_a_lookup_that_is_small_only_when_compressed_is_not_broadcast(spark, settings, holder):
+    settings.set("spark.sql.autoBroadcastJoinThreshold", "1MB")
+    texts = spark.range(2000).select("id", F.lit("x" * 1000).alias("text"))
+    lookup = Lookup.of(texts.select("id", F.expr(holder).alias("value")))
+    assert 2_000_000 < lookup.size < 2_200_000 and not lookup.is_small
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -1,6 +1,7 @@
 """The risk that a payment is declined, from what is known before its status is."""
 
 import logging
+import uuid
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -15,7 +16,6 @@ from tillroll.functions.times import utc_date, utc_hour
 from tillroll.operators.joins import Lookup
 from tillroll.operators.unify import normalise_card, normalise_gpay
 from tillroll.sources import inputs
-from tillroll.sources.files import Folder
 from tillroll.sources.tables import Table, publish
 from tillroll.workspace import materialise, run_folder
 
@@ -40,29 +40,34 @@ def gpay_attempts(gpay_payments: DataFrame) -> DataFrame:
 
 
 def train(attempts: DataFrame, path: str) -> None:
-    """Learn a `DeclineModel` from payments with a known status, and save it in a new folder.
+    """Learn a `DeclineModel` from payments with a known status, and save it at ``path``.
 
     All features are coarse, so equal examples merge into one with a weight. The regression then
     iterates over a table whose size the features bound, however many payments there are.
+
+    One commit stores the users' records and names the regression that goes with them, so an
+    earlier model at ``path`` stays whole and in use until the new one is complete.
     """
-    publish(
+    spark = attempts.sparkSession
+    users = Lookup.of(
         attempts.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
-        .agg(F.count("*").alias("seen"), F.count_if(is_declined()).alias("seen_declined")),
-        f"{path}/users",
+        .agg(F.count("*").alias("seen"), F.count_if(is_declined()).alias("seen_declined"))
     )
     label = is_declined().cast("double").alias("label")
     # A payment is left out of its own user's record, or that feature would give away the label.
     features = _features(F.col("seen") - 1, F.col("seen_declined") - label)
     examples = materialise(
-        _stored_users(attempts.sparkSession, path)
-        .join(attempts, ["user_id"])
+        users.join(attempts, ["user_id"])
         .groupBy(label, *(value.alias(name) for name, value in features.items()))
         .agg(F.count("*").alias("weight"))
     )
     hashed = _hash(examples, list(features)).select("features", "label", "weight")
     learner = LogisticRegression(weightCol="weight", regParam=0.003, maxIter=50, tol=1e-4)
-    learner.fit(hashed.union(_prior_examples(attempts.sparkSession))).save(f"{path}/regression")
+    regression = f"regression-{uuid.uuid4().hex}"
+    learner.fit(hashed.union(_prior_examples(spark))).save(f"{path}/{regression}")
+    notes = {"regression": regression, "size": users.size}
+    Table(spark, f"{path}/users").replace(users.rows, progress=notes)
 
 
 class DeclineModel:
@@ -73,8 +78,10 @@ class DeclineModel:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._regression = LogisticRegressionModel.load(f"{path}/regression")
-        self._users = _stored_users(spark, path)
+        users = Table.open(spark, f"{path}/users")
+        commit = users.latest()
+        self._users = Lookup(users.read(commit), commit.progress["size"])
+        self._regression = LogisticRegressionModel.load(f"{path}/{commit.progress['regression']}")
 
     def score(self, attempts: DataFrame) -> DataFrame:
         """Add ``decline_probability``, which never looks at the status, and ``declined``."""
@@ -131,11 +138,6 @@ def decline_prediction(spark: SparkSession, data_dir: str, folder: str | None =
     return backtest(attempts, folder or run_folder(spark, "decline-model"))
 
 
-def _stored_users(spark: SparkSession, model_path: str) -> Lookup:
-    path = f"{model_path}/users"
-    return Lookup(Table(spark, path).read(), Folder(spark, path).size())
-
-
 def _features(seen: Column, seen_declined: Column) -> dict[str, Column]:
     declines = F.nvl(seen_declined, F.lit(0)) + _PRIOR_PAYMENTS * _USUAL_SHARE
     log_odds = F.log(declines / (F.nvl(seen, F.lit(0)) + _PRIOR_PAYMENTS - declines))

@@ -1,7 +1,6 @@
 """Segments of users who pay alike."""
 
-import json
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -11,11 +10,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.status import is_declined
 from tillroll.schemas import CARD
 from tillroll.sources import inputs
-from tillroll.sources.files import Folder
+from tillroll.sources.tables import Table
 from tillroll.workspace import materialise, run_folder
 
-_MODEL_FILE = "segments.json"
-
 
 def user_habits(payments: DataFrame) -> DataFrame:
     """Per user: how often, how much, by which method and how successfully they pay."""
@@ -58,11 +55,16 @@ class Segments:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Segments":
         """Read what `save` wrote."""
-        return cls(**json.loads(Folder(spark, path).read_text(_MODEL_FILE)))
+        return cls(**Table.open(spark, path).read().first().asDict())
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write centres and scaling to a folder that holds none yet."""
-        Folder(spark, path).publish_text(_MODEL_FILE, json.dumps(asdict(self)))
+        """Write centres and scaling as a table of one row, in place of any earlier ones."""
+        row = spark.range(0, 1, numPartitions=1).select(
+            F.lit(self.means).cast("array<double>").alias("means"),
+            F.lit(self.spreads).cast("array<double>").alias("spreads"),
+            F.lit(self.centres).alias("centres"),
+        )
+        Table(spark, path).replace(row)
 
     def assign(self, habits: DataFrame) -> DataFrame:
         """Add ``segment``: the number of the nearest centre, from the rarest payers upwards."""

@@ -7,13 +7,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.sizes import memory_size
 from tillroll.operators.skew import hot_key_hashes
 from tillroll.workspace import Intermediate
 
+# Applies unless the session sets a threshold. Spark's own default is lower because it is meant
+# for estimates, whereas these sizes are measured.
+DEFAULT_BROADCAST_LIMIT = "128m"
+
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table of ``size`` bytes, to be joined to other rows.
+    """A stored table that takes ``size`` bytes in memory, to be joined to other rows.
 
     It is broadcast if that size is within ``spark.sql.autoBroadcastJoinThreshold``.
     """
@@ -24,8 +29,8 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame) -> "Lookup":
         """Store and measure rows. Spark alone would shuffle both sides before knowing the size."""
-        stored = Intermediate(rows)
-        return cls(stored.rows, stored.size)
+        stored = Intermediate(rows, size=memory_size(rows.schema))
+        return cls(stored.rows, stored.measures["size"])
 
     @property
     def is_small(self) -> bool:
@@ -81,6 +86,6 @@ def join_skewed(
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", DEFAULT_BROADCAST_LIMIT)
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(number) * 1024 ** " kmgtp".index(unit or " ")

@@ -50,7 +50,6 @@ class Intermediate:
 
     Attributes:
         rows: the table, read back.
-        size: its size in bytes.
         measures: the values of the aggregates passed by name, evaluated while writing.
     """
 
@@ -61,7 +60,6 @@ class Intermediate:
             rows = rows.observe(observation, *(m.alias(name) for name, m in measures.items()))
         rows.write.parquet(path)
         self.rows = spark.read.schema(rows.schema).parquet(path)
-        self.size = Folder(spark, path).size()
         self.measures = observation.get if measures else {}
 
 
