@@ -17,7 +17,7 @@ from tillroll.streaming.transactions.tracking import LatestStates, PendingTimeou
 from tillroll.streaming.users.patterns import CardToGpayFallback, VelocityAlerts
 from tillroll.streaming.users.sessions import UserSessions
 from tillroll.streaming.users.totals import UserTotals
-from tillroll.streaming.windows.aggregates import CountsWithGrace, DeclineAlerts
+from tillroll.streaming.windows.aggregates import CountsWithGrace, DeclineAlerts, SlidingTotals
 
 
 @pytest.fixture
@@ -123,6 +123,17 @@ def test_late_payments_withdraw_a_decline_alert(deliver):
     assert deliver(DeclineAlerts, *[payment("00:00")] * 5).table.read().isEmpty()
 
 
+def test_sliding_totals_take_a_late_payment_and_a_replayed_batch_once(deliver):
+    deliver(SlidingTotals, payment("00:01", amount=0.1), minutes=2)
+    late = [payment("00:00:59", amount=1.005), payment("00:01", "FAILED")]
+    job = deliver(SlidingTotals, *late, minutes=2, crash=True)
+    assert values_of(job.table.read(), "window_end", "tx_count", "total_amount") == [
+        (at("00:01"), 1, Decimal("1.01")),
+        (at("00:02"), 2, Decimal("1.11")),
+        (at("00:03"), 1, Decimal("0.10")),
+    ]
+
+
 def test_closed_windows_leave_the_state_but_not_the_table(spark, deliver):
     grace = timedelta(minutes=5)
     deliver(CountsWithGrace, payment("00:00"), payment("00:05"), payment("00:10"), grace=grace)
@@ -182,6 +193,15 @@ def test_an_interrupted_replay_goes_on_where_it_stopped(spark, tmp_path, awkward
     assert_matches_sql(job.table.read(), statement("stream_dedup_payments"), awkward_dir)
 
 
+def test_a_replay_that_failed_while_copying_starts_over(spark, tmp_path, awkward_dir):
+    job = SlidingTotals(spark, str(tmp_path))
+    card, gpay = archived_payments(spark, awkward_dir, "amount", "status")
+    with pytest.raises(Exception, match="power cut"):
+        replay(job, [card, gpay.where(F.assert_true(F.col("seq") < 0, "power cut").isNull())])
+    replay(job, [card, gpay])
+    assert_matches_sql(job.table.read(), statement("stream_sliding_totals"), awkward_dir)
+
+
 @pytest.mark.parametrize(
     "job_type", [CardToGpayFallback, LatestStates, PendingTimeouts, UserSessions, VelocityAlerts]
 )

@@ -1,5 +1,6 @@
 """The two standing figures: money per method, and payments per method and window."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -29,3 +30,14 @@ def window_counts(
         .withColumn("window_end", shifted("window_start", length))
         .select(*COUNT_COLUMNS)
     )
+
+
+def on_top_of(
+    added: DataFrame, stored: DataFrame | None, key: Sequence[str], figures: Sequence[str]
+) -> DataFrame:
+    """The rows of ``added``, their ``figures`` raised by those ``stored`` under the same key."""
+    if stored is None:
+        return added
+    earlier = stored.select(*key, F.struct(*figures).alias("_earlier"))
+    sums = {name: F.col(name) + F.nvl(f"_earlier.{name}", F.lit(0)) for name in figures}
+    return added.join(earlier, list(key), "left").withColumns(sums).select(*added.columns)

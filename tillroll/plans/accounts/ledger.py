@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import cents, sum_where
 from tillroll.functions.status import is_accepted, is_declined
 from tillroll.functions.times import utc_date
+from tillroll.operators.aggregates import on_top_of
 from tillroll.sources import inputs
 from tillroll.sources.marks import advanced_marks, mark_of_method, seq_ranges
 from tillroll.sources.tables import Table
@@ -35,11 +36,8 @@ class Ledger:
             return
 
         days = _daily_figures(new.where(seq <= mark_of_method(reached)))
-        if self.table.is_ready():
-            booked = self.table.read().select(*_DAY_KEY, F.struct(*_FIGURES).alias("booked"))
-            sums = {name: F.col(name) + F.nvl(f"booked.{name}", F.lit(0)) for name in _FIGURES}
-            days = days.join(booked, list(_DAY_KEY), "left").withColumns(sums).drop("booked")
-        self.table.upsert(days, progress=reached)
+        amended = on_top_of(days, self.table.read_if_ready(), _DAY_KEY, _FIGURES)
+        self.table.upsert(amended, progress=reached)
 
 
 def daily_ledger_incremental(

@@ -1,5 +1,6 @@
 """Stored tables played to a streaming job in the order in which their rows once arrived."""
 
+import uuid
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,12 +28,15 @@ class Replay:
     def __init__(self, tables: Sequence[DataFrame], delivery: Column, folder: str):
         spark = tables[0].sparkSession
         self._folder = Folder(spark, folder)
-        if not self._folder.exists("staged/_SUCCESS"):
+        if not self._folder.exists("staged"):
             tagged = (
                 table.withColumns({"delivery": delivery, "source": F.lit(source)})
                 for source, table in enumerate(tables)
             )
-            union_all(*tagged).write.partitionBy("delivery", "source").parquet(f"{folder}/staged")
+            # Named only when complete, so that a copy cut short by a crash is never played.
+            draft = f"draft-{uuid.uuid4().hex}"
+            union_all(*tagged).write.partitionBy("delivery", "source").parquet(f"{folder}/{draft}")
+            self._folder.rename(draft, "staged")
         if not self._folder.glob("staged/delivery=*"):
             # An empty file still makes a batch, so that the job's tables come out empty but ready.
             tables[0].limit(0).write.parquet(f"{folder}/staged/delivery=0/source=0")

@@ -18,7 +18,7 @@ from tillroll.schemas import CARD, GPAY
 from tillroll.sources.tables import MicroBatch, Table
 from tillroll.streaming.job import StreamJob
 from tillroll.streaming.replay import replay_archive
-from tillroll.workspace import computed_once, run_folder
+from tillroll.workspace import Intermediate, materialise, run_folder
 
 
 class VelocityAlerts(StreamJob):
@@ -37,12 +37,11 @@ class VelocityAlerts(StreamJob):
         return payments.select("payment_method", "seq", "user_id", "record_ts")
 
     def write(self, rows: DataFrame, batch: MicroBatch) -> None:
-        with computed_once(self.history.add(rows, batch)) as nearby:
-            affected = nearby.where("record_ts >= first_new").select(*rows.columns)
-            counted = count_trailing(affected, nearby, ["user_id"], self.span)
-            alerts = counted.where(F.col("matches") >= self.min_attempts)
-            attempts = F.col("matches").alias("attempts")
-            self.table.upsert(alerts.select(*rows.columns, attempts), batch)
+        nearby = self.history.add(rows, batch)
+        affected = nearby.where("record_ts >= first_new").select(*rows.columns)
+        counted = count_trailing(affected, nearby, ["user_id"], self.span)
+        alerts = counted.where(F.col("matches") >= self.min_attempts)
+        self.table.upsert(alerts.withColumnRenamed("matches", "attempts"), batch)
 
 
 class CardToGpayFallback(StreamJob):
@@ -68,19 +67,18 @@ class CardToGpayFallback(StreamJob):
         )
 
     def write(self, rows: DataFrame, batch: MicroBatch) -> None:
-        method = F.col("payment_method")
-        with computed_once(self.history.add(rows, batch)) as nearby:
-            affected = nearby.where("record_ts <= last_new").select(*rows.columns)
-            declines = affected.where(method == CARD)
-            counted = count_upcoming(declines, nearby.where(method == GPAY), self.keys, self.span)
-            matches = counted.where(F.col("matches") > 0).select(
-                "seq",
-                *self.keys,
-                "record_ts",
-                F.col("matches").alias("gpay_matches"),
-                F.col("next_ts").alias("first_gpay_ts"),
-            )
-            self.table.upsert(matches, batch)
+        method, nearby = F.col("payment_method"), self.history.add(rows, batch)
+        affected = nearby.where("record_ts <= last_new").select(*rows.columns)
+        declines = affected.where(method == CARD)
+        counted = count_upcoming(declines, nearby.where(method == GPAY), self.keys, self.span)
+        matches = counted.where(F.col("matches") > 0).select(
+            "seq",
+            *self.keys,
+            "record_ts",
+            F.col("matches").alias("gpay_matches"),
+            F.col("next_ts").alias("first_gpay_ts"),
+        )
+        self.table.upsert(matches, batch)
 
 
 class PaymentHistory:
@@ -91,34 +89,44 @@ class PaymentHistory:
         self._keys, self._span = list(keys), span
 
     def add(self, payments: DataFrame, batch: MicroBatch) -> DataFrame:
-        """Store a batch, and return the stretches of history that it lands in.
+        """Store a batch, and return it together with the stretches of history that it lands in.
 
         A stretch holds a key's payments of one hour, from ``span`` before ``first_new`` to ``span``
         after ``last_new``: the times of the first and last new payment in or near that hour.
+        For a new payment, both are its own time.
         """
         time, span = F.col("record_ts"), self._span
-        reach = (period_number(shifted(time, by), HOUR) for by in (-span, span))
-        with computed_once(payments) as new:
-            self._table.append(new.withColumn("record_date", utc_date(time)), batch)
-            stored = self._stored_around(new).withColumn("hour", period_number(time, HOUR))
-            stretches = (
-                new.withColumn("hour", F.explode(F.sequence(*reach)))
-                .groupBy(*self._keys, "hour")
-                .agg(F.min(time).alias("first_new"), F.max(time).alias("last_new"))
-            )
-            same_hour = join_lookup(stored, stretches, [*self._keys, "hour"], "inner")
-        in_stretch = time.between(shifted("first_new", -span), shifted("last_new", span))
-        return same_hour.where(in_stretch).select(*payments.columns, "first_new", "last_new")
-
-    def _stored_around(self, new: DataFrame) -> DataFrame:
-        """The stored payments from ``span`` before the new ones to ``span`` after them."""
-        ends = [shifted(F.min("record_ts"), -self._span), shifted(F.max("record_ts"), self._span)]
-        days, times = new.agg(
-            F.array(*(F.nvl(utc_date(end).cast("string"), F.lit("")) for end in ends)),
-            F.array(*map(F.unix_micros, ends)),
-        ).first()
-        in_range = F.col("record_ts").between(*map(time_literal, times))
-        return self._table.read_between(*days).where(in_range)
+        ends = {"first": shifted(F.min(time), -span), "last": shifted(F.max(time), span)}
+        new = Intermediate(
+            payments,
+            **{f"{name}_day": utc_date(end).cast("string") for name, end in ends.items()},
+            **{name: F.unix_micros(end) for name, end in ends.items()},
+        )
+        reach, is_first = new.measures, not self._table.is_ready()
+        filed = {"batch": F.lit(batch.number).cast("long"), "record_date": utc_date(time)}
+        self._table.append(new.rows.withColumns(filed), batch)
+
+        own = new.rows.withColumns({"first_new": time, "last_new": time})
+        if is_first or reach["first"] is None:
+            return own
+        earlier = (
+            self._table.read_between(reach["first_day"], reach["last_day"])
+            .where(time.between(time_literal(reach["first"]), time_literal(reach["last"])))
+            .where(F.col("batch") < batch.number)
+        )
+        return own.union(materialise(self._stretches(earlier, new.rows).select(*own.columns)))
+
+    def _stretches(self, earlier: DataFrame, new: DataFrame) -> DataFrame:
+        time, span = F.col("record_ts"), self._span
+        hours = F.sequence(*(period_number(shifted(time, by), HOUR) for by in (-span, span)))
+        landed = (
+            new.withColumn("hour", F.explode(hours))
+            .groupBy(*self._keys, "hour")
+            .agg(F.min(time).alias("first_new"), F.max(time).alias("last_new"))
+        )
+        by_hour = earlier.withColumn("hour", period_number(time, HOUR))
+        same_hour = join_lookup(by_hour, landed, [*self._keys, "hour"], "inner")
+        return same_hour.where(time.between(shifted("first_new", -span), shifted("last_new", span)))
 
 
 def stream_velocity_alerts(

@@ -9,10 +9,10 @@ from tillroll.functions.money import cents
 from tillroll.functions.sketches import distinct_estimate, distinct_sketch
 from tillroll.functions.status import is_declined
 from tillroll.functions.times import HOUR, MINUTE, micros, period_start
-from tillroll.operators.aggregates import WINDOW_KEY
+from tillroll.operators.aggregates import WINDOW_KEY, on_top_of
 from tillroll.operators.routing import accepted
-from tillroll.sources.tables import DELETED
-from tillroll.streaming.job import AggregateJob
+from tillroll.sources.tables import DELETED, MicroBatch, Table
+from tillroll.streaming.job import AggregateJob, StreamJob
 from tillroll.streaming.replay import replay_archive
 from tillroll.workspace import run_folder
 
@@ -45,34 +45,38 @@ class CountsWithGrace(AggregateJob):
         )
 
 
-class SlidingTotals(AggregateJob):
+class SlidingTotals(StreamJob):
     """Accepted count and cents per method over ``minutes``, advancing by the minute.
 
-    There is no watermark, because a payment counts however late it comes. The state grows by one
-    small row per method and minute.
+    A sliding window on the stream itself would copy every payment into each of its windows. Here
+    a batch is first summed per minute, and only those sums are spread and added to the table.
+    A payment counts however late it comes.
     """
 
-    key = WINDOW_KEY
+    figures = ("tx_count", "total_amount")
 
     def __init__(self, spark: SparkSession, folder: str, minutes: int = 10):
         super().__init__(spark, folder)
         self.minutes = minutes
+        self.table = Table(spark, f"{folder}/table", key=WINDOW_KEY)
 
-    def aggregate(self, payments: DataFrame) -> DataFrame:
-        window = F.window("record_ts", f"{self.minutes} minutes", "1 minute")
-        return (
-            accepted(payments)
-            .withColumn("amount", cents())
-            .groupBy("payment_method", window)
+    def write(self, rows: DataFrame, batch: MicroBatch) -> None:
+        added = (
+            accepted(rows)
+            .select("payment_method", "record_ts", cents().alias("amount"))
+            .groupBy("payment_method", period_start("record_ts", MINUTE).alias("minute"))
             .agg(F.count("*").alias("tx_count"), F.sum("amount").alias("total_amount"))
+            .groupBy("payment_method", F.window("minute", f"{self.minutes} minutes", "1 minute"))
+            .agg(*(F.sum(name).alias(name) for name in self.figures))
             .select(
                 "payment_method",
                 F.col("window.start").alias("window_start"),
                 F.col("window.end").alias("window_end"),
-                "tx_count",
-                "total_amount",
+                *self.figures,
             )
         )
+        stored = self.table.read_if_ready()
+        self.table.upsert(on_top_of(added, stored, WINDOW_KEY, self.figures), batch)
 
 
 class DeclineAlerts(AggregateJob):
