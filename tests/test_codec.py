@@ -116,6 +116,15 @@ def test_odd_payload_is_read(decoded, payload):
     assert {name: decoded[payload][name] for name in expected} == expected
 
 
+def test_reading_fewer_fields_finds_the_same_bad_records(spark, decoded):
+    feed = frame(spark, ({"payload": payload} for payload in decoded), RAW_FEED).repartition(2)
+    few = decode(feed, CARD_FIELDS, only=["status"])
+    assert "user_id" not in few.columns
+    assert [row[1:] for row in values_of(few, "seq", "reason", "status")] == [
+        (row["reason"], row["status"]) for row in decoded.values()
+    ]
+
+
 def test_strict_reading_fails_even_if_no_field_is_used(spark):
     feed = frame(spark, [{"payload": "{}"}, {"payload": "{"}], RAW_FEED)
     checked = fail_on_bad(decode(feed, CARD_FIELDS), "topic_offset")

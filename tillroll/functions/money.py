@@ -20,5 +20,5 @@ def sum_where(condition: Column, amount: Column) -> Column:
 
 def parse_finite_number(text: Column) -> Column:
     """Decimal or exponent notation as a double; null for other text and on overflow."""
-    number = F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    number = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)

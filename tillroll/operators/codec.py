@@ -1,6 +1,6 @@
 """Between records with a JSON payload and typed payments."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +10,25 @@ from tillroll.functions.payloads import has_field, integer_field, is_blank, obje
 from tillroll.functions.times import SECOND, iso_text, micros, parse_zoned_iso
 from tillroll.schemas import RAW_FEED, UNIFIED_COLUMNS, UNIFIED_FIELDS
 
+# These decide whether a record is bad, so they are read even if nobody asks for them.
+_VALIDATED = ("amount", "payment_ts")
 
-def decode(records: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+
+def decode(
+    records: DataFrame, fields: Mapping[str, str], only: Collection[str] | None = None
+) -> DataFrame:
     """Add a typed column per wire field, and ``reason``: why a record is bad, or null.
 
     The reason is the first that applies of ``empty``, ``not_object``, ``bad_amount`` (present
     but no finite number, quoted or not) and ``bad_timestamp`` (neither null, zoned ISO-8601 nor
     integer epoch seconds). An absent amount is 0. Only bad records keep their ``payload``.
+
+    Args:
+        fields: each JSON field, and the column that is to hold it.
+        only: the columns that are needed, if not all; Spark cannot prune the others by itself.
     """
+    if only is not None:
+        fields = {field: name for field, name in fields.items() if name in (*only, *_VALIDATED)}
     payload, document = F.col("payload"), F.col("_document")
     amount, time = document["amount"], document["timestamp"]
 
@@ -66,9 +77,9 @@ def fail_on_bad(decoded: DataFrame, *identity: str) -> DataFrame:
     return decoded.where(F.assert_true(F.col("reason").isNull(), message).isNull())
 
 
-def decode_unified(records: DataFrame) -> DataFrame:
+def decode_unified(records: DataFrame, only: Collection[str] | None = None) -> DataFrame:
     """The inverse of `encode`. The records are our own, so a bad one fails the job."""
-    checked = fail_on_bad(decode(records, UNIFIED_FIELDS), "record_key", "record_ts")
+    checked = fail_on_bad(decode(records, UNIFIED_FIELDS, only), "record_key", "record_ts")
     return checked.drop("payload", "reason")
 
 

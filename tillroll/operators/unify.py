@@ -6,17 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.codec import decode, readable
-from tillroll.schemas import CARD, CARD_FIELDS, FEED_FIELDS, GPAY, GPAY_FIELDS, UNIFIED_COLUMNS
+from tillroll.schemas import CARD, FEED_FIELDS, GPAY, UNIFIED_COLUMNS, UNIFIED_FIELDS
+
+# Each method's own columns that become the payment reference and the payment detail.
+_REFERENCE_AND_DETAIL = {
+    CARD: ("card_number", "card_network"),
+    GPAY: ("upi_id", "gpay_reference_id"),
+}
 
 
 def normalise_card(payments: DataFrame) -> DataFrame:
     """Keep the card number and network as payment reference and detail; drop holder and expiry."""
-    return _normalise(payments, CARD, reference="card_number", detail="card_network")
+    return _normalise(payments, CARD)
 
 
 def normalise_gpay(payments: DataFrame) -> DataFrame:
     """Keep the wallet's address and own id as payment reference and detail; drop the device."""
-    return _normalise(payments, GPAY, reference="upi_id", detail="gpay_reference_id")
+    return _normalise(payments, GPAY)
 
 
 def unify(card: DataFrame, gpay: DataFrame) -> DataFrame:
@@ -26,15 +32,17 @@ def unify(card: DataFrame, gpay: DataFrame) -> DataFrame:
 
 def decode_and_unify(card_feed: DataFrame, gpay_feed: DataFrame) -> DataFrame:
     """All records of both raw feeds in unified form; bad ones carry a ``reason``."""
-    return unify(decode(card_feed, CARD_FIELDS), decode(gpay_feed, GPAY_FIELDS))
+    return _decode_feed(card_feed, CARD).unionByName(_decode_feed(gpay_feed, GPAY))
+
+
+def decode_outcomes(card_feed: DataFrame, gpay_feed: DataFrame) -> DataFrame:
+    """Like `decode_and_unify`, but with only the amount, status and time of each payload."""
+    return decode(by_method(card_feed, gpay_feed), UNIFIED_FIELDS, only=["status"])
 
 
 def payments_of_feeds(card_feed: DataFrame, gpay_feed: DataFrame) -> list[DataFrame]:
     """The readable records of the card feed and of the GPay feed, each in unified form."""
-    return [
-        normalise_card(readable(decode(card_feed, CARD_FIELDS))),
-        normalise_gpay(readable(decode(gpay_feed, GPAY_FIELDS))),
-    ]
+    return [readable(_decode_feed(card_feed, CARD)), readable(_decode_feed(gpay_feed, GPAY))]
 
 
 def by_method(card: DataFrame, gpay: DataFrame) -> DataFrame:
@@ -49,7 +57,13 @@ def union_all(*tables: DataFrame) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
-def _normalise(payments: DataFrame, method: str, reference: str, detail: str) -> DataFrame:
+def _decode_feed(feed: DataFrame, method: str) -> DataFrame:
+    kept = (*UNIFIED_COLUMNS, *_REFERENCE_AND_DETAIL[method])
+    return _normalise(decode(feed, FEED_FIELDS[method], only=kept), method)
+
+
+def _normalise(payments: DataFrame, method: str) -> DataFrame:
+    reference, detail = _REFERENCE_AND_DETAIL[method]
     envelope = [name for name in payments.columns if name not in FEED_FIELDS[method].values()]
     return payments.withColumns(
         {

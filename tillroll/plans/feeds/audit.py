@@ -8,7 +8,7 @@ from tillroll.functions.status import is_accepted
 from tillroll.functions.times import HOUR, period_start
 from tillroll.operators.lateness import mark_late
 from tillroll.operators.ordered import previous, scan
-from tillroll.operators.unify import by_method, decode_and_unify
+from tillroll.operators.unify import by_method, decode_outcomes
 from tillroll.schemas import FEED_FIELDS
 from tillroll.sources import inputs
 from tillroll.workspace import materialise
@@ -19,7 +19,7 @@ def feed_flow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     is_bad = F.col("reason").isNotNull()
     # Lateness takes two passes, so the few columns they need are kept instead of parsing twice.
     records = materialise(
-        decode_and_unify(*inputs.raw_feeds(spark, data_dir)).select(
+        decode_outcomes(*inputs.raw_feeds(spark, data_dir)).select(
             "payment_method",
             "seq",
             "record_ts",

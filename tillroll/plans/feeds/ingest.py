@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.codec import decode, readable, rejected
 from tillroll.operators.joins import join_lookup
-from tillroll.operators.unify import decode_and_unify, union_all
+from tillroll.operators.unify import decode_outcomes, union_all
 from tillroll.schemas import CARD, ENVELOPE, FEED_FIELDS, GPAY, METHODS
 from tillroll.sources import inputs
 from tillroll.sources.tables import Table, publish
-from tillroll.workspace import computed_once, run_folder
+from tillroll.workspace import computed_once, run_folder, side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -22,8 +22,11 @@ _PARTITION = ("payment_method", "topic_partition")
 def ingest(feed: DataFrame, method: str, payments: Table, rejects: Table) -> None:
     """Decode one method's feed once, into its typed table and a table of bad records."""
     with computed_once(_decode(feed, method)) as decoded:
-        rejects.replace(rejected(decoded))
-        payments.replace(_typed(readable(decoded), method))
+        side_by_side(
+            feed.sparkSession,
+            lambda: rejects.replace(rejected(decoded)),
+            lambda: payments.replace(_typed(readable(decoded), method)),
+        )
 
 
 def ingest_strictly(feeds: Mapping[str, DataFrame], folder: str) -> DataFrame:
@@ -63,7 +66,7 @@ def gpay_feed_ingest(spark: SparkSession, data_dir: str, folder: str | None = No
 
 def feed_quarantine(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every bad record of both feeds with its reason, for producers to repair and resend."""
-    bad = rejected(decode_and_unify(*inputs.raw_feeds(spark, data_dir)))
+    bad = rejected(decode_outcomes(*inputs.raw_feeds(spark, data_dir)))
     return publish(bad, folder or run_folder(spark, "rejects"))
 
 

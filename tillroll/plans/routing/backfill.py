@@ -37,7 +37,7 @@ def daily_contents(outputs: Outputs) -> DataFrame:
     """What each output holds per method and day. A total is dated by its newest payment."""
     key = ("output_name", "payment_method", "record_date")
     sinks = (
-        outputs.sinks.read()
+        outputs.sinks.read(only=["payment_method", "amount"])
         .withColumnRenamed("sink_name", "output_name")
         .groupBy(*key)
         .agg(F.count("*").alias("payments"), F.sum("amount").alias("total_amount"))

@@ -6,14 +6,18 @@ from threading import Lock
 
 from pyspark.sql import SparkSession
 
+# A task that fills four sinks for a few days keeps their files open instead of sorting its rows.
+_OPEN_WRITERS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 SESSION_DEFAULTS = {
+    **_OPEN_WRITERS,
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Unlike Spark's legacy default, this type lets a filter on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 STREAM_DEFAULTS = {
+    **_OPEN_WRITERS,
     # A batch is cached only for seconds, which does not repay compressing it.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # State per transaction or per user outgrows the heap, so it belongs in RocksDB.
@@ -21,6 +25,8 @@ STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _starting_a_stream = Lock()

@@ -1,5 +1,6 @@
 """What the payment application writes: four sinks, a rejects table, totals and minute counts."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
@@ -54,12 +55,16 @@ class FileSinks:
         """Make these payments all that the sinks hold."""
         self.table.replace(self.records(payments))
 
-    def read(self, sink_name: str | None = None) -> DataFrame:
-        """The typed payments of all sinks, or of one. An undecodable record fails the job."""
+    def read(self, sink_name: str | None = None, only: Collection[str] | None = None) -> DataFrame:
+        """The typed payments of all sinks, or of one. An undecodable record fails the job.
+
+        Args:
+            only: the payload's columns that are needed, if not all.
+        """
         rows = self.table.read()
         if sink_name is not None:
             rows = rows.where(F.col("sink_name") == sink_name)
-        return decode_unified(rows) if self._as_json else rows
+        return decode_unified(rows, only) if self._as_json else rows
 
 
 def counts_table(spark: SparkSession, path: str) -> Table:

@@ -34,6 +34,7 @@ _FORMAT_OPTIONS = {
         "timeZone": "UTC",
         # A compressed text file is read by a single task.
         "maxRecordsPerFile": "1000000",
+        "zlib.compress.level": "BEST_SPEED",
     },
 }
 

@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.status import is_declined
 from tillroll.operators.aggregates import method_totals
 from tillroll.operators.codec import fail_on_bad, readable, rejected
 from tillroll.operators.lateness import on_time_counts
 from tillroll.operators.routing import accepted
-from tillroll.operators.unify import decode_and_unify, union_all
+from tillroll.operators.unify import decode_and_unify, decode_outcomes, union_all
 from tillroll.schemas import UNIFIED_PAYMENTS
 from tillroll.sources import inputs
 from tillroll.sources.outputs import Outputs
@@ -28,6 +29,9 @@ class PaymentApplication(StreamJob):
     values; then the result does not depend on where batches are cut. The totals and counts tables
     are themselves the job's state, so it carries on from whatever a backfill has put there.
 
+    Each batch's progress report has the metric ``records``: how many were received, bad and
+    declined.
+
     Args:
         strict: stop with an error at a bad record, instead of setting it aside.
     """
@@ -44,11 +48,18 @@ class PaymentApplication(StreamJob):
         self.strict = strict
 
     def transform(self, card_feed: DataFrame, gpay_feed: DataFrame) -> DataFrame:
-        decoded = decode_and_unify(card_feed, gpay_feed)
+        decode = decode_and_unify if self.outputs.sinks else decode_outcomes
+        decoded = decode(card_feed, gpay_feed)
         if self.strict:
             decoded = fail_on_bad(decoded, "payment_method", "topic_partition", "topic_offset")
-        keeps_records = self.outputs.sinks or self.outputs.rejects
-        return decoded if keeps_records else decoded.select(*_FIGURE_COLUMNS)
+        if not (self.outputs.sinks or self.outputs.rejects):
+            decoded = decoded.select(*_FIGURE_COLUMNS)
+        return decoded.observe(
+            "records",
+            F.count("*").alias("received"),
+            F.count("reason").alias("bad"),
+            F.count_if(F.col("reason").isNull() & is_declined()).alias("declined"),
+        )
 
     def write(self, rows: DataFrame, batch: MicroBatch) -> None:
         out = self.outputs
@@ -86,7 +97,7 @@ def payment_stream_job(spark: SparkSession, data_dir: str, folder: str | None =
     out = _run_on_feeds(spark, data_dir, folder)
     by_output = ("output_name", "payment_method")
     sinks = (
-        out.sinks.read()
+        out.sinks.read(only=["payment_method", "amount"])
         .withColumnRenamed("sink_name", "output_name")
         .groupBy(*by_output)
         .agg(F.count("*").alias("payments"), F.sum("amount").alias("total_amount"))

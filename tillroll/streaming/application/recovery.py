@@ -72,7 +72,7 @@ def _midpoint(feed: DataFrame) -> list[int]:
 
 
 def _standing(out: Outputs) -> DataFrame:
-    unified = out.sinks.read(UNIFIED).groupBy("payment_method")
+    unified = out.sinks.read(UNIFIED, only=["payment_method"]).groupBy("payment_method")
     counted = out.counts.read().groupBy("payment_method")
     return (
         unified.agg(F.count("*").alias("unified_rows"))
