@@ -8,12 +8,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.builders import Inbox, at, frame, record, write_tables
 from tests.compare import rows_of, values_of
 from tillroll.plans.feeds.ingest import ingest, ingest_strictly
 from tillroll.plans.routing.backfill import backfill, daily_contents
+from tillroll.plans.upkeep.consistency import check_outputs
 from tillroll.schemas import RAW_FEED
 from tillroll.sources import inputs
 from tillroll.sources.outputs import Outputs
@@ -227,3 +229,29 @@ def test_kafka_is_read_from_the_start_with_the_callers_options():
         "minPartitions": "64",
         "maxOffsetsPerTrigger": "5",
     }
+
+
+def test_progress_reports_count_received_bad_and_declined_records(spark, tmp_path, card, gpay):
+    card.drop(record(), record(status="FAILED"), record(status="FAILED", amount=None))
+    query = PaymentApplication(spark, str(tmp_path)).start(card.stream, gpay.drop(record()))
+    query.awaitTermination()
+    metrics = query.lastProgress.observedMetrics["records"]
+    assert metrics.asDict() == {"received": 4, "bad": 1, "declined": 1}
+
+
+def test_the_cross_check_names_each_way_in_which_outputs_disagree(spark, tmp_path):
+    data = write_tables(tmp_path / "data", card_transactions=[{}, {}], gpay_transactions=[{}])
+    out = Outputs.under(spark, str(tmp_path), sink_format="parquet")
+    backfill(spark, *inputs.archive_paths(data), out)
+
+    def problems() -> list[tuple]:
+        return values_of(check_outputs(out), "payment_method", "problems")
+
+    assert problems() == [("CARD", []), ("GPAY", [])]
+    kept = out.sinks.read().where("sink_name != 'unified' OR seq = 0")
+    status = F.when(F.col("sink_name") == "gpay", "FAILED")
+    out.sinks.table.replace(kept.withColumn("status", status))
+    assert problems() == [
+        ("CARD", ["method_sink_differs", "total_differs", "counted_too_many"]),
+        ("GPAY", ["misrouted"]),
+    ]

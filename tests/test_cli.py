@@ -52,6 +52,12 @@ def test_a_deployment_from_backfill_to_upkeep(spark, tmp_path, run, data):
     }
     assert len(run("compact", tmp_path / "out" / "sinks").splitlines()) == 4
 
+    assert json.loads(run("check", *folder))["problems"] == []
+    totals = Table.open(spark, str(tmp_path / "out" / "totals"))
+    totals.append(totals.read())
+    with pytest.raises(SystemExit, match="disagree"):
+        run("check", *folder)
+
 
 def test_a_job_is_listed_and_run_by_name(spark, tmp_path, run, data):
     assert "total_by_method" in run("jobs")

@@ -16,6 +16,7 @@ from tillroll.operators.routing import accepted
 from tillroll.operators.unify import payments_of_feeds
 from tillroll.plans.lookups.current import total_amount, tx_count
 from tillroll.plans.routing.backfill import backfill
+from tillroll.plans.upkeep.consistency import check_outputs
 from tillroll.plans.upkeep.counts import repair_counts, retain_minutes
 from tillroll.schemas import RAW_FEED
 from tillroll.session import build_session
@@ -97,6 +98,16 @@ def _fold_counts(options: argparse.Namespace) -> None:
     retain_minutes(_outputs(options).counts)
 
 
+def _check(options: argparse.Namespace) -> None:
+    """Print what the sinks, totals and counts hold per method, and fail if they disagree."""
+    outputs = Outputs.under(build_session(), options.folder, sink_format=options.sink_format)
+    methods = sorted(check_outputs(outputs).collect())
+    for method in methods:
+        print(json.dumps(method.asDict()))
+    if any(method.problems for method in methods):
+        raise SystemExit(f"The outputs in {options.folder} disagree")
+
+
 def _compact(options: argparse.Namespace) -> None:
     """Compact a table, and print the folders that it no longer uses."""
     table = Table.open(build_session(), options.table)
@@ -172,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_tx_count, "method", "--folder", "--now")
     add(_repair_counts, "--folder", "--data-dir")
     add(_fold_counts, "--folder")
+    add(_check, "--folder", "--sink-format")
     add(_compact, "table")
     add(_jobs)
     add(_run, "job", "--data-dir", "--keep-in", "--output")

@@ -1,8 +1,9 @@
 """Is every record accounted for, is any missing, and what do producers really send?"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import sum_where
 from tillroll.functions.payloads import field_types, object_fields
 from tillroll.functions.status import is_accepted
 from tillroll.functions.times import HOUR, period_start
@@ -59,6 +60,31 @@ def feed_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feed_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic partition's load, and its records whose order the broker cannot keep.
+
+    A broker keeps order only within a partition. A status update can therefore overtake its
+    payment if the record has no key, or if its key also occurs in another partition.
+    """
+    key, records = F.col("record_key"), F.col("records")
+    # This window sees one row per topic partition, however often a key repeats.
+    partitions_of_key = F.count("*").over(Window.partitionBy("payment_method", key))
+    return (
+        by_method(*inputs.raw_feeds(spark, data_dir, spread=False))
+        .groupBy("payment_method", key, "topic_partition")
+        .agg(F.count("*").alias("records"))
+        .withColumn("is_split", key.isNotNull() & (partitions_of_key > 1))
+        .groupBy("payment_method", "topic_partition")
+        .agg(
+            F.sum(records).alias("records"),
+            F.count(key).alias("distinct_keys"),
+            F.max(F.when(key.isNotNull(), records).otherwise(0)).alias("busiest_key_records"),
+            sum_where(key.isNull(), records).alias("keyless_records"),
+            sum_where(F.col("is_split"), records).alias("split_key_records"),
+        )
+    )
+
+
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each top-level field and JSON type seen per feed, and whether the feed's schema knows it."""
     payload, method = F.col("payload"), F.col("payment_method")

@@ -18,6 +18,7 @@ METHODS = (CARD, GPAY)
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 PENDING = "PENDING"
+REVERSED = "REVERSED"
 
 # The wire format: each JSON field of a payload, and the column that holds it.
 _SHARED_FIELDS = {

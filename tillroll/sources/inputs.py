@@ -21,7 +21,8 @@ class SchemaMismatch(ValueError):
 
 def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet with a declared schema, refusing files that would silently read as nulls."""
-    stored = dict(spark.read.parquet(path).dtypes)
+    table = spark.read.parquet(path)
+    stored = dict(table.dtypes)
     problems = []
     for field in schema:
         declared, found = field.dataType.simpleString(), stored.get(field.name, "missing")
@@ -29,6 +30,9 @@ def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFram
             problems.append(f"{field.name} should be {declared} but is {found}")
     if problems:
         raise SchemaMismatch(f"{path}: {'; '.join(problems)}")
+    if all(stored[field.name] == field.dataType.simpleString() for field in schema):
+        # Nothing needs converting, so the files are not listed a second time.
+        return table.select(*schema.names)
     return spark.read.schema(schema).parquet(path)
 
 
