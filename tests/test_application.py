@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.builders import Inbox, at, frame, record, write_tables
 from tests.compare import rows_of, values_of
-from tillroll.plans.feeds.ingest import ingest, ingest_strictly
+from tillroll.plans.feeds.ingest import IngestedFeed, ingest_strictly
 from tillroll.plans.routing.backfill import backfill, daily_contents
 from tillroll.plans.upkeep.consistency import check_outputs
 from tillroll.schemas import RAW_FEED
@@ -166,11 +166,18 @@ def test_a_small_feed_in_one_file_is_parsed_by_several_tasks(spark, large_dir):
 
 
 def test_ingest_keeps_bad_records_whole(spark, tmp_path):
-    payments, rejects = Table(spark, f"{tmp_path}/payments"), Table(spark, f"{tmp_path}/rejects")
-    feed = frame(spark, [record(deviceId="d"), record(amount=None)], RAW_FEED)
-    ingest(feed, "GPAY", payments, rejects)
-    assert values_of(payments.read(), "seq", "device_id") == [(0, "d")]
-    assert values_of(rejects.read(), "seq", "payload") == [(1, '{"amount": null}')]
+    ingested = IngestedFeed(spark, str(tmp_path), "GPAY")
+    ingested.load(frame(spark, [record(deviceId="d"), record(amount=None)], RAW_FEED))
+    assert values_of(ingested.payments(), "seq", "device_id") == [(0, "d")]
+    assert values_of(ingested.rejects(), "seq", "payload") == [(1, '{"amount": null}')]
+
+
+def test_ingesting_a_repaired_feed_clears_its_rejects(spark, tmp_path):
+    ingested = IngestedFeed(spark, str(tmp_path), "CARD")
+    for amount in (None, 2.5):
+        ingested.load(frame(spark, [record(amount=amount)], RAW_FEED))
+    assert values_of(ingested.payments(), "amount") == [(2.5,)]
+    assert ingested.rejects().isEmpty()
 
 
 def test_strict_ingest_writes_up_to_the_halt_and_reports_it(spark, tmp_path, caplog):

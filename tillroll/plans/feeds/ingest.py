@@ -2,56 +2,80 @@
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.codec import decode, readable, rejected
+from tillroll.operators.codec import decode, rejected
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.unify import decode_outcomes, union_all
-from tillroll.schemas import CARD, ENVELOPE, FEED_FIELDS, GPAY, METHODS
+from tillroll.schemas import CARD, ENVELOPE, FEED_FIELDS, GPAY, METHODS, UNIFIED_FIELDS
 from tillroll.sources import inputs
 from tillroll.sources.tables import Table, publish
-from tillroll.workspace import computed_once, run_folder, side_by_side
+from tillroll.workspace import run_folder, side_by_side
 
 logger = logging.getLogger(__name__)
 
 _PARTITION = ("payment_method", "topic_partition")
 
 
-def ingest(feed: DataFrame, method: str, payments: Table, rejects: Table) -> None:
-    """Decode one method's feed once, into its typed table and a table of bad records."""
-    with computed_once(_decode(feed, method)) as decoded:
-        side_by_side(
-            feed.sparkSession,
-            lambda: rejects.replace(rejected(decoded)),
-            lambda: payments.replace(_typed(readable(decoded), method)),
-        )
+class IngestedFeed:
+    """One method's feed, stored as its typed payments and, apart from them, its bad records.
+
+    The two are partitions of one table. So a single pass fills both, without caching the feed or
+    parsing it twice, and they change in one commit.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, method: str):
+        self.method = method
+        self.table = Table(spark, path, partition_by=["kind"])
+
+    def load(self, feed: DataFrame) -> None:
+        """Decode a raw feed, replacing whatever was stored."""
+        kind = F.when(F.col("reason").isNull(), "payments").otherwise("rejects")
+        decoded = decode(feed, FEED_FIELDS[self.method])
+        self.table.replace(_of_method(decoded, self.method).withColumn("kind", kind))
+
+    def payments(self) -> DataFrame:
+        """The readable records, with types."""
+        return _typed(self.table.read().where(F.col("kind") == "payments"), self.method)
+
+    def rejects(self) -> DataFrame:
+        """The bad records as they were received, with their reason."""
+        return rejected(self.table.read().where(F.col("kind") == "rejects"))
 
 
 def ingest_strictly(feeds: Mapping[str, DataFrame], folder: str) -> DataFrame:
     """Consume each topic partition up to its first bad record, and report where each stands.
 
     The consumed records go to a typed table per method in ``folder``, the report to ``progress``
-    there, and every halt is logged as an error.
+    there, and every halt is logged as an error. A first pass reads just the fields that can make
+    a record bad; only the consumed records are then decoded in full.
     """
     offset = F.col("topic_offset")
+    received = union_all(*(_of_method(feed, method) for method, feed in feeds.items()))
+    bad = rejected(decode(received, UNIFIED_FIELDS, only=()))
+    halts = bad.groupBy(*_PARTITION).agg(F.min(offset).alias("halt_offset"))
+    records = join_lookup(received, halts, _PARTITION)
+
     consumed = F.coalesce(offset < F.col("halt_offset"), F.lit(True))
-    with computed_once(union_all(*map(_decode, feeds.values(), feeds))) as decoded:
-        halts = rejected(decoded).groupBy(*_PARTITION).agg(F.min(offset).alias("halt_offset"))
-        records = join_lookup(decoded, halts, _PARTITION)
-        for method in feeds:
-            own = records.where(consumed & (F.col("payment_method") == method))
-            publish(_typed(own, method), f"{folder}/{method.lower()}")
-        report = records.groupBy(*_PARTITION, "halt_offset").agg(
-            F.count_if(consumed).alias("consumed"), F.count_if(~consumed).alias("held_back")
-        )
-        progress = publish(report, f"{folder}/progress")
-
-    halted = progress.where(F.col("halt_offset").isNotNull())
+    report = records.groupBy(*_PARTITION, "halt_offset").agg(
+        F.count_if(consumed).alias("consumed"), F.count_if(~consumed).alias("held_back")
+    )
+    progress = Table(received.sparkSession, f"{folder}/progress")
+
+    def consume(method: str) -> None:
+        own = records.where(consumed & (F.col("payment_method") == method))
+        publish(_typed(decode(own, FEED_FIELDS[method]), method), f"{folder}/{method.lower()}")
+
+    side_by_side(received.sparkSession, *(partial(consume, method) for method in feeds))
+    progress.replace(report)
+
+    halted = progress.read().where(F.col("halt_offset").isNotNull())
     for halt in halted.select(*_PARTITION, "halt_offset", "held_back").toLocalIterator():
         logger.error("%s feed, partition %d halted at offset %d; %d records held back", *halt)
-    return progress
+    return progress.read()
 
 
 def card_feed_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -77,14 +101,13 @@ def feed_strict_ingest(spark: SparkSession, data_dir: str, folder: str | None =
 
 
 def _ingested(spark: SparkSession, data_dir: str, folder: str | None, method: str) -> DataFrame:
-    folder = folder or run_folder(spark, "ingest")
-    payments, rejects = Table(spark, f"{folder}/payments"), Table(spark, f"{folder}/rejects")
-    ingest(inputs.raw_feed(spark, data_dir, method), method, payments, rejects)
-    return payments.read()
+    ingested = IngestedFeed(spark, folder or run_folder(spark, "ingest"), method)
+    ingested.load(inputs.raw_feed(spark, data_dir, method))
+    return ingested.payments()
 
 
-def _decode(feed: DataFrame, method: str) -> DataFrame:
-    return decode(feed, FEED_FIELDS[method]).withColumn("payment_method", F.lit(method))
+def _of_method(records: DataFrame, method: str) -> DataFrame:
+    return records.withColumn("payment_method", F.lit(method))
 
 
 def _typed(records: DataFrame, method: str) -> DataFrame:
