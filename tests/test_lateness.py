@@ -9,6 +9,7 @@ from tests.builders import at, frame
 from tests.compare import values_of
 from tillroll.operators.aggregates import window_counts
 from tillroll.operators.lateness import mark_late, on_time_counts, with_clock
+from tillroll.operators.updates import running_figures
 
 ARRIVALS = ["00:00:10", "00:00:59.999", "00:00:30", "00:01:00", "00:00:45", "00:00:50", "00:01:20"]
 
@@ -44,3 +45,19 @@ def test_any_grace_agrees_with_a_record_by_record_clock(spark, length):
     payments = frame(spark, ({"record_ts": time} for time in times))
     marked = mark_late(payments, graces, length=length)
     assert values_of(marked, "seq", *graces) == expected
+
+
+def test_running_figures_carry_an_open_minute_across_slices(spark):
+    # One minute stays open for most of the feed, through a long stretch of late payments only.
+    draw = random.Random(5)
+    minutes = [*range(5), *draw.choices([3, 5, 5], k=600), *[2] * 400, *[5] * 200, 6, 5, 6, 7]
+
+    expected, open_minute, count = [], -1, 0
+    for seq, minute in enumerate(minutes):
+        if minute > open_minute:
+            open_minute, count = minute, 0
+        count += minute == open_minute
+        expected.append((seq, seq + 1.0, count if minute == open_minute else None))
+
+    payments = frame(spark, ({"record_ts": at(f"00:{minute:02}")} for minute in minutes))
+    assert values_of(running_figures(payments), "seq", "total_amount", "tx_count") == expected

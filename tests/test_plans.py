@@ -60,6 +60,10 @@ def test_rankings_are_cut_before_their_shuffle(plan, job, limits):
     assert sorted(shuffled(plan(job))) == ["HashAggregate", *["WindowGroupLimit"] * limits]
 
 
+def test_running_figures_shuffle_the_payments_once(plan):
+    assert len([name for name in shuffled(plan("running_state_updates")) if "Agg" not in name]) == 1
+
+
 def test_the_dashboard_pushes_its_ten_minutes_into_the_scan(plan):
     assert plan("latest_minute_counts").count("GreaterThanOrEqual(record_ts") == 2
 

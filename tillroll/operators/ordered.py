@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, TimestampType
 
 from tillroll.operators import skew
 
-_SLICE = "_slice"
+SLICE = "_slice"
 
 
 @dataclass(frozen=True)
@@ -62,6 +62,16 @@ def max_before(value: Column) -> Fold:
     )
 
 
+def first_value(value: Column) -> Fold:
+    """A non-null value as the key's first row has it."""
+    return Fold(
+        within=lambda rows: F.first(value).over(_through_current(rows)),
+        summary=lambda order: F.min_by(value, order),
+        across=lambda first, slices: F.first(first).over(_before_current(slices)),
+        merge=lambda own, earlier: F.coalesce(earlier, own),
+    )
+
+
 def last_known(value: Column) -> Fold:
     """The latest non-null value up to and including the row."""
     return Fold(
@@ -113,9 +123,9 @@ class Timeline:
             whole_key = Window.partitionBy(*self._keys).orderBy(*self._order)
             return rows.withColumns({name: fold.within(whole_key) for name, fold in folds.items()})
 
-        if _SLICE not in rows.columns:
-            rows = self._with_slice(rows)
-        slice_key = [*self._keys, _SLICE]
+        if SLICE not in rows.columns:
+            rows = self.sliced(rows)
+        slice_key = [*self._keys, SLICE]
         one_slice = Window.partitionBy(*slice_key).orderBy(*self._order)
         own = rows.withColumns({name: fold.within(one_slice) for name, fold in folds.items()})
 
@@ -127,36 +137,36 @@ class Timeline:
         }
         return own.join(carried, same_slice, "left").withColumns(merged).drop("_carried")
 
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Number each hot row by the cuts it has passed, with a binary search.
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add `SLICE`: for a hot row the cuts it has passed, found by binary search, else 0.
 
         Each step is a projection of its own, which keeps the search in generated code, and holds
         as a constant just those cuts that it may have to compare with.
         """
-        rows = rows.withColumns({"_place": self._place, _SLICE: F.lit(0)})
-        passed = F.col(_SLICE)
+        rows = rows.withColumns({"_place": self._place, SLICE: F.lit(0)})
+        passed = F.col(SLICE)
         for bit in reversed(range(len(self._cuts).bit_length())):
             stride = 1 << bit
             level = F.lit(json.dumps(self._cuts[stride - 1 :: 2 * stride]))
             cuts = F.from_json(level, ArrayType(self._place_type))
             is_beyond = F.get(cuts, F.shiftright(passed, bit + 1)) <= F.col("_place")
             advanced = F.when(is_beyond, passed.bitwiseOR(stride)).otherwise(passed)
-            rows = rows.withColumn(_SLICE, advanced)
+            rows = rows.withColumn(SLICE, advanced)
         return rows.drop("_place")
 
     def _carried(self, hot_rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
         order = F.struct(*self._order)
-        summaries = hot_rows.groupBy(*self._keys, _SLICE).agg(
+        summaries = hot_rows.groupBy(*self._keys, SLICE).agg(
             *(fold.summary(order).alias(name) for name, fold in folds.items())
         )
-        slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
+        slices = Window.partitionBy(*self._keys).orderBy(SLICE)
         taken = (fold.across(F.col(name), slices).alias(name) for name, fold in folds.items())
-        return summaries.select(F.struct(*self._keys, _SLICE, *taken).alias("_carried"))
+        return summaries.select(F.struct(*self._keys, SLICE, *taken).alias("_carried"))
 
 
 def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **folds: Fold) -> DataFrame:
     """Add a column per fold, computed over each key's rows in ``order``. See `Timeline`."""
-    return Timeline(rows, keys, order).scan(rows, **folds).drop(_SLICE)
+    return Timeline(rows, keys, order).scan(rows, **folds).drop(SLICE)
 
 
 def runs(timeline: Timeline, rows: DataFrame, value: str) -> DataFrame:
@@ -169,7 +179,7 @@ def runs(timeline: Timeline, rows: DataFrame, value: str) -> DataFrame:
         rows,
         _position=running_count(),
         _after=following(value, "record_ts"),
-        _first_ts=_first(F.col("record_ts")),
+        _first_ts=first_value(F.col("record_ts")),
     )
     after = F.col("_after")
     ends = linked.where(after.isNull() | ~after[value].eqNullSafe(F.col(value)))
@@ -187,15 +197,6 @@ def runs(timeline: Timeline, rows: DataFrame, value: str) -> DataFrame:
     ).drop("_position", "_after", "_first_ts", "_earlier")
 
 
-def _first(value: Column) -> Fold:
-    return Fold(
-        within=lambda rows: F.first(value).over(_through_current(rows)),
-        summary=lambda order: F.min_by(value, order),
-        across=lambda first, slices: F.first(first).over(_before_current(slices)),
-        merge=lambda own, earlier: F.coalesce(earlier, own),
-    )
-
-
 def _neighbour(row: Column, step: Callable[..., Column], edge: Callable[..., Column]) -> Fold:
     return Fold(
         within=lambda rows: step(row).over(rows),

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.times import MINUTE, iso_text, period_start, shifted
-from tillroll.operators.aggregates import WINDOW_KEY, method_totals, window_counts
+from tillroll.functions.times import iso_text, shifted
+from tillroll.operators.aggregates import method_totals, window_counts
 from tillroll.operators.lateness import on_time_counts
 from tillroll.operators.lookups import LOOK_BACK
-from tillroll.operators.ordered import Timeline, max_before, running_count, running_sum, scan
 from tillroll.operators.routing import accepted
 from tillroll.operators.temporal import time_span
+from tillroll.operators.updates import running_figures
 from tillroll.sources import inputs
 
 
@@ -33,25 +33,8 @@ def running_state_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A late payment moves the total but no count, so its ``tx_count`` is null.
     """
-    payments = accepted(inputs.archive(spark, data_dir)).withColumn(
-        "window_start", period_start("record_ts", MINUTE)
-    )
-    by_minute = Timeline(payments, WINDOW_KEY, ["seq"])
-    totalled = scan(
-        payments,
-        ["payment_method"],
-        ["seq"],
-        total_amount=running_sum(F.col("amount")),
-        open_minute=max_before(F.col("window_start")),
-    )
-    on_time = F.coalesce(F.col("window_start") >= F.col("open_minute"), F.lit(True))
-    return by_minute.scan(totalled, position=running_count()).select(
-        "payment_method",
-        "seq",
-        "amount",
-        "total_amount",
-        "window_start",
-        F.when(on_time, F.col("position")).alias("tx_count"),
+    return running_figures(accepted(inputs.archive(spark, data_dir))).select(
+        "payment_method", "seq", "amount", "total_amount", "window_start", "tx_count"
     )
 
 
