@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.schemas import FAILED, PENDING, SUCCESS
+
 TRANSACTION_KEY = ("payment_method", "transaction_id")
 
 
@@ -32,3 +34,12 @@ def first_arrivals(payments: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.min(F.struct("seq", *rest)).alias("first"))
         .select(*(name if name in keys else f"first.{name}" for name in payments.columns))
     )
+
+
+def pending_period() -> list[Column]:
+    """Aggregates: when a transaction was first pending and first decided, null if it never was."""
+    status, time = F.col("status"), F.col("record_ts")
+    return [
+        F.min(F.when(status == PENDING, time)).alias("pending_since"),
+        F.min(F.when(status.isin(SUCCESS, FAILED), time)).alias("decided_at"),
+    ]

@@ -8,9 +8,9 @@ from tillroll.functions.status import is_accepted, is_declined
 from tillroll.functions.times import utc_date
 from tillroll.operators.aggregates import on_top_of
 from tillroll.sources import inputs
-from tillroll.sources.marks import advanced_marks, mark_of_method, seq_ranges
+from tillroll.sources.marks import advanced_marks, greatest_per_method, mark_of_method, seq_ranges
 from tillroll.sources.tables import Table
-from tillroll.workspace import run_folder
+from tillroll.workspace import Intermediate, run_folder
 
 _DAY_KEY = ("payment_method", "record_date")
 _FIGURES = ("accepted", "declined", "accepted_amount", "declined_amount")
@@ -26,17 +26,18 @@ class Ledger:
         """Book the payments beyond each method's last loaded ``seq``.
 
         The new marks are committed together with the amended days, so a load that is repeated or
-        interrupted books nothing twice. The marks reach the scan as filters on ``seq``.
+        interrupted books nothing twice. One scan, filtered by the old marks, gives both.
         """
         loaded = self.table.latest().progress
-        seq, last_loaded = F.col("seq"), mark_of_method(loaded)
-        new = payments.where(last_loaded.isNull() | (seq > last_loaded))
-        reached = advanced_marks(loaded, new, seq)
+        last_loaded = mark_of_method(loaded)
+        new = payments.where(last_loaded.isNull() | (F.col("seq") > last_loaded))
+        days = Intermediate(_daily_figures(new), **greatest_per_method(F.col("last_seq")))
+        reached = advanced_marks(loaded, days.measures)
         if reached == loaded and self.table.is_ready():
             return
 
-        days = _daily_figures(new.where(seq <= mark_of_method(reached)))
-        amended = on_top_of(days, self.table.read_if_ready(), _DAY_KEY, _FIGURES)
+        added = days.rows.drop("last_seq")
+        amended = on_top_of(added, self.table.read_if_ready(), _DAY_KEY, _FIGURES)
         self.table.upsert(amended, progress=reached)
 
 
@@ -58,4 +59,5 @@ def _daily_figures(payments: DataFrame) -> DataFrame:
         F.count_if(is_declined()).alias("declined"),
         sum_where(is_accepted(), cents()).alias("accepted_amount"),
         sum_where(is_declined(), cents()).alias("declined_amount"),
+        F.max("seq").alias("last_seq"),
     )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.status import is_declined
+from tillroll.operators.unify import union_all
 from tillroll.schemas import FAILED, SUCCESS
 from tillroll.sources import inputs
 from tillroll.sources.tables import publish
@@ -32,16 +33,20 @@ def violations() -> dict[str, Column]:
 
 
 def validate(payments: DataFrame, violations_path: str) -> DataFrame:
-    """Write the offending payments with their ``failed_checks``; count per method and check."""
+    """Write the offending payments with their ``failed_checks``; count per method and check.
+
+    Violations are counted in what was written, so the payments' columns are read only once.
+    """
     checks = violations()
     failed = F.array_compact(F.array(*(F.when(broken, name) for name, broken in checks.items())))
     offending = payments.where(reduce(or_, checks.values())).withColumn("failed_checks", failed)
-    publish(offending, violations_path)
+    stored = publish(offending, violations_path).select("payment_method", "failed_checks")
     return (
-        payments.groupBy("payment_method")
+        union_all(payments.select("payment_method"), stored)
+        .groupBy("payment_method")
         .agg(
-            F.count("*").alias("payments"),
-            *(F.count_if(broken).alias(name) for name, broken in checks.items()),
+            F.count_if(F.col("failed_checks").isNull()).alias("payments"),
+            *(F.count_if(F.array_contains("failed_checks", name)).alias(name) for name in checks),
         )
         .unpivot(["payment_method", "payments"], list(checks), "check_name", "violations")
         .select("payment_method", "check_name", "payments", "violations")

@@ -20,11 +20,14 @@ def mark_of_method(marks: Mapping[str, Any]) -> Column:
     )
 
 
-def advanced_marks(marks: Mapping[str, Any], rows: DataFrame, value: Column) -> dict[str, int]:
-    """Each method's mark, raised to the greatest ``value`` among its rows."""
-    method = F.col("payment_method")
-    seen = rows.agg(*(F.max(F.when(method == name, value)).alias(name) for name in METHODS)).first()
-    known = {name: {marks.get(name), seen[name]} - {None} for name in METHODS}
+def greatest_per_method(value: Column) -> dict[str, Column]:
+    """Aggregates, named after the methods, of the greatest ``value`` among each one's rows."""
+    return {name: F.max(F.when(F.col("payment_method") == name, value)) for name in METHODS}
+
+
+def advanced_marks(marks: Mapping[str, Any], seen: Mapping[str, Any]) -> dict[str, int]:
+    """Each method's mark, raised to what `greatest_per_method` has seen."""
+    known = {name: {marks.get(name), seen.get(name)} - {None} for name in METHODS}
     return {name: max(values) for name, values in known.items() if values}
 
 

@@ -5,14 +5,13 @@ Resends and updates may come however late, so this state never expires. It lives
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import MINUTE, shifted
-from tillroll.operators.states import TRANSACTION_KEY, latest_records
+from tillroll.operators.states import TRANSACTION_KEY, latest_records, pending_period
 from tillroll.operators.unify import union_all
-from tillroll.schemas import FAILED, PENDING, SUCCESS
-from tillroll.sources.marks import advanced_marks, mark_of_method
+from tillroll.sources.marks import advanced_marks, greatest_per_method, mark_of_method
 from tillroll.sources.tables import DELETED, MicroBatch, Table
 from tillroll.streaming.job import AggregateJob, StreamJob
 from tillroll.streaming.replay import replay_archive
@@ -86,30 +85,28 @@ class PendingTimeouts(StreamJob):
         self.table = Table(spark, f"{folder}/table", key=TRANSACTION_KEY)
 
     def transform(self, *streams: DataFrame) -> DataFrame:
-        status, time = F.col("status"), F.col("record_ts")
         return (
             super()
             .transform(*streams)
             .groupBy(*TRANSACTION_KEY)
-            .agg(
-                F.min(F.when(status == PENDING, time)).alias("pending_since"),
-                F.min(F.when(status.isin(SUCCESS, FAILED), time)).alias("decided_at"),
-                F.max(time).alias("newest_ts"),
-            )
+            .agg(*pending_period(), F.max("record_ts").alias("newest_ts"))
             .withColumn("deadline", shifted("pending_since", self.patience))
         )
 
     def write(self, rows: DataFrame, batch: MicroBatch) -> None:
+        clocks = Observation()
+        newest = greatest_per_method(F.unix_micros("newest_ts"))
+        resolved = F.coalesce(F.col("decided_at") <= F.col("deadline"), F.lit(False))
         # Stored, not cached: a batch that occurs twice in one plan can miss the cache, and would
         # then update the state store a second time.
-        transactions = materialise(rows)
+        changed = materialise(
+            rows.observe(clocks, *(time.alias(method) for method, time in newest.items()))
+            .where(_has_id() & F.col("pending_since").isNotNull())
+            .select(*TRANSACTION_KEY, "pending_since", "deadline", resolved.alias(DELETED))
+        )
         before = self.table.latest().progress
-        now = advanced_marks(before, transactions, F.unix_micros("newest_ts"))
+        now = advanced_marks(before, clocks.get)
 
-        resolved = F.coalesce(F.col("decided_at") <= F.col("deadline"), F.lit(False))
-        changed = transactions.where(_has_id() & F.col("pending_since").isNotNull()).select(
-            *TRANSACTION_KEY, "pending_since", "deadline", resolved.alias(DELETED)
-        )
         self.waiting.upsert(changed, batch)
         not_yet_listed = (
             self.waiting.read()
