@@ -72,6 +72,13 @@ def test_runs_continue_across_slices(rows):
     assert values_of(found, "key", "run_no", "run_length", "started_at", "next_at") == expected
 
 
+def test_slices_follow_the_partitions_that_adaptive_shuffles_start_with(spark, settings):
+    plain = slice_count(spark)
+    wider = 10 * int(settings.get("spark.sql.shuffle.partitions"))
+    settings.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", wider)
+    assert slice_count(spark) == 10 * plain
+
+
 def test_the_sample_does_not_grow_with_the_table(spark):
     sample = planning_sample(spark.range(5_000_000))
     assert len(sample) == pytest.approx(SAMPLES_PER_SLICE * slice_count(spark), rel=0.25)

@@ -18,7 +18,8 @@ MAX_SAMPLED_SHARE = 0.25
 
 def slice_count(spark: SparkSession) -> int:
     """Into how many even parts a table is divided. A key with more rows than one part is hot."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
     return min(MAX_SLICES, SLICES_PER_PARTITION * partitions)
 
 
