@@ -6,18 +6,17 @@ from threading import Lock
 
 from pyspark.sql import SparkSession
 
-# A task that fills four sinks for a few days keeps their files open instead of sorting its rows.
-_OPEN_WRITERS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
-
 SESSION_DEFAULTS = {
-    **_OPEN_WRITERS,
+    # A task that fills four sinks for a few days keeps their files open instead of sorting.
+    # A write fails if this is lowered between its planning and its execution, so it is set for
+    # the whole session and never for just a moment.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     "spark.sql.session.timeZone": "UTC",
     # Unlike Spark's legacy default, this type lets a filter on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 STREAM_DEFAULTS = {
-    **_OPEN_WRITERS,
     # A batch is cached only for seconds, which does not repay compressing it.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # State per transaction or per user outgrows the heap, so it belongs in RocksDB.
