@@ -7,7 +7,6 @@ from pathlib import Path
 
 import pytest
 
-import tillroll
 from tests.compare import assert_matches_sql
 from tillroll import catalog
 from tillroll.sql import statement
@@ -54,5 +53,5 @@ def test_job_returns_the_stated_rows(checks, case):
 
 
 def test_every_statement_lies_beside_its_job():
-    files = Path(tillroll.__file__).parent.rglob("*.sql")
-    assert sorted(path.stem for path in files if path.parent.name != "sql") == STATED
+    folders = (Path(package.__file__).parent for package in catalog.JOB_PACKAGES)
+    assert sorted(path.stem for folder in folders for path in folder.rglob("*.sql")) == STATED

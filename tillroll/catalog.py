@@ -22,6 +22,8 @@ from tillroll.streaming.windows.aggregates import (
 
 Job = Callable[[SparkSession, str], DataFrame]
 
+JOB_PACKAGES = (plans, streaming, models)
+
 # Each takes the card and the GPay stream of unified payments, and keeps its ``table`` current.
 FOLLOWERS: dict[str, type[StreamJob]] = {
     "card-to-gpay": CardToGpayFallback,
@@ -41,7 +43,7 @@ FOLLOWERS: dict[str, type[StreamJob]] = {
 def jobs() -> dict[str, Job]:
     """Every public function of the job packages that turns ``(spark, data_dir)`` into rows."""
     found = {}
-    for package in (plans, streaming, models):
+    for package in JOB_PACKAGES:
         for listed in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(listed.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):

@@ -45,10 +45,14 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def publish_text(self, name: str, text: str) -> None:
+        """Create a small text file such that readers see all of it or nothing."""
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Create a small file such that readers see all of it or nothing."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         with closing(self._files.create(self._at(draft), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         self.rename(draft, name)
 
     @contextmanager
