@@ -88,6 +88,15 @@ READABLE = {
     '{"status":" F\\u00c4\\n\\"","userId":""}': {"status": ' FÄ\n"', "user_id": ""},
     '{"userId":7,"status":true}': {"user_id": "7", "status": "true"},
     '{"userId":{"b":[1,null],"a":"x"}}': {"user_id": '{"b":[1,null],"a":"x"}'},
+    '{"userId":1.50,"status":"1.50 \\"2e1"}': {"user_id": "1.50", "status": '1.50 "2e1'},
+    '{"cardNumber":4000000000000000.0}': {"card_number": "4000000000000000.0"},
+    '{"transactionId":12345678901234567890.5}': {"transaction_id": "12345678901234567890.5"},
+    '{"userId":1e999,"amount":2.50}': {"user_id": "1e999", "amount": 2.5, "status": None},
+    '{"userId":-0}': {"user_id": "-0"},
+    '{"userId":[1.10,{"2":"3.0"}]}': {"user_id": '[1.10,{"2":"3.0"}]'},
+    '{"timestamp":"2024-01-01T00:00:10,5Z"}': {"payment_ts": at("00:00:10.5")},
+    '{"timestamp":"20240101T010010+0100"}': {"payment_ts": at("00:00:10")},
+    '{"timestamp":"20240101T0001Z"}': {"payment_ts": at("00:01")},
     '{"timestamp":null}': {"payment_ts": None},
     '{"timestamp":1704067210}': {"payment_ts": at("00:00:10")},
     '{"timestamp":-1}': {"payment_ts": datetime(1969, 12, 31, 23, 59, 59)},

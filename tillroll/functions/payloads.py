@@ -1,7 +1,7 @@
 """Strict reading of JSON payloads, on top of Spark's lenient ``from_json``."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,9 @@ _STRICT = {
 _FENCE = f"fence_{uuid.uuid4().hex[:16]}"
 
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+_UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+# What Spark makes of a fraction, an exponent or a minus zero, and the start of a nested value.
+_REWRITTEN = r'(?m)^(?:-?\d++\.\d|0$|"-?Infinity|[\[{])'
 
 
 def is_blank(payload: Column) -> Column:
@@ -44,6 +47,25 @@ def object_fields(payload: Column, names: Iterable[str]) -> Column:
     return F.transform(F.array(parsed), first_if_alone)[0]
 
 
+def may_hold_rewritten_number(texts: Iterable[Column]) -> Column:
+    """Whether any of the texts from `object_fields` may have been through a double."""
+    return F.concat_ws("\n", *texts).rlike(_REWRITTEN)
+
+
+def fields_as_sent(payload: Column, names: Sequence[str]) -> Column:
+    """An array of the named fields of a JSON object as text, with each number as it was written.
+
+    The numbers are put in marked quotes for a second parse, and the marks are taken off after it.
+    """
+    quoted = F.regexp_replace(payload, _UP_TO_NUMBER, f'$1"{_FENCE}$2"')
+    parsed = F.from_json(quoted, ",".join(f"`{name}` string" for name in names), _STRICT)
+
+    def unmarked(fields: Column) -> Column:
+        return F.array(*(F.regexp_replace(fields[n], f'"?{_FENCE}([^"]*)"?', "$1") for n in names))
+
+    return F.transform(F.array(parsed), unmarked)[0]
+
+
 def has_field(payload: Column, name: str) -> Column:
     """Whether a JSON object has the top-level field, be it null. Parses the payload again."""
     return F.array_contains(F.json_object_keys(payload), name)

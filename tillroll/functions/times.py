@@ -82,11 +82,17 @@ def iso_text(time: Column | str) -> Column:
 
 _ISO_MINUTE = r"^(?:\d{4}|[+-]\d{4,6})-\d\d-\d\dT\d\d:\d\d"
 _ISO_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)\z"
+_ISO_USUAL = rf"{_ISO_MINUTE}:\d\d(?:\.\d+)?{_ISO_ZONE}"
+_ISO_BASIC = r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)"
 
 
 def parse_zoned_iso(text: Column) -> Column:
-    """The instant that zoned ISO-8601 text names, cut to microseconds; null for other text."""
-    with_seconds = F.when(text.rlike(rf"{_ISO_MINUTE}:\d\d(?:\.\d+)?{_ISO_ZONE}"), text).when(
-        text.rlike(_ISO_MINUTE + _ISO_ZONE), F.regexp_replace(text, _ISO_MINUTE, "$0:00")
-    )
-    return with_seconds.try_cast("timestamp")
+    """The instant that zoned ISO-8601 text names, cut to microseconds; null for other text.
+
+    Calendar dates are read in the extended and the basic format, with a point or a comma.
+    """
+    basic = F.regexp_replace(text, r"^(\d{8}T\d{4})(?=[Z+-])", r"$1\00")
+    extended = F.regexp_replace(basic, _ISO_BASIC, "$1-$2-$3T$4:$5:$6")
+    with_seconds = F.regexp_replace(extended, rf"({_ISO_MINUTE})(?=[Z+-])", "$1:00")
+    rewritten = F.regexp_substr(F.translate(with_seconds, ",", "."), F.lit(_ISO_USUAL))
+    return F.when(text.rlike(_ISO_USUAL), text).otherwise(rewritten).try_cast("timestamp")

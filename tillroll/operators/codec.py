@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import parse_finite_number
-from tillroll.functions.payloads import has_field, integer_field, is_blank, object_fields
+from tillroll.functions.payloads import (
+    fields_as_sent,
+    has_field,
+    integer_field,
+    is_blank,
+    may_hold_rewritten_number,
+    object_fields,
+)
 from tillroll.functions.times import SECOND, iso_text, micros, parse_zoned_iso
 from tillroll.schemas import RAW_FEED, UNIFIED_COLUMNS, UNIFIED_FIELDS
 
@@ -21,7 +28,8 @@ def decode(
 
     The reason is the first that applies of ``empty``, ``not_object``, ``bad_amount`` (present
     but no finite number, quoted or not) and ``bad_timestamp`` (neither null, zoned ISO-8601 nor
-    integer epoch seconds). An absent amount is 0. Only bad records keep their ``payload``.
+    integer epoch seconds). An absent amount is 0. Only bad records keep their ``payload``. A text
+    field that holds no string gives its JSON text, with numbers exactly as they were sent.
 
     Args:
         fields: each JSON field, and the column that is to hold it.
@@ -49,10 +57,17 @@ def decode(
         .when(time.isNotNull() & F.col("payment_ts").isNull(), "bad_timestamp")
     )
 
+    texts = [field for field, name in fields.items() if name not in typed]
+    is_rewritten = may_hold_rewritten_number(document[field] for field in texts)
+    as_sent = F.when(is_rewritten, fields_as_sent(payload, texts)) if texts else F.lit(None)
+
+    def text_of(field: str) -> Column:
+        return F.coalesce(F.col("_as_sent")[texts.index(field)], document[field])
+
     parsed = _evaluate_once(records, _document=object_fields(payload, fields))
-    return _evaluate_once(parsed, **typed).select(
+    return _evaluate_once(parsed, **typed, _as_sent=as_sent).select(
         *(name for name in records.columns if name != "payload"),
-        *(name if name in typed else document[field].alias(name) for field, name in fields.items()),
+        *(name if name in typed else text_of(field).alias(name) for field, name in fields.items()),
         F.when(reason.isNotNull(), payload).alias("payload"),
         reason.alias("reason"),
     )
