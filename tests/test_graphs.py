@@ -1,5 +1,6 @@
 """Groups, distances and risk among users who share devices and wallets."""
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -56,7 +57,7 @@ def test_the_smaller_of_two_equally_near_flagged_users_wins(spark, tmp_path):
     ]
 
 
-def test_a_search_along_long_chains_is_exact_in_small_and_large_pieces(spark):
+def test_a_search_along_chains_of_hundreds_of_hops_is_exact(spark):
     sources = (0, 600, 607)
     number = F.col("id")
     user = F.format_string("u%04d", number).alias("user_id")
@@ -64,7 +65,7 @@ def test_a_search_along_long_chains_is_exact_in_small_and_large_pieces(spark):
     chain = spark.range(608).select(user, devices)
     crowd = spark.range(1000, 3000).select(user, F.lit(604))
     flagged = spark.range(608).where(number.isin(*sources)).select(user)
-    found = UserGraph(chain.union(crowd)).nearest(flagged, levels_per_pass=2, task_rows=1500)
+    found = UserGraph(chain.union(crowd)).nearest(flagged)
     nearest = (min((abs(n - source), f"u{source:04}") for source in sources) for n in range(608))
     assert values_of(found) == [
         *((f"u{n:04}", *best) for n, best in enumerate(nearest)),
@@ -72,6 +73,23 @@ def test_a_search_along_long_chains_is_exact_in_small_and_large_pieces(spark):
     ]
 
 
+def test_a_search_agrees_with_plain_relaxation_on_chains_rings_and_crowds(spark):
+    draw = random.Random(2)
+    shared = [{n, n + 1} for n in range(300) if n % 100] + [{400 + n, 400 + (n + 1) % 9} for n in range(9)]
+    shared += [set(draw.sample(range(300), size)) for size in (2, 2, 2, 2, 3, 5)] + shared[:20]
+    best, before = {source: (0, source) for source in (7, 150, 152, 999)}, None
+    while best != before:
+        before = dict(best)
+        for users in (users for users in shared if users & best.keys()):
+            hops, source = min(best[user] for user in users & best.keys())
+            best |= {user: min(best.get(user, (hops + 1, source)), (hops + 1, source)) for user in users}
+
+    uses = [(user, identifier) for identifier, users in enumerate(shared) for user in users]
+    graph = UserGraph(spark.createDataFrame(uses, "user_id long, identifier long"))
+    found = graph.nearest(spark.createDataFrame([(7,), (150,), (152,), (999,)], "user_id long"))
+    assert values_of(found) == sorted((user, *nearest) for user, nearest in best.items())
+
+
 @pytest.mark.parametrize(("folder", "limit"), [("sample_dir", "10m"), ("awkward_dir", "-1")])
 def test_risk_scores_solve_their_equations(spark, request, settings, folder, limit):
     settings.set("spark.sql.autoBroadcastJoinThreshold", limit)

@@ -4,12 +4,8 @@ Users are never paired up: values travel from users to identifiers and back, so
 million users costs a million rows. Each step is written to the shared folder before the next.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
-from itertools import islice
-from math import sqrt
+from math import inf, sqrt
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,29 +46,37 @@ class UserGraph:
         stars = self._uses.select(F.col("user_id").alias("a"), F.col("first_user").alias("b"))
         return connected_components(stars).withColumnRenamed("vertex", "user_id")
 
-    def nearest(
-        self, sources: DataFrame, levels_per_pass: int = 24, task_rows: int = 200_000
-    ) -> DataFrame:
+    def nearest(self, sources: DataFrame) -> DataFrame:
         """For each user connected to a source user: ``hops``, and the least ``source`` that near.
 
-        A breadth-first search from all sources at once, one Spark job per level. A search that
-        outlasts ``levels_per_pass`` is creeping along chains, and what is left of the graph has
-        usually fallen apart by then. Each piece of at most ``task_rows`` is finished within a
-        task, and the search goes on in the larger ones.
+        Chains of users are first shortened to single jumps, in steps logarithmic in their length.
+        Then distances spread from all sources at once, each step carrying on only from the users
+        whom the last one brought nearer, until there are none.
         """
-        start = (F.lit(0).alias("hops"), F.col("user_id").alias("source"))
-        graph, frontier = self, materialise(sources.select("user_id", *start))
-        found = frontier
+        best, is_news = F.min(F.struct("hops", "source")), F.col("is_news")
+        start = {"hops": F.lit(0), "source": F.col("user_id"), "is_news": F.lit(True)}
+        known = materialise(sources.select("user_id").withColumns(start))
+        in_crowds, jumps = self._crowds_and_jumps(known)
         while True:
-            levels = list(islice(graph._levels_beyond(frontier), levels_per_pass))
-            if len(levels) < levels_per_pass:
-                return union_all(found, *levels)
-            *settled, frontier = frontier, *levels
-            pieces = graph._pieces_at(frontier, without=union_all(*settled))
-            is_small = F.col("piece_rows") <= task_rows
-            finished = _search_in_tasks(pieces.where(is_small))
-            found = materialise(union_all(found, *levels, finished))
-            graph = UserGraph(pieces.where(~is_small).select("user_id", "identifier"))
+            news = known.where(is_news)
+            at_crowds = self._join(news, "user_id", in_crowds).groupBy("identifier")
+            by_crowd = self._join(at_crowds.agg(best.alias("best")), "identifier", in_crowds).select(
+                "user_id", (F.col("best.hops") + 1).alias("hops"), "best.source"
+            )
+            by_jump = self._join(news, "user_id", jumps).select(
+                F.col("reaches").alias("user_id"), F.expr("hops + length AS hops"), "source"
+            )
+            so_far = F.min(F.when(is_news.isNotNull(), F.struct("hops", "source")))
+            step = Intermediate(
+                union_all(known, by_crowd, by_jump)
+                .groupBy("user_id")
+                .agg(best.alias("best"), (~best.eqNullSafe(so_far)).alias("is_news"))
+                .select("user_id", "best.*", "is_news"),
+                news=F.count_if(is_news),
+            )
+            known = step.rows
+            if not step.measures["news"]:
+                return known.drop("is_news")
 
     def blend(self, users: DataFrame, tolerance: float = 1e-10) -> DataFrame:
         """Add ``score`` to rows of ``user_id`` and ``own``, to within ``tolerance``.
@@ -112,47 +116,31 @@ class UserGraph:
                     *users.columns, F.coalesce("solved", "own").alias("score")
                 )
 
-    def _levels_beyond(self, frontier: DataFrame) -> Iterator[DataFrame]:
-        """Links go both ways, so what a level reaches is new unless it lies in the last two."""
-        last_two = [frontier]
-        best = F.min(F.struct("hops", "source")).alias("best")
-        while True:
-            offers = self._exchange(last_two[-1], best).select(
-                "user_id", (F.col("best.hops") + 1).alias("hops"), "best.source"
-            )
-            visited = union_all(*last_two).withColumn("visited", F.lit(True))
-            level = Intermediate(
-                union_all(offers, visited)
-                .groupBy("user_id")
-                .agg(best, F.count("visited").alias("visits"))
-                .where(F.col("visits") == 0)
-                .select("user_id", "best.*"),
-                users=F.count("*"),
-            )
-            if not level.measures["users"]:
-                return
-            yield level.rows
-            last_two = [last_two[-1], level.rows]
-
-    def _pieces_at(self, frontier: DataFrame, without: DataFrame) -> DataFrame:
-        """The uses in each component that touches the frontier once some users are taken out."""
-        left = self._join(without, "user_id", "left_anti").select("user_id", "identifier")
-        rest = UserGraph(materialise(left))
-        uses = materialise(rest._join(rest.groups().join(frontier, "user_id", "left"), "user_id"))
-        touched = (
-            uses.groupBy("group")
-            .agg(F.count("*").alias("piece_rows"), F.count("source").alias("sources"))
-            .where(F.col("sources") > 0)
+    def _crowds_and_jumps(self, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The uses of identifiers with three or more users, and jumps for all the other links."""
+        sizes = self._uses.groupBy("identifier").agg(F.count("*").alias("users"))
+        uses, user, other = materialise(self._join(sizes, "identifier")), "user_id", "first_user"
+        in_crowds = uses.where("users > 2").select("user_id", "identifier")
+        pairs = uses.where((F.col("users") == 2) & (F.col(user) != F.col(other)))
+        links = pairs.select(user, other).union(pairs.select(other, user)).distinct()
+        links = materialise(links.toDF("user_id", "reaches"))
+        inside_chains = (
+            union_all(links, in_crowds.select(user), sources.select(user))
+            .groupBy(user)
+            .agg(((F.count("*") == 2) & (F.count("reaches") == 2)).alias("is_inside"))
         )
-        return join_lookup(uses, touched, ["group"], "inner")
+        marked = self._join(inside_chains, "user_id", links)
+        return in_crowds, _from_chain_ends(marked)
 
     def _exchange(self, values: DataFrame, per_identifier: Column) -> DataFrame:
         """Aggregate users' values per identifier, and hand the result to each of its users."""
         gathered = self._join(values, "user_id").groupBy("identifier").agg(per_identifier)
         return self._join(gathered, "identifier")
 
-    def _join(self, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-        return join_skewed(self._uses, table, [key], how, self._hot[key])
+    def _join(self, table: DataFrame, key: str, rows: DataFrame | None = None) -> DataFrame:
+        """Join the uses, or other rows with the same hot keys, to a table with a row per key."""
+        rows = self._uses if rows is None else rows
+        return join_skewed(rows, table, [key], "inner", self._hot[key])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -192,25 +180,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.rows
 
 
-def _search_in_tasks(pieces: DataFrame) -> DataFrame:
-    """Carry the search on through each small piece, and return the users it newly reaches."""
-
-    # Defined here so that it is sent by value, and executors need not have this package.
-    def search(piece: pd.DataFrame) -> pd.DataFrame:
-        users_of, identifiers_of = defaultdict(list), defaultdict(list)
-        for user, identifier in zip(piece.user_id, piece.identifier, strict=True):
-            users_of[identifier].append(user)
-            identifiers_of[user].append(identifier)
-
-        columns = ["user_id", "hops", "source"]
-        # The queue stays ordered by hops and source, so the first to arrive is the best.
-        frontier = piece[columns].dropna().drop_duplicates().sort_values("source")
-        queue, seen = list(frontier.itertuples(index=False, name=None)), set(frontier.user_id)
-        for user, hops, source in queue:
-            for identifier in identifiers_of[user]:
-                new = set(users_of.pop(identifier, ())) - seen
-                seen |= new
-                queue += [(other, hops + 1, source) for other in new]
-        return pd.DataFrame(queue[len(frontier) :], columns=columns)
-
-    return pieces.groupBy("group").applyInPandas(search, "user_id string, hops int, source string")
+def _from_chain_ends(links: DataFrame) -> DataFrame:
+    """Extend each link backwards until it starts from a user who ``is_inside`` no chain.
+
+    Returns jumps from ``user_id`` to whom it ``reaches``, with their ``length``. A jump that starts
+    inside a chain is put behind the one that reaches its start from the other side, which doubles
+    it. Jumps around a ring with no way in never finish, and are left out.
+    """
+    # A jump also names the second user on its way, and the last but one.
+    ends = {"length": F.lit(1), "second": F.col("reaches"), "before": F.col("user_id")}
+    jumps, unfinished = links.withColumns(ends), inf
+    while True:
+        stored = Intermediate(jumps, unfinished=F.count_if("is_inside"))
+        finished = stored.rows.where("NOT is_inside")
+        if stored.measures["unfinished"] in (0, unfinished):
+            return finished.select("user_id", "reaches", "length")
+        unfinished = stored.measures["unfinished"]
+        arriving = stored.rows.select(F.col("reaches").alias("user_id"), F.struct("*").alias("first"))
+        doubled = (
+            stored.rows.where("is_inside")
+            .join(arriving, "user_id")
+            .where("first.before <> second")
+            .select(
+                *("first.user_id", "first.second", "first.is_inside", "before", "reaches"),
+                F.expr("first.length + length AS length"),
+            )
+        )
+        jumps = finished.unionByName(doubled).hint("rebalance")
