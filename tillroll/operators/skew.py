@@ -7,14 +7,18 @@ partitions and not the data. The sample only steers how work is divided, never w
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.workspace import materialise
+
 SAMPLES_PER_SLICE = 16
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 32_768
 MAX_SAMPLED_SHARE = 0.25
 
+_SET_ASIDE = 0.01
+
 
 def slice_count(spark: SparkSession) -> int:
     """Into how many even parts a table is divided. A key with more rows than one part is hot."""
@@ -24,9 +28,17 @@ def slice_count(spark: SparkSession) -> int:
 
 
 def planning_sample(rows: DataFrame) -> list[Row]:
-    """A uniform sample of about `SAMPLES_PER_SLICE` rows per slice."""
+    """A uniform sample of about `SAMPLES_PER_SLICE` rows per slice.
+
+    One pass counts the rows and sets some aside. They are read again only if those are too few.
+    """
     wanted = SAMPLES_PER_SLICE * slice_count(rows.sparkSession)
-    share = min(MAX_SAMPLED_SHARE, wanted / max(rows.count(), 1))
+    counted = Observation()
+    seen = rows.observe(counted, F.count("*").alias("rows"))
+    aside = materialise(seen.sample(fraction=_SET_ASIDE, seed=1))
+    share = min(MAX_SAMPLED_SHARE, wanted / max(counted.get["rows"], 1))
+    if share <= _SET_ASIDE:
+        rows, share = aside, share / _SET_ASIDE
     return rows.sample(fraction=share, seed=0).collect()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.status import is_accepted, is_declined, outcome
 from tillroll.functions.times import MINUTE, shifted
-from tillroll.operators.ordered import Timeline, last_known, previous, running_count, runs, scan
+from tillroll.operators.ordered import last_known, previous, running_count, running_sum, scan
 from tillroll.schemas import CARD
 from tillroll.sources import inputs
 from tillroll.workspace import materialise
@@ -52,20 +52,24 @@ def dead_letter_recovery(
 def decline_streaks(spark: SparkSession, data_dir: str, min_declines: int = 3) -> DataFrame:
     """Each unbroken run of a user's declines, and when the user got through afterwards."""
     payments = _payments_with_user(spark, data_dir).withColumn("declined", is_declined())
-    timeline = Timeline(payments, ["user_id"], _USER_ORDER)
-    streaks = runs(timeline, payments, "declined").where(
-        F.col("declined") & (F.col("run_length") >= min_declines)
-    )
+    time, declined = F.col("record_ts"), F.col("declined")
+    got_through = (~declined).cast("long")
+    # A streak and the payment that ends it have the same number of accepted payments before them.
     streaks = materialise(
-        streaks.select("user_id", *_USER_ORDER, "run_length", "started_at", "next_at")
+        scan(payments, ["user_id"], _USER_ORDER, accepted=running_sum(got_through))
+        .groupBy("user_id", (F.col("accepted") - got_through).alias("accepted_before"))
+        .agg(
+            F.count_if(declined).alias("declines"),
+            F.min(time).alias("started_at"),
+            F.max(F.when(declined, time)).alias("ended_at"),
+            F.max(F.when(~declined, time)).alias("next_accepted_at"),
+        )
+        .where(F.col("declines") >= max(min_declines, 1))
     )
-    return timeline.scan(streaks, streak_no=running_count()).select(
+    return scan(streaks, ["user_id"], ["accepted_before"], streak_no=running_count()).select(
         "user_id",
         F.col("streak_no").cast("int"),
-        F.col("run_length").alias("declines"),
-        "started_at",
-        F.col("record_ts").alias("ended_at"),
-        F.col("next_at").alias("next_accepted_at"),
+        *("declines", "started_at", "ended_at", "next_accepted_at"),
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import MINUTE, period_start, periods_from, shifted
-from tillroll.operators.aggregates import WINDOW_KEY, window_counts
+from tillroll.operators.aggregates import WINDOW_KEY
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.lateness import mark_late
 from tillroll.operators.lookups import LOOK_BACK, TOTAL_AMOUNT, TX_COUNT, calls_to
@@ -27,20 +27,32 @@ def total_amount_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_counts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each count call, one row per recent minute, with its own minute only partly filled."""
     calls = materialise(calls_to(inputs.lookup_requests(spark, data_dir), TX_COUNT))
-    counted = mark_late(accepted(inputs.archive(spark, data_dir))).where(~F.col("is_late"))
     call_minute = period_start("requested_at", MINUTE)
+    asked = calls.select("payment_method", call_minute.alias("window_start"), F.lit(True).alias("asked"))
+    on_time = (
+        mark_late(accepted(inputs.archive(spark, data_dir)))
+        .where(~F.col("is_late"))
+        .withColumn("window_start", period_start("record_ts", MINUTE))
+    )
+    # Only the minutes in which a call was made are kept instant by instant.
+    counted = materialise(
+        join_lookup(on_time, asked.distinct(), WINDOW_KEY)
+        .groupBy(*WINDOW_KEY, F.when(F.col("asked"), F.col("record_ts")).alias("record_ts"))
+        .agg(F.count("*").alias("payments"), F.min("seq").alias("seq"))
+    )
 
     minutes_back = periods_from(shifted(call_minute, -MINUTE), LOOK_BACK // MINUTE, -MINUTE)
     wanted = calls.withColumn("window_start", F.explode(minutes_back)).where(
         F.col("window_start") >= shifted("requested_at", -LOOK_BACK)
     )
-    whole_minutes = join_lookup(wanted, window_counts(counted), WINDOW_KEY, "inner")
+    per_minute = counted.groupBy(*WINDOW_KEY).agg(F.sum("payments").alias("tx_count"))
+    whole_minutes = join_lookup(wanted, per_minute, WINDOW_KEY, "inner")
 
     open_minute = sums_as_of(
         calls.withColumn("window_start", call_minute),
-        counted.withColumn("window_start", period_start("record_ts", MINUTE)),
+        counted.where(F.col("record_ts").isNotNull()),
         WINDOW_KEY,
-        {"tx_count": F.lit(1)},
+        {"tx_count": F.col("payments")},
     ).where(F.col("tx_count") > 0)
 
     columns = ["request_id", *WINDOW_KEY, "tx_count"]

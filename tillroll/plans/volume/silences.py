@@ -2,10 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.times import DAY, MINUTE, period_number, shifted
+from tillroll.functions.times import MINUTE, period_number, shifted
 from tillroll.operators.joins import Lookup
 from tillroll.schemas import CARD, GPAY
 from tillroll.sources import inputs
@@ -17,34 +17,51 @@ def method_silence_gaps(
     spark: SparkSession, data_dir: str, longer_than: timedelta = 5 * MINUTE
 ) -> DataFrame:
     """Each long pause between a method's payments, and the other method's payments within it."""
-    payments = inputs.archive(spark, data_dir)
-    days = F.sequence(period_number("gap_start", DAY), period_number("gap_end", DAY))
-    # A day has room for few gaps, however many payments it holds.
-    gaps = Lookup.of(_gaps(payments, longer_than).withColumn("day", F.explode(days)))
-
-    other = F.when(F.col("payment_method") == CARD, GPAY).otherwise(CARD)
     time = F.col("record_ts")
-    others = payments.select(
-        other.alias("payment_method"), period_number(time, DAY).alias("day"), time
-    )
-    inside = gaps.join(others, ["payment_method", "day"], "inner").where(
+    payments = inputs.archive(spark, data_dir).withColumn("period", period_number(time, longer_than))
+    edges = F.array(*(period_number(end, longer_than) for end in ("gap_start", "gap_end")))
+    # A payment meets at most the gap that starts in its period and the one that ends in it.
+    gaps = Lookup.of(_gaps(payments, longer_than).withColumn("period", F.explode(edges)))
+    others = payments.select(_other_method(), "period", time)
+    at_edges = gaps.join(others, ["payment_method", "period"], "inner").where(
         (time > F.col("gap_start")) & (time < F.col("gap_end"))
     )
     return (
-        inside.unionByName(gaps.rows, allowMissingColumns=True)
+        at_edges.unionByName(gaps.rows, allowMissingColumns=True)
         .groupBy(*_GAP)
-        .agg(F.count(time).alias("other_method_payments"))
+        .agg((F.max("wholly_inside") + F.count(time)).alias("other_method_payments"))
     )
 
 
 def _gaps(payments: DataFrame, longer_than: timedelta) -> DataFrame:
-    """No gap fits inside a period of that length, so each period's first and last time suffice."""
+    """The gaps, with the other method's payments in the periods that lie ``wholly_inside`` them.
+
+    No gap fits inside a period of its least length, so each period's first and last time suffice.
+    """
+
+    def seen_by(name: str) -> Column:
+        own_time = F.when(F.col("payment_method") == name, F.col("record_ts"))
+        return F.struct(
+            F.lit(name).alias("payment_method"),
+            F.min(own_time).alias("gap_end"),
+            F.max(own_time).alias("last_ts"),
+            F.count_if(own_time.isNull()).alias("others"),
+        )
+
     # This window sees one row per period, so it grows with the calendar and not with traffic.
-    periods = Window.partitionBy("payment_method").orderBy("period")
+    periods, so_far = Window.partitionBy("payment_method").orderBy("period"), F.col("others_so_far")
     return (
-        payments.groupBy("payment_method", period_number("record_ts", longer_than).alias("period"))
-        .agg(F.min("record_ts").alias("gap_end"), F.max("record_ts").alias("last_ts"))
+        payments.groupBy("period")
+        .agg(F.array(seen_by(CARD), seen_by(GPAY)).alias("methods"))
+        .select("period", F.inline("methods"))
+        .withColumn("others_so_far", F.sum("others").over(periods))
+        .where(F.col("gap_end").isNotNull())
         .withColumn("gap_start", F.lag("last_ts").over(periods))
+        .withColumn("wholly_inside", so_far - F.col("others") - F.lag(so_far).over(periods))
         .where(F.col("gap_end") > shifted("gap_start", longer_than))
-        .select(*_GAP)
+        .select(*_GAP, "wholly_inside")
     )
+
+
+def _other_method() -> Column:
+    return F.when(F.col("payment_method") == CARD, GPAY).otherwise(CARD).alias("payment_method")
