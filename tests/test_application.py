@@ -1,27 +1,28 @@
 """The payment application from end to end. All payments and broken payloads are made up."""
 
 import json
+import os
+from collections import Counter
 from dataclasses import replace
 from unittest.mock import MagicMock
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.builders import Inbox, at, frame, record, write_tables
-from tests.compare import rows_of, values_of
+from tests.compare import values_of
+from tillroll.functions.times import DAY, HOUR, MINUTE
 from tillroll.plans.feeds.ingest import IngestedFeed, ingest_strictly
 from tillroll.plans.routing.backfill import backfill, daily_contents
 from tillroll.plans.upkeep.consistency import check_outputs
+from tillroll.plans.upkeep.counts import repair_counts
+from tillroll.plans.upkeep.redrive import redrive
 from tillroll.schemas import RAW_FEED
 from tillroll.sources import inputs
-from tillroll.sources.outputs import Outputs
-from tillroll.sources.tables import Table
-from tillroll.sources.topics import TOPIC_RECORD, FolderBroker, KafkaBroker
-from tillroll.streaming.application.brokered import BrokeredApplication
+from tillroll.sources.outputs import FileSinks, Outputs
+from tillroll.sources.tables import MicroBatch, SecondWriter, Table
+from tillroll.streaming.application.counts import ExpireMinutes, KeepMinutes
 from tillroll.streaming.application.handover import seed_from_archive
 from tillroll.streaming.application.payments import PaymentApplication
 
@@ -190,54 +191,6 @@ def test_strict_ingest_writes_up_to_the_halt_and_reports_it(spark, tmp_path, cap
     ]
 
 
-def test_topics_are_consumed_once_and_partitions_interleaved_by_time(spark, tmp_path):
-    broker = FolderBroker(spark, str(tmp_path / "broker"))
-
-    def produce_and_run(*records: tuple[int, int, str, str]) -> Outputs:
-        job = BrokeredApplication(spark, str(tmp_path), broker)
-        feeds = job.feeds()
-        rows = [
-            {
-                "key": f"{partition}/{offset}".encode(),
-                "value": json.dumps({"status": status}).encode(),
-                "partition": partition,
-                "offset": offset,
-                "timestamp": at(time),
-            }
-            for partition, offset, time, status in records
-        ]
-        path = tmp_path / "broker" / "card-transactions" / f"{len(rows)}.parquet"
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TOPIC_RECORD)), path)
-        job.catch_up(*feeds)
-        return job.outputs
-
-    produce_and_run((0, 0, "00:03", "OK"), (0, 1, "00:02", "OK"), (1, 90, "00:01", "OK"))
-    out = produce_and_run((1, 91, "00:09", "FAILED"), (1, 92, "00:03", "OK"))
-
-    counts = values_of(out.counts.read(), "window_start", "tx_count")
-    assert counts == [(at("00:01"), 1), (at("00:03"), 2)]
-    keys = [b"0/0", b"0/1", b"1/90", b"1/92"]
-    assert values_of(broker.produced.read(), "topic", "key") == [
-        ("failed-transactions-dlq", b"1/91"),
-        *(("transactions-card", key) for key in keys),
-        *(("unified-transactions", key) for key in keys),
-    ]
-    assert all(json.loads(row["value"])["amount"] == 0 for row in rows_of(broker.produced.read()))
-
-
-def test_kafka_is_read_from_the_start_with_the_callers_options():
-    spark = MagicMock(**{"sparkContext.defaultParallelism": 64})
-    KafkaBroker(spark, "broker.example:9092", {"maxOffsetsPerTrigger": "5"}).subscribe("payments")
-    spark.readStream.format.assert_called_once_with("kafka")
-    assert spark.readStream.format().options.call_args.kwargs == {
-        "kafka.bootstrap.servers": "broker.example:9092",
-        "subscribe": "payments",
-        "startingOffsets": "earliest",
-        "minPartitions": "64",
-        "maxOffsetsPerTrigger": "5",
-    }
-
-
 def test_progress_reports_count_received_bad_and_declined_records(spark, tmp_path, card, gpay):
     card.drop(record(), record(status="FAILED"), record(status="FAILED", amount=None))
     query = PaymentApplication(spark, str(tmp_path)).start(card.stream, gpay.drop(record()))
@@ -262,3 +215,113 @@ def test_the_cross_check_names_each_way_in_which_outputs_disagree(spark, tmp_pat
         ("CARD", ["method_sink_differs", "total_differs", "counted_too_many"]),
         ("GPAY", ["misrouted"]),
     ]
+
+
+def test_a_file_with_an_old_date_is_still_read(spark, run, card):
+    card.stream = inputs.stream_folder(spark, str(card.folder), RAW_FEED)
+    card.drop(record(amount=100))
+    run()
+    card.drop(record(amount=50))
+    restored = card.folder / "1-2.parquet"
+    os.utime(restored, (0, restored.stat().st_mtime - (30 * DAY).total_seconds()))
+    assert values_of(run().totals.read()) == [("CARD", 150.0)]
+
+
+def test_a_batch_that_goes_back_in_seq_stops_the_job_before_any_write(run, card, gpay):
+    card.drop({**record(), "seq": 10}, {**record(), "seq": 30})
+    run()
+    gpay.drop({**record(), "seq": 5})
+    commits = [table.latest() for table in run().tables()]
+    card.drop({**record(), "seq": 20}, {**record(), "seq": 40})
+    out = Outputs.under(card.stream.sparkSession, str(card.folder.parent))
+    with pytest.raises(StreamingQueryException, match="OutOfOrder.*seq 20 of the CARD feed"):
+        run()
+    assert [table.latest() for table in out.tables()] == commits
+
+
+def test_a_backfill_over_a_stream_needs_a_reset_and_then_loses_nothing(spark, tmp_path, run, card):
+    archives = inputs.archive_paths(write_tables(tmp_path / "data", card_transactions=[{}]))
+    card.drop(record(amount=100), {"payload": "{"})
+    out, earlier_job = run(), PaymentApplication(spark, str(tmp_path))
+    with pytest.raises(SecondWriter):
+        backfill(spark, *archives, out)
+    assert values_of(out.totals.read()) == [("CARD", 100.0)]
+
+    backfill(spark, *archives, out, reset=True)
+    with pytest.raises(SecondWriter, match="reset"):
+        earlier_job.write(None, MicroBatch("still running", 1))
+    card.drop(record(amount=10))
+    out = run()
+    assert values_of(out.totals.read()) == [("CARD", 111.0)]
+    assert (out.sinks.read("unified").count(), out.rejects.read().count()) == (3, 1)
+
+
+def test_fifty_batches_keep_every_row_in_few_folders_per_day(spark, tmp_path):
+    sinks = FileSinks(spark, str(tmp_path), "parquet", max_writes=5)
+    payments = frame(spark, [{"record_ts": at("00:00", day=1 + n % 2)} for n in range(100)])
+    for number in range(50):
+        batch = payments.where(F.col("seq").between(2 * number, 2 * number + 1)).coalesce(1)
+        sinks.append(batch, MicroBatch("stream", number))
+        per_day = Counter(folder.partition("/")[2] for folder in sinks.table.latest().folders)
+        assert max(per_day.values()) < 10
+    assert values_of(sinks.read("card"), "seq") == [(n,) for n in range(100)]
+
+
+def test_batches_do_not_read_the_counts_unless_they_were_repaired(spark, run, card, monkeypatch):
+    reads, read = [], Table.read
+    monkeypatch.setattr(Table, "read", lambda t, *a, **k: reads.append(t.path) or read(t, *a, **k))
+    for _ in range(2):
+        card.drop(record())
+        counts = run().counts
+    assert counts.path not in reads
+
+    repair_counts(counts.as_sole_writer(), frame(spark, [{}] * 5))
+    card.drop(record())
+    assert values_of(run().counts.read(), "tx_count") == [(6,)]
+
+
+def test_the_running_job_folds_its_own_counts(run, card):
+    for times in (["00:10", "00:20"], ["05:00"], ["05:00:30", "00:30"]):
+        card.drop(*map(record, times))
+        out = run(counting=KeepMinutes(fold_after=HOUR))
+    assert values_of(out.counts.read().drop("payment_method")) == [
+        (at("00:00"), at("01:00"), 2),
+        (at("05:00"), at("05:01"), 2),
+    ]
+
+
+def test_minutes_expire_once_even_if_the_job_dies_in_between(spark, tmp_path, run, card, monkeypatch):
+    out, history = Outputs.under(spark, str(tmp_path), "counts"), Table(spark, f"{tmp_path}/history")
+
+    def stored_after(*times: str) -> list[list[tuple]]:
+        card.drop(*map(record, times))
+        run(outputs=out, counting=ExpireMinutes(history, 10 * MINUTE))
+        return [values_of(t.read(), "window_start", "tx_count") for t in (history, out.counts)]
+
+    assert stored_after("00:00", "00:10") == [[], [(at("00:00"), 1), (at("00:10"), 1)]]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "replace", MagicMock(side_effect=OSError))
+        stored_after("00:10:01")
+    assert stored_after("00:00:30") == [[(at("00:00"), 1)], [(at("00:10"), 2)]]
+
+
+def test_an_interrupted_redrive_adds_nothing_twice(spark, tmp_path, run, card, monkeypatch):
+    card.drop(record("00:01", amount=1), record("00:00", amount=10, timestamp="?"), {"payload": "{"})
+    run()
+    out = Outputs.under(spark, str(tmp_path), sole_writer=True)
+    recovered = Table(spark, f"{tmp_path}/recovered")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "upsert", MagicMock(side_effect=OSError))
+        redrive(out, recovered)
+
+    card.drop(record("00:01", amount=100, timestamp="?"))
+    run()
+    for _ in range(2):
+        redrive(out, recovered)
+    card.drop(record("00:01", amount=1000))
+    out = run()
+    assert values_of(out.totals.read()) == [("CARD", 1111.0)]
+    assert values_of(out.counts.read(), "window_start", "tx_count") == [(at("00:01"), 3)]
+    assert values_of(out.sinks.read("card"), "seq") == [(0,), (1,), (3,), (4,)]
+    assert values_of(recovered.read(), "seq") == [(1,), (3,)]
+    assert values_of(out.rejects.read(), "payload", "reason") == [("{", "not_object")]

@@ -41,19 +41,22 @@ def test_a_deployment_from_backfill_to_upkeep(spark, tmp_path, run, data):
     card, gpay = (Inbox(spark, tmp_path / name, RAW_FEED) for name in ("card", "gpay"))
     card.drop(record("00:05:30", amount=200))
     limit = ("--source-option", "maxFilesPerTrigger", "1")
-    run("stream", "--card", card.folder, "--gpay", gpay.folder, *folder, *limit)
+    run("stream", "--card", card.folder, "--gpay", gpay.folder, *folder, *limit, "--fold-after", "24")
 
     assert run("total-amount", "card", *folder) == '{"method":"CARD","totalAmount":1700.0}\n'
-    run("repair-counts", *folder, "--data-dir", data)
-    run("fold-counts", *folder)
+    with pytest.raises(SystemExit, match="must be stopped"):
+        run("compact", tmp_path / "out" / "sinks")
+    run("repair-counts", *folder, "--data-dir", data, "--stopped")
+    for command in ("fold-counts", "redrive", "erase-inactive"):
+        run(command, *folder, "--stopped")
     assert json.loads(run("tx-count", "Card", *folder, "--now", "2024-01-01T00:10")) == {
         "method": "CARD",
         "windows": {"2024-01-01T00:00:00Z": 1, "2024-01-01T00:05:00Z": 2},
     }
-    assert len(run("compact", tmp_path / "out" / "sinks").splitlines()) == 4
+    assert len(run("compact", tmp_path / "out" / "sinks", "--stopped").splitlines()) == 4
 
     assert json.loads(run("check", *folder))["problems"] == []
-    totals = Table.open(spark, str(tmp_path / "out" / "totals"))
+    totals = Table.open(spark, str(tmp_path / "out" / "totals")).as_sole_writer()
     totals.append(totals.read())
     with pytest.raises(SystemExit, match="disagree"):
         run("check", *folder)
@@ -85,3 +88,5 @@ def test_every_follower_runs_on_the_raw_feeds(spark, tmp_path, run, settings, na
     gpay.drop(record("01:01", userId="u"))
     run("follow", name, "--card", card.folder, "--gpay", gpay.folder, "--folder", tmp_path)
     assert not Table.open(spark, str(tmp_path / "table")).read().isEmpty()
+    rejects = Table.open(spark, str(tmp_path / "rejects")).read()
+    assert values_of(rejects, "payment_method", "seq", "reason") == [("CARD", 6, "empty")]

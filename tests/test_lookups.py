@@ -3,21 +3,20 @@
 import json
 from collections import Counter
 from datetime import UTC, datetime, timedelta
+from math import inf
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import Inbox, at, frame
+from tests.builders import Inbox, at, frame, record
 from tests.compare import rows_of, sql_rows, values_of
 from tillroll.operators.aggregates import method_totals, window_counts
 from tillroll.plans.lookups.current import total_amount, tx_count
-from tillroll.schemas import LOOKUP_REQUESTS
-from tillroll.sources import inputs
-from tillroll.sources.marks import seq_ranges
+from tillroll.schemas import LOOKUP_REQUESTS, RAW_FEED
 from tillroll.sources.outputs import Outputs
-from tillroll.sources.tables import TableNotReady
+from tillroll.sources.tables import Table, TableNotReady
 from tillroll.streaming.application.live_lookups import LiveLookups, stream_live_lookups
-from tillroll.streaming.replay import MIN_DELIVERIES
+from tillroll.streaming.application.payments import PaymentApplication
 
 
 @pytest.fixture(scope="module")
@@ -73,18 +72,38 @@ def test_live_answers_say_not_ready_until_the_table_exists(spark, tmp_path):
     assert answers == [(1, "not_ready", None), (2, "ok", 5.0)]
 
 
+def test_a_request_is_answered_while_a_batch_of_payments_is_half_written(spark, tmp_path):
+    card, gpay = (Inbox(spark, tmp_path / name, RAW_FEED) for name in ("card", "gpay"))
+    requests = Inbox(spark, tmp_path / "requests", LOOKUP_REQUESTS)
+    answerer = LiveLookups(spark, f"{tmp_path}/answerer", Outputs.under(spark, str(tmp_path)))
+    call = {"endpoint": "total-amount", "requested_method": "card", "requested_at": at("00:00")}
+
+    class AskedBeforeEachCommit(Table):
+        def stage(self, rows):
+            written = super().stage(rows)
+            answerer.catch_up(requests.drop({"request_id": self.latest().version, **call}))
+            return written
+
+    out = Outputs(totals=AskedBeforeEachCommit(spark, f"{tmp_path}/totals"))
+    for amount in (5, 7):
+        PaymentApplication(spark, str(tmp_path), out).catch_up(card.drop(record(amount=amount)), gpay.stream)
+    answerer.catch_up(requests.drop({"request_id": 2, **call}))
+    assert values_of(answerer.answers.read(), "request_id", "total_amount") == [(0, None), (1, 5), (2, 12)]
+
+
 def test_each_live_answer_is_exact_for_the_payments_processed_by_then(spark, awkward_dir):
     answers = rows_of(stream_live_lookups(spark, awkward_dir))
-    last_seqs = seq_ranges([inputs.archive(spark, awkward_dir)], MIN_DELIVERIES)
+    days = sql_rows("SELECT record_ts::DATE AS day, min(seq) AS seq FROM payments GROUP BY 1", awkward_dir)
     payments = sql_rows("SELECT * FROM accepted ORDER BY window_start", awkward_dir)
     calls = sql_rows("SELECT * FROM calls WHERE endpoint = lower(endpoint)", awkward_dir, "calls")
 
     assert sorted(row["request_id"] for row in answers) == sorted(c["request_id"] for c in calls)
-    assert {row["payment_batch"] for row in answers} == set(range(MIN_DELIVERIES))
+    assert len({row["payment_batch"] for row in answers}) >= 3
     for answer in answers:
-        now, last_seq = answer["requested_at"], last_seqs[answer["payment_batch"]]
+        now = answer["requested_at"]
+        next_day = min((row["seq"] for row in days if row["day"] > now.date()), default=inf)
         own = [row for row in payments if row["payment_method"] == answer["payment_method"]]
-        seen = [row for row in own if row["seq"] <= last_seq]
+        seen = [row for row in own if row["seq"] < next_day]
         if answer["endpoint"] == "total-amount":
             assert answer["total_amount"] == pytest.approx(sum(row["amount"] for row in seen))
         else:

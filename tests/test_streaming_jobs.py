@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import Inbox, at
 from tests.compare import assert_matches_sql, sql_rows, values_of
 from tillroll.schemas import UNIFIED_PAYMENTS
+from tillroll.sources.tables import Table
 from tillroll.sql import statement
 from tillroll.streaming.job import StreamJob
 from tillroll.streaming.replay import archived_payments, replay
@@ -77,8 +78,9 @@ def test_resends_are_dropped_and_status_updates_pass(deliver):
     deliver(ResendFilter, payment("00:00", None), payment("00:00", None), no_id, crash=True)
     job = deliver(ResendFilter, payment("00:01", None), payment("00:01", "FAILED"), no_id)
     assert values_of(job.table.read(), "seq") == [(0,), (2,), (4,), (5,)]
-    job = deliver(ResendFilter, payment("00:02", "FAILED", seq=-2), payment("00:02", seq=-1))
-    assert values_of(job.table.read().where("seq < 0"), "seq") == [(-1,)]
+    with pytest.raises(StreamingQueryException, match="OutOfOrder"):
+        deliver(ResendFilter, payment("00:02", "FAILED", seq=-2), payment("00:02", seq=-1))
+    assert job.table.read().count() == 4
 
 
 def test_a_timeout_is_raised_after_the_deadline_and_withdrawn_by_a_late_outcome(deliver):
@@ -216,3 +218,27 @@ def test_a_batch_with_several_uses_is_computed_once(spark, deliver, job_type):
     deliver(job_type, payment("00:00", "PENDING"))
     deliver(Tallied, payment("00:20", "FAILED"), payment("09:00", payment_method="GPAY"))
     assert evaluations.value == 2
+
+
+@pytest.mark.parametrize("job_type", [SlidingTotals, UserTotals])
+def test_an_amount_beyond_cents_is_set_aside_and_the_stream_goes_on(deliver, job_type):
+    deliver(job_type, payment("00:00", amount=1e40), payment("00:00", amount=1.0), crash=True)
+    job = deliver(job_type, payment("00:00", amount=2.0), payment("00:00", "FAILED", amount=1e40))
+    assert set(values_of(job.table.read(), "total_amount")) == {(3,)}
+    assert values_of(job.rejects.read(), "amount", "reason") == [(1e40, "amount_too_large")]
+
+
+@pytest.mark.parametrize("job_type", [CardToGpayFallback, UserSessions, VelocityAlerts])
+def test_a_row_that_is_two_days_late_reads_nothing_of_the_hours_between(deliver, job_type, monkeypatch):
+    times = [at("00:30") + timedelta(hours=hours) for hours in range(0, 49, 4)]
+    deliver(job_type, *(payment("00:00", "FAILED", record_ts=time) for time in times))
+    sizes, read = [], Table.read
+
+    def measured(table: Table, *arguments, **options):
+        rows = read(table, *arguments, **options)
+        sizes.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(Table, "read", measured)
+    deliver(job_type, *(payment("00:00", "FAILED", record_ts=times[i]) for i in (0, -1)))
+    assert sizes == [2]

@@ -1,6 +1,8 @@
 """Committed tables: atomic, idempotent, and never harmed by a crash."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import values_of
 from tillroll.sources.files import Folder
-from tillroll.sources.tables import DELETED, MicroBatch, Table, TableNotReady
+from tillroll.sources.tables import DELETED, MicroBatch, SecondWriter, Table, TableNotReady
 
 
 @pytest.fixture
@@ -45,7 +47,7 @@ def test_upserts_change_delete_and_revive_keys(spark, tmp_path, rows):
 def test_a_batch_is_taken_once_and_only_from_one_stream(spark, tmp_path, rows):
     Table(spark, str(tmp_path)).append(rows(a=1), MicroBatch("one", 0))
     table = Table(spark, str(tmp_path))
-    table.compact()
+    table.as_sole_writer().compact()
     table.append(rows(a=1), MicroBatch("one", 0))
     assert table.read().count() == 1
     with pytest.raises(RuntimeError, match="another checkpoint"):
@@ -82,10 +84,11 @@ def test_compaction_merges_new_files_and_leaves_the_rest(spark, tmp_path, rows):
 
 def test_a_keyed_table_compacts_itself(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path), key=["key"], max_writes=3)
-    for value in range(7):
-        table.upsert(rows(a=value, gone=None if value else 0))
+    for value in range(13):
+        table.upsert(rows(a=value, gone=None if value > 3 else 0))
+        assert len(table.latest().folders) < 6
     assert len(table.latest().folders) == 2
-    assert values_of(Table.open(spark, str(tmp_path)).read()) == [("a", 6)]
+    assert values_of(Table.open(spark, str(tmp_path)).read()) == [("a", 12)]
 
 
 def test_small_changes_are_merged_without_rewriting_the_bulk(spark, tmp_path, rows):
@@ -97,12 +100,12 @@ def test_small_changes_are_merged_without_rewriting_the_bulk(spark, tmp_path, ro
         table.upsert(rows(k1=None, k2=value))
         table.upsert(rows(k2=10 * value))
         table.compact()
-        assert bulk in table.latest().folders and len(table.latest().folders) == 2
+        assert bulk in table.latest().folders and len(table.latest().folders) == 1 + value
         assert values_of(table.read().where("key IN ('k1', 'k2')")) == [("k2", 10 * value)]
     assert table.read().count() == 49_999
 
 
-def test_an_upsert_during_compaction_survives(spark, tmp_path, rows):
+def test_a_compaction_that_was_overtaken_is_refused_and_loses_nothing(spark, tmp_path, rows):
     writer = Table(spark, str(tmp_path), key=["key"])
     writer.upsert(rows(a=1, b=1))
 
@@ -111,22 +114,34 @@ def test_an_upsert_during_compaction_survives(spark, tmp_path, rows):
             writer.upsert(rows(a=2))
             return super().read(commit)
 
-    Overtaken.open(spark, str(tmp_path)).compact()
+    with pytest.raises(SecondWriter):
+        Overtaken.open(spark, str(tmp_path)).compact()
     assert values_of(writer.read()) == [("a", 2), ("b", 1)]
 
 
-def test_a_commit_whose_number_is_taken_starts_over(spark, tmp_path, rows, monkeypatch):
-    publish_text = Folder.publish_text
+def test_a_streams_table_refuses_every_other_writer(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path))
+    table.append(rows(a=1), MicroBatch("stream", 0))
+    for change in (table.append, table.replace, table.replace_partitions, lambda _: table.compact()):
+        with pytest.raises(SecondWriter, match="must be stopped"):
+            change(rows(b=2))
+    assert table.latest().version == 1 and not table.unused_folders()
 
-    def after_a_rival(*arguments):
-        monkeypatch.undo()
-        Table(spark, str(tmp_path)).append(rows(rival=1))
-        publish_text(*arguments)
 
-    table = Table(spark, str(tmp_path))
-    monkeypatch.setattr(Folder, "publish_text", after_a_rival)
-    table.append(rows(own=1))
-    assert values_of(table.read()) == [("own", 1), ("rival", 1)]
+def test_of_two_racing_commits_exactly_the_one_that_is_kept_succeeds(spark, tmp_path):
+    folder, together = Folder(spark, str(tmp_path)), Barrier(2)
+
+    def publish(name: str, text: str) -> str | None:
+        together.wait()
+        try:
+            folder.publish_text(name, text)
+        except FileExistsError:
+            return None
+        return text
+
+    with ThreadPoolExecutor(2) as threads:
+        for name in map(str, range(200)):
+            assert set(threads.map(publish, [name, name], "ab")) == {folder.read_text(name), None}
 
 
 def test_replacing_keeps_other_partitions_and_removes_no_file(spark, tmp_path, rows):
@@ -140,12 +155,12 @@ def test_replacing_keeps_other_partitions_and_removes_no_file(spark, tmp_path, r
     assert all(path.exists() for path in files)
 
 
-def test_a_range_of_partitions_is_read_alone(spark, tmp_path, rows):
+def test_some_partitions_are_read_alone(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path), partition_by=["key"])
     table.append(rows(a=1, b=2, c=3, d=4))
-    middle = table.read_between("b", "c")
-    assert values_of(middle) == [("b", 2), ("c", 3)]
-    assert len(middle.inputFiles()) == 2
+    chosen = table.read_partitions({"key=b", "key=d", "key=z"})
+    assert values_of(chosen) == [("b", 2), ("d", 4)]
+    assert len(chosen.inputFiles()) == 2
 
 
 def test_a_table_refuses_another_layout(spark, tmp_path, rows):

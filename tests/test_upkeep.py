@@ -12,6 +12,7 @@ from tillroll.plans.accounts.statements import write_statements
 from tillroll.plans.quality.checks import validate
 from tillroll.plans.transactions.imports import TransactionStates
 from tillroll.plans.upkeep.counts import repair_counts, retain_minutes
+from tillroll.plans.upkeep.erasure import erase_inactive_users
 from tillroll.plans.upkeep.sinks import compact_sinks
 from tillroll.sources.files import Folder
 from tillroll.sources.outputs import FileSinks, counts_table
@@ -102,3 +103,29 @@ def test_compacted_sinks_keep_repeats_and_ignore_an_unfinished_batch(spark, tmp_
         assert values_of(totals, "payments", "transaction_ids") == [(2, 0), (2, 1)]
     assert values_of(sinks.read()) == before
     assert len(sinks.table.read().inputFiles()) == 4
+
+
+@pytest.mark.parametrize("file_format", ["json", "parquet"])
+def test_erasure_leaves_no_copy_in_any_file_and_keeps_the_money(spark, tmp_path, file_format):
+    users = {"gone": at("00:00"), "just active": at("00:00:01"), "new": at("00:00:01", day=8)}
+    rows = [{"user_id": u, "payment_reference": u, "record_ts": t} for u, t in users.items()]
+    sinks = FileSinks(spark, str(tmp_path), file_format)
+    sinks.append(frame(spark, rows))
+    assert erase_inactive_users(sinks) == []
+    erased = sinks.table.latest()
+    assert erase_inactive_users(sinks) == [] and sinks.table.latest() == erased
+
+    assert values_of(sinks.read("card"), "user_id", "payment_reference", "amount") == [
+        (None, None, 1.0),
+        ("just active", "just active", 1.0),
+        ("new", "new", 1.0),
+    ]
+    files = [str(path) for path in tmp_path.rglob("part-*")]
+    assert "gone" not in str(spark.read.format(file_format).load(files).collect())
+
+
+def test_erasure_names_but_never_removes_the_files_of_an_earlier_run(spark, tmp_path):
+    rows = [{"user_id": "gone", "status": "FAILED"}, {"record_ts": at("00:00", 9), "status": "FAILED"}]
+    FileSinks(spark, str(tmp_path)).append(frame(spark, rows))
+    earlier = sorted(str(path) for path in tmp_path.glob("write_id=*/*/*"))
+    assert erase_inactive_users(FileSinks(spark, str(tmp_path))) == earlier

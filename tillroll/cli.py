@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,18 +13,21 @@ from pyspark.sql import functions as F
 
 from tillroll import catalog
 from tillroll.operators.routing import accepted
-from tillroll.operators.unify import payments_of_feeds
+from tillroll.operators.unify import decode_each
 from tillroll.plans.lookups.current import total_amount, tx_count
 from tillroll.plans.routing.backfill import backfill
 from tillroll.plans.upkeep.consistency import check_outputs
 from tillroll.plans.upkeep.counts import repair_counts, retain_minutes
+from tillroll.plans.upkeep.erasure import erase_inactive_users
+from tillroll.plans.upkeep.redrive import redrive
 from tillroll.schemas import RAW_FEED
 from tillroll.session import build_session
 from tillroll.sources import inputs
 from tillroll.sources.outputs import Outputs
-from tillroll.sources.tables import Table, TableNotReady
+from tillroll.sources.tables import SecondWriter, Table, TableNotReady
 from tillroll.sources.topics import KafkaBroker
 from tillroll.streaming.application.brokered import BrokeredApplication
+from tillroll.streaming.application.counts import ExpireMinutes, KeepMinutes
 from tillroll.streaming.application.handover import seed_from_archive
 from tillroll.streaming.application.payments import PaymentApplication
 from tillroll.workspace import scratch_space
@@ -43,6 +46,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except TableNotReady as error:
         print(json.dumps({"error": f"Table not ready: {error}"}))
         return NOT_READY
+    except SecondWriter as error:
+        raise SystemExit(f"{error}. See the command's --help for how to say that it is.") from None
     return 0
 
 
@@ -52,14 +57,18 @@ def _stream(options: argparse.Namespace) -> None:
     outputs = Outputs.under(spark, options.folder, sink_format=options.sink_format)
     if options.seed_from:
         seed_from_archive(outputs, inputs.archive(spark, options.seed_from))
-    job = PaymentApplication(spark, options.folder, outputs, options.strict)
+    counting = KeepMinutes(options.fold_after)
+    if options.expire_after:
+        history = Table(spark, f"{options.folder}/history-{outputs.generation()}".rstrip("-"))
+        counting = ExpireMinutes(history, options.expire_after)
+    job = PaymentApplication(spark, options.folder, outputs, options.strict, counting)
     job.start(*_feeds(options), every=options.every).awaitTermination()
 
 
 def _follow(options: argparse.Namespace) -> None:
     """Keep a table of sessions, alerts, totals or states current from the raw feeds."""
     job = catalog.FOLLOWERS[options.follower](build_session(), options.folder)
-    job.start(*payments_of_feeds(*_feeds(options)), every=options.every).awaitTermination()
+    job.start(*decode_each(*_feeds(options)), every=options.every).awaitTermination()
 
 
 def _kafka(options: argparse.Namespace) -> None:
@@ -74,7 +83,7 @@ def _backfill(options: argparse.Namespace) -> None:
     """Rebuild the sinks, totals and counts from the two archives."""
     spark = build_session()
     outputs = Outputs.under(spark, options.folder, sink_format=options.sink_format)
-    backfill(spark, options.card, options.gpay, outputs)
+    backfill(spark, options.card, options.gpay, outputs, options.reset)
 
 
 def _total_amount(options: argparse.Namespace) -> None:
@@ -98,10 +107,19 @@ def _fold_counts(options: argparse.Namespace) -> None:
     retain_minutes(_outputs(options).counts)
 
 
+def _redrive(options: argparse.Namespace) -> None:
+    """Recover the quarantined payments whose only fault is an unreadable time."""
+    redrive(_outputs(options), Table(build_session(), f"{options.folder}/recovered"))
+
+
+def _erase_inactive(options: argparse.Namespace) -> None:
+    """Erase inactive users from the sinks, and print the old folders that must then be removed."""
+    print(*erase_inactive_users(_outputs(options).sinks, options.inactive_for), sep="\n")
+
+
 def _check(options: argparse.Namespace) -> None:
     """Print what the sinks, totals and counts hold per method, and fail if they disagree."""
-    outputs = Outputs.under(build_session(), options.folder, sink_format=options.sink_format)
-    methods = sorted(check_outputs(outputs).collect())
+    methods = sorted(check_outputs(_outputs(options)).collect())
     for method in methods:
         print(json.dumps(method.asDict()))
     if any(method.problems for method in methods):
@@ -111,7 +129,7 @@ def _check(options: argparse.Namespace) -> None:
 def _compact(options: argparse.Namespace) -> None:
     """Compact a table, and print the folders that it no longer uses."""
     table = Table.open(build_session(), options.table)
-    table.compact()
+    (table.as_sole_writer() if options.stopped else table).compact()
     print(*table.unused_folders(), sep="\n")
 
 
@@ -139,6 +157,7 @@ def _run(options: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__)
+    parser.set_defaults(sink_format="json", stopped=False)
     commands = parser.add_subparsers(required=True, metavar="command")
     arguments = {
         "method": dict(help="a payment method, in any case"),
@@ -160,6 +179,11 @@ def _parser() -> argparse.ArgumentParser:
             metavar=("NAME", "VALUE"),
             help="an option of the streaming source, such as maxBytesPerTrigger",
         ),
+        "--fold-after": _length("hours", "fold minutes that are this old into hours"),
+        "--expire-after": _length("minutes", "move minutes that are this old to a history instead"),
+        "--inactive-for": _length("days", "how long ago their last payment was") | {"default": "7"},
+        "--stopped": dict(action="store_true", help="the stream that fills the table is stopped"),
+        "--reset": dict(action="store_true", help="drop what a stopped stream has written"),
         "--seed-from": dict(metavar="DATA_DIR", help="start the tables from this archive"),
         "--now": dict(type=_instant, help="an ISO time to use instead of the wall clock"),
         "--keep-in": dict(metavar="FOLDER", help="where a job that stores tables keeps them"),
@@ -175,21 +199,27 @@ def _parser() -> argparse.ArgumentParser:
 
     files = ("--card", "--gpay", "--folder", "--sink-format")
     streaming = ("--every", "--strict", "--source-option")
-    add(_stream, *files, *streaming, "--seed-from")
+    add(_stream, *files, *streaming, "--seed-from", "--fold-after", "--expire-after")
     add(_follow, "follower", "--card", "--gpay", "--folder", "--every", "--source-option")
     add(_kafka, "--bootstrap-servers", "--folder", *streaming)
-    add(_backfill, *files)
+    add(_backfill, *files, "--reset")
     add(_total_amount, "method", "--folder")
     add(_tx_count, "method", "--folder", "--now")
-    add(_repair_counts, "--folder", "--data-dir")
-    add(_fold_counts, "--folder")
+    add(_repair_counts, "--folder", "--data-dir", "--stopped")
+    add(_fold_counts, "--folder", "--stopped")
+    add(_redrive, "--folder", "--sink-format", "--stopped")
+    add(_erase_inactive, "--folder", "--sink-format", "--stopped", "--inactive-for")
     add(_check, "--folder", "--sink-format")
-    add(_compact, "table")
+    add(_compact, "table", "--stopped")
     add(_jobs)
     add(_run, "job", "--data-dir", "--keep-in", "--output")
     return parser
 
 
+def _length(unit: str, meaning: str) -> dict:
+    return dict(type=lambda text: timedelta(**{unit: float(text)}), metavar=unit.upper(), help=meaning)
+
+
 def _instant(text: str) -> datetime:
     time = datetime.fromisoformat(text)
     return time if time.tzinfo else time.replace(tzinfo=UTC)
@@ -203,7 +233,8 @@ def _feeds(options: argparse.Namespace) -> list[DataFrame]:
 
 
 def _outputs(options: argparse.Namespace) -> Outputs:
-    return Outputs.under(build_session(), options.folder, "totals", "counts")
+    layout = {"sink_format": options.sink_format, "sole_writer": options.stopped}
+    return Outputs.under(build_session(), options.folder, **layout)
 
 
 def _print_answer(answer: DataFrame) -> None:

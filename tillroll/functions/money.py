@@ -3,8 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillroll.functions.status import is_accepted
+
 MONEY = "decimal(38,2)"
 
+# A million amounts of this size still add up to less than MONEY can hold.
+_LARGEST_COUNTABLE = 1e30
+
 _DECIMAL_NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
@@ -13,6 +18,11 @@ def cents(amount: str = "amount") -> Column:
     return F.col(amount).cast(MONEY)
 
 
+def uncountable_reason() -> Column:
+    """``amount_too_large`` for an accepted payment that cannot be summed in cents, else null."""
+    return F.when(is_accepted() & (F.abs("amount") >= _LARGEST_COUNTABLE), "amount_too_large")
+
+
 def sum_where(condition: Column, amount: Column) -> Column:
     """Aggregate: the sum of ``amount`` over the rows that meet ``condition``, 0 if none do."""
     return F.sum(F.when(condition, amount).otherwise(0))

@@ -83,6 +83,11 @@ class DeclineModel:
         self._users = Lookup(users.read(commit), commit.progress["size"])
         self._regression = LogisticRegressionModel.load(f"{path}/{commit.progress['regression']}")
 
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        """Whether a complete model lies at ``path``."""
+        return Table(spark, f"{path}/users").is_ready()
+
     def score(self, attempts: DataFrame) -> DataFrame:
         """Add ``decline_probability``, which never looks at the status, and ``declined``."""
         features = _features(F.col("seen"), F.col("seen_declined"))

@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.codec import decode, readable
+from tillroll.operators.codec import decode
 from tillroll.schemas import CARD, FEED_FIELDS, GPAY, UNIFIED_COLUMNS, UNIFIED_FIELDS
 
 # Each method's own columns that become the payment reference and the payment detail.
@@ -40,9 +40,9 @@ def decode_outcomes(card_feed: DataFrame, gpay_feed: DataFrame) -> DataFrame:
     return decode(by_method(card_feed, gpay_feed), UNIFIED_FIELDS, only=["status"])
 
 
-def payments_of_feeds(card_feed: DataFrame, gpay_feed: DataFrame) -> list[DataFrame]:
-    """The readable records of the card feed and of the GPay feed, each in unified form."""
-    return [readable(_decode_feed(card_feed, CARD)), readable(_decode_feed(gpay_feed, GPAY))]
+def decode_each(card_feed: DataFrame, gpay_feed: DataFrame) -> list[DataFrame]:
+    """Like `decode_and_unify`, but with the two feeds kept apart."""
+    return [_decode_feed(card_feed, CARD), _decode_feed(gpay_feed, GPAY)]
 
 
 def by_method(card: DataFrame, gpay: DataFrame) -> DataFrame:

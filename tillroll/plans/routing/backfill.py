@@ -1,5 +1,10 @@
 """The whole payment application as one batch over the archive."""
 
+import uuid
+from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,27 +15,48 @@ from tillroll.operators.routing import accepted
 from tillroll.operators.unify import unify, union_all
 from tillroll.schemas import CARD_PAYMENTS, GPAY_PAYMENTS
 from tillroll.sources import inputs
-from tillroll.sources.outputs import Outputs
+from tillroll.sources.outputs import GENERATION, Outputs
+from tillroll.sources.tables import Table
 from tillroll.workspace import run_folder, scratch_space, side_by_side
 
 
-def backfill(spark: SparkSession, card_path: str, gpay_path: str, outputs: Outputs) -> None:
+def backfill(
+    spark: SparkSession, card_path: str, gpay_path: str, outputs: Outputs, reset: bool = False
+) -> None:
     """Rebuild the sinks, totals and counts from two archives, replacing what they held.
 
     Both archives are checked against their schemas before anything is written. Each output scans
     only the Parquet columns it needs, which costs less than caching the archive would.
+
+    Args:
+        reset: also replace outputs that a stream has filled, which must be stopped. It will then
+            start with a new checkpoint and read its feeds from the beginning.
+
+    Raises:
+        SecondWriter: if a stream has filled an output and no reset was asked for.
     """
     payments = unify(
         inputs.read_checked(spark, card_path, CARD_PAYMENTS),
         inputs.read_checked(spark, gpay_path, GPAY_PAYMENTS),
     )
-    rebuilds = [
-        (outputs.sinks, lambda: outputs.sinks.replace(payments)),
-        (outputs.totals, lambda: outputs.totals.replace(method_totals(accepted(payments)))),
-        (outputs.counts, lambda: outputs.counts.replace(on_time_counts(accepted(payments)))),
+    if not reset:
+        for table in outputs.tables():
+            replace(table, sole_writer=False).check_writer()
+    notes = {GENERATION: uuid.uuid4().hex[:8] if reset else outputs.generation()}
+
+    def rebuild(table: Table, rows: Callable[[], DataFrame]) -> None:
+        table.as_sole_writer().replace(rows(), progress=notes)
+
+    sinks, rejects = outputs.sinks, outputs.rejects
+    contents = [
+        (sinks and sinks.table, lambda: sinks.records(payments)),
+        (outputs.totals, lambda: method_totals(accepted(payments))),
+        (outputs.counts, lambda: on_time_counts(accepted(payments))),
     ]
+    if rejects and rejects.is_ready():
+        contents.append((rejects, lambda: rejects.read().limit(0)))
     with scratch_space(spark):
-        side_by_side(spark, *(rebuild for output, rebuild in rebuilds if output))
+        side_by_side(spark, *(partial(rebuild, table, rows) for table, rows in contents if table))
 
 
 def daily_contents(outputs: Outputs) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Repair and retention of the counts table. Run them while the application is stopped."""
+"""Repair and retention of the counts table, for its one writer to run."""
 
 from datetime import timedelta
 
@@ -14,6 +14,10 @@ from tillroll.sources.outputs import counts_table
 from tillroll.sources.tables import Table
 from tillroll.workspace import run_folder
 
+# Notes in the table's commits: each method's newest minute, the clocks by which minutes expire
+# into a history, and the time before which they have been folded into hours.
+OPEN_MINUTES = "open_minutes"
+EXPIRES = "expires_by"
 _HOURLY_BEFORE = "hourly_before"
 
 
@@ -22,13 +26,15 @@ def repair_counts(counts: Table, payments: DataFrame) -> None:
 
     Corrections are whole counts rather than increments, so repairing twice changes nothing.
     """
-    cutoff = time_literal(counts.latest().progress.get(_HOURLY_BEFORE))
+    progress = counts.latest().progress
+    if EXPIRES in progress:
+        raise ValueError(f"A repair would bring back the minutes that have left {counts.path}")
+    cutoff = time_literal(progress.get(_HOURLY_BEFORE))
     complete = _fold_into_hours(window_counts(payments), cutoff)
     stored = counts.read().select(*WINDOW_KEY, F.col("tx_count").alias("stored"))
     short = F.col("tx_count") > F.nvl("stored", F.lit(0))
-    counts.upsert(
-        complete.join(stored, list(WINDOW_KEY), "left").where(short).select(*COUNT_COLUMNS)
-    )
+    corrections = complete.join(stored, list(WINDOW_KEY), "left").where(short)
+    counts.upsert(corrections.select(*COUNT_COLUMNS), progress={OPEN_MINUTES: None})
 
 
 def retain_minutes(counts: Table, keep: timedelta = DAY) -> None:

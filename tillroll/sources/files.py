@@ -1,11 +1,13 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+_TEXT = "text"
+
 
 class Folder:
     """Listing, renaming and small text files below one path. Nothing is ever overwritten."""
@@ -14,6 +16,7 @@ class Folder:
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
+        self._claimed: set[str] = set()
 
     def exists(self, name: str) -> bool:
         """Whether a file or folder of that relative name is there."""
@@ -39,21 +42,44 @@ class Folder:
             error = FileExistsError if self.exists(new_name) else OSError
             raise error(f"Cannot move {name} to {new_name} in {self.path}")
 
-    def read_text(self, name: str) -> str:
-        """The content of a small file."""
-        with closing(self._files.open(self._at(name))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file."""
+        with closing(self._files.create(self._at(name), False)) as stream:
+            stream.write(content)
 
     def publish_text(self, name: str, text: str) -> None:
-        """Create a small text file such that readers see all of it or nothing."""
-        self.publish(name, text.encode())
+        """Store a small text under a free name. Readers see all of it or nothing.
 
-    def publish(self, name: str, content: bytes) -> None:
-        """Create a small file such that readers see all of it or nothing."""
+        It is put in a folder that is then renamed, since unlike a file, a folder with content is
+        replaced by no rename on a local disk or HDFS. Of two writers, one gets `FileExistsError`.
+        """
         draft = f"{name}.{uuid.uuid4().hex}.draft"
-        with closing(self._files.create(self._at(draft), False)) as stream:
-            stream.write(content)
+        self.write(f"{draft}/{_TEXT}", text.encode())
         self.rename(draft, name)
+        if self.read_text(name) != text:
+            raise FileExistsError(f"Another text was published as {name} in {self.path}")
+
+    def has_text(self, name: str) -> bool:
+        """Whether a text has been published under that name."""
+        return self.exists(f"{name}/{_TEXT}")
+
+    def read_text(self, name: str) -> str:
+        """The text that was published under that name."""
+        with closing(self._files.open(self._at(f"{name}/{_TEXT}"))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def claim(self, name: str) -> str:
+        """The path for a sub-folder that is not there yet, and that `release` may later remove."""
+        if self.exists(name):
+            raise FileExistsError(f"{name} is already in {self.path}")
+        self._claimed.add(name)
+        return f"{self.path}/{name}"
+
+    def release(self, keep: Collection[str] = ()) -> None:
+        """Remove the sub-folders that were claimed through this very object, except some."""
+        for name in self._claimed.difference(keep):
+            self._files.delete(self._at(name), True)
+        self._claimed.intersection_update(keep)
 
     @contextmanager
     def temporary_folder(self) -> Iterator[str]:

@@ -14,6 +14,8 @@ _ALSO_READABLE = {"bigint": "int", "timestamp": "timestamp_ntz"}
 _WORTH_A_TASK = 384 << 10
 _FULL_TASK = 128 << 20
 
+_ANY_AGE = "10000000d"
+
 
 class SchemaMismatch(ValueError):
     """An input lacks a declared column, or stores it with another type."""
@@ -89,6 +91,9 @@ def lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_folder(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """A stream of the Parquet files that appear anywhere below ``path``."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **options)
-    return reader.parquet(path)
+    """A stream of the Parquet files that appear anywhere below ``path``, whatever their dates.
+
+    By itself, Spark would silently skip a file that was modified a week before the newest one.
+    """
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", maxFileAge=_ANY_AGE)
+    return reader.options(**options).parquet(path)

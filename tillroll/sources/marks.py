@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from tillroll.schemas import METHODS
 
-ROWS_PER_RANGE = 2_000_000_000
-
 
 def mark_of_method(marks: Mapping[str, Any]) -> Column:
     """The mark of the row's method; null if it has none yet."""
@@ -31,11 +29,10 @@ def advanced_marks(marks: Mapping[str, Any], seen: Mapping[str, Any]) -> dict[st
     return {name: max(values) for name, values in known.items() if values}
 
 
-def seq_ranges(tables: Sequence[DataFrame], at_least: int) -> list[int]:
-    """The last ``seq`` of each of several equally wide ranges that cover the tables."""
+def seq_ranges(tables: Sequence[DataFrame], count: int) -> list[int]:
+    """The last ``seq`` of each of so many equally wide ranges that cover the tables, if any rows."""
     seqs = reduce(DataFrame.union, (table.select("seq") for table in tables))
-    first, last, rows = seqs.agg(F.min("seq"), F.max("seq"), F.count("*")).first()
-    if not rows:
+    first, last = seqs.agg(F.min("seq"), F.max("seq")).first()
+    if first is None:
         return []
-    count = max(at_least, -(-rows // ROWS_PER_RANGE))
     return [first + (last - first) * step // count for step in range(1, count + 1)]

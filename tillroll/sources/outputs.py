@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.times import utc_date
 from tillroll.operators.aggregates import WINDOW_KEY
-from tillroll.operators.codec import decode_unified
+from tillroll.operators.codec import decode_unified, encode
 from tillroll.operators.routing import route
 from tillroll.sources.tables import MicroBatch, Table
 
+# A note in the commits of outputs that were reset. Each value of it has a checkpoint of its own.
+GENERATION = "generation"
+
 
 class Sinks(Protocol):
     """The four sinks, wherever they are."""
@@ -25,14 +28,16 @@ class Sinks(Protocol):
 class FileSinks:
     """The four sinks as files, in a folder per sink and UTC day of record time.
 
-    Being partitions of one table, they are filled by one write and change in one commit.
+    Being partitions of one table, they are filled by one write and change in one commit. The job
+    that fills them also merges each day's small files as it goes.
 
     Args:
         file_format: ``json`` for gzipped lines of key, record time and wire payload, or
             ``parquet`` for typed columns, which is many times cheaper to write and to query.
+        options: further arguments of `Table`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "json"):
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "json", **options):
         self._as_json = file_format == "json"
         self.table = Table(
             spark,
@@ -40,13 +45,17 @@ class FileSinks:
             partition_by=["sink_name", "record_date"],
             file_format=file_format,
             compression="gzip" if self._as_json else None,
-            max_writes=None,
+            **options,
         )
 
     def records(self, payments: DataFrame) -> DataFrame:
         """Unified payments as the table stores them."""
         return route(payments, self._as_json).withColumn("record_date", utc_date("record_ts"))
 
+    def stored_form(self, rows: DataFrame) -> DataFrame:
+        """Rows like those that `read` returns, as the table stores them."""
+        return (encode(rows) if self._as_json else rows).select(*self.table.read().columns)
+
     def append(self, payments: DataFrame, batch: MicroBatch | None = None) -> None:
         """Add payments to their sinks, unless these already hold the batch."""
         self.table.append(self.records(payments), batch)
@@ -67,9 +76,9 @@ class FileSinks:
         return decode_unified(rows, only) if self._as_json else rows
 
 
-def counts_table(spark: SparkSession, path: str) -> Table:
+def counts_table(spark: SparkSession, path: str, **options) -> Table:
     """Accepted payments per method and window."""
-    return Table(spark, path, key=WINDOW_KEY)
+    return Table(spark, path, key=WINDOW_KEY, **options)
 
 
 @dataclass(frozen=True)
@@ -86,13 +95,27 @@ class Outputs:
 
     @classmethod
     def under(
-        cls, spark: SparkSession, folder: str, *only: str, sink_format: str = "json"
+        cls, spark: SparkSession, folder: str, *only: str, sink_format: str = "json", **options
     ) -> "Outputs":
-        """All outputs, or ``only`` the named ones, in sub-folders of ``folder``."""
+        """All outputs, or ``only`` the named ones, in sub-folders. ``options`` go to `Table`."""
         makers = {
             "sinks": partial(FileSinks, file_format=sink_format),
             "rejects": Table,
             "totals": Table,
             "counts": counts_table,
         }
-        return cls(**{name: makers[name](spark, f"{folder}/{name}") for name in only or makers})
+        paths = {name: f"{folder}/{name}" for name in only or makers}
+        return cls(**{name: makers[name](spark, path, **options) for name, path in paths.items()})
+
+    def tables(self) -> list[Table]:
+        """The outputs that are stored as tables."""
+        outputs = (getattr(self.sinks, "table", None), self.rejects, self.totals, self.counts)
+        return [output for output in outputs if isinstance(output, Table)]
+
+    def generation(self) -> str:
+        """What names the backfill that last reset the outputs; empty if none has."""
+        commits = (table.latest() for table in self.tables())
+        names = {commit.progress.get(GENERATION, "") for commit in commits if commit.version}
+        if len(names) > 1:
+            raise RuntimeError("A reset of the outputs was cut short; run it again")
+        return max(names, default="")

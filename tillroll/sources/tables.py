@@ -2,21 +2,20 @@
 
 Spark writes each change to a new folder, and a small numbered commit file then lists the folders
 that make up the table. Readers follow the newest commit, so they never see a half-written change,
-and whatever a crash leaves behind is not listed anywhere. No file is ever changed or removed.
+and whatever a crash leaves behind is not listed anywhere. No file is ever changed.
 
-A table has one writing job at a time. Compaction may run beside it on file systems such as HDFS,
-where a rename never overwrites.
+A table has one writer, which also compacts it. Once a stream has filled it, it takes nothing but
+that stream's batches, and a change that another one has overtaken is refused.
 """
 
 import json
 import uuid
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import suppress
-from dataclasses import asdict, dataclass, field, replace
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import KW_ONLY, asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,25 +26,27 @@ DELETED = "_deleted"
 
 _WRITE = "write_id"
 _COMPACTED = "-compacted"
-_FORMAT_OPTIONS = {
-    "parquet": {},
-    "json": {
-        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-        "timeZone": "UTC",
-        # A compressed text file is read by a single task.
-        "maxRecordsPerFile": "1000000",
-        "zlib.compress.level": "BEST_SPEED",
-    },
+_LAYOUT = ("key", "partition_by", "sort_by", "file_format", "compression")
+_JSON_OPTIONS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timeZone": "UTC",
+    # A compressed text file is read by a single task.
+    "maxRecordsPerFile": "1000000",
+    "zlib.compress.level": "BEST_SPEED",
 }
 
-# What a commit decides: the table's folders, and its writer's progress.
-_Contents = tuple[list[str], dict[str, Any]]
+# Notes on a writer's progress, or a function that gives them once the rows are written.
+Notes = Mapping[str, Any] | Callable[[], Mapping[str, Any]] | None
 
 
 class TableNotReady(RuntimeError):
     """Nothing has been committed yet, which is not the same as being empty."""
 
 
+class SecondWriter(RuntimeError):
+    """Another job writes to the table, so the change was not made."""
+
+
 @dataclass(frozen=True)
 class MicroBatch:
     """Names one batch of one streaming query, so that a table can take it only once."""
@@ -65,40 +66,35 @@ class Commit:
     progress: dict[str, Any] = field(default_factory=dict)
 
 
+@dataclass
 class Table:
     """A folder of Parquet or JSON files with atomic appends, upserts and replacements.
 
-    Args:
+    Attributes:
         key: the non-null columns by which `upsert` matches rows.
         partition_by: for a table without a key, columns that become sub-folders.
-        compression: a codec in place of the format's default.
+        sort_by: columns by which files are sorted, so that filters on them skip row groups.
         max_writes: `compact` runs by itself once a partition has had this many writes.
+        sole_writer: the caller knows that the table's stream is stopped, or is that stream.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        *,
-        key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
-        compression: str | None = None,
-        max_writes: int | None = 24,
-    ):
-        if key and partition_by:
+    spark: SparkSession
+    path: str
+    _: KW_ONLY
+    key: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+    file_format: str = "parquet"
+    compression: str | None = None
+    max_writes: int = 24
+    sole_writer: bool = False
+
+    def __post_init__(self):
+        if self.key and self.partition_by:
             raise ValueError("A table has either a key or partitions")
-        self.spark = spark
-        self.key, self.partition_by = list(key), list(partition_by)
-        self._folder = Folder(spark, path)
-        self._format, self._compression, self._max_writes = file_format, compression, max_writes
-        self._layout = {
-            "key": self.key,
-            "partition_by": self.partition_by,
-            "file_format": file_format,
-            "compression": compression,
-        }
-        self._known = Commit()
+        self._folder, self._known = Folder(self.spark, self.path), Commit()
+        self._layout = json.loads(json.dumps({name: getattr(self, name) for name in _LAYOUT}))
+        self._options = _JSON_OPTIONS if self.file_format == "json" else {}
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Table":
@@ -108,9 +104,9 @@ class Table:
             raise TableNotReady(f"{path} has not been written yet")
         return cls(spark, path, **commit.layout)
 
-    @property
-    def path(self) -> str:
-        return self._folder.path
+    def as_sole_writer(self) -> "Table":
+        """The same table, open to changes that are not a batch of its stream."""
+        return replace(self, sole_writer=True)
 
     def latest(self) -> Commit:
         """The newest commit; version 0 if there is none."""
@@ -123,130 +119,116 @@ class Table:
         """Whether anything, be it no rows at all, has been committed."""
         return self.latest().version > 0
 
+    def check_writer(self, batch: MicroBatch | None = None) -> None:
+        """Raise `SecondWriter` if the table belongs to a stream that the change is not from."""
+        owner = self.latest().progress.get("stream_id")
+        if owner and batch and owner != batch.stream_id:
+            raise SecondWriter(f"{self.path} was filled by a stream with another checkpoint")
+        if owner and not batch and not self.sole_writer:
+            raise SecondWriter(f"{self.path} is filled by a stream, which must be stopped first")
+
     def holds(self, batch: MicroBatch | None) -> bool:
-        """Whether the batch has been committed already."""
-        progress = self.latest().progress
-        if batch is None or "stream_id" not in progress:
-            return False
-        if progress["stream_id"] != batch.stream_id:
-            raise RuntimeError(f"{self.path} was filled by a stream with another checkpoint")
-        return batch.number <= progress["number"]
-
-    def read(self, commit: Commit | None = None) -> DataFrame:
-        """The rows of the newest or the given commit. Later commits do not affect the result."""
+        """Whether the batch has been committed already, after `check_writer`."""
+        self.check_writer(batch)
+        return batch is not None and batch.number <= self._known.progress.get("number", -1)
+
+    def read(self, commit: Commit | None = None, where: Column | str = "true") -> DataFrame:
+        """The rows of the newest or the given commit. Later commits do not affect the result.
+
+        Args:
+            where: a filter on all files. If a row meets it, so must those that supersede it.
+        """
         commit = commit or self.latest()
         if not commit.version:
             raise TableNotReady(f"{self.path} has not been written yet")
         schema = StructType.fromJson(commit.schema)
         if not self.key:
-            return self._load(commit.folders, schema).select(*schema.names)
+            return self._load(commit.folders, schema).where(where).select(*schema.names)
 
         # The oldest write is the bulk of the table. Only the changes since then are ranked.
-        oldest = min(map(_write_of, commit.folders), default=None)
-        rows = self._load([f for f in commit.folders if _write_of(f) == oldest], schema)
-        if newer := [f for f in commit.folders if _write_of(f) != oldest]:
-            changes = self._load(newer, schema)
-            rows = rows.join(changes, self.key, "left_anti").unionByName(self._newest(changes))
+        rows = self._load(commit.folders[:1], schema).where(where)
+        if commit.folders[1:]:
+            changes = self._load(commit.folders[1:], schema).where(where)
+            rows = rows.join(changes, [*self.key], "left_anti").unionByName(self._newest(changes))
         return rows.where(~F.col(DELETED).eqNullSafe(True)).select(*schema.names)
 
-    def read_between(self, first: str, last: str) -> DataFrame:
-        """The partitions whose first value, as text, lies in a range. No other folder is listed."""
+    def read_partitions(self, names: Collection[str]) -> DataFrame:
+        """The partitions with names like ``hour=5``. No other folder is listed."""
         commit = self.latest()
-        values = {f: _partition_of(f).split("/")[0].partition("=")[2] for f in commit.folders}
-        return self.read(replace(commit, folders=[f for f in values if first <= values[f] <= last]))
+        chosen = [folder for folder in commit.folders if _partition_of(folder) in names]
+        return self.read(replace(commit, folders=chosen))
 
     def read_if_ready(self) -> DataFrame | None:
         """Like `read`, but None before the first commit."""
         return self.read() if self.is_ready() else None
 
-    def append(
-        self,
-        rows: DataFrame,
-        batch: MicroBatch | None = None,
-        progress: Mapping[str, Any] | None = None,
-    ) -> None:
+    def append(self, rows: DataFrame, batch: MicroBatch | None = None, progress: Notes = None):
         """Add rows, and with them notes on ``progress``, unless the table holds the batch."""
-        if self.holds(batch):
-            return
-        written, noted = self.stage(rows), _notes(batch, progress)
-        self._commit(rows, lambda base: (base.folders + written, base.progress | noted))
-        if self._max_writes:
-            self.compact(min_writes=self._max_writes)
-
-    def upsert(
-        self,
-        rows: DataFrame,
-        batch: MicroBatch | None = None,
-        progress: Mapping[str, Any] | None = None,
-    ) -> None:
+        base = self.latest()
+        if not self.holds(batch):
+            folders = base.folders + self.stage(rows)
+            self._commit(base, rows, folders, base.progress | _notes(batch, progress))
+            self.compact(self.max_writes, batch)
+
+    def upsert(self, rows: DataFrame, batch: MicroBatch | None = None, progress: Notes = None):
         """Like `append`, but each row, of which there is one per key, supersedes the stored one."""
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
         self.append(rows, batch, progress)
 
-    def replace(
-        self,
-        rows: DataFrame,
-        batch: MicroBatch | None = None,
-        progress: Mapping[str, Any] | None = None,
-    ) -> None:
+    def replace(self, rows: DataFrame, batch: MicroBatch | None = None, progress: Notes = None):
         """Like `append`, but all earlier rows and notes on progress are dropped."""
+        base = self.latest()
         if not self.holds(batch):
-            written = self.stage(rows)
-            self._commit(rows, lambda _: (written, _notes(batch, progress)))
+            self._commit(base, rows, self.stage(rows), _notes(batch, progress))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and keep the others."""
-        written = self.stage(self._in_even_files(rows))
+        base = self.latest()
+        self.check_writer()
+        written = self.stage(rows.hint("rebalance", *self.partition_by))
         replaced = set(map(_partition_of, written))
+        kept = [folder for folder in base.folders if _partition_of(folder) not in replaced]
+        self._commit(base, rows, kept + written, base.progress)
 
-        def swap(base: Commit) -> _Contents:
-            kept = [f for f in base.folders if _partition_of(f) not in replaced]
-            return kept + written, base.progress
-
-        self._commit(rows, swap)
+    def compact(self, min_writes: int = 1, batch: MicroBatch | None = None) -> None:
+        """Merge the new writes of each partition that has had that many, in a ``batch`` or not.
 
-    def compact(self, min_writes: int = 1) -> None:
-        """Merge into few files the writes of each partition that has had that many new ones.
-
-        Appended rows are rewritten only once. A keyed table also takes in earlier merges that are
-        not much larger, so the bulk of it is rewritten only when the changes have grown to match.
+        Earlier merges are taken in once there are ``max_writes`` of them, so no partition has more
+        than twice that many folders.
         """
-        start = self.latest()
-        old = self._due_for_compaction(start.folders, min_writes)
-        if not old:
+        base = self.latest()
+        self.check_writer(batch)
+        if not (old := self._due_for_compaction(base.folders, min_writes)):
             return
-        if self.key and len(old) < len(start.folders):
+        kept = sorted(set(base.folders) - set(old))
+        if self.key and kept:
             # Deletions are kept, since they still have to hide rows in the folders that stay.
-            rows = self._newest(self._load(old, StructType.fromJson(start.schema))).drop(_WRITE)
+            rows = self._newest(self._load(old, StructType.fromJson(base.schema))).drop(_WRITE)
         else:
-            rows = self.read(replace(start, folders=old))
-        # Numbered as of the version it read, so that changes committed meanwhile rank above it.
-        written = self._write(self._in_even_files(rows), start.version, _COMPACTED)
-
-        def swap(base: Commit) -> _Contents:
-            if not set(old) <= set(base.folders):
-                raise RuntimeError(f"{self.path} was rewritten while it was being compacted")
-            return written + sorted(set(base.folders) - set(old)), base.progress
-
-        self._commit(rows, swap)
+            rows = self.read(replace(base, folders=old))
+        written = self.stage(rows.hint("rebalance", *self.partition_by), _COMPACTED)
+        self._commit(base, rows, kept + written, base.progress)
 
-    def stage(self, rows: DataFrame) -> list[str]:
+    def stage(self, rows: DataFrame, suffix: str = "") -> list[str]:
         """Write rows without committing them, and return their folders."""
-        return self._write(rows, self.latest().version + 1)
+        name = f"{_WRITE}={self.latest().version + 1:012d}-{uuid.uuid4().hex[:8]}{suffix}"
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        writer = rows.write.format(self.file_format).options(**self._options)
+        if self.compression:
+            writer = writer.option("compression", self.compression)
+        writer.save(self._folder.claim(name), partitionBy=self.partition_by or None)
+        return self._folders_of(name)
 
     def unused_folders(self) -> list[str]:
         """Superseded or never committed folders, for housekeeping to remove when idle."""
         unused = set(self._folders_of(f"{_WRITE}=*")) - set(self.latest().folders)
-        return [f"{self.path}/{name}" for name in sorted(unused)]
-
-    def _write(self, rows: DataFrame, version: int, suffix: str = "") -> list[str]:
-        name = f"{_WRITE}={version:012d}-{uuid.uuid4().hex[:8]}{suffix}"
-        writer = rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format])
-        if self._compression:
-            writer = writer.option("compression", self._compression)
-        writer.save(f"{self.path}/{name}", partitionBy=self.partition_by or None)
-        return self._folders_of(name)
+        return [f"{self._folder.path}/{name}" for name in sorted(unused)]
+
+    def remove_own_unused_writes(self) -> None:
+        """Remove what this very object wrote and the newest commit no longer uses."""
+        self._folder.release(keep={folder.partition("/")[0] for folder in self.latest().folders})
 
     def _folders_of(self, write: str) -> list[str]:
         return self._folder.glob("/".join([write, *(f"{name}=*" for name in self.partition_by)]))
@@ -256,37 +238,32 @@ class Table:
         if not folders:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in stored)
             return self.spark.range(0).select(*nulls)
-        reader = self.spark.read.format(self._format).schema(stored)
-        reader = reader.options(basePath=self.path, **_FORMAT_OPTIONS[self._format])
-        return reader.load([f"{self.path}/{name}" for name in folders])
+        reader = self.spark.read.format(self.file_format).schema(stored)
+        reader = reader.options(basePath=self.path, **self._options)
+        return reader.load([f"{self._folder.path}/{name}" for name in folders])
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_WRITE)))
         return changes.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
     def _due_for_compaction(self, folders: list[str], min_writes: int) -> list[str]:
-        new = [f for f in folders if not _write_of(f).endswith(_COMPACTED)]
-        writes = Counter(map(_partition_of, new))
-        due = [f for f in new if writes[_partition_of(f)] >= min_writes]
-        older = sorted(set(folders) - set(due)) if self.key and due else []
-        while older and self._folder.size(older[-1]) <= 2 * sum(map(self._folder.size, due)):
-            due.append(older.pop())
+        by_partition, due = defaultdict(list), []
+        for folder in folders:
+            by_partition[_partition_of(folder)].append(folder)
+        for own in by_partition.values():
+            new = [folder for folder in own if not folder.partition("/")[0].endswith(_COMPACTED)]
+            if len(new) >= min_writes:
+                due += own if len(own) - len(new) >= self.max_writes else new
         return due
 
-    def _in_even_files(self, rows: DataFrame) -> DataFrame:
-        """Gather small partitions into one task each, and let Spark split the large ones."""
-        return rows.hint("rebalance", *self.partition_by)
-
-    def _commit(self, rows: DataFrame, change: Callable[[Commit], _Contents]) -> None:
-        """Publish the next version, starting over if another writer takes its number first."""
+    def _commit(self, base: Commit, rows: DataFrame, folders: list[str], progress: dict) -> None:
         schema = rows.drop(DELETED).schema.toNullable().jsonValue()
-        while True:
-            base = self.latest()
-            commit = Commit(base.version + 1, self._layout, schema, *change(base))
-            with suppress(FileExistsError):
-                self._folder.publish_text(_commit_name(commit.version), json.dumps(asdict(commit)))
-                self._known = commit
-                return
+        commit = Commit(base.version + 1, self._layout, schema, folders, progress)
+        try:
+            self._folder.publish_text(_commit_name(commit.version), json.dumps(asdict(commit)))
+        except FileExistsError:
+            raise SecondWriter(f"Another job changed {self.path} in the meantime") from None
+        self._known = commit
 
 
 def publish(rows: DataFrame, path: str, **layout: Any) -> DataFrame:
@@ -300,7 +277,7 @@ def _newest_commit(folder: Folder, known: Commit) -> Commit:
     """Commits are numbered without gaps, so a galloping search finds the last without listing."""
     version, stride = known.version, 1
     while stride:
-        if folder.exists(_commit_name(version + stride)):
+        if folder.has_text(_commit_name(version + stride)):
             version, stride = version + stride, stride * 2
         else:
             stride //= 2
@@ -309,16 +286,13 @@ def _newest_commit(folder: Folder, known: Commit) -> Commit:
     return Commit(**json.loads(folder.read_text(_commit_name(version))))
 
 
-def _notes(batch: MicroBatch | None, progress: Mapping[str, Any] | None) -> dict[str, Any]:
-    return {**(asdict(batch) if batch else {}), **(progress or {})}
+def _notes(batch: MicroBatch | None, progress: Notes) -> dict[str, Any]:
+    given = progress() if callable(progress) else progress
+    return {**(given or {}), **(asdict(batch) if batch else {})}
 
 
 def _commit_name(version: int) -> str:
-    return f"commits/{version:012d}.json"
-
-
-def _write_of(folder: str) -> str:
-    return folder.partition("/")[0]
+    return f"commits/{version:012d}"
 
 
 def _partition_of(folder: str) -> str:

@@ -1,4 +1,4 @@
-"""Keyed JSON topics, on a Kafka cluster or as folders of records in Kafka's layout."""
+"""Keyed JSON topics on a Kafka cluster."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -10,9 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.operators.routing import route
 from tillroll.schemas import CARD, GPAY
-from tillroll.sources.files import Folder
-from tillroll.sources.inputs import stream_folder
-from tillroll.sources.tables import MicroBatch, Table
+from tillroll.sources.tables import MicroBatch
 
 # The topic of each feed, and of each sink.
 FEED_TOPICS = {CARD: "card-transactions", GPAY: "gpay-transactions"}
@@ -70,21 +68,6 @@ class KafkaBroker:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
 
 
-class FolderBroker:
-    """Topics as Parquet: consumed from ``<path>/<topic>``, produced exactly once to a table."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._folder = spark, Folder(spark, path)
-        self.produced = Table(spark, f"{path}/produced", partition_by=["topic"])
-
-    def subscribe(self, topic: str) -> DataFrame:
-        self._folder.make(topic)
-        return stream_folder(self._spark, f"{self._folder.path}/{topic}", TOPIC_RECORD)
-
-    def produce(self, records: DataFrame, batch: MicroBatch | None) -> None:
-        self.produced.append(records, batch)
-
-
 @dataclass(frozen=True)
 class TopicSinks:
     """The four sinks as topics. Records keep their key; their record time travels as a header."""

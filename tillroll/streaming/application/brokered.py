@@ -1,17 +1,22 @@
 """The payment application between broker topics: two in, four out."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.ordered import max_before, scan
+from tillroll.functions.times import MINUTE, period_start, time_literal
+from tillroll.operators.aggregates import WINDOW_KEY, on_top_of, window_counts
+from tillroll.operators.lateness import mark_late
 from tillroll.schemas import METHODS
 from tillroll.sources.outputs import Outputs
+from tillroll.sources.tables import MicroBatch, Table
 from tillroll.sources.topics import FEED_TOPICS, SINK_TOPICS, Broker, TopicSinks, consume_feed
 from tillroll.streaming.application.payments import PaymentApplication
-from tillroll.workspace import materialise
+
+_CLOCKS = "partition_clocks"
 
 
 class BrokeredApplication(PaymentApplication):
@@ -31,22 +36,40 @@ class BrokeredApplication(PaymentApplication):
     ):
         tables = Outputs.under(spark, folder, "rejects", "totals", "counts")
         outputs = replace(tables, sinks=TopicSinks(broker, sink_topics))
-        super().__init__(spark, folder, outputs, strict)
+        super().__init__(spark, folder, outputs, strict, CountPerPartition())
         self.broker, self.feed_topics = broker, feed_topics
 
     def feeds(self) -> list[DataFrame]:
         """The card and the GPay topic as streams."""
         return [consume_feed(self.broker, self.feed_topics[method]) for method in METHODS]
 
-    def in_arrival_order(self, payments: DataFrame) -> DataFrame:
-        """Order a batch like a consumer that always takes the oldest next payment of any partition.
-
-        Such a consumer reaches a payment at its own time, or just after the newest payment before
-        it in its partition. So a partition that runs ahead closes no minute for the others.
-        """
-        time = F.unix_micros("record_ts")
-        partition = ["payment_method", "topic_partition"]
-        arrivals = materialise(payments.select(*partition, "topic_offset", "record_ts"))
-        timed = scan(arrivals, partition, ["topic_offset"], reached=max_before(time))
-        seq = F.greatest(F.col("reached") + 1, time).alias("seq")
-        return materialise(timed.select("payment_method", "record_ts", seq))
+
+class CountPerPartition:
+    """Counts with a clock per topic partition, since partitions have no order among each other.
+
+    A payment is late if one before it in its own partition lies in a later minute. The clocks are
+    noted in each commit, so the counts do not depend on where batches are cut.
+    """
+
+    def update(self, counts: Table, payments: DataFrame, batch: MicroBatch) -> None:
+        """Count the accepted payments of a batch that the table does not hold yet."""
+        clocks, minute = counts.latest().progress.get(_CLOCKS, {}), F.col("minute")
+        arrivals = payments.withColumns(
+            {
+                "clock": F.concat_ws("/", "payment_method", "topic_partition"),
+                "seq": F.col("topic_offset"),
+                "minute": F.unix_micros(period_start("record_ts", MINUTE)),
+            }
+        )
+        spans = arrivals.groupBy("clock").agg(F.min(minute), F.max(minute)).collect()
+        reached = F.from_json(F.lit(json.dumps(clocks)), "map<string,long>")[F.col("clock")]
+        on_time = mark_late(arrivals, clock_per=["clock"]).where(
+            ~F.col("is_late") & (reached.isNull() | (minute >= reached))
+        )
+        oldest_open = min((clocks.get(clock, first) for clock, first, _ in spans), default=None)
+        stored = None
+        if counts.is_ready():
+            stored = counts.read(where=F.col("window_start") >= time_literal(oldest_open))
+        advanced = {clock: max(last, clocks.get(clock, last)) for clock, _, last in spans}
+        changed = on_top_of(window_counts(on_time), stored, WINDOW_KEY, ["tx_count"])
+        counts.upsert(changed, batch, {_CLOCKS: clocks | advanced})

@@ -9,7 +9,7 @@ from tillroll.operators.routing import accepted
 from tillroll.sources import inputs
 from tillroll.sources.outputs import Outputs
 from tillroll.streaming.application.payments import PaymentApplication
-from tillroll.streaming.replay import replay
+from tillroll.streaming.replay import DELIVERIES, replay
 from tillroll.workspace import run_folder
 
 
@@ -21,14 +21,16 @@ def seed_from_archive(outputs: Outputs, archive: DataFrame) -> None:
         outputs.counts.replace(on_time_counts(accepted(archive)))
 
 
-def archive_to_stream_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_to_stream_handover(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Seed the tables from the archive, stream the raw feeds on top, and compare per method."""
     folder = run_folder(spark, "handover")
     out = Outputs.under(spark, folder, "rejects", "totals", "counts")
     seed_from_archive(out, inputs.archive(spark, data_dir))
     seeded = out.totals.read().withColumnRenamed("total_amount", "archive_amount")
 
-    replay(PaymentApplication(spark, folder, out), inputs.raw_feeds(spark, data_dir))
+    replay(PaymentApplication(spark, folder, out), inputs.raw_feeds(spark, data_dir), deliveries)
 
     counted = (
         out.counts.read()

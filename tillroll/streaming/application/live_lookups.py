@@ -1,10 +1,11 @@
 """Answering a stream of lookup requests from tables that another stream is still updating."""
 
-from itertools import accumulate
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.times import DAY, period_number
 from tillroll.operators.lookups import (
     TOTAL_AMOUNT,
     TX_COUNT,
@@ -18,8 +19,8 @@ from tillroll.sources.outputs import Outputs
 from tillroll.sources.tables import MicroBatch, Table
 from tillroll.streaming.application.payments import PaymentApplication
 from tillroll.streaming.job import StreamJob
-from tillroll.streaming.replay import Replay, archived_payments, by_seq, range_number
-from tillroll.workspace import computed_once, run_folder
+from tillroll.streaming.replay import Replay, archived_payments
+from tillroll.workspace import run_folder
 
 
 class LiveLookups(StreamJob):
@@ -36,10 +37,9 @@ class LiveLookups(StreamJob):
         self.answers = Table(spark, f"{folder}/answers")
 
     def write(self, rows: DataFrame, batch: MicroBatch) -> None:
-        with computed_once(rows) as requests:
-            totals = self._answer(requests, TOTAL_AMOUNT, self.tables.totals)
-            counts = self._answer(requests, TX_COUNT, self.tables.counts)
-            self.answers.append(totals.unionByName(counts), batch)
+        totals = self._answer(rows, TOTAL_AMOUNT, self.tables.totals)
+        counts = self._answer(rows, TX_COUNT, self.tables.counts)
+        self.answers.append(totals.unionByName(counts), batch)
 
     @staticmethod
     def _answer(requests: DataFrame, endpoint: str, table: Table) -> DataFrame:
@@ -68,11 +68,11 @@ class _UnifiedApplication(PaymentApplication):
         return payments.withColumn("reason", F.lit(None).cast("string"))
 
 
-def stream_live_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_live_lookups(spark: SparkSession, data_dir: str, every: timedelta = DAY) -> DataFrame:
     """Replay the archive and the request log side by side, as two running queries.
 
-    After each delivery of payments come the requests made up to its newest record time, so early
-    requests are answered from tables that do not hold the later payments yet.
+    Both follow one clock in steps of ``every``. The requests made during a step are answered from
+    the payments that had arrived before the first one dated after that step.
     """
     folder = run_folder(spark, "live-lookups")
     tables = Outputs.under(spark, folder, "totals", "counts")
@@ -81,19 +81,24 @@ def stream_live_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # One stream for both methods, so that the running query cannot catch half a delivery.
     archive = union_all(*archived_payments(spark, data_dir, "amount", "status"))
-    delivery = by_seq([archive])
-    newest = archive.groupBy(delivery.alias("n")).agg(F.max(F.unix_micros("record_ts")))
-    clocks = list(accumulate((time for _, time in sorted(newest.collect())), max))
-    due = range_number(F.unix_micros("requested_at"), clocks[:-1])
-    payments = Replay([archive], delivery, f"{updater.folder}/replay")
-    requests = Replay([inputs.lookup_requests(spark, data_dir)], due, f"{answerer.folder}/replay")
+    payments = Replay([archive], _arrival_step(archive, every), f"{updater.folder}/replay")
+    log, step = inputs.lookup_requests(spark, data_dir), period_number("requested_at", every)
+    requests = Replay([log], step, f"{answerer.folder}/replay")
 
     with (
         updater.running(*payments.streams) as updating,
         answerer.running(*requests.streams) as answering,
     ):
-        for step, _ in enumerate(payments.deliveries()):
+        for number in sorted({*payments.deliveries(), *requests.deliveries()}):
+            payments.release(number)
             updating.processAllAvailable()
-            requests.release(step)
+            requests.release(number)
             answering.processAllAvailable()
     return answerer.answers.read()
+
+
+def _arrival_step(payments: DataFrame, every: timedelta) -> Column:
+    """The step of the newest record time so far, when a payment arrives."""
+    openings = payments.groupBy(period_number("record_ts", every)).agg(F.min("seq")).collect()
+    opened = (F.when(F.col("seq") >= first_seq, step) for step, first_seq in sorted(openings)[::-1])
+    return F.coalesce(*opened, F.lit(0))

@@ -1,23 +1,27 @@
 """The payment application as one streaming query."""
 
+from collections.abc import Mapping
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.status import is_declined
-from tillroll.operators.aggregates import method_totals
+from tillroll.functions.status import is_accepted, is_declined
+from tillroll.operators.aggregates import WINDOW_KEY, method_totals
 from tillroll.operators.codec import fail_on_bad, readable, rejected
-from tillroll.operators.lateness import on_time_counts
+from tillroll.operators.lookups import LOOK_BACK
 from tillroll.operators.routing import accepted
 from tillroll.operators.unify import decode_and_unify, decode_outcomes, union_all
-from tillroll.schemas import UNIFIED_PAYMENTS
+from tillroll.schemas import METHODS, UNIFIED_PAYMENTS
 from tillroll.sources import inputs
 from tillroll.sources.outputs import Outputs
-from tillroll.sources.tables import MicroBatch
+from tillroll.sources.tables import MicroBatch, SecondWriter, Table
+from tillroll.streaming.application.counts import Counting, ExpireMinutes, KeepMinutes
 from tillroll.streaming.job import StreamJob
-from tillroll.streaming.replay import replay
-from tillroll.workspace import computed_once, run_folder, side_by_side
+from tillroll.streaming.order import ArrivalOrder
+from tillroll.streaming.replay import DELIVERIES, replay
+from tillroll.workspace import Intermediate, run_folder, side_by_side
 
 _FIGURE_COLUMNS = ("payment_method", "seq", "record_ts", "amount", "status", "reason")
 
@@ -26,14 +30,19 @@ class PaymentApplication(StreamJob):
     """Decodes the card and GPay feeds once per batch and updates every configured output.
 
     Start it with the two raw feed streams. Per method, a later batch must hold later ``seq``
-    values; then the result does not depend on where batches are cut. The totals and counts tables
-    are themselves the job's state, so it carries on from whatever a backfill has put there.
+    values; then the result does not depend on where batches are cut. Otherwise the job stops with
+    `OutOfOrder` before it writes anything of the batch. The totals and counts tables are themselves
+    the job's state, so it carries on from whatever a backfill has put there.
+
+    No batch is held in memory. The pass that decodes it also sums it and stores it as Parquet,
+    from which each other output reads just the columns it needs.
 
     Each batch's progress report has the metric ``records``: how many were received, bad and
     declined.
 
     Args:
         strict: stop with an error at a bad record, instead of setting it aside.
+        counting: how minutes are counted, and for how long they stay in the counts table.
     """
 
     def __init__(
@@ -42,10 +51,16 @@ class PaymentApplication(StreamJob):
         folder: str,
         outputs: Outputs | None = None,
         strict: bool = False,
+        counting: Counting = KeepMinutes(),
     ):
         super().__init__(spark, folder)
         self.outputs = outputs or Outputs.under(spark, folder)
-        self.strict = strict
+        self.strict, self.counting = strict, counting
+        self._generation = self.outputs.generation()
+
+    @property
+    def checkpoint(self) -> str:
+        return "-".join(filter(None, [super().checkpoint, self._generation]))
 
     def transform(self, card_feed: DataFrame, gpay_feed: DataFrame) -> DataFrame:
         decode = decode_and_unify if self.outputs.sinks else decode_outcomes
@@ -63,19 +78,28 @@ class PaymentApplication(StreamJob):
 
     def write(self, rows: DataFrame, batch: MicroBatch) -> None:
         out = self.outputs
+        if out.generation() != self._generation:
+            raise SecondWriter("The outputs were reset while the application was running")
+        is_paid, method = F.col("reason").isNull() & is_accepted(), F.col("payment_method")
+        measures = ArrivalOrder.measures() | {
+            f"paid_{name}": F.sum(F.when(is_paid & (method == name), F.col("amount")))
+            for name in METHODS
+        }
+        if out.sinks or out.rejects or out.counts:
+            stored = Intermediate(rows, **measures)
+            rows, measured = stored.rows, stored.measures
+        else:
+            measured = rows.agg(*(value.alias(name) for name, value in measures.items())).first()
+            measured = measured.asDict()
+        ArrivalOrder(self.spark, self.checkpoint).admit(batch, measured)
+
         updates = [
-            (out.rejects, self._quarantine),
-            (out.sinks, self._route),
-            (out.totals, self._add_to_totals),
-            (out.counts, self._add_to_counts),
+            (out.rejects, partial(self._quarantine, rows)),
+            (out.sinks, partial(self._route, rows)),
+            (out.totals, partial(self._add_to_totals, measured)),
+            (out.counts, partial(self._add_to_counts, rows)),
         ]
-        with computed_once(rows) as decoded:
-            steps = [partial(update, decoded, batch) for output, update in updates if output]
-            side_by_side(self.spark, *steps)
-
-    def in_arrival_order(self, payments: DataFrame) -> DataFrame:
-        """A batch's accepted payments with the ``seq`` that decides lateness; here, their own."""
-        return payments
+        side_by_side(self.spark, *(partial(update, batch) for output, update in updates if output))
 
     def _quarantine(self, decoded: DataFrame, batch: MicroBatch) -> None:
         self.outputs.rejects.append(rejected(decoded), batch)
@@ -83,18 +107,26 @@ class PaymentApplication(StreamJob):
     def _route(self, decoded: DataFrame, batch: MicroBatch) -> None:
         self.outputs.sinks.append(readable(decoded).select(*UNIFIED_PAYMENTS.names), batch)
 
-    def _add_to_totals(self, decoded: DataFrame, batch: MicroBatch) -> None:
+    def _add_to_totals(self, measured: Mapping[str, float | None], batch: MicroBatch) -> None:
         totals = self.outputs.totals
-        totals.replace(method_totals(accepted(readable(decoded)), totals.read_if_ready()), batch)
+        sums = F.array(*(F.lit(measured[f"paid_{name}"]).cast("double") for name in METHODS))
+        per_method = F.explode(F.map_from_arrays(F.lit(list(METHODS)), sums))
+        paid = self.spark.range(0, 1, 1, 1).select(per_method.alias("payment_method", "amount"))
+        if (so_far := totals.read_if_ready()) is not None:
+            paid = paid.union(so_far)
+        # These few rows are summed in one task, which spares them a shuffle.
+        totals.replace(method_totals(paid.dropna().coalesce(1)), batch, totals.latest().progress)
 
     def _add_to_counts(self, decoded: DataFrame, batch: MicroBatch) -> None:
-        counts, payments = self.outputs.counts, self.in_arrival_order(accepted(readable(decoded)))
-        counts.upsert(on_time_counts(payments, counts.read_if_ready()), batch)
+        if not self.outputs.counts.holds(batch):
+            self.counting.update(self.outputs.counts, accepted(readable(decoded)), batch)
 
 
-def payment_stream_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def payment_stream_job(
+    spark: SparkSession, data_dir: str, folder: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Run the whole application on the raw feeds; report what each output holds per method."""
-    out = _run_on_feeds(spark, data_dir, folder)
+    out = _run_on_feeds(spark, data_dir, folder, deliveries)
     by_output = ("output_name", "payment_method")
     sinks = (
         out.sinks.read(only=["payment_method", "amount"])
@@ -113,29 +145,51 @@ def payment_stream_job(spark: SparkSession, data_dir: str, folder: str | None =
 
 
 def stream_route_payments(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Route the raw feeds into the four sinks; return every record of every sink."""
-    out = _run_on_feeds(spark, data_dir, folder, "sinks", "rejects")
+    out = _run_on_feeds(spark, data_dir, folder, deliveries, "sinks", "rejects")
     return out.sinks.read().select("sink_name", *UNIFIED_PAYMENTS.names)
 
 
 def stream_total_by_method(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Maintain each method's all-time accepted total from the raw feeds."""
-    return _run_on_feeds(spark, data_dir, folder, "totals").totals.read()
+    return _run_on_feeds(spark, data_dir, folder, deliveries, "totals").totals.read()
 
 
 def stream_count_per_minute(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Maintain accepted payments per method and minute from the raw feeds, with no grace."""
-    return _run_on_feeds(spark, data_dir, folder, "counts").counts.read()
+    return _run_on_feeds(spark, data_dir, folder, deliveries, "counts").counts.read()
+
+
+def stream_counts_expiry(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    deliveries: int = DELIVERIES,
+    retention: timedelta = LOOK_BACK,
+) -> DataFrame:
+    """Count the raw feeds while minutes beyond the lookup's reach move to a history; list both."""
+    folder = folder or run_folder(spark, "counts-expiry")
+    out, history = Outputs.under(spark, folder, "counts"), Table(spark, f"{folder}/history")
+    job = PaymentApplication(spark, folder, out, counting=ExpireMinutes(history, retention))
+    replay(job, inputs.raw_feeds(spark, data_dir), deliveries)
+    return union_all(
+        *(
+            table.read().select(*WINDOW_KEY, "tx_count", F.lit(name).alias("stored_in"))
+            for name, table in {"live": out.counts, "history": history}.items()
+        )
+    )
 
 
-def _run_on_feeds(spark: SparkSession, data_dir: str, folder: str | None, *only: str) -> Outputs:
+def _run_on_feeds(
+    spark: SparkSession, data_dir: str, folder: str | None, deliveries: int, *only: str
+) -> Outputs:
     folder = folder or run_folder(spark, "application")
     job = PaymentApplication(spark, folder, Outputs.under(spark, folder, *only))
-    replay(job, inputs.raw_feeds(spark, data_dir))
+    replay(job, inputs.raw_feeds(spark, data_dir), deliveries)
     return job.outputs

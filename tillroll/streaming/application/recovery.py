@@ -11,7 +11,7 @@ from tillroll.sources import inputs
 from tillroll.sources.outputs import Outputs
 from tillroll.sources.tables import MicroBatch
 from tillroll.streaming.application.payments import PaymentApplication
-from tillroll.streaming.replay import Replay, range_number
+from tillroll.streaming.replay import Replay, by_seq
 from tillroll.workspace import run_folder
 
 
@@ -33,42 +33,43 @@ class _CrashingApplication(PaymentApplication):
                 raise
 
 
-def recovery_drill(card_feed: DataFrame, gpay_feed: DataFrame, folder: str) -> DataFrame:
-    """Run the application three times on one checkpoint, and report its outputs after each.
+def recovery_drill(
+    card_feed: DataFrame, gpay_feed: DataFrame, folder: str, deliveries_per_half: int = 1
+) -> DataFrame:
+    """Run the application in three stages on one checkpoint, and report its outputs after each.
 
     ``stopped`` has seen the first half of each feed's ``seq`` range. ``resumed`` goes on with the
-    rest and crashes before saving its progress. ``replayed`` is therefore given that batch again,
-    and must report the same as ``resumed``.
+    rest and crashes before saving the progress of its last batch. ``replayed`` is therefore given
+    that batch again, and must report the same as ``resumed``.
+
+    Args:
+        deliveries_per_half: into how many batches each half is cut.
     """
-    spark = card_feed.sparkSession
-    halves = [
-        feed.withColumn("half", range_number(F.col("seq"), _midpoint(feed)))
-        for feed in (card_feed, gpay_feed)
-    ]
-    played = Replay(halves, F.col("half"), f"{folder}/replay")
-    deliveries = played.deliveries()
+    spark, deliveries = card_feed.sparkSession, 2 * deliveries_per_half
+    cut = [feed.withColumn("part", by_seq([feed], deliveries)) for feed in (card_feed, gpay_feed)]
+    played = Replay(cut, F.col("part"), f"{folder}/replay")
     stages = {
-        "stopped": PaymentApplication,
-        "resumed": _CrashingApplication,
-        "replayed": PaymentApplication,
+        "stopped": range(deliveries_per_half),
+        "resumed": range(deliveries_per_half, deliveries),
+        "replayed": [deliveries],
     }
     reports = []
-    for stage, application in stages.items():
-        next(deliveries, None)
-        job = application(spark, folder)
-        job.catch_up(*played.streams)
-        reports.append(_standing(job.outputs).select(F.lit(stage).alias("run_stage"), "*"))
+    for stage, numbers in stages.items():
+        for number in numbers:
+            played.release(number)
+            application = _CrashingApplication if number == deliveries - 1 else PaymentApplication
+            application(spark, folder).catch_up(*played.streams)
+        standing = _standing(Outputs.under(spark, folder))
+        reports.append(standing.select(F.lit(stage).alias("run_stage"), "*"))
     return reduce(DataFrame.unionByName, reports)
 
 
-def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_restart_recovery(
+    spark: SparkSession, data_dir: str, deliveries_per_half: int = 1
+) -> DataFrame:
     """Stop, resume, crash and replay the application on the raw feeds; compare its outputs."""
-    return recovery_drill(*inputs.raw_feeds(spark, data_dir), run_folder(spark, "recovery"))
-
-
-def _midpoint(feed: DataFrame) -> list[int]:
-    first, last = feed.agg(F.min("seq"), F.max("seq")).first()
-    return [] if first is None else [(first + last) // 2]
+    folder = run_folder(spark, "recovery")
+    return recovery_drill(*inputs.raw_feeds(spark, data_dir), folder, deliveries_per_half)
 
 
 def _standing(out: Outputs) -> DataFrame:

@@ -8,8 +8,8 @@ from tillroll.schemas import CARD, CARD_FIELDS
 from tillroll.sources import inputs
 from tillroll.sources.tables import MicroBatch, Table
 from tillroll.streaming.job import StreamJob
-from tillroll.streaming.replay import replay
-from tillroll.workspace import computed_once, run_folder
+from tillroll.streaming.replay import DELIVERIES, replay
+from tillroll.workspace import materialise, run_folder
 
 
 class DeclineScoring(StreamJob):
@@ -26,17 +26,18 @@ class DeclineScoring(StreamJob):
 
     def write(self, rows: DataFrame, batch: MicroBatch) -> None:
         columns = ("seq", "transaction_id", "declined", "decline_probability")
-        with computed_once(rows) as decoded:
-            self.rejects.append(rejected(decoded), batch)
-            self.scores.append(self.model.score(readable(decoded)).select(*columns), batch)
+        decoded = materialise(rows)
+        self.rejects.append(rejected(decoded), batch)
+        self.scores.append(self.model.score(readable(decoded)).select(*columns), batch)
 
 
 def stream_decline_scoring(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Train on the card archive, save the model, and score the card feed as a stream."""
+    """Score the card feed as a stream, with the saved model or else one trained on the archive."""
     folder = folder or run_folder(spark, "decline-scoring")
-    train(card_attempts(inputs.card_archive(spark, data_dir)), f"{folder}/model")
+    if not DeclineModel.is_saved(spark, f"{folder}/model"):
+        train(card_attempts(inputs.card_archive(spark, data_dir)), f"{folder}/model")
     job = DeclineScoring(spark, folder, f"{folder}/model")
-    replay(job, [inputs.raw_feed(spark, data_dir, CARD)])
+    replay(job, [inputs.raw_feed(spark, data_dir, CARD)], deliveries)
     return job.scores.read()

@@ -1,17 +1,22 @@
 """What all streaming jobs share: a checkpoint, and batches that take effect exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.operators.codec import readable
+from tillroll.operators.unify import union_all
 from tillroll.session import stream_defaults
 from tillroll.sources.tables import MicroBatch, Table
-from tillroll.workspace import drain, scratch_space
+from tillroll.workspace import drain, materialise, scratch_space
+
+_REJECT = "_reject"
 
 
 class StreamJob(ABC):
@@ -26,6 +31,11 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
+    @property
+    def checkpoint(self) -> str:
+        """Where Spark keeps the query's progress and state."""
+        return f"{self.folder}/checkpoint"
+
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming plan; by default the union of the inputs."""
         return reduce(DataFrame.unionByName, streams)
@@ -36,16 +46,33 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume: a batch ``every`` interval, or by default until the input is used up."""
+        return self._start(self.transform(*streams), self.write, every)
+
+    def catch_up(self, *streams: DataFrame) -> None:
+        """Process the input that is there now, then stop."""
+        self.start(*streams).awaitTermination()
+
+    @contextmanager
+    def running(self, *streams: DataFrame) -> Iterator[StreamingQuery]:
+        """Process input as soon as it appears, for as long as the ``with`` block lasts."""
+        query = self.start(*streams, every="100 milliseconds")
+        try:
+            yield query
+        finally:
+            query.stop()
+
+    def _start(
+        self, plan: DataFrame, write: Callable[[DataFrame, MicroBatch], None], every: str | None
+    ) -> StreamingQuery:
         stream_id: Future[str] = Future()
 
         def write_batch(rows: DataFrame, number: int) -> None:
             with scratch_space(self.spark):
-                self.write(rows, MicroBatch(stream_id.result(), number))
+                write(rows, MicroBatch(stream_id.result(), number))
 
         writer = (
-            self.transform(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            plan.writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", self.checkpoint)
             .foreachBatch(write_batch)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
@@ -54,21 +81,43 @@ class StreamJob(ABC):
         stream_id.set_result(query.id)
         return query
 
-    def catch_up(self, *streams: DataFrame) -> None:
-        """Process the input that is there now, then stop."""
-        self.start(*streams).awaitTermination()
 
-    @contextmanager
-    def running(self, *streams: DataFrame) -> Iterator[StreamingQuery]:
-        """Process input as soon as it appears, for as long as the ``with`` block lasts."""
-        query = self.start(*streams, every="100 milliseconds")
-        try:
-            yield query
-        finally:
-            query.stop()
+class Follower(StreamJob):
+    """A job on streams of unified payments, which no single record can stop.
+
+    Records that come with a ``reason``, because they could not be decoded, and payments that the
+    job finds `unusable`, go to the table ``rejects`` instead.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.rejects = Table(spark, f"{folder}/rejects")
+
+    def unusable(self) -> Column | None:
+        """Why the job cannot take a payment, or null; None if it can take any."""
+        return None
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        undecodable = F.col("reason") if "reason" in streams[0].columns else None
+        reasons = [reason for reason in (undecodable, self.unusable()) if reason is not None]
+        if not reasons:
+            return super().start(*streams, every=every)
+
+        marked = [stream.withColumn("reason", F.coalesce(*reasons)) for stream in streams]
+        set_aside = union_all(*marked).where("reason IS NOT NULL")
+        plan = union_all(
+            self.transform(*map(readable, marked)), set_aside.select(F.struct("*").alias(_REJECT))
+        )
+
+        def write_both(rows: DataFrame, batch: MicroBatch) -> None:
+            rows, is_reject = materialise(rows), F.col(_REJECT).isNotNull()
+            self.rejects.append(rows.where(is_reject).select(f"{_REJECT}.*"), batch)
+            self.write(rows.where(~is_reject).drop(_REJECT), batch)
+
+        return self._start(plan, write_both, every)
 
 
-class AggregateJob(StreamJob):
+class AggregateJob(Follower):
     """A streaming aggregate in Spark's state store, whose changed rows go to ``table``.
 
     They are upserted by ``key``, or appended if there is none. Rows are combined before the

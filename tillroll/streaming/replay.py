@@ -1,7 +1,7 @@
 """Stored tables played to a streaming job in the order in which their rows once arrived."""
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,8 @@ from tillroll.sources.files import Folder
 from tillroll.sources.marks import seq_ranges
 from tillroll.streaming.job import StreamJob
 
-MIN_DELIVERIES = 2
+# Into how many batches a replay cuts its tables unless told otherwise. More make each one smaller.
+DELIVERIES = 2
 
 
 class Replay:
@@ -52,11 +53,9 @@ class Replay:
         for name in self._folder.glob(f"staged/delivery={number}/source=*"):
             self._folder.rename(name, f"inbox/{_number_of(name)}/{number}")
 
-    def deliveries(self) -> Iterator[int]:
-        """Release the deliveries in order, one per step, and yield their numbers."""
-        for number in sorted(map(_number_of, self._folder.glob("staged/delivery=*"))):
-            self.release(number)
-            yield number
+    def deliveries(self) -> list[int]:
+        """The numbers of the deliveries, in order."""
+        return sorted(map(_number_of, self._folder.glob("staged/delivery=*")))
 
 
 def range_number(value: Column, ends: Sequence[int]) -> Column:
@@ -65,15 +64,16 @@ def range_number(value: Column, ends: Sequence[int]) -> Column:
     return F.coalesce(*reached, F.lit(len(ends)))
 
 
-def by_seq(tables: Sequence[DataFrame], deliveries: int = MIN_DELIVERIES) -> Column:
+def by_seq(tables: Sequence[DataFrame], deliveries: int) -> Column:
     """A row's delivery, when the tables' common range of ``seq`` is cut into equal parts."""
     return range_number(F.col("seq"), seq_ranges(tables, deliveries))
 
 
-def replay(job: StreamJob, tables: Sequence[DataFrame], deliveries: int = MIN_DELIVERIES) -> None:
+def replay(job: StreamJob, tables: Sequence[DataFrame], deliveries: int) -> None:
     """Stream tables to a job in ``seq`` order; it stops and resumes between deliveries."""
     played = Replay(tables, by_seq(tables, deliveries), f"{job.folder}/replay")
-    for _ in played.deliveries():
+    for number in played.deliveries():
+        played.release(number)
         job.catch_up(*played.streams)
 
 
@@ -84,9 +84,9 @@ def archived_payments(spark: SparkSession, data_dir: str, *columns: str) -> list
     return [table.select("payment_method", "seq", "record_ts", *columns) for table in (card, gpay)]
 
 
-def replay_archive(job: StreamJob, data_dir: str, *columns: str) -> None:
+def replay_archive(job: StreamJob, data_dir: str, deliveries: int, *columns: str) -> None:
     """Stream both archives to a job that takes unified payments and reads the named columns."""
-    replay(job, archived_payments(job.spark, data_dir, *columns))
+    replay(job, archived_payments(job.spark, data_dir, *columns), deliveries)
 
 
 def _number_of(partition_folder: str) -> int:

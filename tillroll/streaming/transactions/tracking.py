@@ -13,15 +13,16 @@ from tillroll.operators.states import TRANSACTION_KEY, latest_records, pending_p
 from tillroll.operators.unify import union_all
 from tillroll.sources.marks import advanced_marks, greatest_per_method, mark_of_method
 from tillroll.sources.tables import DELETED, MicroBatch, Table
-from tillroll.streaming.job import AggregateJob, StreamJob
-from tillroll.streaming.replay import replay_archive
-from tillroll.workspace import computed_once, materialise, run_folder
+from tillroll.streaming.job import Follower
+from tillroll.streaming.order import ArrivalOrder
+from tillroll.streaming.replay import DELIVERIES, replay_archive
+from tillroll.workspace import Intermediate, materialise, run_folder
 
 _DETAILS = ("transaction_id", "user_id", "amount", "status")
 _RECORD = ("payment_method", "seq", *_DETAILS, "record_ts")
 
 
-class LatestStates(StreamJob):
+class LatestStates(Follower):
     """Keeps each transaction's newest record, so that an older one arriving late changes nothing.
 
     Records without an id belong to no transaction and go to the side table ``without_id``.
@@ -41,35 +42,46 @@ class LatestStates(StreamJob):
         return latest.unionByName(records.where(~_has_id()), allowMissingColumns=True)
 
     def write(self, rows: DataFrame, batch: MicroBatch) -> None:
-        with computed_once(rows) as changed:
-            self.without_id.append(changed.where(~_has_id()).select(*_RECORD), batch)
-            self.table.upsert(changed.where(_has_id()), batch)
+        changed = materialise(rows)
+        self.without_id.append(changed.where(~_has_id()).select(*_RECORD), batch)
+        self.table.upsert(changed.where(_has_id()), batch)
 
 
-class ResendFilter(AggregateJob):
-    """Appends a record to ``table`` unless its method, id and status have been seen before.
+class ResendFilter(Follower):
+    """Appends a record to ``table`` unless one with its method, id and status has a smaller ``seq``.
 
-    Within a batch the smallest ``seq`` is the original. Records without an id always pass.
+    Records without an id always pass. A batch that goes back in ``seq`` could hold the original of
+    a record that has been passed on already, so it stops the job with `OutOfOrder`.
     """
 
-    def aggregate(self, payments: DataFrame) -> DataFrame:
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.table = Table(spark, f"{folder}/table")
+
+    def transform(self, *streams: DataFrame) -> DataFrame:
+        records = super().transform(*streams)
         # dropDuplicates would keep any one of a batch's copies, and shuffle them all to one task.
-        # The current time is that of the batch, also in a replay, so it tells batches apart.
         originals = (
-            payments.where(_has_id())
-            .withColumn("batch_time", F.current_timestamp())
+            records.where(_has_id())
             .groupBy(*TRANSACTION_KEY, "status")
-            .agg(
-                F.min(F.struct("seq", "user_id", "amount", "record_ts")).alias("first"),
-                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            )
-            .where("is_new")
+            .agg(F.min(F.struct("seq", "user_id", "amount", "record_ts")).alias("first"))
             .select(*TRANSACTION_KEY, "status", "first.*")
         )
-        return originals.select(*_RECORD).union(payments.where(~_has_id()).select(*_RECORD))
+        record = F.struct(*_RECORD)
+        arrivals = records.select("payment_method", "seq", F.when(~_has_id(), record).alias("passes"))
+        return union_all(arrivals, originals.select(record.alias("passes")))
+
+    def write(self, rows: DataFrame, batch: MicroBatch) -> None:
+        stored = Intermediate(rows, **ArrivalOrder.measures())
+        reached = ArrivalOrder(self.spark, self.checkpoint).admit(batch, stored.measures)
+        passing = stored.rows.where("passes IS NOT NULL").select("passes.*")
+        is_new = F.coalesce(F.col("seq") > mark_of_method(reached), F.lit(True))
+        self.table.append(passing.where(is_new), batch)
 
 
-class PendingTimeouts(StreamJob):
+class PendingTimeouts(Follower):
     """Keeps a table of transactions that stayed ``PENDING`` for longer than ``patience``.
 
     Time is each method's greatest record time. ``waiting`` holds all unresolved transactions; they
@@ -117,29 +129,29 @@ class PendingTimeouts(StreamJob):
 
 
 def stream_payment_state_upsert(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Stream the archive into a table of each transaction's latest state."""
     job = LatestStates(spark, folder or run_folder(spark, "latest-states"))
-    replay_archive(job, data_dir, *_DETAILS)
+    replay_archive(job, data_dir, deliveries, *_DETAILS)
     return job.table.read()
 
 
 def stream_dedup_payments(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Stream the archive into a sink without resends, letting status updates through."""
     job = ResendFilter(spark, folder or run_folder(spark, "resend-filter"))
-    replay_archive(job, data_dir, *_DETAILS)
+    replay_archive(job, data_dir, deliveries, *_DETAILS)
     return job.table.read()
 
 
 def stream_pending_timeouts(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Stream the archive into a table of payments left pending for over fifteen minutes."""
     job = PendingTimeouts(spark, folder or run_folder(spark, "pending-timeouts"))
-    replay_archive(job, data_dir, "transaction_id", "status")
+    replay_archive(job, data_dir, deliveries, "transaction_id", "status")
     return job.table.read()
 
 

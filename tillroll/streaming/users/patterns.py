@@ -7,21 +7,21 @@ shrink. These jobs store the payments, and per batch recount only where somethin
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.status import is_declined
-from tillroll.functions.times import HOUR, MINUTE, period_number, shifted, time_literal, utc_date
+from tillroll.functions.times import HOUR, MINUTE, period_number, shifted
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.temporal import count_trailing, count_upcoming
 from tillroll.schemas import CARD, GPAY
 from tillroll.sources.tables import MicroBatch, Table
-from tillroll.streaming.job import StreamJob
-from tillroll.streaming.replay import replay_archive
+from tillroll.streaming.job import Follower
+from tillroll.streaming.replay import DELIVERIES, replay_archive
 from tillroll.workspace import Intermediate, materialise, run_folder
 
 
-class VelocityAlerts(StreamJob):
+class VelocityAlerts(Follower):
     """Flags each payment that is at least the user's ``min_attempts``-th within ``span``."""
 
     def __init__(
@@ -44,7 +44,7 @@ class VelocityAlerts(StreamJob):
         self.table.upsert(alerts.withColumnRenamed("matches", "attempts"), batch)
 
 
-class CardToGpayFallback(StreamJob):
+class CardToGpayFallback(Follower):
     """Finds declined card payments whose user paid the same amount by GPay within ``span``.
 
     Start it with the card stream and the GPay stream.
@@ -82,10 +82,13 @@ class CardToGpayFallback(StreamJob):
 
 
 class PaymentHistory:
-    """All payments seen so far, stored by day and looked up by key and hour."""
+    """All payments seen so far, stored by hour and sorted by key.
+
+    A batch reads only the hours that it touches, and in them only its range of keys.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], span: timedelta):
-        self._table = Table(spark, path, partition_by=["record_date"])
+        self._table = Table(spark, path, partition_by=["hour"], sort_by=keys)
         self._keys, self._span = list(keys), span
 
     def add(self, payments: DataFrame, batch: MicroBatch) -> DataFrame:
@@ -95,53 +98,53 @@ class PaymentHistory:
         after ``last_new``: the times of the first and last new payment in or near that hour.
         For a new payment, both are its own time.
         """
-        time, span = F.col("record_ts"), self._span
-        ends = {"first": shifted(F.min(time), -span), "last": shifted(F.max(time), span)}
+        time, key = F.col("record_ts"), F.col(self._keys[0])
         new = Intermediate(
-            payments,
-            **{f"{name}_day": utc_date(end).cast("string") for name, end in ends.items()},
-            **{name: F.unix_micros(end) for name, end in ends.items()},
+            payments, hours=F.collect_set(self._hours()), least=F.min(key), greatest=F.max(key)
         )
         reach, is_first = new.measures, not self._table.is_ready()
-        filed = {"batch": F.lit(batch.number).cast("long"), "record_date": utc_date(time)}
-        self._table.append(new.rows.withColumns(filed), batch)
+        filed = {"batch": F.lit(batch.number).cast("long"), "hour": period_number(time, HOUR)}
+        self._table.append(new.rows.withColumns(filed).hint("rebalance", "hour"), batch)
 
         own = new.rows.withColumns({"first_new": time, "last_new": time})
-        if is_first or reach["first"] is None:
+        if is_first or not reach["hours"]:
             return own
         earlier = (
-            self._table.read_between(reach["first_day"], reach["last_day"])
-            .where(time.between(time_literal(reach["first"]), time_literal(reach["last"])))
+            self._table.read_partitions({f"hour={hour}" for hours in reach["hours"] for hour in hours})
+            .where(key.between(reach["least"], reach["greatest"]))
             .where(F.col("batch") < batch.number)
         )
         return own.union(materialise(self._stretches(earlier, new.rows).select(*own.columns)))
 
+    def _hours(self) -> Column:
+        """The hours that lie within ``span`` of a payment."""
+        ends = (shifted("record_ts", by) for by in (-self._span, self._span))
+        return F.sequence(*(period_number(end, HOUR) for end in ends))
+
     def _stretches(self, earlier: DataFrame, new: DataFrame) -> DataFrame:
         time, span = F.col("record_ts"), self._span
-        hours = F.sequence(*(period_number(shifted(time, by), HOUR) for by in (-span, span)))
         landed = (
-            new.withColumn("hour", F.explode(hours))
+            new.withColumn("hour", F.explode(self._hours()))
             .groupBy(*self._keys, "hour")
             .agg(F.min(time).alias("first_new"), F.max(time).alias("last_new"))
         )
-        by_hour = earlier.withColumn("hour", period_number(time, HOUR))
-        same_hour = join_lookup(by_hour, landed, [*self._keys, "hour"], "inner")
+        same_hour = join_lookup(earlier, landed, [*self._keys, "hour"], "inner")
         return same_hour.where(time.between(shifted("first_new", -span), shifted("last_new", span)))
 
 
 def stream_velocity_alerts(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Stream the archive into alerts for five or more attempts by one user in sixty seconds."""
     job = VelocityAlerts(spark, folder or run_folder(spark, "velocity-alerts"))
-    replay_archive(job, data_dir, "user_id")
+    replay_archive(job, data_dir, deliveries, "user_id")
     return job.table.read()
 
 
 def stream_card_to_gpay_fallback(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Stream both archives and match card declines with the GPay payments that replaced them."""
     job = CardToGpayFallback(spark, folder or run_folder(spark, "card-to-gpay"))
-    replay_archive(job, data_dir, "user_id", "amount", "status")
+    replay_archive(job, data_dir, deliveries, "user_id", "amount", "status")
     return job.table.read()

@@ -4,38 +4,54 @@ Spark's session windows either drop late rows or emit every session again in eve
 row may come however late, so each batch is merged with the stored sessions of its users instead.
 """
 
+from collections.abc import Collection
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.status import is_declined
-from tillroll.functions.times import MINUTE, period_number, shifted
-from tillroll.operators.temporal import time_span
+from tillroll.functions.times import MINUTE, micros, period_number, shifted, time_literal
 from tillroll.schemas import CARD
 from tillroll.sources.tables import DELETED, MicroBatch, Table
-from tillroll.streaming.job import StreamJob
-from tillroll.streaming.replay import replay_archive
-from tillroll.workspace import materialise, run_folder
+from tillroll.streaming.job import Follower
+from tillroll.streaming.replay import DELIVERIES, replay_archive
+from tillroll.workspace import Intermediate, run_folder
 
 _COUNTS = ("payments", "declined", "card_payments")
 
 
-class UserSessions(StreamJob):
+class UserSessions(Follower):
     """Keeps a table of sessions; a pause of more than ``gap`` starts a new one."""
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = 30 * MINUTE):
         super().__init__(spark, folder)
         self.gap = gap
-        self.table = Table(spark, f"{folder}/table", key=["user_id", "session_start"])
+        key = ["user_id", "session_start"]
+        self.table = Table(spark, f"{folder}/table", key=key, sort_by=["last_ts"])
 
     def write(self, rows: DataFrame, batch: MicroBatch) -> None:
         pieces = self._pieces(rows)
         if self.table.is_ready():
-            pieces = materialise(pieces)
-            pieces = pieces.unionByName(self._stored_near(pieces))
+            new = Intermediate(pieces, periods=F.collect_set(period_number("last_ts", self.gap)))
+            nearby = self.stored_near(new.measures["periods"])
+            pieces = new.rows.unionByName(nearby.join(new.rows, "user_id", "left_semi"))
         self.table.upsert(self._merge(pieces), batch)
 
+    def stored_near(self, periods: Collection[int]) -> DataFrame:
+        """The stored sessions that reach into, or next to, some periods of the gap's length.
+
+        Sessions only grow, so the filter can go to every file, where it skips the times between.
+        """
+        near, length = {n + step for n in periods for step in (-1, 0, 1)}, micros(self.gap)
+        starts = sorted(n * length for n in near if n - 1 not in near)
+        ends = sorted((n + 1) * length for n in near if n + 1 not in near)
+        stretches = [
+            (F.col("last_ts") >= time_literal(start)) & (F.col("session_start") < time_literal(end))
+            for start, end in zip(starts, ends, strict=True)
+        ]
+        return self.table.read(where=_any_of(stretches))
+
     def _pieces(self, payments: DataFrame) -> DataFrame:
         """Payments within one period as long as the gap surely share a session.
 
@@ -55,16 +71,6 @@ class UserSessions(StreamJob):
             .withColumn("stored", F.lit(False))
         )
 
-    def _stored_near(self, pieces: DataFrame) -> DataFrame:
-        """The stored sessions that the new pieces might extend or join."""
-        oldest, _ = time_span(pieces, "session_start")
-        return (
-            self.table.read()
-            .where(F.col("last_ts") >= shifted(oldest, -self.gap))
-            .join(pieces, "user_id", "left_semi")
-            .withColumn("stored", F.lit(True))
-        )
-
     def _merge(self, pieces: DataFrame) -> DataFrame:
         """The sessions that changed, and a deletion for each stored one that was absorbed."""
         in_order = Window.partitionBy("user_id").orderBy("session_start", F.desc("stored"))
@@ -88,10 +94,17 @@ class UserSessions(StreamJob):
         )
 
 
+def _any_of(conditions: list[Column]) -> Column:
+    """Joined as a balanced tree, which stays shallow however many there are."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])
+
+
 def stream_user_sessions(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Stream the archive into sessions that end after thirty quiet minutes."""
     job = UserSessions(spark, folder or run_folder(spark, "user-sessions"))
-    replay_archive(job, data_dir, "user_id", "status")
+    replay_archive(job, data_dir, deliveries, "user_id", "status")
     return job.table.read()

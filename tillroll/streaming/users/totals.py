@@ -1,12 +1,12 @@
 """What each user has been billed so far."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import cents
+from tillroll.functions.money import cents, uncountable_reason
 from tillroll.operators.routing import accepted
 from tillroll.streaming.job import AggregateJob
-from tillroll.streaming.replay import replay_archive
+from tillroll.streaming.replay import DELIVERIES, replay_archive
 from tillroll.workspace import run_folder
 
 
@@ -15,6 +15,9 @@ class UserTotals(AggregateJob):
 
     key = ("user_id", "payment_method")
 
+    def unusable(self) -> Column:
+        return uncountable_reason()
+
     def aggregate(self, payments: DataFrame) -> DataFrame:
         return (
             accepted(payments)
@@ -28,8 +31,10 @@ class UserTotals(AggregateJob):
         )
 
 
-def stream_user_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_user_totals(
+    spark: SparkSession, data_dir: str, folder: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Stream the archive into a running total per user and method."""
     job = UserTotals(spark, folder or run_folder(spark, "user-totals"))
-    replay_archive(job, data_dir, "user_id", "amount", "status")
+    replay_archive(job, data_dir, deliveries, "user_id", "amount", "status")
     return job.table.read()

@@ -2,18 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import cents
+from tillroll.functions.money import cents, uncountable_reason
 from tillroll.functions.sketches import distinct_estimate, distinct_sketch
 from tillroll.functions.status import is_declined
 from tillroll.functions.times import HOUR, MINUTE, micros, period_start
 from tillroll.operators.aggregates import WINDOW_KEY, on_top_of
 from tillroll.operators.routing import accepted
 from tillroll.sources.tables import DELETED, MicroBatch, Table
-from tillroll.streaming.job import AggregateJob, StreamJob
-from tillroll.streaming.replay import replay_archive
+from tillroll.streaming.job import AggregateJob, Follower
+from tillroll.streaming.replay import DELIVERIES, replay_archive
 from tillroll.workspace import run_folder
 
 
@@ -45,7 +45,7 @@ class CountsWithGrace(AggregateJob):
         )
 
 
-class SlidingTotals(StreamJob):
+class SlidingTotals(Follower):
     """Accepted count and cents per method over ``minutes``, advancing by the minute.
 
     A sliding window on the stream itself would copy every payment into each of its windows. Here
@@ -60,6 +60,9 @@ class SlidingTotals(StreamJob):
         self.minutes = minutes
         self.table = Table(spark, f"{folder}/table", key=WINDOW_KEY)
 
+    def unusable(self) -> Column:
+        return uncountable_reason()
+
     def write(self, rows: DataFrame, batch: MicroBatch) -> None:
         added = (
             accepted(rows)
@@ -125,36 +128,39 @@ class HourlyPayers(AggregateJob):
 
 
 def stream_counts_with_grace(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Stream the archive into minute counts with two minutes of grace."""
+    """Stream the archive into minute counts with two minutes of grace.
+
+    The watermark moves only between ``deliveries``, so more of them drop more of the late payments.
+    """
     job = CountsWithGrace(spark, folder or run_folder(spark, "counts-with-grace"))
-    replay_archive(job, data_dir, "status")
+    replay_archive(job, data_dir, deliveries, "status")
     return job.table.read()
 
 
 def stream_sliding_totals(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Stream the archive into ten-minute totals that advance every minute."""
     job = SlidingTotals(spark, folder or run_folder(spark, "sliding-totals"))
-    replay_archive(job, data_dir, "amount", "status")
+    replay_archive(job, data_dir, deliveries, "amount", "status")
     return job.table.read()
 
 
 def stream_decline_alerts(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Stream the archive into alerts for ten minutes with over twice the usual declines."""
     job = DeclineAlerts(spark, folder or run_folder(spark, "decline-alerts"))
-    replay_archive(job, data_dir, "status")
+    replay_archive(job, data_dir, deliveries, "status")
     return job.table.read()
 
 
 def stream_approx_distinct_users(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Stream the archive into estimates of the paying users per method and hour."""
     job = HourlyPayers(spark, folder or run_folder(spark, "hourly-payers"))
-    replay_archive(job, data_dir, "user_id", "status")
+    replay_archive(job, data_dir, deliveries, "user_id", "status")
     return job.table.read()

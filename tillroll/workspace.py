@@ -84,17 +84,6 @@ def drain(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
-@contextmanager
-def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` in full and cache them, lineage intact, for the ``with`` block."""
-    rows = rows.persist()
-    try:
-        drain(rows.select())
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def side_by_side(spark: SparkSession, *steps: Callable[[], None]) -> None:
     """Submit independent writes at once, so that small jobs do not leave the cluster idle.
 
