@@ -19,7 +19,8 @@ from tillroll.workspace import Intermediate, materialise
 WAVE_GROWTH = 8
 
 _HITS = "query_id long, vec_id long, score long"
-_MOST_SQUARED_LENGTH = 9.2e18
+# The greatest long, less what rounding may hide.
+_MOST_SQUARED_LENGTH = 2.0**63 * (1 - 1e-12)
 _LEAST_WIDTH = 32
 
 

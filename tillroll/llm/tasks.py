@@ -35,7 +35,7 @@ def ship_library(spark: SparkSession) -> None:
             for source in package.rglob("*.py"):
                 archive.write(source, source.relative_to(package.parent))
         folder = Folder(spark, run_folder(spark, "library"))
-        folder.publish("tillroll-library.zip", content.getvalue())
+        folder.write("tillroll-library.zip", content.getvalue())
         context.addPyFile(f"{folder.path}/tillroll-library.zip")
         _shipped_to.add(context.applicationId)
 
@@ -54,18 +54,18 @@ def with_computed(
     ship_library(rows.sparkSession)
     added = StructType.fromDDL(schema)
     gone = {name.lower() for name in (*drop, *added.names)}
-    kept = [field for field in rows.schema if field.name.lower() not in gone]
-    added_types = arrow_schema(schema)
+    names, added_types = rows.columns, arrow_schema(schema)
+    kept = [place for place, name in enumerate(names) if name.lower() not in gone]
+    # Columns travel by position, since mapInArrow fails on a name with a dot or a backtick.
+    numbered = rows.toDF(*(f"_{place}" for place in range(len(names))))
+    result = StructType([*(numbered.schema[place] for place in kept), *added])
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            computed = pa.RecordBatch.from_pydict(dict(compute(part)), added_types)
-            names = [field.name for field in kept]
-            yield pa.record_batch(
-                part.select(names).columns + computed.columns, names + added.names
-            )
-
-    return rows.mapInArrow(extend, StructType([*kept, *added]))
+        for part in text_slices(batch.rename_columns(names) for batch in batches):
+            computed = pa.record_batch(dict(compute(part)), schema=added_types)
+            yield pa.record_batch(part.select(kept).columns + computed.columns, result.names)
+
+    return numbered.mapInArrow(extend, result).toDF(*(names[place] for place in kept), *added.names)
 
 
 def arrow_schema(schema: str) -> pa.Schema:
