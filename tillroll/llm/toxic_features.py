@@ -18,6 +18,9 @@ STRENGTHS = (0.2, 0.33, 0.5, 0.7, 0.85)
 STEM_LETTERS = 5
 NEAR_WORDS = 4
 
+# One term may be chance, but more than a few say nothing that their density does not.
+_REPEATED_ENOUGH = 3
+
 # The second person in English, French, German and Spanish.
 SECOND_PERSON = (
     *("you", "you're", "your", "yours", "yourself", "u", "ur"),
@@ -102,7 +105,7 @@ class Lexicon:
         strongest = np.zeros(words.texts)
         np.maximum.at(strongest, words.owners[hits], strength[hit_entries])
         rates = np.column_stack(counts) / np.maximum(words.count(), 1)[:, None]
-        return np.column_stack([rates, strongest])
+        return np.column_stack([rates, strongest, np.minimum(words.count(hits), _REPEATED_ENOUGH)])
 
 
 def _undisguise(word: str) -> str:

@@ -68,8 +68,10 @@ class ToxicityModel:
 
             featured = with_computed(sample.rows, out_of_fold, "features array<double>", ["text"])
             learning, calibrating = _split(featured, sample.measures["count"])
-            booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=0)
-            boosted = booster.fit(learning)
+            # No leaf is small enough to fit a few wrong labels.
+            boosted = GBTClassifier(
+                maxIter=trees, maxDepth=depth, stepSize=0.3, minWeightFractionPerNode=0.01, seed=0
+            ).fit(learning)
             isotonic = IsotonicRegression(
                 featuresCol="probability", featureIndex=1, predictionCol="score"
             )
