@@ -104,7 +104,10 @@ def test_each_live_answer_is_exact_for_the_payments_processed_by_then(spark, awk
         next_day = min((row["seq"] for row in days if row["day"] > now.date()), default=inf)
         own = [row for row in payments if row["payment_method"] == answer["payment_method"]]
         seen = [row for row in own if row["seq"] < next_day]
-        if answer["endpoint"] == "total-amount":
+        assert (answer["state"] == "ok") == (next_day > min(row["seq"] for row in days))
+        if answer["state"] == "not_ready":
+            assert answer["total_amount"] is answer["windows_json"] is None
+        elif answer["endpoint"] == "total-amount":
             assert answer["total_amount"] == pytest.approx(sum(row["amount"] for row in seen))
         else:
             windows = Counter(

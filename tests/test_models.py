@@ -174,3 +174,9 @@ def test_every_payment_gets_a_finite_anomaly_score(spark, awkward_dir, settings,
     identity = ("payment_method", "seq")
     assert values_of(scores, *identity) == values_of(inputs.archive(spark, awkward_dir), *identity)
     assert all(0 <= score < np.inf for (score,) in values_of(scores, "anomaly_score"))
+
+
+def test_resumed_scoring_loads_its_saved_model(spark, awkward_dir, tmp_path):
+    first, again = (stream_decline_scoring(spark, awkward_dir, str(tmp_path)) for _ in range(2))
+    assert len(list(tmp_path.glob("model/regression-*"))) == 1
+    assert again.count() == first.count()

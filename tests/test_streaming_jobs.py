@@ -232,13 +232,13 @@ def test_an_amount_beyond_cents_is_set_aside_and_the_stream_goes_on(deliver, job
 def test_a_row_that_is_two_days_late_reads_nothing_of_the_hours_between(deliver, job_type, monkeypatch):
     times = [at("00:30") + timedelta(hours=hours) for hours in range(0, 49, 4)]
     deliver(job_type, *(payment("00:00", "FAILED", record_ts=time) for time in times))
-    sizes, read = [], Table.read
+    times_read, read = set(), Table.read
 
     def measured(table: Table, *arguments, **options):
         rows = read(table, *arguments, **options)
-        sizes.append(rows.count())
+        times_read.update(values_of(rows, "last_ts" if job_type is UserSessions else "record_ts"))
         return rows
 
     monkeypatch.setattr(Table, "read", measured)
     deliver(job_type, *(payment("00:00", "FAILED", record_ts=times[i]) for i in (0, -1)))
-    assert sizes == [2]
+    assert times_read == {(times[0],), (times[-1],)}

@@ -48,7 +48,7 @@ def redrive(outputs: Outputs, recovered: Table) -> None:
     with scratch_space(rejects.spark):
         decoded = decode_and_unify(*feeds).select(*UNIFIED_PAYMENTS.names)
         stored = Intermediate(decoded, count=F.count("*"), **greatest_per_method(F.col("seq")))
-        if not stored.measures["count"]:
+        if not stored.measures["count"] and recovered.is_ready():
             return
         paid = accepted(stored.rows)
         sinks.append(outputs.sinks.records(new_to(sinks, stored.rows)), progress=notes(sinks))

@@ -69,7 +69,7 @@ def by_seq(tables: Sequence[DataFrame], deliveries: int) -> Column:
     return range_number(F.col("seq"), seq_ranges(tables, deliveries))
 
 
-def replay(job: StreamJob, tables: Sequence[DataFrame], deliveries: int) -> None:
+def replay(job: StreamJob, tables: Sequence[DataFrame], deliveries: int = DELIVERIES) -> None:
     """Stream tables to a job in ``seq`` order; it stops and resumes between deliveries."""
     played = Replay(tables, by_seq(tables, deliveries), f"{job.folder}/replay")
     for number in played.deliveries():

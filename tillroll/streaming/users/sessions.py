@@ -34,11 +34,11 @@ class UserSessions(Follower):
         pieces = self._pieces(rows)
         if self.table.is_ready():
             new = Intermediate(pieces, periods=F.collect_set(period_number("last_ts", self.gap)))
-            nearby = self.stored_near(new.measures["periods"])
+            nearby = self._stored_near(new.measures["periods"])
             pieces = new.rows.unionByName(nearby.join(new.rows, "user_id", "left_semi"))
         self.table.upsert(self._merge(pieces), batch)
 
-    def stored_near(self, periods: Collection[int]) -> DataFrame:
+    def _stored_near(self, periods: Collection[int]) -> DataFrame:
         """The stored sessions that reach into, or next to, some periods of the gap's length.
 
         Sessions only grow, so the filter can go to every file, where it skips the times between.
@@ -50,7 +50,7 @@ class UserSessions(Follower):
             (F.col("last_ts") >= time_literal(start)) & (F.col("session_start") < time_literal(end))
             for start, end in zip(starts, ends, strict=True)
         ]
-        return self.table.read(where=_any_of(stretches))
+        return self.table.read(where=_any_of(stretches)).withColumn("stored", F.lit(True))
 
     def _pieces(self, payments: DataFrame) -> DataFrame:
         """Payments within one period as long as the gap surely share a session.
