@@ -290,8 +290,9 @@ def test_the_running_job_folds_its_own_counts(run, card):
     ]
 
 
-def test_minutes_expire_once_even_if_the_job_dies_in_between(spark, tmp_path, run, card, monkeypatch):
-    out, history = Outputs.under(spark, str(tmp_path), "counts"), Table(spark, f"{tmp_path}/history")
+def test_minutes_expire_once_even_after_a_crash(spark, tmp_path, run, card, monkeypatch):
+    out = Outputs.under(spark, str(tmp_path), "counts")
+    history = Table(spark, f"{tmp_path}/history")
 
     def stored_after(*times: str) -> list[list[tuple]]:
         card.drop(*map(record, times))
@@ -306,7 +307,8 @@ def test_minutes_expire_once_even_if_the_job_dies_in_between(spark, tmp_path, ru
 
 
 def test_an_interrupted_redrive_adds_nothing_twice(spark, tmp_path, run, card, monkeypatch):
-    card.drop(record("00:01", amount=1), record("00:00", amount=10, timestamp="?"), {"payload": "{"})
+    card.drop(record("00:01", amount=1), record("00:00", amount=10, timestamp="?"))
+    card.drop({"payload": "{"})
     run()
     out = Outputs.under(spark, str(tmp_path), sole_writer=True)
     recovered = Table(spark, f"{tmp_path}/recovered")

@@ -40,8 +40,8 @@ def test_a_deployment_from_backfill_to_upkeep(spark, tmp_path, run, data):
     run("backfill", "--card", card_archive, "--gpay", gpay_archive, *folder)
     card, gpay = (Inbox(spark, tmp_path / name, RAW_FEED) for name in ("card", "gpay"))
     card.drop(record("00:05:30", amount=200))
-    limit = ("--source-option", "maxFilesPerTrigger", "1")
-    run("stream", "--card", card.folder, "--gpay", gpay.folder, *folder, *limit, "--fold-after", "24")
+    limits = ("--source-option", "maxFilesPerTrigger", "1", "--fold-after", "24")
+    run("stream", "--card", card.folder, "--gpay", gpay.folder, *folder, *limits)
 
     assert run("total-amount", "card", *folder) == '{"method":"CARD","totalAmount":1700.0}\n'
     with pytest.raises(SystemExit, match="must be stopped"):

@@ -75,14 +75,16 @@ def test_a_search_along_chains_of_hundreds_of_hops_is_exact(spark):
 
 def test_a_search_agrees_with_plain_relaxation_on_chains_rings_and_crowds(spark):
     draw = random.Random(2)
-    shared = [{n, n + 1} for n in range(300) if n % 100] + [{400 + n, 400 + (n + 1) % 9} for n in range(9)]
+    shared = [{n, n + 1} for n in range(300) if n % 100]
+    shared += [{400 + n, 400 + (n + 1) % 9} for n in range(9)]
     shared += [set(draw.sample(range(300), size)) for size in (2, 2, 2, 2, 3, 5)] + shared[:20]
     best, before = {source: (0, source) for source in (7, 150, 152, 999)}, None
     while best != before:
         before = dict(best)
         for users in (users for users in shared if users & best.keys()):
             hops, source = min(best[user] for user in users & best.keys())
-            best |= {user: min(best.get(user, (hops + 1, source)), (hops + 1, source)) for user in users}
+            offer = (hops + 1, source)
+            best |= {user: min(best.get(user, offer), offer) for user in users}
 
     uses = [(user, identifier) for identifier, users in enumerate(shared) for user in users]
     graph = UserGraph(spark.createDataFrame(uses, "user_id long, identifier long"))

@@ -86,14 +86,17 @@ def test_a_request_is_answered_while_a_batch_of_payments_is_half_written(spark,
 
     out = Outputs(totals=AskedBeforeEachCommit(spark, f"{tmp_path}/totals"))
     for amount in (5, 7):
-        PaymentApplication(spark, str(tmp_path), out).catch_up(card.drop(record(amount=amount)), gpay.stream)
+        card.drop(record(amount=amount))
+        PaymentApplication(spark, str(tmp_path), out).catch_up(card.stream, gpay.stream)
     answerer.catch_up(requests.drop({"request_id": 2, **call}))
-    assert values_of(answerer.answers.read(), "request_id", "total_amount") == [(0, None), (1, 5), (2, 12)]
+    answers = values_of(answerer.answers.read(), "request_id", "total_amount")
+    assert answers == [(0, None), (1, 5), (2, 12)]
 
 
 def test_each_live_answer_is_exact_for_the_payments_processed_by_then(spark, awkward_dir):
     answers = rows_of(stream_live_lookups(spark, awkward_dir))
-    days = sql_rows("SELECT record_ts::DATE AS day, min(seq) AS seq FROM payments GROUP BY 1", awkward_dir)
+    openings = "SELECT record_ts::DATE AS day, min(seq) AS seq FROM payments GROUP BY 1"
+    days = sql_rows(openings, awkward_dir)
     payments = sql_rows("SELECT * FROM accepted ORDER BY window_start", awkward_dir)
     calls = sql_rows("SELECT * FROM calls WHERE endpoint = lower(endpoint)", awkward_dir, "calls")
 

@@ -229,7 +229,7 @@ def test_an_amount_beyond_cents_is_set_aside_and_the_stream_goes_on(deliver, job
 
 
 @pytest.mark.parametrize("job_type", [CardToGpayFallback, UserSessions, VelocityAlerts])
-def test_a_row_that_is_two_days_late_reads_nothing_of_the_hours_between(deliver, job_type, monkeypatch):
+def test_a_row_two_days_late_reads_nothing_of_the_hours_between(deliver, job_type, monkeypatch):
     times = [at("00:30") + timedelta(hours=hours) for hours in range(0, 49, 4)]
     deliver(job_type, *(payment("00:00", "FAILED", record_ts=time) for time in times))
     times_read, read = set(), Table.read

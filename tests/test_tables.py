@@ -122,7 +122,8 @@ def test_a_compaction_that_was_overtaken_is_refused_and_loses_nothing(spark, tmp
 def test_a_streams_table_refuses_every_other_writer(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path))
     table.append(rows(a=1), MicroBatch("stream", 0))
-    for change in (table.append, table.replace, table.replace_partitions, lambda _: table.compact()):
+    changes = (table.append, table.replace, table.replace_partitions, lambda _: table.compact())
+    for change in changes:
         with pytest.raises(SecondWriter, match="must be stopped"):
             change(rows(b=2))
     assert table.latest().version == 1 and not table.unused_folders()

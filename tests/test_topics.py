@@ -1,4 +1,4 @@
-"""The application between topics, with folders standing in for a broker. All records are made up."""
+"""The application between topics, with folders in place of a broker. All records are made up."""
 
 import json
 from itertools import count

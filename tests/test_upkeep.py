@@ -125,7 +125,7 @@ def test_erasure_leaves_no_copy_in_any_file_and_keeps_the_money(spark, tmp_path,
 
 
 def test_erasure_names_but_never_removes_the_files_of_an_earlier_run(spark, tmp_path):
-    rows = [{"user_id": "gone", "status": "FAILED"}, {"record_ts": at("00:00", 9), "status": "FAILED"}]
+    rows = [{"user_id": "gone"}, {"record_ts": at("00:00", day=9)}]
     FileSinks(spark, str(tmp_path)).append(frame(spark, rows))
     earlier = sorted(str(path) for path in tmp_path.glob("write_id=*/*/*"))
     assert erase_inactive_users(FileSinks(spark, str(tmp_path))) == earlier

@@ -217,7 +217,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _length(unit: str, meaning: str) -> dict:
-    return dict(type=lambda text: timedelta(**{unit: float(text)}), metavar=unit.upper(), help=meaning)
+    def length(text: str) -> timedelta:
+        return timedelta(**{unit: float(text)})
+
+    return dict(type=length, metavar=unit.upper(), help=meaning)
 
 
 def _instant(text: str) -> datetime:

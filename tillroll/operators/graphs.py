@@ -59,8 +59,7 @@ class UserGraph:
         in_crowds, jumps = self._crowds_and_jumps(known)
         while True:
             news = known.where(is_news)
-            at_crowds = self._join(news, "user_id", in_crowds).groupBy("identifier")
-            by_crowd = self._join(at_crowds.agg(best.alias("best")), "identifier", in_crowds).select(
+            by_crowd = self._exchange(news, best.alias("best"), in_crowds).select(
                 "user_id", (F.col("best.hops") + 1).alias("hops"), "best.source"
             )
             by_jump = self._join(news, "user_id", jumps).select(
@@ -132,10 +131,12 @@ class UserGraph:
         marked = self._join(inside_chains, "user_id", links)
         return in_crowds, _from_chain_ends(marked)
 
-    def _exchange(self, values: DataFrame, per_identifier: Column) -> DataFrame:
+    def _exchange(
+        self, values: DataFrame, per_identifier: Column, uses: DataFrame | None = None
+    ) -> DataFrame:
         """Aggregate users' values per identifier, and hand the result to each of its users."""
-        gathered = self._join(values, "user_id").groupBy("identifier").agg(per_identifier)
-        return self._join(gathered, "identifier")
+        gathered = self._join(values, "user_id", uses).groupBy("identifier").agg(per_identifier)
+        return self._join(gathered, "identifier", uses)
 
     def _join(self, table: DataFrame, key: str, rows: DataFrame | None = None) -> DataFrame:
         """Join the uses, or other rows with the same hot keys, to a table with a row per key."""
@@ -196,7 +197,7 @@ def _from_chain_ends(links: DataFrame) -> DataFrame:
         if stored.measures["unfinished"] in (0, unfinished):
             return finished.select("user_id", "reaches", "length")
         unfinished = stored.measures["unfinished"]
-        arriving = stored.rows.select(F.col("reaches").alias("user_id"), F.struct("*").alias("first"))
+        arriving = stored.rows.select("reaches", F.struct("*")).toDF("user_id", "first")
         doubled = (
             stored.rows.where("is_inside")
             .join(arriving, "user_id")

@@ -28,7 +28,7 @@ def recent_counts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each count call, one row per recent minute, with its own minute only partly filled."""
     calls = materialise(calls_to(inputs.lookup_requests(spark, data_dir), TX_COUNT))
     call_minute = period_start("requested_at", MINUTE)
-    asked = calls.select("payment_method", call_minute.alias("window_start"), F.lit(True).alias("asked"))
+    asked = calls.select("payment_method", call_minute, F.lit(True)).toDF(*WINDOW_KEY, "asked")
     on_time = (
         mark_late(accepted(inputs.archive(spark, data_dir)))
         .where(~F.col("is_late"))

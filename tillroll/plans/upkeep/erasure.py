@@ -24,10 +24,11 @@ def erase_inactive_users(sinks: FileSinks, inactive_for: timedelta = 7 * DAY) ->
     """
     table = sinks.table
     with scratch_space(table.spark):
-        last_seen = sinks.read(only=["user_id"]).groupBy("user_id").agg(F.max("record_ts").alias("at"))
+        by_user = sinks.read(only=["user_id"]).groupBy("user_id")
+        last_seen = by_user.agg(F.max("record_ts").alias("at"))
         users = Intermediate(last_seen, newest=F.unix_micros(F.max("at")))
         cutoff = shifted(time_literal(users.measures["newest"]), -inactive_for)
-        inactive = Lookup.of(users.rows.where(F.col("user_id").isNotNull() & (F.col("at") < cutoff)))
+        inactive = Lookup.of(users.rows.dropna().where(F.col("at") < cutoff))
         if inactive.size:
             erased = {name: F.when(F.col("at").isNull(), F.col(name)) for name in PERSONAL_COLUMNS}
             rows = inactive.join(sinks.read(), ["user_id"]).withColumns(erased)

@@ -17,8 +17,8 @@ def method_silence_gaps(
     spark: SparkSession, data_dir: str, longer_than: timedelta = 5 * MINUTE
 ) -> DataFrame:
     """Each long pause between a method's payments, and the other method's payments within it."""
-    time = F.col("record_ts")
-    payments = inputs.archive(spark, data_dir).withColumn("period", period_number(time, longer_than))
+    time, period = F.col("record_ts"), period_number("record_ts", longer_than)
+    payments = inputs.archive(spark, data_dir).withColumn("period", period)
     edges = F.array(*(period_number(end, longer_than) for end in ("gap_start", "gap_end")))
     # A payment meets at most the gap that starts in its period and the one that ends in it.
     gaps = Lookup.of(_gaps(payments, longer_than).withColumn("period", F.explode(edges)))

@@ -95,5 +95,5 @@ def stream_folder(spark: SparkSession, path: str, schema: StructType, **options:
 
     By itself, Spark would silently skip a file that was modified a week before the newest one.
     """
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", maxFileAge=_ANY_AGE)
-    return reader.options(**options).parquet(path)
+    reader = spark.readStream.options(recursiveFileLookup="true", maxFileAge=_ANY_AGE)
+    return reader.options(**options).schema(schema).parquet(path)

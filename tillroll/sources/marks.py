@@ -30,7 +30,7 @@ def advanced_marks(marks: Mapping[str, Any], seen: Mapping[str, Any]) -> dict[st
 
 
 def seq_ranges(tables: Sequence[DataFrame], count: int) -> list[int]:
-    """The last ``seq`` of each of so many equally wide ranges that cover the tables, if any rows."""
+    """The last ``seq`` of each of so many equally wide ranges that cover the tables' rows."""
     seqs = reduce(DataFrame.union, (table.select("seq") for table in tables))
     first, last = seqs.agg(F.min("seq"), F.max("seq")).first()
     if first is None:

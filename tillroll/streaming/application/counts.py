@@ -47,7 +47,7 @@ class KeepMinutes:
 
 @dataclass(frozen=True)
 class ExpireMinutes:
-    """Moves a minute to ``history`` once it starts more than ``retention`` before its method's clock.
+    """Moves a minute to ``history`` once it starts over ``retention`` before its method's clock.
 
     The history is written first, so a minute is never in neither table. A replayed batch finds the
     same minutes expired, and the history takes each batch only once.
@@ -88,9 +88,8 @@ def _open_minutes(counts: Table) -> OpenMinutes:
 
 def _changed_minutes(payments: DataFrame, before: OpenMinutes) -> DataFrame:
     """The new count of each minute that the payments change."""
-    open_start, open_count = (
-        mark_of_method({method: minute[part] for method, minute in before.items()}) for part in (0, 1)
-    )
+    open_start = mark_of_method({method: start for method, (start, _) in before.items()})
+    open_count = mark_of_method({method: count for method, (_, count) in before.items()})
     start = F.unix_micros("window_start")
     carried = F.when(start == open_start, open_count).otherwise(0)
     still_open = on_time_counts(payments).where(open_start.isNull() | (start >= open_start))

@@ -48,7 +48,7 @@ class LatestStates(Follower):
 
 
 class ResendFilter(Follower):
-    """Appends a record to ``table`` unless one with its method, id and status has a smaller ``seq``.
+    """Appends a record to ``table`` unless one with its method, id and status came before it.
 
     Records without an id always pass. A batch that goes back in ``seq`` could hold the original of
     a record that has been passed on already, so it stops the job with `OutOfOrder`.
@@ -70,7 +70,8 @@ class ResendFilter(Follower):
             .select(*TRANSACTION_KEY, "status", "first.*")
         )
         record = F.struct(*_RECORD)
-        arrivals = records.select("payment_method", "seq", F.when(~_has_id(), record).alias("passes"))
+        without_id = F.when(~_has_id(), record).alias("passes")
+        arrivals = records.select("payment_method", "seq", without_id)
         return union_all(arrivals, originals.select(record.alias("passes")))
 
     def write(self, rows: DataFrame, batch: MicroBatch) -> None:

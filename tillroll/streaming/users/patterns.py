@@ -109,8 +109,9 @@ class PaymentHistory:
         own = new.rows.withColumns({"first_new": time, "last_new": time})
         if is_first or not reach["hours"]:
             return own
+        touched = {f"hour={hour}" for hours in reach["hours"] for hour in hours}
         earlier = (
-            self._table.read_partitions({f"hour={hour}" for hours in reach["hours"] for hour in hours})
+            self._table.read_partitions(touched)
             .where(key.between(reach["least"], reach["greatest"]))
             .where(F.col("batch") < batch.number)
         )
