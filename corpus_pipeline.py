@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Its result
-is written as Parquet to the shared folder and read again, so that a lost executor never costs more
-than one stage.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Its
+result is written as Parquet to the shared folder and read again, so that a lost executor never
+costs more than one stage.
 
 Every stage accepts an empty table, nulls in any column and texts of any length. Columns other than
 those of ``documents`` are dropped, whatever they are called. A row without an id, and all but one

@@ -96,7 +96,12 @@ def test_odd_rows_are_scored_by_their_text_alone(spark, model, mark):
 
 @pytest.mark.parametrize(
     ("model", "label", "score"),
-    [(ToxicityModel, None, 0), (ToxicityModel, 1, 1), (QualityModel, None, 0.5), (QualityModel, 0, 0)],
+    [
+        (ToxicityModel, None, 0),
+        (ToxicityModel, 1, 1),
+        (QualityModel, None, 0.5),
+        (QualityModel, 0, 0),
+    ],
 )
 def test_labels_that_lack_a_class(spark, model, label, score):
     documents = frame(spark, [(0, "some text")])
@@ -104,15 +109,18 @@ def test_labels_that_lack_a_class(spark, model, label, score):
     assert fitted.score(documents).first().score == pytest.approx(score, abs=0.02)
 
 
-@pytest.mark.parametrize(("query", "label"), [(toxicity_scores, "toxic"), (quality_scores, "quality")])
-def test_held_out_documents_are_told_apart_and_scores_are_calibrated(spark, large_dir, query, label):
+@pytest.mark.parametrize("label", ["toxic", "quality"])
+def test_held_out_documents_are_told_apart_and_scores_are_calibrated(spark, large_dir, label):
+    query = {"toxic": toxicity_scores, "quality": quality_scores}[label]
     scored = {row["doc_id"]: row for row in rows_of(query(spark, large_dir))}
     assert len(scored) == pq.read_metadata(f"{large_dir}/documents.parquet").num_rows
-    labelled = [(scored[row["doc_id"]], row[label]) for row in stored(large_dir, "labels")]
-    held_out = [(row, truth) for row, truth in labelled if row["held_out"]]
+    labelled = (scored[row["doc_id"]] | row for row in stored(large_dir, "labels"))
+    held_out = [row for row in labelled if row["held_out"]]
+    assert np.mean([(row["score"] - row[label]) ** 2 for row in held_out]) < 0.02
+    # Junk made from a toxic text keeps that label even when none of its insults is left in it.
+    decidable = [row for row in held_out if label == "quality" or row["quality"] >= row["toxic"]]
     for kind in (0, 1):
-        assert np.mean([row["predicted"] == kind for row, truth in held_out if truth == kind]) > 0.95
-    assert np.mean([(row["score"] - truth) ** 2 for row, truth in held_out]) < 0.02
+        assert np.mean([row["predicted"] == kind for row in decidable if row[label] == kind]) > 0.97
 
 
 def test_held_out_labels_never_reach_a_score(spark, sample_dir, tmp_path):

@@ -23,7 +23,8 @@ def tokens_by(rows: list[dict], name: str, times: str | None = "probability") ->
 
 def test_probabilities_are_those_of_plain_proportional_fitting(spark):
     draw = random.Random(0)
-    cells = draw.choices(["a en", "a fr", "b en", "b fr", "c en", "c fr"], [9, 1, 2, 2, 1, 3], k=6000)
+    sizes = {"a en": 9, "a fr": 1, "b en": 2, "b fr": 2, "c en": 1, "c fr": 3}
+    cells = draw.choices(list(sizes), list(sizes.values()), k=6000)
     rows = [(i, *cell.split(), draw.randint(50, 150)) for i, cell in enumerate(cells)]
     marginals = [Marginal("source", {"a": 2, "b": 1, "c": 1}), Marginal("lang", exponent=0)]
     documents = spark.createDataFrame(rows, SCHEMA)

@@ -86,7 +86,8 @@ def test_costs_are_far_more_even_than_when_filling_one_sequence_after_another():
 def test_odd_rows_are_packed_once_each(spark):
     texts = dict(enumerate([*ODD_TEXTS, prose(30_000, 0), "tie", "tie", "x" * 5000]))
     rows = [*texts.items(), (7, "tie"), (8, "a lesser text"), (8, None), (None, "no id")]
-    pieces = pack_documents(with_clashes(frame(spark, rows), "start"), capacity=64, shard_bytes=60_000)
+    documents = with_clashes(frame(spark, rows), "start")
+    pieces = pack_documents(documents, capacity=64, shard_bytes=60_000)
     assert_packs(rows_of(with_checksum(pieces)), texts, 64)
 
 

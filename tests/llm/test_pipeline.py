@@ -34,8 +34,9 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, m
         102: clean[1].replace(".", " indeed.", 1),
         103: f"Use password=q8Zr2LmW5x there. {prose(60, 103)}",
     }
-    texts = [*(clean | planted).items(), *enumerate(ODD_TEXTS, 200), (2, clean[2]), (None, prose(60, -1))]
-    table = table_of((i, text, "en" if i else None, "big" if (i or 0) % 8 else "small") for i, text in texts)
+    texts = [*(clean | planted).items(), *enumerate(ODD_TEXTS, 200)]
+    rows = [(i, text, "en" if i else None, "big" if i % 8 else "small") for i, text in texts]
+    table = table_of([*rows, rows[2], (None, prose(60, -1))])
     table = table.append_column("kept", pa.repeat("extra", len(table)))
     pq.write_table(table, tmp_path / "documents.parquet")
 

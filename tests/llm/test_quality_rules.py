@@ -69,7 +69,7 @@ def test_measures_by_hand(judge):
 
 def test_short_and_repetitive_documents_fail_whatever_their_lines(judge):
     half = " ".join(f"w{i}." for i in range(25))
-    texts = [prose(49, 1), prose(50, 1), f"{half} {prose(50, 2)} {half}", f"{half} {prose(49, 2)} {half}"]
+    texts = [prose(49, 1), prose(50, 1), *(f"{half} {prose(n, 2)} {half}" for n in (50, 49))]
     assert [row["kept"] for row in judge(texts)] == [False, True, True, False]
 
 
@@ -85,7 +85,8 @@ def test_odd_rows(spark):
 
 def test_the_whole_table_matches_sql_and_the_labels(spark, sample_dir):
     verdicts = quality_verdicts(spark, sample_dir)
-    assert_matches_sql(verdicts.select("doc_id", *MEASURES), statement("quality_verdicts"), sample_dir)
+    measures = verdicts.select("doc_id", *MEASURES)
+    assert_matches_sql(measures, statement("quality_verdicts"), sample_dir)
     by_id = {row["doc_id"]: row for row in rows_of(verdicts)}
     labelled = [(by_id[row["doc_id"]], row["quality"]) for row in stored(sample_dir, "labels")]
     agrees = [row["kept"] == good for row, good in labelled if not row["base_failed"]]

@@ -29,11 +29,12 @@ def by_all_windows(texts: dict[int, str | None], window: int) -> list[dict]:
             if text[start : start + window] in seen:
                 marks[start : start + window] = b"x" * window
             seen.add(text[start : start + window])
+        runs = re.finditer(b"x+", marks)
         rows.append(
             {
                 "doc_id": doc_id,
                 "n_bytes": len(text),
-                "removed": [{"start": m.start(), "end": m.end()} for m in re.finditer(b"x+", marks)],
+                "removed": [{"start": run.start(), "end": run.end()} for run in runs],
                 "kept_bytes": bytes(byte for byte, mark in zip(text, marks) if not mark),
             }
         )

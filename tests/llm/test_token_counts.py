@@ -19,7 +19,8 @@ from tillroll.llm.token_counts import SegmentTree, TokenCounter, with_edits
 from tillroll.llm.tokens import Encoder, shared_encoder, tokenizer_file
 
 EDITS = "doc_id long, start long, end long, replacement string"
-BITS = ["a", "the", "é", "中", "😀", "'s", "1", ".", " ", " ", "  ", "\n", "\t", " ", "　", "́"]
+BITS = ["a", "the", "é", "中", "😀", "'s", "1", ".", "!,"]
+BITS += [" ", " ", "  ", "\n", "\t", "\u00a0", "\u3000", "\u0301"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -33,7 +34,8 @@ def tokenizer(path) -> Tokenizer:
 
 
 def counts(tokenizer: Tokenizer, texts: list[str | None]) -> list[int]:
-    return list(map(len, tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)))
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    return list(map(len, encodings))
 
 
 @given(texts=st.lists(st.lists(st.sampled_from(BITS) | st.text(max_size=2)).map("".join)))
@@ -92,7 +94,8 @@ def test_odd_rows_and_odd_edits(spark, path, tokenizer):
         (8, 2, 6, "+"),
     ]
     documents = frame(spark, [*enumerate(texts), (8, "abc def"), (None, "no id")])
-    counted = counter.count(with_clashes(documents, "n_tokens", "edits")).replace("stale", "is fresh")
+    counted = counter.count(with_clashes(documents, "n_tokens", "edits"))
+    counted = counted.withColumn("text", F.replace("text", F.lit("stale"), F.lit("is fresh")))
     counted = counted.withColumn("token_tree", F.when(F.col("doc_id") != 4, F.col("token_tree")))
     rows = rows_of(counter.edit(with_edits(counted, spark.createDataFrame(edits, EDITS))))
     assert_clashes_survive(rows)
@@ -111,4 +114,5 @@ def test_the_whole_table_is_counted_before_and_after_cleaning(spark, sample_dir)
     tokenizer = Tokenizer.from_file(tokenizer_file())
     for count, text in (("n_tokens", "text"), ("n_clean_tokens", "clean_text")):
         assert [row[count] for row in rows] == counts(tokenizer, [row[text] for row in rows])
-    assert 0 < sum(row["reencoded_chars"] for row in rows) < sum(row["n_chars"] for row in rows) / 50
+    reencoded, total = (sum(row[name] for row in rows) for name in ("reencoded_chars", "n_chars"))
+    assert 0 < reencoded < total / 50

@@ -24,7 +24,8 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "one",
     "Two words",
-    "naïve Ünïcödé 中文 😀 text with odd \x00 gaps\r\n\n  and <|endoftext|> it's ́ 3.14",
+    "naïve Ünïcödé 中文 😀 text\u00a0with\u2003odd \x00 gaps\r\n\n"
+    "  and <|endoftext|> it's \u0301 3.14",
 ]
 
 _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "aeiouéü"]

@@ -1,7 +1,7 @@
 """Branch and bound for the greatest inner products, over a ball tree of integer vectors.
 
 No vector within ``radius`` of a ``centre`` scores more than <q, centre> + |q| radius with a query
-q (Ram and Gray, 2012). A ball is skipped for every query whose kth best score is already above that.
+q (Ram and Gray, 2012). A ball is skipped for every query whose kth score is already above that.
 """
 
 from dataclasses import dataclass
@@ -106,8 +106,8 @@ class TreeSearch:
         return asking[bounds >= self._floors[asking]]
 
     def _scan(self, leaf: Ball, asking: np.ndarray) -> None:
-        ids, vectors = (part[leaf.start : leaf.stop] for part in (self._tree.ids, self._tree.vectors))
-        queries = self._queries[asking]
+        own = slice(leaf.start, leaf.stop)
+        ids, vectors, queries = self._tree.ids[own], self._tree.vectors[own], self._queries[asking]
         if self._lengths[asking].max(initial=0) * leaf.longest >= _EXACT_IN_DOUBLES:
             queries, vectors = queries.astype(np.int64), vectors.astype(np.int64)
         scores = (queries @ vectors.T).astype(np.int64)

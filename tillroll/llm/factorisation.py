@@ -64,7 +64,8 @@ class FactorisationMachine:
         for chosen in np.random.default_rng(seed).integers(len(labels), size=(steps, batch_size)):
             features, slopes = machine.gradient(rows.take(chosen), labels[chosen])
             squares[:, features] += slopes**2
-            machine.parameters[:, features] -= rates[features] * slopes / squares[:, features] ** 0.5
+            step = rates[features] * slopes / np.sqrt(squares[:, features])
+            machine.parameters[:, features] -= step
         return machine
 
     def gradient(self, rows: SparseRows, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -12,7 +12,8 @@ WITH RECURSIVE texts AS (
     WINDOW w AS (PARTITION BY doc_id ORDER BY place)
     QUALIFY place <= greatest(n - 2, 1)
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
+    SELECT doc_id, count(shingle) AS size
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
 ), links AS MATERIALIZED (
     SELECT x, y
     FROM (SELECT a.doc_id AS x, b.doc_id AS y, count(*) AS common

@@ -22,6 +22,7 @@ from tillroll.llm.training import MAX_TRAINING_ROWS, labelled_sample
 from tillroll.llm.words import Words, count_characters, hash_strings
 from tillroll.workspace import Intermediate, scratch_space
 
+_ENCODED = "features binary, values binary"
 _STRUCTURE_FEATURES = 13
 _ROWS_PER_SHARD = 2_500
 # Words are many and each is rare, so they learn slowly; otherwise they would memorise the sample.
@@ -99,7 +100,7 @@ class QualityModel:
         machine = FactorisationMachine.untrained(len(features), rank)
         with scratch_space(documents.sparkSession):
             sample = labelled_sample(inputs.toDF("doc_id", "text", *names), labels, max_rows)
-            encoded = with_computed(sample, encode, "features binary, values binary", ["text", *names])
+            encoded = with_computed(sample, encode, _ENCODED, drop=["text", *names])
             stored = Intermediate(encoded, count=F.count("*"))
             shards = part_count(stored.measures["count"], _ROWS_PER_SHARD)
             sharded = stored.rows.withColumn("shard", hashed_part("doc_id", shards))

@@ -29,7 +29,7 @@ PREDICTED_FROM = 0.3
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2048 tokens, with its ids' checksum."""
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"))
     return with_checksum(pieces).drop("token_ids")
 
@@ -149,5 +149,5 @@ def _labels(spark: SparkSession, data_dir: str, name: str, held_out: Column) ->
 
 
 def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
-    predicted = (F.col("score") >= PREDICTED_FROM).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= PREDICTED_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

@@ -2,7 +2,7 @@
 
 Vectors are dealt into shards and queries into blocks, and a task searches one shard's ball tree for
 one block. Shards are visited in waves of growing size. After each wave, every query's kth score so
-far is handed to the next shards, which then open only balls, and return only vectors, that reach it.
+far is handed to the next shards, which skip all balls and vectors that cannot reach it.
 """
 
 import numpy as np
@@ -43,7 +43,7 @@ def top_inner_products(
 ) -> DataFrame:
     """Each query's k best vectors, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Both inputs have a ``vec_id`` and a ``vector`` of integers, which makes the scores exact. A query
+    Both inputs have a ``vec_id`` and a ``vector`` of integers, so scores are exact. A query
     never finds its own id, and ties go to the smaller id. Shorter vectors, empty ones too, are
     padded with zeros. A row takes no part if its id, its vector or a component is null, or if its
     product with itself would overflow. Of rows that share an id, the greatest vector counts, once.
@@ -56,7 +56,8 @@ def top_inner_products(
         raise ValueError("Both k and the leaf size must be at least 1")
     spark = vectors.sparkSession
     ship_library(spark)
-    (queries, blocks), (vectors, shards) = (_usable(rows, part_values) for rows in (queries, vectors))
+    queries, blocks = _usable(queries, part_values)
+    vectors, shards = _usable(vectors, part_values)
     queries = queries.select(
         F.col("vec_id").alias("query_id"), "vector", hashed_part("vec_id", blocks).alias("block")
     )
@@ -71,10 +72,11 @@ def top_inner_products(
     while searched < shards:
         first, searched = searched, min(shards, max(1, WAVE_GROWTH * searched))
         floors = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
-        asking = queries.join(floors, "query_id", "left").withColumn("shard", _each(first, searched))
+        asking = queries.join(floors, "query_id", "left")
         wave = vectors.where(F.col("shard").between(first, searched - 1))
         hits = (
-            asking.groupBy("shard", "block")
+            asking.withColumn("shard", _each(first, searched))
+            .groupBy("shard", "block")
             .cogroup(wave.withColumn("block", _each(0, blocks)).groupBy("shard", "block"))
             .applyInArrow(search, _HITS)
         )

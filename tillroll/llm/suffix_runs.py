@@ -159,7 +159,7 @@ class Run:
         """The spans of the windows that also start earlier, and which suffixes have no others.
 
         Windows that start n bytes before their anchors are equal if their leads agree in the last
-        n bytes and their suffixes in the first ``window - n``. Both are stretches of a sorted order.
+        n bytes and their suffixes in the first ``window - n``. Sorting makes both adjacent.
         """
         joins_previous = self.shared >= HEAD
         rows = np.flatnonzero(joins_previous | np.roll(joins_previous, -1))

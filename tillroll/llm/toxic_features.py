@@ -1,4 +1,4 @@
-"""The dense features by which toxicity is judged. They are rates, and so suit any length of text."""
+"""The dense features by which toxicity is judged. Most are rates, to suit any length of text."""
 
 import re
 import string
@@ -51,7 +51,8 @@ class Terms:
         plain = pc.utf8_trim(pc.utf8_lower(words.vocabulary), _EDGES)
         is_disguised = pc.match_substring_regex(plain, _DISGUISED)
         undisguised = pa.array(map(_undisguise, plain.filter(is_disguised).to_pylist()), plain.type)
-        return cls(words, pc.replace_with_mask(plain, is_disguised, undisguised), flags(is_disguised))
+        plain = pc.replace_with_mask(plain, is_disguised, undisguised)
+        return cls(words, plain, flags(is_disguised))
 
     def hashes(self) -> list[np.ndarray]:
         """Per vocabulary entry, the term of its whole word and the term of its stem."""
@@ -87,7 +88,8 @@ class Lexicon:
         hit_entries = words.codes[hits]
         is_address = flags(pc.is_in(terms.plain, pa.array(SECOND_PERSON)))
         addresses = np.flatnonzero(is_address[words.codes])
-        is_shouted = flags(pc.utf8_is_upper(vocabulary)) & (pc.utf8_length(vocabulary).to_numpy() > 2)
+        is_long = pc.utf8_length(vocabulary).to_numpy() > 2
+        is_shouted = is_long & flags(pc.utf8_is_upper(vocabulary))
         counts = [
             *(
                 words.count(hits[strengths[hit_entries] >= least])

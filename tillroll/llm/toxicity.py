@@ -2,7 +2,7 @@
 
 The lexicon is learnt from the labels too, so it fits whatever languages the corpus has. A term
 would trivially predict the documents it was learnt from, so each training document's features use
-a lexicon learnt from the other folds. The trees learn from all folds but one, which calibrates them.
+a lexicon learnt from the other folds. One fold is kept from the trees to calibrate them.
 """
 
 from dataclasses import dataclass
