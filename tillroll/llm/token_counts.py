@@ -60,7 +60,7 @@ class SegmentTree:
         return int(self.nodes[1, 1])
 
     def locate(self, position: int) -> tuple[int, int, int]:
-        """The leaf that holds a character, or else the nearest one, and where it starts and ends."""
+        """The leaf that holds a character, or else the nearest one, with its start and end."""
         position = max(0, min(position, self.characters - 1))
         width, characters = len(self.nodes) // 2, self.nodes[:, 0]
         node, start = 1, 0
@@ -131,7 +131,7 @@ class TokenCounter:
 
     def _edit(self, rows: pa.RecordBatch) -> dict[str, object]:
         texts = rows["text"].fill_null("").to_pylist()
-        trees = list(map(self._restore, texts, rows["token_tree"].to_pylist()))
+        trees = self._restore(texts, rows["token_tree"].to_pylist())
         edits = list(map(_in_order, rows["edits"].to_pylist(), map(len, texts)))
         # From the back, so that a tree that grows does not move the leaves still to be replaced.
         regions = [
@@ -151,10 +151,13 @@ class TokenCounter:
             "reencoded_chars": reencoded,
         }
 
-    def _restore(self, text: str, stored: bytes | None) -> SegmentTree:
-        if stored and (tree := SegmentTree.from_bytes(stored)).characters == len(text):
-            return tree
-        return self._trees(pa.array([text]))[0]
+    def _restore(self, texts: list[str], stored: list[bytes | None]) -> list[SegmentTree]:
+        trees = [nodes and SegmentTree.from_bytes(nodes) for nodes in stored]
+        stale = [i for i, tree in enumerate(trees) if not tree or tree.characters != len(texts[i])]
+        fresh = self._trees(pa.array([texts[i] for i in stale])) if stale else []
+        for row, tree in zip(stale, fresh, strict=True):
+            trees[row] = tree
+        return trees
 
     def _trees(self, texts: pa.Array) -> list[SegmentTree]:
         return list(map(SegmentTree.over, self._leaves(texts)))
