@@ -7,6 +7,7 @@ corpus. Only hashes and positions are shuffled or stored, never the credentials
 Everything here is made of Spark's built-in functions.
 """
 
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -59,6 +60,7 @@ DETECTORS = (
 
 # What stands in for a credential in documentation.
 _PLACEHOLDER = "(?i)example|sample|dummy|placeholder|change_?me|your|redacted|test|xxxx|123456"
+_ALPHABET = string.ascii_letters + string.digits
 _VARIED_ENOUGH = 10
 
 
@@ -170,7 +172,7 @@ def _matches(texts: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
 
 
 def _looks_random(value: Column) -> Column:
-    variety = F.size(F.array_distinct(F.split(value, "")))
+    variety = F.size(F.filter(F.lit(list(_ALPHABET)), lambda character: value.contains(character)))
     return (
         (variety >= F.least(F.length(value) / 2, F.lit(_VARIED_ENOUGH)))
         & value.rlike("[A-Za-z]")
