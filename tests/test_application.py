@@ -290,6 +290,14 @@ def test_the_running_job_folds_its_own_counts(run, card):
     ]
 
 
+def test_a_shared_clock_lets_one_method_close_the_others_minute(run, card, gpay):
+    card.drop({**record("00:01"), "seq": 1})
+    for seqs in ((0, 2), (3,)):
+        gpay.drop(*({**record("00:00"), "seq": seq} for seq in seqs))
+        out = run(counting=KeepMinutes(shared_clock=True))
+    assert values_of(out.counts.read(), "payment_method", "tx_count") == [("CARD", 1), ("GPAY", 1)]
+
+
 def test_minutes_expire_once_even_after_a_crash(spark, tmp_path, run, card, monkeypatch):
     out = Outputs.under(spark, str(tmp_path), "counts")
     history = Table(spark, f"{tmp_path}/history")

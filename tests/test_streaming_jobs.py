@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,6 +20,7 @@ from tillroll.streaming.users.patterns import CardToGpayFallback, VelocityAlerts
 from tillroll.streaming.users.sessions import UserSessions
 from tillroll.streaming.users.totals import UserTotals
 from tillroll.streaming.windows.aggregates import CountsWithGrace, DeclineAlerts, SlidingTotals
+from tillroll.workspace import side_by_side
 
 
 @pytest.fixture
@@ -164,20 +166,21 @@ def test_payments_within_the_grace_are_always_counted(spark, tmp_path, awkward_d
     assert not counted
 
 
-@pytest.mark.parametrize(
-    ("job_type", "name"),
-    [
-        (CardToGpayFallback, "stream_card_to_gpay_fallback"),
-        (PendingTimeouts, "stream_pending_timeouts"),
-        (UserSessions, "stream_user_sessions"),
-        (VelocityAlerts, "stream_velocity_alerts"),
-    ],
-)
-def test_more_batches_give_the_same_table(spark, tmp_path, awkward_dir, job_type, name):
-    job = job_type(spark, str(tmp_path))
+def test_twenty_batches_give_the_same_tables(spark, tmp_path, awkward_dir):
     tables = archived_payments(spark, awkward_dir, "transaction_id", "user_id", "amount", "status")
-    replay(job, tables, deliveries=5)
-    assert_matches_sql(job.table.read(), statement(name), awkward_dir)
+    jobs = {
+        "stream_card_to_gpay_fallback": CardToGpayFallback,
+        "stream_pending_timeouts": PendingTimeouts,
+        "stream_user_sessions": UserSessions,
+        "stream_velocity_alerts": VelocityAlerts,
+    }
+
+    def check(name: str) -> None:
+        job = jobs[name](spark, str(tmp_path / name))
+        replay(job, tables, deliveries=20)
+        assert_matches_sql(job.table.read(), statement(name), awkward_dir)
+
+    side_by_side(spark, *(partial(check, name) for name in jobs))
 
 
 def test_an_interrupted_replay_goes_on_where_it_stopped(spark, tmp_path, awkward_dir):

@@ -57,8 +57,10 @@ def _stream(options: argparse.Namespace) -> None:
     outputs = Outputs.under(spark, options.folder, sink_format=options.sink_format)
     if options.seed_from:
         seed_from_archive(outputs, inputs.archive(spark, options.seed_from))
-    counting = KeepMinutes(options.fold_after)
+    counting = KeepMinutes(options.fold_after, options.shared_clock)
     if options.expire_after:
+        if counting != KeepMinutes():
+            raise SystemExit("--expire-after goes with neither --fold-after nor --shared-clock")
         history = Table(spark, f"{options.folder}/history-{outputs.generation()}".rstrip("-"))
         counting = ExpireMinutes(history, options.expire_after)
     job = PaymentApplication(spark, options.folder, outputs, options.strict, counting)
@@ -182,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
         "--fold-after": _length("hours", "fold minutes that are this old into hours"),
         "--expire-after": _length("minutes", "move minutes that are this old to a history instead"),
         "--inactive-for": _length("days", "how long ago their last payment was") | {"default": "7"},
+        "--shared-clock": dict(action="store_true", help="one clock closes both methods' minutes"),
         "--stopped": dict(action="store_true", help="the stream that fills the table is stopped"),
         "--reset": dict(action="store_true", help="drop what a stopped stream has written"),
         "--seed-from": dict(metavar="DATA_DIR", help="start the tables from this archive"),
@@ -199,7 +202,8 @@ def _parser() -> argparse.ArgumentParser:
 
     files = ("--card", "--gpay", "--folder", "--sink-format")
     streaming = ("--every", "--strict", "--source-option")
-    add(_stream, *files, *streaming, "--seed-from", "--fold-after", "--expire-after")
+    counting = ("--fold-after", "--expire-after", "--shared-clock")
+    add(_stream, *files, *streaming, *counting, "--seed-from")
     add(_follow, "follower", "--card", "--gpay", "--folder", "--every", "--source-option")
     add(_kafka, "--bootstrap-servers", "--folder", *streaming)
     add(_backfill, *files, "--reset")

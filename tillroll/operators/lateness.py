@@ -49,14 +49,21 @@ def mark_late(
 
 
 def on_time_counts(
-    payments: DataFrame, so_far: DataFrame | None = None, length: timedelta = MINUTE
+    payments: DataFrame,
+    so_far: DataFrame | None = None,
+    length: timedelta = MINUTE,
+    clock_per: Sequence[str] = ("payment_method",),
 ) -> DataFrame:
     """Payments per method and window, without the late ones.
 
     Given the counts ``so_far`` of everything that arrived earlier, returns the new value of each
     window that changes. A method's newest window there is its clock, and the only one still open.
+
+    Args:
+        clock_per: as in `mark_late`; it applies among ``payments``.
     """
-    counts = window_counts(mark_late(payments, length=length).where(~F.col("is_late")), length)
+    marked = mark_late(payments, length=length, clock_per=clock_per)
+    counts = window_counts(marked.where(~F.col("is_late")), length)
     if so_far is None:
         return counts
     open_windows = so_far.groupBy("payment_method").agg(

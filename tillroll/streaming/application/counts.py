@@ -32,14 +32,19 @@ class KeepMinutes:
 
     Only a method's newest minute can still change. It is noted in each commit, so that a batch
     need not read the table.
+
+    Attributes:
+        shared_clock: let a payment of either method close the minutes of both, as it does for a
+            consumer that gets them in one partition. A later batch counts as arriving later.
     """
 
     fold_after: timedelta | None = None
+    shared_clock: bool = False
 
     def update(self, counts: Table, payments: DataFrame, batch: MicroBatch) -> None:
         before, written = _open_minutes(counts), Observation()
         newest = (minute.alias(method) for method, minute in _newest_per_method().items())
-        changed = _changed_minutes(payments, before).observe(written, *newest)
+        changed = _changed_minutes(payments, before, self.shared_clock).observe(written, *newest)
         counts.upsert(changed, batch, lambda: {OPEN_MINUTES: before | _found(written.get)})
         if self.fold_after and _newest_hour(_open_minutes(counts)) != _newest_hour(before):
             retain_minutes(counts.as_sole_writer(), self.fold_after)
@@ -86,13 +91,15 @@ def _open_minutes(counts: Table) -> OpenMinutes:
     return _found(counts.read(commit).agg(*newest).first().asDict())
 
 
-def _changed_minutes(payments: DataFrame, before: OpenMinutes) -> DataFrame:
+def _changed_minutes(payments: DataFrame, before: OpenMinutes, shared: bool = False) -> DataFrame:
     """The new count of each minute that the payments change."""
     open_start = mark_of_method({method: start for method, (start, _) in before.items()})
     open_count = mark_of_method({method: count for method, (_, count) in before.items()})
     start = F.unix_micros("window_start")
     carried = F.when(start == open_start, open_count).otherwise(0)
-    still_open = on_time_counts(payments).where(open_start.isNull() | (start >= open_start))
+    clock = F.lit(max(before.values(), default=[None])[0]) if shared else open_start
+    on_time = on_time_counts(payments, clock_per=[] if shared else ["payment_method"])
+    still_open = on_time.where(clock.isNull() | (start >= clock))
     return still_open.withColumn("tx_count", F.col("tx_count") + carried)
 
 
