@@ -1,7 +1,9 @@
 """Between records with a JSON payload and typed payments."""
 
 from collections.abc import Collection, Mapping
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,40 +39,9 @@ def decode(
     """
     if only is not None:
         fields = {field: name for field, name in fields.items() if name in (*only, *_VALIDATED)}
-    payload, document = F.col("payload"), F.col("_document")
-    amount, time = document["amount"], document["timestamp"]
-
-    # The helpers that parse a second time sit in branches that only unusual records reach.
-    absent_amount = F.when(~has_field(payload, "amount"), 0.0)
-    epoch_micros = F.try_multiply(integer_field(payload, "timestamp"), F.lit(micros(SECOND)))
-    typed = {
-        "amount": F.when(amount.isNotNull(), parse_finite_number(amount)).when(
-            document.isNotNull(), absent_amount
-        ),
-        "payment_ts": F.when(
-            time.isNotNull(), F.coalesce(parse_zoned_iso(time), F.timestamp_micros(epoch_micros))
-        ),
-    }
-    reason = (
-        F.when(document.isNull(), F.when(is_blank(payload), "empty").otherwise("not_object"))
-        .when(F.col("amount").isNull(), "bad_amount")
-        .when(time.isNotNull() & F.col("payment_ts").isNull(), "bad_timestamp")
-    )
-
-    texts = [field for field, name in fields.items() if name not in typed]
-    is_rewritten = may_hold_rewritten_number(document[field] for field in texts)
-    as_sent = F.when(is_rewritten, fields_as_sent(payload, texts)) if texts else F.lit(None)
-
-    def text_of(field: str) -> Column:
-        return F.coalesce(F.col("_as_sent")[texts.index(field)], document[field])
-
-    parsed = _evaluate_once(records, _document=object_fields(payload, fields))
-    return _evaluate_once(parsed, **typed, _as_sent=as_sent).select(
-        *(name for name in records.columns if name != "payload"),
-        *(name if name in typed else text_of(field).alias(name) for field, name in fields.items()),
-        F.when(reason.isNotNull(), payload).alias("payload"),
-        reason.alias("reason"),
-    )
+    document, typed, results = _decoding(records.sparkSession.sparkContext, tuple(fields.items()))
+    parsed = _evaluate_once(_evaluate_once(records, _document=document), **typed)
+    return parsed.select(*(name for name in records.columns if name != "payload"), *results)
 
 
 def readable(decoded: DataFrame) -> DataFrame:
@@ -110,6 +81,46 @@ def encode(payments: DataFrame) -> DataFrame:
     return payments.withColumn("payload", payload).drop(*UNIFIED_COLUMNS)
 
 
+@lru_cache(maxsize=32)
+def _decoding(
+    context: SparkContext, fields: tuple[tuple[str, str], ...]
+) -> tuple[Column, dict[str, Column], list[Column | str]]:
+    """The three steps of `decode`, built once per context since that takes many JVM calls."""
+    payload, document = F.col("payload"), F.col("_document")
+    amount, time = document["amount"], document["timestamp"]
+
+    # The helpers that parse a second time sit in branches that only unusual records reach.
+    absent_amount = F.when(~has_field(payload, "amount"), 0.0)
+    epoch_micros = F.try_multiply(integer_field(payload, "timestamp"), F.lit(micros(SECOND)))
+    typed = {
+        "amount": F.when(amount.isNotNull(), parse_finite_number(amount)).when(
+            document.isNotNull(), absent_amount
+        ),
+        "payment_ts": F.when(
+            time.isNotNull(), F.coalesce(parse_zoned_iso(time), F.timestamp_micros(epoch_micros))
+        ),
+    }
+    reason = (
+        F.when(document.isNull(), F.when(is_blank(payload), "empty").otherwise("not_object"))
+        .when(F.col("amount").isNull(), "bad_amount")
+        .when(time.isNotNull() & F.col("payment_ts").isNull(), "bad_timestamp")
+    )
+
+    texts = [field for field, name in fields if name not in typed]
+    is_rewritten = may_hold_rewritten_number(document[field] for field in texts)
+    as_sent = F.when(is_rewritten, fields_as_sent(payload, texts)) if texts else F.lit(None)
+
+    def text_of(field: str) -> Column:
+        return F.coalesce(F.col("_as_sent")[texts.index(field)], document[field])
+
+    results = [
+        *(name if name in typed else text_of(field).alias(name) for field, name in fields),
+        F.when(reason.isNotNull(), payload).alias("payload"),
+        reason.alias("reason"),
+    ]
+    return object_fields(payload, dict(fields)), typed | {"_as_sent": as_sent}, results
+
+
 def _evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns, and pass them through a one-row generator.
 
