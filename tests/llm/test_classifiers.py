@@ -78,14 +78,15 @@ def test_the_sample_is_bounded_and_takes_each_id_once(spark):
 @pytest.mark.parametrize(
     ("model", "mark"), [(ToxicityModel, " you numbskull"), (QualityModel, " $$$ ### $$$")]
 )
-def test_odd_rows_are_scored_by_their_text_alone(spark, model, mark):
+def test_a_saved_model_scores_odd_rows_by_their_text_alone(spark, tmp_path, model, mark):
     texts = [prose(20, i) + mark * (i % 2) for i in range(120)]
     labels = [(i, i % 2) for i in range(100)] + [(200, 0), (201, 0)]
     long = " ".join(prose(20, i) + mark for i in range(5000))
     rows = [*enumerate(texts), *enumerate([*ODD_TEXTS, long], 200)]
     rows += [(1, texts[1]), (None, texts[1], "fr", "elsewhere")]
     documents = with_clashes(frame(spark, rows), "score", "probability", "prediction")
-    scored = rows_of(model.fit(documents, spark.createDataFrame(labels, LABELS)).score(documents))
+    model.fit(documents, spark.createDataFrame(labels, LABELS)).save(spark, f"{tmp_path}/model")
+    scored = rows_of(model.load(spark, f"{tmp_path}/model").score(documents))
     assert_clashes_survive(scored)
     assert len(scored) == len(rows) and all(0 <= row["score"] <= 1 for row in scored)
     scores = {row["doc_id"]: row["score"] for row in scored}

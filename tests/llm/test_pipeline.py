@@ -8,21 +8,8 @@ import corpus_pipeline
 from tests.compare import rows_of
 from tests.llm.test_packing import assert_packs
 from tests.llm.texts import DOCUMENTS, ODD_TEXTS, prose, table_of
-from tillroll.llm import queries
-
-QUERIES = [
-    queries.packed_pieces,
-    queries.toxicity_scores,
-    queries.mixed_sample,
-    queries.near_duplicate_groups,
-    queries.repeated_passages,
-    queries.secret_findings,
-    queries.tokens_after_cleaning,
-    queries.quality_verdicts,
-    queries.quality_scores,
-    queries.nearest_embeddings,
-    corpus_pipeline.run,
-]
+from tillroll.llm.__main__ import main
+from tillroll.llm.queries import ALL_QUERIES
 
 
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):
@@ -66,8 +53,14 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, m
     assert_packs(pieces, mixed, 2048)
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", [*ALL_QUERIES, corpus_pipeline.run], ids=lambda f: f.__name__)
 def test_empty_tables_give_an_empty_result(spark, sample_dir, tmp_path, query):
     for table in ("documents.parquet", "labels.parquet", "embeddings.parquet"):
         pq.write_table(pq.read_schema(f"{sample_dir}/{table}").empty_table(), tmp_path / table)
     assert query(spark, str(tmp_path)).collect() == []
+
+
+def test_a_query_runs_from_the_command_line(spark, settings, tmp_path):
+    pq.write_table(table_of([(7, prose(60, 0))]), tmp_path / "documents.parquet")
+    main(["quality_verdicts", str(tmp_path), f"{tmp_path}/out"])
+    assert pq.read_table(tmp_path / "out")["kept"].to_pylist() == [True]

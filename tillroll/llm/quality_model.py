@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import column, hashed_part, part_count
@@ -23,6 +23,7 @@ from tillroll.llm.words import Words, count_characters, hash_strings
 from tillroll.workspace import Intermediate, scratch_space
 
 _ENCODED = "features binary, values binary"
+_SAVED = "metadata array<string>, buckets int, parameters binary"
 _STRUCTURE_FEATURES = 13
 _ROWS_PER_SHARD = 2_500
 # Words are many and each is rare, so they learn slowly; otherwise they would memorise the sample.
@@ -108,6 +109,19 @@ class QualityModel:
                 machine = _average_of_shards(machine, sharded, seed)
         return cls(features, machine)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder."""
+        row = (list(self.features.metadata), self.features.buckets, bytes(self.machine.parameters))
+        spark.createDataFrame([row], _SAVED).coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """The model that was saved at ``path``."""
+        metadata, buckets, stored = spark.read.parquet(path).first()
+        features = QualityFeatures(metadata, buckets)
+        parameters = np.frombuffer(stored, np.float32).reshape(-1, len(features))
+        return cls(features, FactorisationMachine(parameters))
+
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``score``, the probability that a row is of good quality.
 

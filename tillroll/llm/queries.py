@@ -127,6 +127,20 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+ALL_QUERIES = (
+    packed_pieces,
+    toxicity_scores,
+    mixed_sample,
+    near_duplicate_groups,
+    repeated_passages,
+    secret_findings,
+    tokens_after_cleaning,
+    quality_verdicts,
+    quality_scores,
+    nearest_embeddings,
+)
+
+
 def with_topic_and_size(documents: DataFrame) -> DataFrame:
     """Add the ``topic`` and the ``n_tokens`` that `TRAINING_MIX` is fitted to."""
     return documents.withColumns({"topic": keyword_topic(), "n_tokens": word_count()})

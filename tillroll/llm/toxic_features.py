@@ -76,8 +76,9 @@ class Lexicon:
         self._terms = pd.Index(np.fromiter(strengths, np.int64))
         self._strengths = np.array([*strengths.values(), 0.0])
 
-    def __len__(self) -> int:
-        return len(self._terms)
+    def items(self) -> list[tuple[int, float]]:
+        """Each term with its strength."""
+        return list(zip(self._terms.tolist(), self._strengths[:-1].tolist(), strict=True))
 
     def features(self, terms: Terms) -> np.ndarray:
         """A row per text: lexicon densities, second person, capitals, punctuation, obfuscation."""

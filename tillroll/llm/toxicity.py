@@ -5,6 +5,7 @@ would trivially predict the documents it was learnt from, so each training docum
 a lexicon learnt from the other folds. One fold is kept from the trees to calibrate them.
 """
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import column, part_count
@@ -20,6 +21,7 @@ from tillroll.llm.tasks import lists, with_computed
 from tillroll.llm.toxic_features import STRENGTHS, Lexicon, Terms
 from tillroll.llm.training import MAX_TRAINING_ROWS, labelled_sample
 from tillroll.llm.words import Words
+from tillroll.sources.files import Folder
 from tillroll.workspace import Intermediate, scratch_space
 
 FOLDS = 5
@@ -77,6 +79,24 @@ class ToxicityModel:
             )
             return cls(toxic_share, lexicon, boosted, isotonic.fit(boosted.transform(calibrating)))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder. It can be loaded only once it is complete."""
+        if self.trees is not None:
+            self.trees.save(f"{path}/trees")
+            self.calibration.save(f"{path}/calibration")
+        about = [self.toxic_share, self.lexicon and self.lexicon.items()]
+        Folder(spark, path).publish_text("about", json.dumps(about))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """The model that was saved at ``path``."""
+        toxic_share, terms = json.loads(Folder(spark, path).read_text("about"))
+        if terms is None:
+            return cls(toxic_share)
+        trees = GBTClassificationModel.load(f"{path}/trees")
+        calibration = IsotonicRegressionModel.load(f"{path}/calibration")
+        return cls(toxic_share, Lexicon(dict(terms)), trees, calibration)
+
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``score``, the probability that a row's text is toxic.
 
