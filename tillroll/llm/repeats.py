@@ -95,7 +95,8 @@ class _MergeSort:
     def repeated_spans(self, texts: DataFrame) -> DataFrame:
         """Rows of ``doc_id``, ``start`` and ``end`` that cover all repeats, and may overlap."""
         plan = replace(self, hot_heads=self._find_hot_heads(texts))
-        messages = texts.mapInArrow(plan._sort_and_send, _MESSAGES)
+        # In a fixed order, so that a task which is run again sends each node what it sent before.
+        messages = texts.sortWithinPartitions("doc_id").mapInArrow(plan._sort_and_send, _MESSAGES)
         for level in range(1, self.levels):
             messages = plan._exchange(messages, level)
         return messages.groupBy("node").applyInArrow(lambda inbox: plan._finish(inbox), _SPANS)
