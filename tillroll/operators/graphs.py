@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.joins import Lookup, join_lookup, join_skewed
 from tillroll.operators.skew import hot_key_hashes
 from tillroll.operators.unify import union_all
-from tillroll.workspace import Intermediate, materialise
+from tillroll.workspace import Intermediate, in_few_tasks, materialise
 
 # Polyak's best step and momentum for a system whose eigenvalues lie between 1/2 and 1. They
 # shrink the error sixfold per step, where plain substitution only halves it.
@@ -150,34 +150,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each vertex merges into its
     neighbour of least hash, which shrinks any graph, long chains too, by a constant factor per
     level. The labels are then handed back down the levels.
+
+    On every other level no vertex may stay where it is. A star then shrinks to one edge at once,
+    where otherwise half of its points would remain.
     """
-    levels: list[Lookup] = []
-    remaining = True
-    while remaining:
+    levels: list[tuple[Lookup, int]] = []
+    remaining = edges.count()
+    while remaining or not levels:
         seed = F.lit(len(levels))
-        lots = (F.struct(F.xxhash64(seed, end), F.col(end).alias("vertex")) for end in "ab")
-        leaders = Lookup.of(
-            edges.withColumn("lot", F.least(*lots))
-            .withColumn("vertex", F.explode(F.array("a", "b")))
-            .groupBy("vertex")
-            .agg(F.min("lot")["vertex"].alias("group"))
-        )
-        levels.append(leaders)
+        a, b = (F.struct(F.xxhash64(seed, end), F.col(end).alias("vertex")) for end in "ab")
+        lots = [F.least(a, b)] * 2 if len(levels) % 2 else [b, a]
+        offers = edges.select(F.stack(F.lit(2), "a", lots[0], "b", lots[1]).alias("vertex", "lot"))
+        chosen = offers.groupBy("vertex").agg(F.min("lot")["vertex"].alias("group"))
+        leaders = Lookup.of(in_few_tasks(chosen, remaining))
+        levels.append((leaders, remaining))
         moved = edges
         for end in "ab":
             moved = leaders.renamed(vertex=end, group=f"to_{end}").join(moved, [end], like=edges)
-        contracted = Intermediate(
+        between_groups = (
             moved.where(F.col("to_a") != F.col("to_b"))
             .select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
-            .distinct(),
-            edges=F.count("*"),
+            .distinct()
         )
+        contracted = Intermediate(in_few_tasks(between_groups, remaining), edges=F.count("*"))
         edges, remaining = contracted.rows, contracted.measures["edges"]
 
-    labels = levels.pop()
-    for leaders in reversed(levels):
+    labels, _ = levels.pop()
+    for leaders, size in reversed(levels):
         above = labels.renamed(group="top", vertex="group").join(leaders.rows, ["group"])
-        labels = Lookup.of(above.select("vertex", F.coalesce("top", "group").alias("group")))
+        handed_down = above.select("vertex", F.coalesce("top", "group").alias("group"))
+        labels = Lookup.of(in_few_tasks(handed_down, size))
     return labels.rows
 
 

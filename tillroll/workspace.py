@@ -17,6 +17,8 @@ logger = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_ROWS_WORTH_A_TASK = 100_000
+
 _scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 
@@ -63,6 +65,11 @@ class Intermediate:
         self.measures = observation.get if measures else {}
 
 
+def in_few_tasks(rows: DataFrame, count: int) -> DataFrame:
+    """No more partitions than about ``count`` rows are worth, for the small steps of a loop."""
+    return rows.coalesce(1 + count // _ROWS_WORTH_A_TASK)
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """The same rows, computed once and read from an `Intermediate` table."""
     return Intermediate(rows).rows
