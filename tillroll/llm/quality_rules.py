@@ -110,6 +110,11 @@ def clean_lines(documents: DataFrame, rules: QualityRules = QualityRules()) -> D
     return measured.withColumns({"base_failed": base_failed, "kept": ~base_failed & survives})
 
 
+def line_deletions(texts: pa.Array, rules: QualityRules = QualityRules()) -> pa.Array:
+    """The ``removed_lines`` of `clean_lines`, for code that already has the texts in a task."""
+    return _measure(texts, rules)["removed_lines"]
+
+
 class _Lines:
     """The lines of some texts, end to end."""
 

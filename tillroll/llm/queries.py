@@ -8,7 +8,7 @@ from tillroll.llm.jaccard import JaccardJoin
 from tillroll.llm.mixing import Marginal, keyword_topic, mix_documents, word_count
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.quality_model import QualityFeatures, QualityModel
-from tillroll.llm.quality_rules import clean_lines
+from tillroll.llm.quality_rules import clean_lines, line_deletions
 from tillroll.llm.repeats import remove_repeats
 from tillroll.llm.search import quantised, top_inner_products
 from tillroll.llm.secrets import find_secrets
@@ -89,13 +89,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokens_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens, and how many are left once the quality rules have removed lines."""
-    counter = TokenCounter()
-    judged = clean_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    deletions = F.transform("removed_lines", lambda line: line.withField("replacement", F.lit("")))
-    counted = counter.count(judged.select("doc_id", "text", deletions.alias("edits")))
-    return counter.edit(counted.withColumn("before", F.col("n_tokens"))).select(
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    counted = TokenCounter().count_and_edit(documents, line_deletions)
+    return counted.select(
         "doc_id",
-        F.col("before").alias("n_tokens"),
+        F.col("n_tokens_before").alias("n_tokens"),
         F.col("n_tokens").alias("n_clean_tokens"),
         "n_edits",
         "reencoded_chars",

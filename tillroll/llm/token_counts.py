@@ -6,7 +6,7 @@ that it touches, with a character of context on either side, are encoded again;
 are passed up to the root. The tree is an ordinary column, to be stored with the document.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -129,6 +129,23 @@ class TokenCounter:
         """
         return with_computed(counted, self._edit, _EDITED, drop=["edits"])
 
+    def count_and_edit(
+        self, documents: DataFrame, edits_of: Callable[[pa.Array], pa.Array]
+    ) -> DataFrame:
+        """`count`, then `edit` with the edits that a function finds in the texts.
+
+        It all happens in one Python worker per task, where a chain of the steps would need three.
+        The first count is kept as ``n_tokens_before``.
+        """
+
+        def both(rows: pa.RecordBatch) -> dict[str, object]:
+            texts = rows["text"]
+            counted = _stored(self._trees(texts))
+            to_edit = pa.record_batch(counted | {"text": texts, "edits": edits_of(texts)})
+            return self._edit(to_edit) | {"n_tokens_before": counted["n_tokens"]}
+
+        return with_computed(documents, both, f"{_EDITED}, n_tokens_before long")
+
     def _edit(self, rows: pa.RecordBatch) -> dict[str, object]:
         texts = rows["text"].fill_null("").to_pylist()
         trees = self._restore(texts, rows["token_tree"].to_pylist())
@@ -186,7 +203,7 @@ def _stored(trees: list[SegmentTree]) -> dict[str, object]:
 
 def _in_order(given: list[dict | None] | None, length: int) -> list[Edit]:
     distinct = {
-        Edit(edit["start"], edit["end"], edit["replacement"] or "")
+        Edit(edit["start"], edit["end"], edit.get("replacement") or "")
         for edit in given or ()
         if edit and edit["start"] is not None and edit["end"] is not None
     }
