@@ -10,6 +10,8 @@ Everything here is made of Spark's built-in functions.
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ class Detector:
         is_base: its candidates are reported whoever owns them; others only if they are live.
         is_telling: its matches are credentials by their form or their surroundings. Others must
             mix both cases with digits, or be the credential of a telling match somewhere else.
+        clues: every match holds one of these, which are far cheaper to look for than the pattern.
     """
 
     kind: str
@@ -37,10 +40,12 @@ class Detector:
     min_length: int = 0
     is_base: bool = False
     is_telling: bool = True
+    clues: tuple[str, ...] = ("",)
 
 
 # The published prefixes of common services' tokens, and of JSON web tokens.
 _PREFIXES = "gh[opsur]_|github_pat_|glpat-|xox[abpr]-|[rs]k_live_|sk-|AIza|ASIA|hf_|npm_|eyJ"
+_PREFIX_CLUES = ("_", "-", "AIza", "ASIA", "eyJ")
 
 DETECTORS = (
     Detector(
@@ -49,13 +54,14 @@ DETECTORS = (
         group=2,
         min_length=6,
         is_base=True,
+        clues=(":", "="),
     ),
-    Detector("access", "AKIA[A-Z0-9]{16,}", is_base=True),
+    Detector("access", "AKIA[A-Z0-9]{16,}", is_base=True, clues=("AKIA",)),
     Detector("hex", "[0-9a-f]{24,}", is_base=True),
-    Detector("service", rf"(?<![\w-])(?:{_PREFIXES})[\w.-]{{15,}}\w"),
-    Detector("url", r"://[^\s/:@]+:([^\s/@]{6,})(?=@)", group=1),
-    Detector("private_key", r"PRIVATE KEY-----\s+([A-Za-z0-9+/=\r\n]{40,})", group=1),
-    Detector("bare", "[A-Za-z0-9]{16,}", is_telling=False),
+    Detector("service", rf"(?<![\w-])(?:{_PREFIXES})[\w.-]{{15,}}\w", clues=_PREFIX_CLUES),
+    Detector("url", r"://[^\s/:@]+:([^\s/@]{6,})(?=@)", group=1, clues=("://",)),
+    Detector("private_key", r"PRIVATE KEY-----\s+([\w+/=\r\n]{40,})", group=1, clues=("-----",)),
+    Detector("bare", r"(?<!\p{Alnum})\p{Alnum}{16,}", is_telling=False),
 )
 
 # What stands in for a credential in documentation.
@@ -147,7 +153,8 @@ def _matches(texts: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
         traits = ("kind", "min_length", "is_base", "is_telling")
         about = (F.lit(getattr(detector, trait)).alias(trait) for trait in traits)
         hit = F.struct(F.lit(rank).alias("rank"), *about, parts.alias("parts"))
-        return F.when(F.rlike("text", pattern), hit)
+        has_clue = reduce(or_, (F.col("text").contains(clue) for clue in detector.clues))
+        return F.when(has_clue & F.rlike("text", pattern), hit)
 
     value = F.col("value")
     all_hits = F.array_compact(F.array(*(hits(*ranked) for ranked in enumerate(detectors))))
