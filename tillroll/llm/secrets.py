@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import column, text_key
-from tillroll.operators.joins import join_lookup
+from tillroll.operators.joins import join_lookup, join_skewed
 from tillroll.workspace import materialise
 
 
@@ -103,7 +103,7 @@ def find_secrets(
         F.sort_array(F.collect_list(secret)).alias("secrets")
     )
     row = F.struct(*map(column, documents.drop("secrets").columns)).alias("row")
-    joined = join_lookup(documents.select(row, text_key().alias("text_key")), found, ["text_key"])
+    joined = join_skewed(documents.select(row, text_key().alias("text_key")), found, ["text_key"])
     return joined.select("row.*", F.coalesce("secrets", F.array()).alias("secrets"))
 
 
