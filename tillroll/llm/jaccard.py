@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.corpus import text_key, text_size
 from tillroll.llm.shingles import BITMAP_WORDS, Similarity, signatures
 from tillroll.operators.graphs import connected_components
+from tillroll.operators.joins import join_lookup
 from tillroll.workspace import Intermediate, materialise
 
 # Another pivot is tried as long as the last one left at most this share of the outsiders.
@@ -61,7 +62,7 @@ class JaccardJoin:
             .withColumn("group", F.coalesce("group", "vertex"))
         )
         names = texts.groupBy("group").agg(F.min("text_id").alias("component_id"))
-        return self._per_document(texts.join(names, "group"), "component_id")
+        return self._per_document(join_lookup(texts, names, ["group"]), "component_id")
 
     def membership(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles``, and the least id with its text, ``text_id``."""
@@ -125,7 +126,7 @@ class JaccardJoin:
             )
             .where(F.col("outsiders") > 0)
         )
-        marked = postings.join(buckets, "bucket").withColumn(
+        marked = join_lookup(postings, buckets, ["bucket"], "inner").withColumn(
             "is_outsider", F.col("group") != F.col("largest")
         )
         return Intermediate(marked, outsiders=F.count_if("is_outsider"), crowd=F.max("outsiders"))
@@ -135,9 +136,9 @@ class JaccardJoin:
         text = F.struct(rank.alias("rank"), "vertex", "group", "size", "left")
         pivots = postings.where("is_outsider").groupBy("bucket").agg(F.min(text).alias("y"))
         x, y = F.col("x"), F.col("y")
+        members = postings.select("bucket", text.dropFields("rank").alias("x"))
         return (
-            postings.select("bucket", text.dropFields("rank").alias("x"))
-            .join(pivots, "bucket")
+            join_lookup(members, pivots, ["bucket"], "inner")
             .where((x["group"] != y["group"]) & self._suffices(F.least(x["left"], y["left"])))
             .groupBy(x["vertex"].alias("a"))
             .agg(F.min(y)["vertex"].alias("b"))
@@ -197,7 +198,7 @@ class JaccardJoin:
         links = self._verified(pairs).select("a", "b")
         for end in "ab":
             links = _with_group(links, end, labels).drop(end).withColumnRenamed("group", end)
-        joined = connected_components(materialise(links.distinct()))
+        joined = connected_components(materialise(links))
         if labels is None:
             return joined
         earlier = _with_group(labels.withColumnRenamed("group", "old"), "old", joined).drop("old")
