@@ -126,7 +126,7 @@ class Run:
         leads = run.leads[_is_lead(run.places, self.window)]
         leads = np.split(leads, offsets_of(run.places["before"])[starts[1:]])
         parts = zip(np.split(entries, starts[1:]), tails, leads, strict=True)
-        compress = ZstdCompressor(level=1).compress
+        compress = ZstdCompressor(level=5).compress
         return {int(name): compress(_joined(*part)) for name, part in zip(names, parts)}
 
     def hashes(self, length: int) -> np.ndarray:
