@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import column, whole_text
 from tillroll.operators.joins import join_lookup
-from tillroll.workspace import Intermediate, materialise
+from tillroll.workspace import Intermediate, in_few_tasks, materialise
 
 logger = logging.getLogger(__name__)
 
@@ -82,10 +82,11 @@ def mix_documents(
     names = [f"level_{i}" for i in range(len(marginals))]
     size = F.greatest(column(tokens).cast("double"), F.lit(0.0)).alias("tokens")
     cells = documents.select(*levels, size).groupBy(*names).agg(F.sum("tokens").alias("tokens"))
-    stored = Intermediate(cells, tokens=F.sum("tokens"))
-    budget = keep * (stored.measures["tokens"] or 0.0)
+    stored = Intermediate(cells, tokens=F.sum("tokens"), count=F.count("*"))
+    budget, count = keep * (stored.measures["tokens"] or 0.0), stored.measures["count"]
 
-    fitted = _rake(_with_targets(stored.rows, marginals, budget), len(names), tolerance * budget)
+    wanted = _with_targets(in_few_tasks(stored.rows, count), marginals, budget)
+    fitted = _rake(wanted, count, len(names), tolerance * budget)
     rates = fitted.select(*names, F.least("weight", F.lit(1.0)).alias("rate"))
     row = F.struct(*map(column, documents.drop("probability", "selected").columns)).alias("row")
     probability = F.coalesce("rate", F.lit(0.0))
@@ -165,14 +166,14 @@ def _tokens_per_share(levels: DataFrame, axes: int, budget: float) -> list[float
                 scales[row.axis] = (budget - row.given) / row.open_shares
 
 
-def _rake(cells: DataFrame, axes: int, tolerance: float) -> DataFrame:
+def _rake(cells: DataFrame, count: int, axes: int, tolerance: float) -> DataFrame:
     """Sweep over the marginals until no level is more than ``tolerance`` tokens off its target."""
     cells, gap_before = cells.withColumn("weight", F.lit(0.5)), inf
     while True:
-        cells = cells.withColumn("gap", F.lit(0.0))
+        cells = in_few_tasks(cells, count).withColumn("gap", F.lit(0.0))
         for axis in range(axes):
             cells = _scale_to_marginal(cells, axis)
-        swept = Intermediate(cells.hint("rebalance"), gap=F.max("gap"))
+        swept = Intermediate(in_few_tasks(cells, count), gap=F.max("gap"))
         cells, gap = swept.rows, swept.measures["gap"] or 0.0
         if gap <= tolerance:
             return cells
