@@ -2,8 +2,8 @@
 
 import os
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import chain, islice
+from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +15,14 @@ from tillroll.llm.tasks import binaries, offsets_of, raw_bytes
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 TOKEN_ID = np.dtype("<u4")
 
-# Together they keep a worker's memory of pre-tokens at about 100 MB.
-REMEMBERED_PRE_TOKENS = 650_000
-LONGEST_REMEMBERED = 40
+REMEMBERED_BYTES = 48 << 20
+_LONGEST_WORD = 64
+_CHUNK = 4096
 
+# Most tokenizers start a new token where one of these follows a letter.
+_MARKS = '!"#$%&()*,./:;?'
 # Every kind of gap between words; a tokenizer must treat it alike whole and in pieces.
-_PROBE = "It's one,  two.\n\nThree \t4  five   \r\n café é ́! "
+_PROBE = "It's one,  two.\n\nThree \t4\u00a0 five   \r\n caf\u00e9 e\u0301 \u0301! "
 
 
 def tokenizer_file(name: str = DEFAULT_TOKENIZER) -> str:
@@ -32,7 +34,7 @@ def tokenizer_file(name: str = DEFAULT_TOKENIZER) -> str:
 
 @dataclass(frozen=True)
 class PreTokens:
-    """Texts cut where no token can reach across: each word with the white space before it.
+    """Texts cut where no token can reach across: before the gap or the marks after each word.
 
     Attributes:
         strings: the pre-tokens of all texts, end to end.
@@ -68,39 +70,47 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        in_pieces, _ = self.encode(pa.array([_PROBE])).token_ids()
-        if in_pieces.tolist() != self._tokenizer.encode(_PROBE, add_special_tokens=False).ids:
-            raise ValueError(f"{path} does not start a new token where white space starts")
+        self._known = pa.table({"string": pa.array([], pa.string()), "ids": _packed([])})
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([_PROBE, *added, *(f"so{mark}on{mark}{mark}" for mark in _MARKS)])
+        whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
+        for marks in (_MARKS, ""):
+            self._marks = marks
+            if self.encode(pa.array([probe])).token_ids()[0].tolist() == whole:
+                return
+        raise ValueError(f"{path} does not start a new token where white space starts")
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> PreTokens:
         """Encode texts without special tokens. A null text has no tokens."""
         data, text_offsets = raw_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[text_offsets] = is_cut[_gap_starts(data)] = True
+        for cuts in (text_offsets, _gap_starts(data), _marks_after_letters(data, self._marks)):
+            is_cut[cuts] = True
         cuts = np.flatnonzero(is_cut)
         strings = binaries(data, cuts).view(pa.string())
         distinct = strings.dictionary_encode()
-        ids = self._ids_of(distinct.dictionary.to_numpy(zero_copy_only=False))
-        return PreTokens(strings, ids.take(distinct.indices), np.searchsorted(cuts, text_offsets))
-
-    def _ids_of(self, strings: np.ndarray) -> pa.Array:
-        ids = np.fromiter(map(self._known.get, strings), object, len(strings))
-        is_new = np.equal(ids, None)
-        new = strings[is_new].tolist()
-        encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        numbers = [encoding.ids for encoding in encodings]
-        flat = np.fromiter(chain.from_iterable(numbers), TOKEN_ID)
-        packed = binaries(flat, offsets_of(list(map(len, numbers))))
-        ids[is_new] = packed.to_numpy(zero_copy_only=False)
-
-        self._known.update(
-            pair for pair in zip(new, ids[is_new], strict=True) if len(pair[0]) <= LONGEST_REMEMBERED
-        )
-        if len(self._known) > REMEMBERED_PRE_TOKENS:
-            # Common words are met early, so the oldest entries are those worth keeping.
-            self._known = dict(islice(self._known.items(), REMEMBERED_PRE_TOKENS * 3 // 4))
-        return pa.array(ids, pa.large_binary())
+        ids = self._ids_of(distinct.dictionary).take(distinct.indices)
+        return PreTokens(strings, ids, np.searchsorted(cuts, text_offsets))
+
+    def _ids_of(self, strings: pa.Array) -> pa.Array:
+        places = pc.index_in(self._known["string"], strings)
+        known_ids, places = self._known["ids"].filter(places.is_valid()), places.drop_null()
+        is_new = np.ones(len(strings), bool)
+        is_new[places.to_numpy()] = False
+        new = strings.filter(is_new)
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        encodings = (encode(new[at : at + _CHUNK].tolist()) for at in range(0, len(new), _CHUNK))
+        new_ids = _packed([encoding.ids for encoding in chain.from_iterable(encodings)])
+        self._remember(pa.table([new, new_ids], schema=self._known.schema))
+        order = np.empty(len(strings), np.int64)
+        order[np.concatenate([places.to_numpy(), np.flatnonzero(is_new)])] = np.arange(len(strings))
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(order)
+
+    def _remember(self, encoded: pa.Table) -> None:
+        """Common words are met early, so a full memory is simply left as it is."""
+        words = encoded.filter(pc.less_equal(pc.binary_length(encoded["string"]), _LONGEST_WORD))
+        if len(words) and self._known.nbytes + words.nbytes <= REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, words]).combine_chunks()
 
 
 @lru_cache(maxsize=1)
@@ -109,6 +119,19 @@ def shared_encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
+def _packed(ids: list[list[int]]) -> pa.Array:
+    flat = np.fromiter(chain.from_iterable(ids), TOKEN_ID)
+    return binaries(flat, offsets_of(list(map(len, ids)))).cast(pa.large_binary())
+
+
+def _marks_after_letters(data: np.ndarray, marks: str) -> np.ndarray:
+    """Where one of the marks, which all sort before the letters, follows an ASCII letter."""
+    at = 1 + np.flatnonzero((data[1:] > 0x20) & (data[1:] < ord("A")))
+    lowered = data[at - 1] | 0x20
+    follows_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
+    return at[follows_letter & np.isin(data[at], list(marks.encode()))]
+
+
 def _gap_starts(data: np.ndarray) -> np.ndarray:
     """Where a space or line break follows a character that is surely not white space.
 
