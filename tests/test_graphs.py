@@ -73,6 +73,21 @@ def test_a_search_along_chains_of_hundreds_of_hops_is_exact(spark):
     ]
 
 
+def test_settled_users_leave_the_search_and_stay_in_its_result(spark, monkeypatch):
+    uses_left, exchange = [], UserGraph._exchange
+
+    def measured(graph, values, per_identifier, uses):
+        uses_left.append(uses.count())
+        return exchange(graph, values, per_identifier, uses)
+
+    monkeypatch.setattr(UserGraph, "_exchange", measured)
+    trios = [(2 * device + member, device) for device in range(9) for member in range(3)]
+    graph = UserGraph(spark.createDataFrame(trios, "user_id long, identifier long"))
+    found = graph.nearest(spark.range(1).toDF("user_id"))
+    assert values_of(found) == [(user, (user + 1) // 2, 0) for user in range(19)]
+    assert uses_left[-1] < uses_left[0] / 3
+
+
 def test_a_search_agrees_with_plain_relaxation_on_chains_rings_and_crowds(spark):
     draw = random.Random(2)
     shared = [{n, n + 1} for n in range(300) if n % 100]

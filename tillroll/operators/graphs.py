@@ -4,6 +4,7 @@ Users are never paired up: values travel from users to identifiers and back, so
 million users costs a million rows. Each step is written to the shared folder before the next.
 """
 
+from itertools import count
 from math import inf, sqrt
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,9 @@ from tillroll.workspace import Intermediate, in_few_tasks, materialise
 _STEP = 4 / (1 + sqrt(0.5)) ** 2
 _MOMENTUM = ((1 - sqrt(0.5)) / (1 + sqrt(0.5))) ** 2
 
+# Taking settled users out of a search rewrites its links, which costs about as much as one step.
+_STEPS_PER_PRUNING = 4
+
 
 class UserGraph:
     """Built from distinct rows of ``user_id`` and ``identifier``.
@@ -51,13 +55,15 @@ class UserGraph:
 
         Chains of users are first shortened to single jumps, in steps logarithmic in their length.
         Then distances spread from all sources at once, each step carrying on only from the users
-        whom the last one brought nearer, until there are none.
+        whom the last one brought nearer, until there are none. Users whom no step can bring nearer
+        any more leave the search with their links, so that its long tail works on ever fewer rows.
         """
         best, is_news = F.min(F.struct("hops", "source")), F.col("is_news")
         start = {"hops": F.lit(0), "source": F.col("user_id"), "is_news": F.lit(True)}
         known = materialise(sources.select("user_id").withColumns(start))
         in_crowds, jumps = self._crowds_and_jumps(known)
-        while True:
+        settled: list[DataFrame] = []
+        for number in count(1):
             news = known.where(is_news)
             by_crowd = self._exchange(news, best.alias("best"), in_crowds).select(
                 "user_id", (F.col("best.hops") + 1).alias("hops"), "best.source"
@@ -72,10 +78,18 @@ class UserGraph:
                 .agg(best.alias("best"), (~best.eqNullSafe(so_far)).alias("is_news"))
                 .select("user_id", "best.*", "is_news"),
                 news=F.count_if(is_news),
+                frontier=F.min(F.when(is_news, F.col("hops"))),
             )
             known = step.rows
             if not step.measures["news"]:
-                return known.drop("is_news")
+                return union_all(*settled, known).drop("is_news")
+            if number % _STEPS_PER_PRUNING == 0:
+                # Whatever is offered from now on lies at least one hop beyond the frontier.
+                is_settled = ~is_news & (F.col("hops") <= step.measures["frontier"])
+                done, known = known.where(is_settled), known.where(~is_settled)
+                settled.append(done)
+                in_crowds = self._without(done, in_crowds, "user_id")
+                jumps = self._without(done, jumps, "user_id", "reaches")
 
     def blend(self, users: DataFrame, tolerance: float = 1e-10) -> DataFrame:
         """Add ``score`` to rows of ``user_id`` and ``own``, to within ``tolerance``.
@@ -131,6 +145,13 @@ class UserGraph:
         marked = self._join(inside_chains, "user_id", links)
         return in_crowds, _from_chain_ends(marked)
 
+    def _without(self, users: DataFrame, links: DataFrame, *ends: str) -> DataFrame:
+        """The links that have none of these users at any of their ``ends``, stored."""
+        for end in ends:
+            gone = users.select(F.col("user_id").alias(end))
+            links = join_skewed(links, gone, [end], "left_anti", self._hot["user_id"])
+        return materialise(links)
+
     def _exchange(
         self, values: DataFrame, per_identifier: Column, uses: DataFrame | None = None
     ) -> DataFrame:
