@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import at, frame
 from tests.compare import values_of
@@ -129,3 +130,68 @@ def test_erasure_names_but_never_removes_the_files_of_an_earlier_run(spark, tmp_
     FileSinks(spark, str(tmp_path)).append(frame(spark, rows))
     earlier = sorted(str(path) for path in tmp_path.glob("write_id=*/*/*"))
     assert erase_inactive_users(FileSinks(spark, str(tmp_path))) == earlier
+
+
+@pytest.mark.parametrize("file_format", ["json", "parquet"])
+def test_erasure_seeks_users_in_two_sinks_and_rewrites_only_old_days(
+    spark, tmp_path, monkeypatch, file_format
+):
+    times = {"gone": at("23:59:59.999999"), "stays": at("00:00", day=2), "new": at("00:00", day=9)}
+    sinks = FileSinks(spark, str(tmp_path), file_format)
+    sinks.append(frame(spark, [{"user_id": u, "record_ts": t} for u, t in times.items()]))
+    before = set(sinks.table.read().inputFiles())
+    rows_read, read = [], Table.read
+
+    def measured(table: Table, *arguments, **options):
+        rows = read(table, *arguments, **options)
+        rows_read.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(Table, "read", measured)
+    assert erase_inactive_users(sinks) == []
+    assert rows_read == [3, 2]
+    kept = before.intersection(sinks.table.read().inputFiles())
+    assert kept == {path for path in before if "record_date=2024-01-01" not in path}
+
+
+def test_erasure_keeps_the_recent_batches_of_an_earlier_run(spark, tmp_path):
+    earlier = FileSinks(spark, str(tmp_path))
+    earlier.append(frame(spark, [{"user_id": "gone"}]))
+    old_batch = sorted(str(path) for path in tmp_path.glob("write_id=*/*/*"))
+    earlier.append(frame(spark, [{"user_id": "new", "record_ts": at("00:00", day=9)}]))
+    files = list(tmp_path.rglob("part-*"))
+
+    assert erase_inactive_users(FileSinks(spark, str(tmp_path))) == old_batch
+    assert values_of(earlier.read("unified"), "user_id") == [(None,), ("new",)]
+    assert all(path.exists() for path in files)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_erasure_of_declined_repeated_and_timeless_rows(spark, tmp_path, settings, broadcast_limit):
+    settings.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    erased = [
+        {"user_id": "", "seq": 0},
+        {"user_id": "", "seq": 0},
+        {"user_id": "", "record_ts": None},
+        {"user_id": "only declined", "status": "FAILED"},
+        {"user_id": "no sink of its own", "payment_method": None},
+        {"user_id": "just inactive", "record_ts": at("11:59:59.999999", day=2)},
+    ]
+    unchanged = [
+        {"user_id": None},
+        {"user_id": "never timed", "record_ts": None},
+        {"user_id": "just active", "record_ts": at("12:00", day=2)},
+        {"user_id": "declined lately", "payment_method": "GPAY"},
+        {"user_id": "declined lately", "status": "FAILED", "record_ts": at("00:00", day=5)},
+        {"user_id": None, "status": "FAILED", "record_ts": at("12:00", day=9)},
+    ]
+    details = {"payment_reference": "reference", "payment_detail": "detail"}
+    payments = frame(spark, (row | details for row in erased + unchanged))
+    sinks = FileSinks(spark, str(tmp_path), "parquet")
+    sinks.append(payments)
+    assert erase_inactive_users(sinks) == []
+
+    stays = F.col("seq") >= len(erased)
+    nulled = {name: F.when(stays, F.col(name)) for name in ("user_id", *details)}
+    assert values_of(sinks.read()) == values_of(sinks.records(payments.withColumns(nulled)))
+    assert len(list(tmp_path.rglob("part-*"))) == len(sinks.table.read().inputFiles())

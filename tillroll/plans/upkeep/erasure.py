inactive_user_erasure: read only the sink folders that matter

Symptom: Erasing a few inactive users read all four sinks twice and wrote every row again.
Evidence: On 1,039,812 payments, the search for users and the rewrite each read 1,879,976 rows, though the card and gpay sinks only repeat the unified one and days after the cutoff cannot change.
Fix: Choose folders from the commit before reading: the unified and dead-letter sinks for the search, the days up to the cutoff for the rewrite. Later days stay in the same single commit, unless an earlier run wrote them together with an old day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 919 -> 703 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 2.85 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 370 -> 336 MB; at 6 GB of input CPU 3398 -> 2376 s, shuffle 0.38 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 26.56 -> 16.82 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 768 -> 483 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 2.83 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 338 -> 336 MB.

@@ -5,8 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.times import DAY, shifted, time_literal
+from tillroll.functions.times import DAY, micros, shifted, time_literal
 from tillroll.operators.joins import Lookup
+from tillroll.operators.routing import DEAD_LETTER, UNIFIED
 from tillroll.sources import inputs
 from tillroll.sources.outputs import FileSinks
 from tillroll.workspace import Intermediate, run_folder, scratch_space
@@ -18,21 +19,25 @@ def erase_inactive_users(sinks: FileSinks, inactive_for: timedelta = 7 * DAY) ->
     """Null the `PERSONAL_COLUMNS` of users whose last payment is that much older than the newest.
 
     One commit swaps all four sinks. An erased row has no user, so erasing again changes nothing.
+    Days within the last ``inactive_for`` hold no inactive user's payment, so their files can stay.
 
     The superseded files are removed if they were written through this same ``sinks`` object. Any
     others are returned as folders, and the erasure is complete only once those have been removed.
     """
     table = sinks.table
     with scratch_space(table.spark):
-        by_user = sinks.read(only=["user_id"]).groupBy("user_id")
-        last_seen = by_user.agg(F.max("record_ts").alias("at"))
+        # Every payment is routed to one of these two; the methods' sinks hold only copies.
+        payments = sinks.read(only=["user_id"], folders=sinks.folders_of(UNIFIED, DEAD_LETTER))
+        last_seen = payments.groupBy("user_id").agg(F.max("record_ts").alias("at"))
         users = Intermediate(last_seen, newest=F.unix_micros(F.max("at")))
         cutoff = shifted(time_literal(users.measures["newest"]), -inactive_for)
         inactive = Lookup.of(users.rows.dropna().where(F.col("at") < cutoff))
         if inactive.size:
+            old_days = sinks.folders_before(users.measures["newest"] - micros(inactive_for))
+            due, kept = table.split_for_rewrite(old_days)
             erased = {name: F.when(F.col("at").isNull(), F.col(name)) for name in PERSONAL_COLUMNS}
-            rows = inactive.join(sinks.read(), ["user_id"]).withColumns(erased)
-            table.replace(sinks.stored_form(rows), progress=table.latest().progress)
+            rows = inactive.join(sinks.read(folders=due), ["user_id"]).withColumns(erased)
+            table.replace(sinks.stored_form(rows), progress=table.latest().progress, keep=kept)
     table.remove_own_unused_writes()
     return table.unused_folders()
 

@@ -81,6 +81,15 @@ class Folder:
             self._files.delete(self._at(name), True)
         self._claimed.intersection_update(keep)
 
+    def owns(self, name: str) -> bool:
+        """Whether a folder is, or lies in, one that was claimed through this very object."""
+        return name.partition("/")[0] in self._claimed
+
+    def release_parts(self, pattern: str, keep: Collection[str]) -> None:
+        """Remove the matching folders that this very object `owns`, except some."""
+        for name in filter(self.owns, set(self.glob(pattern)).difference(keep)):
+            self._files.delete(self._at(name), True)
+
     @contextmanager
     def temporary_folder(self) -> Iterator[str]:
         """Make a sub-folder with a new random name, and remove just that one afterwards."""

@@ -1,14 +1,16 @@
 """What the payment application writes: four sinks, a rejects table, totals and minute counts."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillroll.functions.times import utc_date
+from tillroll.functions.times import micros, utc_date
 from tillroll.operators.aggregates import WINDOW_KEY
 from tillroll.operators.codec import decode_unified, encode
 from tillroll.operators.routing import route
@@ -54,7 +56,8 @@ class FileSinks:
 
     def stored_form(self, rows: DataFrame) -> DataFrame:
         """Rows like those that `read` returns, as the table stores them."""
-        return (encode(rows) if self._as_json else rows).select(*self.table.read().columns)
+        columns = StructType.fromJson(self.table.latest().schema).names
+        return (encode(rows) if self._as_json else rows).select(*columns)
 
     def append(self, payments: DataFrame, batch: MicroBatch | None = None) -> None:
         """Add payments to their sinks, unless these already hold the batch."""
@@ -64,17 +67,42 @@ class FileSinks:
         """Make these payments all that the sinks hold."""
         self.table.replace(self.records(payments))
 
-    def read(self, sink_name: str | None = None, only: Collection[str] | None = None) -> DataFrame:
+    def read(
+        self,
+        sink_name: str | None = None,
+        only: Collection[str] | None = None,
+        folders: list[str] | None = None,
+    ) -> DataFrame:
         """The typed payments of all sinks, or of one. An undecodable record fails the job.
 
         Args:
             only: the payload's columns that are needed, if not all.
+            folders: the table's folders that are needed, if not all. No other is listed.
         """
-        rows = self.table.read()
+        commit = None if folders is None else replace(self.table.latest(), folders=folders)
+        rows = self.table.read(commit)
         if sink_name is not None:
             rows = rows.where(F.col("sink_name") == sink_name)
         return decode_unified(rows, only) if self._as_json else rows
 
+    def folders_of(self, *sink_names: str) -> list[str]:
+        """The table's folders that make up these sinks."""
+        wanted = {f"sink_name={name}" for name in sink_names}
+        return [folder for folder in self.table.latest().folders if folder.split("/")[1] in wanted]
+
+    def folders_before(self, epoch_micros: int) -> list[str]:
+        """The table's folders that may hold a payment from before that time, or without a time."""
+
+        def begins_before(folder: str) -> bool:
+            try:
+                day = date.fromisoformat(folder.rpartition("=")[2])
+            except ValueError:
+                # The folder of null dates, or a year beyond Python's calendar.
+                return True
+            return micros(day - date(1970, 1, 1)) < epoch_micros
+
+        return list(filter(begins_before, self.table.latest().folders))
+
 
 def counts_table(spark: SparkSession, path: str, **options) -> Table:
     """Accepted payments per method and window."""

@@ -176,11 +176,31 @@ class Table:
             raise ValueError(f"{self.path} has no key to upsert by")
         self.append(rows, batch, progress)
 
-    def replace(self, rows: DataFrame, batch: MicroBatch | None = None, progress: Notes = None):
-        """Like `append`, but all earlier rows and notes on progress are dropped."""
+    def replace(
+        self,
+        rows: DataFrame,
+        batch: MicroBatch | None = None,
+        progress: Notes = None,
+        keep: Sequence[str] = (),
+    ):
+        """Like `append`, but all earlier rows and notes on progress are dropped.
+
+        Args:
+            keep: folders of the newest commit that stay in the table as they are.
+        """
         base = self.latest()
         if not self.holds(batch):
-            self._commit(base, rows, self.stage(rows), _notes(batch, progress))
+            self._commit(base, rows, [*keep, *self.stage(rows)], _notes(batch, progress))
+
+    def split_for_rewrite(self, changing: Collection[str]) -> tuple[list[str], list[str]]:
+        """The folders to rewrite if rows in the ``changing`` ones change, and those to keep.
+
+        A write that this object did not make is left to housekeeping, and is superseded whole.
+        """
+        folders = self.latest().folders
+        whole = {_write_of(folder) for folder in changing if not self._folder.owns(folder)}
+        due = {*changing, *(folder for folder in folders if _write_of(folder) in whole)}
+        return sorted(due), [folder for folder in folders if folder not in due]
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and keep the others."""
@@ -228,10 +248,15 @@ class Table:
 
     def remove_own_unused_writes(self) -> None:
         """Remove what this very object wrote and the newest commit no longer uses."""
-        self._folder.release(keep={folder.partition("/")[0] for folder in self.latest().folders})
+        used = self.latest().folders
+        self._folder.release(keep=set(map(_write_of, used)))
+        self._folder.release_parts(self._pattern_of(f"{_WRITE}=*"), keep=used)
 
     def _folders_of(self, write: str) -> list[str]:
-        return self._folder.glob("/".join([write, *(f"{name}=*" for name in self.partition_by)]))
+        return self._folder.glob(self._pattern_of(write))
+
+    def _pattern_of(self, write: str) -> str:
+        return "/".join([write, *(f"{name}=*" for name in self.partition_by)])
 
     def _load(self, folders: list[str], schema: StructType) -> DataFrame:
         stored = StructType(list(schema)).add(DELETED, "boolean").add(_WRITE, "string")
@@ -295,5 +320,9 @@ def _commit_name(version: int) -> str:
     return f"commits/{version:012d}"
 
 
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
