@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.builders import Inbox, at
@@ -73,6 +74,53 @@ def test_a_late_older_record_does_not_overwrite_the_state(deliver):
     assert values_of(job.without_id.read(), "seq") == [(1,)]
 
 
+def test_a_batch_of_states_is_written_once(spark, deliver, monkeypatch):
+    written = []
+
+    def counting(write):
+        def counted(writer, path, **options):
+            write(writer, path, **options)
+            written.append(spark.read.parquet(path).where("transaction_id IS NOT NULL").count())
+
+        return counted
+
+    for method in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, method, counting(getattr(DataFrameWriter, method)))
+    job = deliver(LatestStates, *(payment("00:00", transaction_id=t) for t in ("a", "b", None)))
+    assert sum(written) == job.table.read().count() == 2
+
+
+def test_states_keep_repeats_and_empty_ids_apart_from_records_without_one(deliver):
+    no_id = payment("00:00", seq=1, transaction_id=None)
+    empty_id = payment("00:01", None, seq=2, transaction_id="", user_id=None)
+    deliver(LatestStates, no_id, no_id, empty_id, empty_id, crash=True)
+    deliver(LatestStates, no_id)
+    job = deliver(LatestStates, payment("00:00", transaction_id=""), payment("00:02"), no_id)
+
+    assert values_of(job.without_id.read(), "seq") == [(1,)] * 4
+    assert not job.table.unused_folders()
+    states = [
+        ("CARD", "", 2, None, 1.0, None, at("00:01"), 3),
+        ("CARD", "t", 6, "u", 1.0, "SUCCESS", at("00:02"), 1),
+    ]
+    assert values_of(job.table.read()) == states
+    assert values_of(Table.open(job.spark, job.table.path).read()) == states
+    job.table.as_sole_writer().compact()
+    assert values_of(job.table.read()) == states
+
+
+def test_states_that_were_stored_but_not_committed_are_taken_once(deliver, monkeypatch):
+    def power_cut(*_, **__):
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(Table, "upsert", power_cut)
+        deliver(LatestStates, payment("00:00"), payment("00:01", transaction_id=None))
+    job = deliver(LatestStates)
+    assert values_of(job.table.read(), "seq", "records_seen") == [(0, 1)]
+    assert values_of(job.without_id.read(), "seq") == [(1,)]
+
+
 def test_resends_are_dropped_and_status_updates_pass(deliver):
     no_id = payment("00:00", transaction_id=None)
     deliver(ResendFilter, payment("00:00", None), payment("00:00", None), no_id, crash=True)

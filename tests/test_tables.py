@@ -168,3 +168,19 @@ def test_a_table_refuses_another_layout(spark, tmp_path, rows):
     Table(spark, str(tmp_path), file_format="json").append(rows(a=1))
     with pytest.raises(ValueError, match="was written as"):
         Table(spark, str(tmp_path)).append(rows(a=2))
+
+
+@pytest.mark.parametrize("layout", [{"file_format": "json"}, {"partition_by": ["key"]}])
+def test_only_a_plain_parquet_table_takes_files_from_its_caller(spark, tmp_path, layout):
+    with pytest.raises(ValueError, match="plain Parquet"):
+        Table(spark, str(tmp_path), **layout).reserve()
+
+
+def test_a_reserved_write_that_was_overtaken_is_refused(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), key=["key"])
+    path = table.reserve()
+    rows(a=1).write.parquet(path)
+    Table(spark, str(tmp_path), key=["key"]).upsert(rows(a=2))
+    with pytest.raises(SecondWriter):
+        table.upsert(rows(a=1), stored_in=path)
+    assert values_of(table.read()) == [("a", 2)]

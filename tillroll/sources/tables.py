@@ -162,19 +162,35 @@ class Table:
         """Like `read`, but None before the first commit."""
         return self.read() if self.is_ready() else None
 
-    def append(self, rows: DataFrame, batch: MicroBatch | None = None, progress: Notes = None):
-        """Add rows, and with them notes on ``progress``, unless the table holds the batch."""
+    def append(
+        self,
+        rows: DataFrame,
+        batch: MicroBatch | None = None,
+        progress: Notes = None,
+        stored_in: str | None = None,
+    ):
+        """Add rows, and with them notes on ``progress``, unless the table holds the batch.
+
+        Args:
+            stored_in: a path from `reserve` where the rows lie already, so they are not copied.
+        """
         base = self.latest()
         if not self.holds(batch):
-            folders = base.folders + self.stage(rows)
-            self._commit(base, rows, folders, base.progress | _notes(batch, progress))
+            new = self._reserved(stored_in, base) if stored_in else self.stage(rows)
+            self._commit(base, rows, base.folders + new, base.progress | _notes(batch, progress))
             self.compact(self.max_writes, batch)
 
-    def upsert(self, rows: DataFrame, batch: MicroBatch | None = None, progress: Notes = None):
+    def upsert(
+        self,
+        rows: DataFrame,
+        batch: MicroBatch | None = None,
+        progress: Notes = None,
+        stored_in: str | None = None,
+    ):
         """Like `append`, but each row, of which there is one per key, supersedes the stored one."""
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
-        self.append(rows, batch, progress)
+        self.append(rows, batch, progress, stored_in)
 
     def replace(
         self,
@@ -232,7 +248,7 @@ class Table:
 
     def stage(self, rows: DataFrame, suffix: str = "") -> list[str]:
         """Write rows without committing them, and return their folders."""
-        name = f"{_WRITE}={self.latest().version + 1:012d}-{uuid.uuid4().hex[:8]}{suffix}"
+        name = self._next_write() + suffix
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.format(self.file_format).options(**self._options)
@@ -241,6 +257,12 @@ class Table:
         writer.save(self._folder.claim(name), partitionBy=self.partition_by or None)
         return self._folders_of(name)
 
+    def reserve(self) -> str:
+        """The path for the next write, for a caller that stores the rows as Parquet itself."""
+        if self.file_format != "parquet" or self.partition_by or self.sort_by or self.compression:
+            raise ValueError(f"{self.path} does not consist of plain Parquet files")
+        return self._folder.claim(self._next_write())
+
     def unused_folders(self) -> list[str]:
         """Superseded or never committed folders, for housekeeping to remove when idle."""
         unused = set(self._folders_of(f"{_WRITE}=*")) - set(self.latest().folders)
@@ -252,6 +274,14 @@ class Table:
         self._folder.release(keep=set(map(_write_of, used)))
         self._folder.release_parts(self._pattern_of(f"{_WRITE}=*"), keep=used)
 
+    def _next_write(self) -> str:
+        return f"{_write_after(self.latest())}-{uuid.uuid4().hex[:8]}"
+
+    def _reserved(self, path: str, base: Commit) -> list[str]:
+        if not path.startswith(f"{self._folder.path}/{_write_after(base)}"):
+            raise SecondWriter(f"Another job changed {self.path} since {path} was reserved")
+        return [path.rpartition("/")[2]]
+
     def _folders_of(self, write: str) -> list[str]:
         return self._folder.glob(self._pattern_of(write))
 
@@ -320,6 +350,10 @@ def _commit_name(version: int) -> str:
     return f"commits/{version:012d}"
 
 
+def _write_after(commit: Commit) -> str:
+    return f"{_WRITE}={commit.version + 1:012d}"
+
+
 def _write_of(folder: str) -> str:
     return folder.partition("/")[0]
 

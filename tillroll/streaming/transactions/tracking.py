@@ -42,9 +42,12 @@ class LatestStates(Follower):
         return latest.unionByName(records.where(~_has_id()), allowMissingColumns=True)
 
     def write(self, rows: DataFrame, batch: MicroBatch) -> None:
-        changed = materialise(rows)
+        # A new batch is stored inside the table, which commits those very files; marking the
+        # records without an id as deleted hides them there. A replayed one only advances the state.
+        path = None if self.table.holds(batch) else self.table.reserve()
+        changed = materialise(rows.withColumn(DELETED, ~_has_id()), path)
         self.without_id.append(changed.where(~_has_id()).select(*_RECORD), batch)
-        self.table.upsert(changed.where(_has_id()), batch)
+        self.table.upsert(changed, batch, stored_in=path)
 
 
 class ResendFilter(Follower):

@@ -50,14 +50,17 @@ class Intermediate:
     Unlike a checkpoint, such a table is compressed, can be pruned, and shows the optimiser its
     true size instead of an estimate that is multiplied by every step of a loop.
 
+    Args:
+        path: a new folder to write to instead, which no `scratch_space` removes.
+
     Attributes:
         rows: the table, read back.
         measures: the values of the aggregates passed by name, evaluated while writing.
     """
 
-    def __init__(self, rows: DataFrame, **measures: Column):
+    def __init__(self, rows: DataFrame, path: str | None = None, /, **measures: Column):
         spark, observation = rows.sparkSession, Observation()
-        path = f"{_scratch.get() or _own_folder(spark)}/intermediate/{uuid.uuid4().hex}"
+        path = path or f"{_scratch.get() or _own_folder(spark)}/intermediate/{uuid.uuid4().hex}"
         if measures:
             rows = rows.observe(observation, *(m.alias(name) for name, m in measures.items()))
         rows.write.parquet(path)
@@ -70,9 +73,9 @@ def in_few_tasks(rows: DataFrame, count: int) -> DataFrame:
     return rows.coalesce(1 + count // _ROWS_WORTH_A_TASK)
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, path: str | None = None) -> DataFrame:
     """The same rows, computed once and read from an `Intermediate` table."""
-    return Intermediate(rows).rows
+    return Intermediate(rows, path).rows
 
 
 @contextmanager
