@@ -11,6 +11,7 @@ from tillroll.operators.routing import accepted, route
 from tillroll.operators.unify import decode_and_unify
 from tillroll.sources import inputs
 from tillroll.sources.marks import mark_of_method
+from tillroll.sources.tables import Table
 
 
 @pytest.fixture
@@ -79,3 +80,16 @@ def test_routing_parses_each_payload_once_and_never_shuffles(spark, sample_dir,
     text = plan(route(accepted(readable(decoded)), as_json=True))
     assert text.count("from_json(StructField(fence") == operators(text).count("Scan") == 2
     assert not shuffled(text) and "Python" not in text
+
+
+def test_latest_states_are_scanned_shuffled_and_sorted_once(plan):
+    names = operators(plan("stream_payment_state_upsert"))
+    assert [names.count(name) for name in ("Scan", "Exchange", "Sort")] == [1, 1, 1]
+
+
+def test_small_changes_leave_the_bulk_of_a_table_unshuffled(spark, tmp_path, plan):
+    table = Table(spark, str(tmp_path), key=["id"], unique_keys=True)
+    for count in (50_000, 1):
+        table.upsert(spark.range(count, numPartitions=1))
+    names = operators(plan(table.read()))
+    assert names.count("BroadcastHashJoin") == names.count("Exchange") == 1

@@ -44,6 +44,15 @@ def test_upserts_change_delete_and_revive_keys(spark, tmp_path, rows):
     assert values_of(first) == [("a", 1), ("b", 1), ("c", 1)]
 
 
+def test_unique_keys_are_changed_deleted_and_revived_alike(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), key=["key"], unique_keys=True, max_writes=2)
+    keyless = rows(x=None, y=None).withColumn("key", F.lit(None).cast("string"))
+    for change in (rows(a=1, b=1, c=1), rows(a=2), rows(b=None, c=None), rows(), rows(a=3, c=3)):
+        table.upsert(change.union(keyless))
+        assert values_of(table.read()) == values_of(Table.open(spark, str(tmp_path)).read())
+    assert values_of(table.read()) == [("a", 3), ("c", 3)]
+
+
 def test_a_batch_is_taken_once_and_only_from_one_stream(spark, tmp_path, rows):
     Table(spark, str(tmp_path)).append(rows(a=1), MicroBatch("one", 0))
     table = Table(spark, str(tmp_path))

@@ -35,6 +35,10 @@ _JSON_OPTIONS = {
     "zlib.compress.level": "BEST_SPEED",
 }
 
+# From this share of a table's oldest write on, reading the later ones twice, to join and to rank
+# them, costs more than ranking the oldest along with them.
+_LARGE_CHANGES = 0.5
+
 # Notes on a writer's progress, or a function that gives them once the rows are written.
 Notes = Mapping[str, Any] | Callable[[], Mapping[str, Any]] | None
 
@@ -72,6 +76,8 @@ class Table:
 
     Attributes:
         key: the non-null columns by which `upsert` matches rows.
+        unique_keys: whatever the writer's input, no write repeats a key and only deletions lack
+            one. Large changes are then read in one pass with the rest of the table.
         partition_by: for a table without a key, columns that become sub-folders.
         sort_by: columns by which files are sorted, so that filters on them skip row groups.
         max_writes: `compact` runs by itself once a partition has had this many writes.
@@ -82,6 +88,7 @@ class Table:
     path: str
     _: KW_ONLY
     key: Sequence[str] = ()
+    unique_keys: bool = False
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     file_format: str = "parquet"
@@ -145,11 +152,15 @@ class Table:
         if not self.key:
             return self._load(commit.folders, schema).where(where).select(*schema.names)
 
-        # The oldest write is the bulk of the table. Only the changes since then are ranked.
-        rows = self._load(commit.folders[:1], schema).where(where)
-        if commit.folders[1:]:
-            changes = self._load(commit.folders[1:], schema).where(where)
-            rows = rows.join(changes, [*self.key], "left_anti").unionByName(self._newest(changes))
+        oldest, later = commit.folders[:1], commit.folders[1:]
+        if not later:
+            rows = self._load(oldest, schema).where(where)
+        elif self.unique_keys and self._size(later) >= _LARGE_CHANGES * self._size(oldest):
+            rows = self._newest(self._load(commit.folders, schema).where(where))
+        else:
+            # The oldest write is the bulk of the table. Only the changes since then are ranked.
+            bulk, changes = (self._load(part, schema).where(where) for part in (oldest, later))
+            rows = bulk.join(changes, [*self.key], "left_anti").unionByName(self._newest(changes))
         return rows.where(~F.col(DELETED).eqNullSafe(True)).select(*schema.names)
 
     def read_partitions(self, names: Collection[str]) -> DataFrame:
@@ -297,9 +308,20 @@ class Table:
         reader = reader.options(basePath=self.path, **self._options)
         return reader.load([f"{self._folder.path}/{name}" for name in folders])
 
+    def _size(self, folders: list[str]) -> int:
+        return sum(map(self._folder.size, folders))
+
     def _newest(self, changes: DataFrame) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_WRITE)))
-        return changes.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_WRITE))
+        if not self.unique_keys:
+            rank = F.row_number().over(newest_first)
+            return changes.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+        # A rank would also sort before the shuffle, to drop repeats that no file here holds.
+        for name in self.key:
+            changes = changes.where(F.col(name).isNotNull())
+        newer = F.lag(_WRITE).over(newest_first)
+        return changes.withColumn("_newer", newer).where("_newer IS NULL").drop("_newer")
 
     def _due_for_compaction(self, folders: list[str], min_writes: int) -> list[str]:
         by_partition, due = defaultdict(list), []

@@ -32,7 +32,7 @@ class LatestStates(Follower):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = Table(spark, f"{folder}/table", key=TRANSACTION_KEY)
+        self.table = Table(spark, f"{folder}/table", key=TRANSACTION_KEY, unique_keys=True)
         self.without_id = Table(spark, f"{folder}/without_id")
 
     def transform(self, *streams: DataFrame) -> DataFrame:
